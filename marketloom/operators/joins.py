@@ -1,0 +1,40 @@
+"""Joins of many rows to one, for keys such as a guest account that a third of all orders may share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SALT = "_salt"
+# The smallest share of rows that Spark's frequent-items sketch can be asked for.
+_LEAST_HOT_SHARE = 1e-4
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key. ``how`` is inner, left, left_semi or left_anti.
+
+    A table under the session's broadcast threshold is left to Spark to broadcast. For a larger one, one pass
+    over the key column finds the keys that would overfill a shuffle partition (at most 10,000). Their rows,
+    and rows with a null key, are spread over all partitions, and only their table rows are replicated.
+    Adaptive execution cannot do this by itself when the table comes straight out of an aggregation.
+    """
+    if _fits_broadcast(table):
+        return rows.join(table, key, how)
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = rows.freqItems([key], max(0.5 / partitions, _LEAST_HOT_SHARE)).first()[0]
+    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
+    # The input partition separates even identical rows and, unlike a random number, survives a task retry.
+    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % partitions).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
+    return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= threshold
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: the figure by which Spark decides on a broadcast."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
