@@ -18,6 +18,7 @@ class Tiers:
     def __init__(self, *steps: Step, otherwise: str) -> None:
         self.steps = steps
         self.otherwise = otherwise
+        self.labels = [label for _, _, label in steps] + [otherwise]
 
     def label(self, value: ColumnOrName) -> Column:
         value = as_column(value)
@@ -29,5 +30,4 @@ class Tiers:
 
     def position(self, label: ColumnOrName) -> Column:
         """A sort key that lists labels in the order of their steps."""
-        labels = [step[2] for step in self.steps] + [self.otherwise]
-        return F.array_position(F.lit(labels), as_column(label))
+        return F.array_position(F.lit(self.labels), as_column(label))

@@ -33,8 +33,8 @@ def _centres(buyers: DataFrame, point: list[Column], clusters: int, seed: int) -
     )
     # A fixed order of the cells makes the random start, and so the result, independent of the partitioning.
     cells = materialize(cells.repartition(1).sortWithinPartitions("cell"))
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
+    if len(few := cells.take(clusters + 1)) <= clusters:
+        return [cell.features.tolist() for cell in few] or [[0.0] * len(point)]
     model = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=_CELL / 10).fit(cells)
     return [centre.tolist() for centre in model.clusterCenters()]
 

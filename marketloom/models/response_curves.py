@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +59,8 @@ def _spend_until(log_marginal: Column) -> Column:
     """What a platform gets if spending stops at this marginal return: never more than it gets now."""
     current = F.col("avg_daily_spend")
     shortfall = F.greatest(log_marginal - _log_marginal_at(current), F.lit(0.0))
-    return current * F.exp(shortfall / (F.col("elasticity") - 1))
+    # A nearly linear curve would otherwise underflow to 0, where its marginal return is undefined.
+    return F.greatest(current * F.exp(shortfall / (F.col("elasticity") - 1)), F.lit(sys.float_info.min))
 
 
 def _common_log_marginal(curves: DataFrame, cut: float) -> float:

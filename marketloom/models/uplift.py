@@ -10,6 +10,7 @@ nothing else moves that gap together with the volume of email.
 from __future__ import annotations
 
 from operator import eq, le
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,10 @@ _STRATUM = ["frequency", "recency"]
 
 # The email volume and purchase rates of this many last months count as current.
 CURRENT_MONTHS = 12
-_SIGNIFICANT_ERRORS = 2
+
+# All strata are tested at once, so a 5% risk of any false finding is divided among them (Bonferroni).
+_STRATA = len(FREQUENCY.labels) * len(RECENCY.labels)
+_SIGNIFICANT_ERRORS = NormalDist().inv_cdf(1 - 0.05 / _STRATA / 2)
 
 
 def _quiet_spells(tables: CleanTables) -> DataFrame:
@@ -106,7 +110,7 @@ def email_persuasion_uplift(spark: SparkSession, source: Source) -> DataFrame:
     """For each customer, the chance of ordering next month with the current volume of email and without any.
 
     ``uplift`` is the difference; it is null where the volume never varied or there is nobody to compare with.
-    ``response`` is 'Persuadable' or 'Put off' if it is two standard errors from 0, and otherwise tells by the
+    ``response`` is 'Persuadable' or 'Put off' if it differs significantly from 0, and otherwise tells by the
     chance without email whether the customer 'Buys anyway' or is 'Unlikely to buy'.
     """
     tables = clean_tables(spark, source)

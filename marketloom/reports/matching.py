@@ -13,7 +13,7 @@ from marketloom.cleaning import CleanTables
 from marketloom.functions.arithmetic import or_zero, total
 from marketloom.functions.columns import named
 from marketloom.functions.dates import days_around
-from marketloom.operators.joins import lookup
+from marketloom.operators.skew import lookup
 from marketloom.operators.summaries import stack
 from marketloom.reports.buyers import measures
 

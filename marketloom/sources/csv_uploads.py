@@ -17,12 +17,13 @@ from marketloom.sources.staging import STAGING_TABLES, StagingTable
 
 OK = "ok"
 
-_START = r"\A﻿?+"
+_BYTE_ORDER_MARK = r"\x{FEFF}"
+_START = rf"\A{_BYTE_ORDER_MARK}?+"
 _LINE_END = r"\r?\n"
 _QUOTED_CHARACTER = '(?:[^"]|"")'
 _PLAIN_CHARACTER = r'(?:[^",\r\n]|\r(?!\n))'
 # A non-empty record of a file whose quoting is known to be sound.
-_RECORD = r'(?!\A﻿)(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
+_RECORD = rf'(?!\A{_BYTE_ORDER_MARK})(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
 
 def _field(width: int | None = None) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from marketloom.operators.joins import estimated_bytes
+from marketloom.operators.skew import estimated_bytes
 from marketloom.sources.files import Location
 from marketloom.sources.stored import StoredTable
 

@@ -16,7 +16,7 @@ from marketloom.cleaning import ORDERS, CleanTables
 from marketloom.functions.arithmetic import dollars, or_zero, ratio, total
 from marketloom.functions.columns import named
 from marketloom.functions.tiers import Tiers
-from marketloom.operators.joins import lookup
+from marketloom.operators.skew import lookup
 from marketloom.reports.buyers import measures, per_buyer
 from marketloom.reports.campaigns import POOR_RETURN, STRONG_RETURN
 from marketloom.reports.matching import orders_per_campaign
