@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame
 
 from marketloom.models import churn, clusters, customer_value, forecast, markov, mix, response_curves, uplift
 from marketloom.plans import clean_layer, csv_load, full_analysis, marts, updates
-from marketloom.quality import integrity, quarantine
-from marketloom.reports import attribution, campaigns, channels, cohorts, discounts, estimates, fatigue, segments, social
+from marketloom.quality import integrity, profiles, quarantine
+from marketloom.reports import (
+    attribution,
+    campaigns,
+    channels,
+    cohorts,
+    discounts,
+    estimates,
+    fatigue,
+    segments,
+    social,
+)
 from marketloom.streaming import campaigns as campaign_streams
 from marketloom.streaming import orders as order_streams
 
@@ -30,14 +40,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         updates.upsert_email_campaigns,
         updates.merge_transaction_updates,
         *full_analysis.PROFILES,
+        profiles.staging_column_profile,
         quarantine.unreadable_values,
         integrity.transaction_integrity,
         *full_analysis.STANDARD_REPORTS,
         channels.channel_roi_counted_once,
         attribution.multi_touch_attribution,
+        attribution.channel_funnel_position,
+        campaigns.email_campaign_type_counted_once,
         campaigns.email_size_saturation,
         social.social_post_attribution,
         social.social_platform_performance,
+        discounts.discount_acquisition_by_first_order,
         discounts.running_avg_discount,
         segments.segment_price_sensitivity,
         cohorts.cohort_retention_matrix,

@@ -10,20 +10,15 @@ from pyspark.sql import functions as F
 from marketloom.cleaning.rules import CleaningRules
 from marketloom.functions.arithmetic import cents, or_zero, rounded_quotient
 from marketloom.functions.columns import named
-from marketloom.functions.parsing import parse_count, parse_date, parse_money, title_case
+from marketloom.functions.parsing import parse_count, parse_date, parse_money, standard_label
 from marketloom.sources.staging import STAGING_ADS
 
 # How ad networks write dates. With the year last, the month comes first.
 DATE_LAYOUTS = ("YYYY-MM-DD", "MM-DD-YYYY")
 
-# Standard platform names, by LIKE pattern over the untrimmed label in lower case.
-PLATFORM_NAMES = {
-    "%google%": "Google Ads",
-    "facebook": "Facebook",
-    "fb": "Facebook",
-    "instagram": "Instagram",
-    "linkedin": "LinkedIn",
-}
+# Standard platform names, by spelling and by LIKE pattern of the untrimmed label in lower case.
+PLATFORM_SPELLINGS = {"facebook": "Facebook", "fb": "Facebook", "instagram": "Instagram", "linkedin": "LinkedIn"}
+PLATFORM_PATTERNS = {"%google%": "Google Ads"}
 
 
 class AdRules(CleaningRules):
@@ -48,12 +43,11 @@ class AdRules(CleaningRules):
 
     @cached_property
     def output(self) -> list[Column]:
-        known_platforms = (F.when(F.lower("platform").like(pattern), name) for pattern, name in PLATFORM_NAMES.items())
         spend, revenue = cents("spend"), cents("revenue")
         return named(
-            ad_id=F.trim("ad_id"),
+            ad_id="ad_id",
             ad_date="date",
-            platform=F.coalesce(*known_platforms, title_case(F.trim("platform"))),
+            platform=standard_label("platform", PLATFORM_SPELLINGS, PLATFORM_PATTERNS),
             ad_type=F.trim("ad_type"),
             impressions="impressions",
             clicks="clicks",

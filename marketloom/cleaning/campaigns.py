@@ -30,10 +30,7 @@ class CampaignRules(CleaningRules):
     staging = STAGING_CAMPAIGNS
     id_columns = ("campaign_id",)
     date_column = "send_date"
-
-    @cached_property
-    def duplicate_key(self) -> list[Column]:
-        return [F.trim("campaign_id"), F.col("campaign_name"), F.col("send_date")]
+    duplicate_key = ("campaign_id", "campaign_name", "send_date")
 
     @cached_property
     def precedence(self) -> list[Column]:
@@ -56,7 +53,7 @@ class CampaignRules(CleaningRules):
         sent, delivered, opens, clicks, unsubscribes = map(F.col, _COUNTS)
         reached = F.coalesce(delivered, sent)
         return named(
-            campaign_id=F.trim("campaign_id"),
+            campaign_id="campaign_id",
             campaign_name=F.trim("campaign_name"),
             send_date="send_date",
             emails_sent=sent,

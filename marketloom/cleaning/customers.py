@@ -43,6 +43,7 @@ class CustomerRules(CleaningRules):
     staging = STAGING_CUSTOMERS
     id_columns = ("customer_id",)
     date_column = "signup_date"
+    duplicate_key = ("customer_id",)
 
     def __init__(self, as_of: date) -> None:
         self.as_of = as_of
@@ -50,10 +51,6 @@ class CustomerRules(CleaningRules):
     def origin(self, spark: SparkSession, data_dir: str) -> str:
         return f"{super().origin(spark, data_dir)} as of {self.as_of}"
 
-    @cached_property
-    def duplicate_key(self) -> list[Column]:
-        return [F.trim("customer_id")]
-
     @cached_property
     def precedence(self) -> list[Column]:
         return [F.isnotnull("age"), F.isnotnull("state"), *null_greatest("signup_date")]
@@ -74,7 +71,7 @@ class CustomerRules(CleaningRules):
     def output(self) -> list[Column]:
         age = F.when(F.col("age").between(YOUNGEST, OLDEST), F.col("age"))
         return named(
-            customer_id=F.trim("customer_id"),
+            customer_id="customer_id",
             signup_date="signup_date",
             age=age,
             state=F.upper(F.trim("state")),

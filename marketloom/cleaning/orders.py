@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from marketloom.cleaning.rules import CleaningRules
 from marketloom.functions.arithmetic import cents, rounded_quotient
 from marketloom.functions.columns import named
-from marketloom.functions.parsing import MONEY, parse_count, parse_date, parse_money, title_case
+from marketloom.functions.parsing import MONEY, parse_count, parse_date, parse_money, standard_label
 from marketloom.sources.staging import STAGING_ORDERS
 
+# Standard source names, by spelling and by LIKE pattern of the trimmed label in lower case.
+SOURCE_SPELLINGS = {"": "Unknown", "email": "Email", "social": "Social", "organic": "Organic", "direct": "Direct"}
+SOURCE_PATTERNS = {"%paid%search%": "Paid Search"}
+
 
 class OrderRules(CleaningRules):
     """Every row with both ids stays, repeats included. A missing discount is 0; a missing value has no revenue."""
@@ -33,17 +37,15 @@ class OrderRules(CleaningRules):
 
     @cached_property
     def output(self) -> list[Column]:
-        source = F.trim("referral_source")
+        source = F.coalesce(F.trim("referral_source"), F.lit(""))
         discount = F.coalesce("discount_applied", F.lit(0).cast(MONEY))
         return named(
-            transaction_id=F.trim("transaction_id"),
-            customer_id=F.trim("customer_id"),
+            transaction_id="transaction_id",
+            customer_id="customer_id",
             transaction_date="transaction_date",
             order_value="order_value",
             items_purchased="items_purchased",
-            referral_source=F.when(source.rlike("(?is)paid.*search"), "Paid Search")
-            .when(source != "", title_case(source))
-            .otherwise("Unknown"),
+            referral_source=standard_label(source, SOURCE_SPELLINGS, SOURCE_PATTERNS),
             campaign_reference=F.nullif(F.trim("campaign_reference"), F.lit("")),
             discount_applied=discount,
             net_revenue=F.col("order_value") - discount,

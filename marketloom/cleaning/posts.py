@@ -37,7 +37,7 @@ class PostRules(CleaningRules):
         reactions = {name: F.coalesce(_packed_count(name), name) for name in REACTIONS}
         engagement = sum(or_zero(count).cast("long") for count in reactions.values())
         return named(
-            post_id=F.trim("post_id"),
+            post_id="post_id",
             post_date="post_date",
             platform=title_case(F.trim("platform")),
             post_type=F.trim("post_type"),

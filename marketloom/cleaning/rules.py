@@ -24,6 +24,8 @@ class CleaningRules(ABC):
     staging: StagingTable
     id_columns: tuple[str, ...]
     date_column: str
+    # The columns that make raw rows duplicates of each other. Empty if repeats are to stay.
+    duplicate_key: tuple[str, ...] = ()
 
     @property
     @abstractmethod
@@ -33,12 +35,7 @@ class CleaningRules(ABC):
     @property
     @abstractmethod
     def output(self) -> list[Column]:
-        """The clean table's columns, computed from a raw row whose dates and numbers are already parsed."""
-
-    @property
-    def duplicate_key(self) -> list[Column]:
-        """What makes raw rows duplicates of each other. Empty if repeats are to stay."""
-        return []
+        """The clean table's columns, computed from an identified row whose dates and numbers are already parsed."""
 
     @property
     def precedence(self) -> list[Column]:
@@ -61,13 +58,17 @@ class CleaningRules(ABC):
     def clean(self, raw: DataFrame) -> DataFrame:
         return self.convert(self.best_rows(raw))
 
+    def identified(self, raw: DataFrame) -> DataFrame:
+        """The raw rows that have their ids, with the ids trimmed."""
+        return raw.where(self.has_ids).withColumns({column: F.trim(column) for column in self.id_columns})
+
     def best_rows(self, raw: DataFrame) -> DataFrame:
-        """Drop raw rows without ids and keep the best of each set of duplicates."""
-        rows = raw.where(self.has_ids)
+        """The best identified row of each set of duplicates."""
+        rows = self.identified(raw)
         return keep_best(rows, self.duplicate_key, [*self.precedence, *self.tie_break]) if self.duplicate_key else rows
 
     def convert(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Convert row by row, without a shuffle, carrying the columns in ``keep`` along."""
+        """Convert identified rows one by one, without a shuffle, carrying the columns in ``keep`` along."""
         return raw.withColumns(self.parsed).select(*self.output, *keep)
 
     def unreadable(self, raw: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ class CleanTables:
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open = open_table
+        # Per-customer totals for reports to share, if they were computed ahead.
+        self.buyer_totals: DataFrame | None = None
 
     @classmethod
     def from_staging(cls, spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> CleanTables:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,3 +60,11 @@ def title_case(text: ColumnOrName) -> Column:
     spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
     restored = F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
     return F.when(text.rlike("[^A-Za-z0-9 ]"), restored).otherwise(F.initcap(text))
+
+
+def standard_label(text: ColumnOrName, spellings: Mapping[str, str], patterns: Mapping[str, str]) -> Column:
+    """The name that the label, in lower case, spells or matches as a LIKE pattern; else it trimmed, in title case."""
+    lower = F.lower(text)
+    spelled = F.try_element_at(F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values()))), lower)
+    matched = (F.when(lower.like(pattern), name) for pattern, name in patterns.items())
+    return F.coalesce(spelled, *matched, title_case(F.trim(text)))

@@ -28,7 +28,8 @@ def churn_scores(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUT
     churned = F.col("later_orders") == 0
     # Without a history to learn from, customers are taken to go on ordering at random, at their rate so far.
     no_order_by_chance = F.exp(-CHURN_DAYS * F.col("orders") / (F.col("history_days") + CHURN_DAYS))
-    probability = fit_glm(snapshot(tables, cutoff - horizon, cutoff), behaviour(), churned, "binomial", no_order_by_chance)
+    examples = snapshot(tables, cutoff - horizon, cutoff)
+    probability = fit_glm(examples, behaviour(), churned, "binomial", default=no_order_by_chance)
     return snapshot(tables, cutoff, cutoff + horizon).select(
         "customer_id", "recency_days", *named(churned=churned, churn_probability=probability)
     )

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from marketloom.cleaning import Source, clean_tables
 from marketloom.functions.arithmetic import dollars, or_zero
 from marketloom.functions.columns import named
-from marketloom.reports.buyers import per_buyer
+from marketloom.reports.buyers import measures
 from marketloom.sources.workspace import materialize
 
-# The edge of a grid cell, in standard deviations.
-_CELL = 0.05
+# Edges of a grid cell, in standard deviations. A finer one is used when customers crowd into too few cells.
+_CELL_EDGES = (5e-2, 1e-4, 1e-9)
+_CELLS_PER_CLUSTER = 40
+# A fixed layout of the cells makes the random start, and so the result, independent of how the input was split.
+_CELL_PARTITIONS = 4
 
 
 def _standardised(buyers: DataFrame, features: list[Column]) -> list[Column]:
@@ -28,20 +31,22 @@ def _standardised(buyers: DataFrame, features: list[Column]) -> list[Column]:
 
 def _centres(buyers: DataFrame, point: list[Column], clusters: int, seed: int) -> list[list[float]]:
     """K-means over the weighted means of a fine grid, so that its iterations do not grow with the customers."""
-    cells = buyers.groupBy(F.array(*(F.floor(axis / _CELL) for axis in point)).alias("cell")).agg(
-        *named(features=array_to_vector(F.array(*map(F.avg, point))), weight=F.count("*"))
-    )
-    # A fixed order of the cells makes the random start, and so the result, independent of the partitioning.
-    cells = materialize(cells.repartition(1).sortWithinPartitions("cell"))
-    if len(few := cells.take(clusters + 1)) <= clusters:
-        return [cell.features.tolist() for cell in few] or [[0.0] * len(point)]
-    model = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=_CELL / 10).fit(cells)
+    summary = named(features=array_to_vector(F.array(*map(F.avg, point))), weight=F.count("*"))
+    for edge in _CELL_EDGES:
+        cells = buyers.groupBy(F.array(*(F.floor(axis / edge) for axis in point)).alias("cell")).agg(*summary)
+        cells = materialize(cells.repartition(_CELL_PARTITIONS, "cell").sortWithinPartitions("cell"))
+        if (occupied := cells.count()) >= _CELLS_PER_CLUSTER * clusters:
+            break
+    if occupied <= clusters:
+        return [cell.features.tolist() for cell in cells.collect()] or [[0.0] * len(point)]
+    model = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=edge / 10).fit(cells)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def customer_value_clusters(spark: SparkSession, source: Source, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Group buyers by the standardised logarithms of recency, orders and revenue. Cluster 0 spends most."""
-    totals = materialize(per_buyer(clean_tables(spark, source).dated_orders, "last_date", "orders", "revenue"))
+    orders = clean_tables(spark, source).dated_orders
+    totals = materialize(orders.groupBy("customer_id").agg(*measures("last_date", "orders", "revenue")))
     latest = totals.agg(F.max("last_date")).first()[0]
     buyers = totals.select(
         "customer_id",

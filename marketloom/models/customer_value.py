@@ -25,7 +25,8 @@ def value_scores(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUT
     """
     tables = clean_tables(spark, source)
     spent, spent_before = (F.greatest(name, F.lit(0.0)) for name in ("later_revenue", "last_year_revenue"))
-    expected = fit_glm(snapshot(tables, add_years(cutoff, -1), cutoff), behaviour(), spent, "poisson", spent_before)
+    examples = snapshot(tables, add_years(cutoff, -1), cutoff)
+    expected = fit_glm(examples, behaviour(), spent, "poisson", default=spent_before)
     return snapshot(tables, cutoff, add_years(cutoff, 1)).select(
         "customer_id", "last_year_revenue", *named(actual_revenue="later_revenue", predicted_revenue=expected)
     )

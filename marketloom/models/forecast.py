@@ -2,7 +2,8 @@
 
 The forecast is top-down, because a small channel's months are mostly noise. Total revenue is split into a
 seasonal index (its ratio to a centred 12-month average) and a straight line through the last two years of
-adjusted months. Each channel then gets its share of the last twelve months.
+adjusted months. Each channel then gets its share of the last twelve months. Months are counted in *steps* from
+the cutoff's month, which is step 0.
 """
 
 from __future__ import annotations
@@ -23,23 +24,50 @@ from marketloom.sources.workspace import materialize
 
 DEFAULT_CUTOFF = date(2023, 12, 31)
 TREND_MONTHS = 24
+# A month this many times above both its neighbours and the same month of the adjacent years is taken for a
+# one-off, such as a bulk order, and is learnt from as if it had been ordinary.
+ONE_OFF_FACTOR = 4
 _YEAR = 12
 
 
-def _total_outlook(history: DataFrame, last_full: int) -> DataFrame:
-    """The ``outlook`` for all channels together at each ``step`` from 1 to 12. Step 0 is the cutoff's month."""
-    step, revenue = F.col("step"), F.col("revenue")
-    calendar = history.agg(F.min(step).alias("first")).select(F.explode(F.sequence("first", F.lit(_YEAR))).alias("step"))
-    months = stack([calendar, history]).groupBy("step").agg(F.when(step <= last_full, total("known")).alias("revenue"))
+def _channel_months(orders: DataFrame, cutoff: date) -> DataFrame:
+    """Per channel and step, the ``actual`` revenue and what was ``known`` of it at the cutoff, less one-offs."""
+    early = F.col("transaction_date") <= cutoff
+    step = month_number("transaction_date") - month_number(F.lit(cutoff))
+    months = orders.groupBy(*named(channel="referral_source", step=step)).agg(
+        *named(actual=dollars(total("net_revenue")), known=dollars(F.sum(F.when(early, or_zero("net_revenue")))))
+    )
+
+    def usual(first: int, last: int) -> Column:
+        return F.percentile("known", 0.5).over(Window.partitionBy("channel").orderBy("step").rangeBetween(first, last))
+
+    known, nearby = F.col("known"), usual(-6, 6)
+    one_off = (nearby > 0) & (known > ONE_OFF_FACTOR * F.greatest(nearby, usual(-_YEAR, -_YEAR), usual(_YEAR, _YEAR)))
+    return months.withColumn("known", F.when(one_off, nearby).otherwise(known))
+
+
+def _with_seasonal_index(months: DataFrame) -> DataFrame:
+    """Add each calendar month's ``index``. It is 1 where the history is too short to tell."""
 
     def year_from(offset: int) -> Column:
-        frame = Window.orderBy(step).rangeBetween(offset, offset + _YEAR - 1)
-        return F.when(F.count(revenue).over(frame) == _YEAR, F.avg(revenue).over(frame))
+        year = Window.orderBy("step").rangeBetween(offset, offset + _YEAR - 1)
+        return F.when(F.count("revenue").over(year) == _YEAR, F.avg("revenue").over(year))
+
+    levelled = months.withColumns({"level": (year_from(-6) + year_from(-5)) / 2, "season": F.pmod("step", _YEAR)})
+    observed = over_all(F.sum(F.when(F.isnotnull("level"), F.col("revenue"))), "season")
+    expected = over_all(F.sum("level"), "season")
+    return levelled.withColumn("index", F.coalesce(F.try_divide(observed, expected), F.lit(1.0)))
 
-    months = months.withColumns({"level": (year_from(-6) + year_from(-5)) / 2, "season": F.pmod(step, _YEAR)})
-    index = F.try_divide(over_all(F.sum(F.when(F.isnotnull("level"), revenue)), "season"), over_all(F.sum("level"), "season"))
-    months = months.withColumn("index", F.coalesce(index, F.lit(1.0)))
-    adjusted = F.when(step > last_full - TREND_MONTHS, F.try_divide(revenue, "index"))
+
+def _total_outlook(channel_months: DataFrame, last_full_step: int) -> DataFrame:
+    """The ``outlook`` for all channels together at steps 1 to 12."""
+    step = F.col("step")
+    history = channel_months.select("step", "known").dropna()
+    calendar = history.agg(F.sequence(F.min(step), F.lit(_YEAR)).alias("all")).select(F.explode("all").alias("step"))
+    revenue = F.when(step <= last_full_step, total("known"))
+    months = _with_seasonal_index(stack([calendar, history]).groupBy("step").agg(revenue.alias("revenue")))
+
+    adjusted = F.when(step > last_full_step - TREND_MONTHS, F.try_divide("revenue", "index"))
     slope = or_zero(over_all(F.regr_slope(adjusted, step)))
     line = over_all(F.avg(adjusted)) + slope * (step - over_all(F.regr_avgx(adjusted, step)))
     return months.select(step, (line * F.col("index")).alias("outlook")).where(step >= 1)
@@ -47,21 +75,9 @@ def _total_outlook(history: DataFrame, last_full: int) -> DataFrame:
 
 def channel_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """For each channel known at ``cutoff`` and the twelve months after it: forecast, outcome and the year before."""
-    known = F.col("transaction_date") <= cutoff
-    step = month_number("transaction_date") - month_number(F.lit(cutoff))
-    months = materialize(
-        clean_tables(spark, source)
-        .dated_orders.groupBy(*named(channel="referral_source", step=step))
-        .agg(
-            *named(
-                actual=dollars(total("net_revenue")),
-                known=F.when(F.bool_or(known), dollars(total(F.when(known, F.col("net_revenue"))))),
-            )
-        )
-    )
-    history = months.where(F.isnotnull("known"))
+    months = materialize(_channel_months(clean_tables(spark, source).dated_orders, cutoff))
     ends_a_month = (cutoff + timedelta(days=1)).day == 1
-    outlook = _total_outlook(history.select("step", "known"), last_full=0 if ends_a_month else -1)
+    outlook = _total_outlook(months, last_full_step=0 if ends_a_month else -1)
 
     recent = F.greatest(F.sum(F.when(F.col("step") > -_YEAR, F.col("known"))), F.lit(0.0))
     actuals = F.map_from_entries(F.collect_list(F.when(F.abs("step") <= _YEAR, F.struct("step", "actual"))))

@@ -73,7 +73,9 @@ def markov_channel_attribution(spark: SparkSession, source: Source, dense_channe
     return (
         channels.join(solve(moves, channels), "channel")
         .select(
-            "channel", "touches", *named(removal_effect=effect, attribution_share=share, attributed_revenue=share * revenue)
+            "channel",
+            "touches",
+            *named(removal_effect=effect, attribution_share=share, attributed_revenue=share * revenue),
         )
         .orderBy(F.desc("removal_effect"), "channel")
     )

@@ -25,34 +25,40 @@ from marketloom.sources.workspace import materialize
 
 # Each channel's activity column. Email and ads are measured in dollars; unpaid posts in impressions.
 ACTIVITIES = {EMAIL: "email_spend", PAID_ADS: "ad_spend", SOCIAL_ORGANIC: "post_impressions"}
+BASELINE, SEASON, UNEXPLAINED = "Baseline", "Season", "Unexplained"
 
-# Candidates for the carry-over, and for k as a multiple of the channel's mean daily activity.
-CARRY_OVERS = (0.0, 0.3, 0.6, 0.8)
+# Candidates for the carry-over, in percent, and for k, as a multiple of the channel's mean daily activity.
+CARRY_OVER_PERCENTS = (0, 30, 60, 80)
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 CARRY_OVER_DAYS = 28
 
-# A fit needs this many days for each coefficient, and months can be told from the trend only if they recur.
-_DAYS_PER_COEFFICIENT = 3
+# Trend and weekdays are fitted from this many days on. Months can be told from the trend only once they recur.
+_DAYS_FOR_TREND = 56
 _DAYS_FOR_MONTHS = 540
+_DAYS_PER_CHANNEL = 10
 
 
 @dataclass(frozen=True)
 class Response:
-    """One candidate shape for a channel's effect."""
+    """One candidate shape for a channel's effect. The defaults are a middling one."""
 
     channel: str
-    carry_over: float
-    half_saturation: float
+    carry_over_pct: int = 30
+    half_saturation: float = 1.0
+
+    def half_saturating_activity(self) -> Column:
+        return F.col(f"{ACTIVITIES[self.channel]}_mean") * self.half_saturation
 
     def column(self) -> Column:
-        activity = ACTIVITIES[self.channel]
-        carried = f"{1 - self.carry_over}D * aggregate({activity}_recent, 0D, (sum, day) -> sum * {self.carry_over}D + day)"
-        level = f"{self.half_saturation}D * {activity}_mean"
-        return or_zero(F.expr(f"1 - try_divide({level}, {carried} + {level})"))
+        carried = F.col(f"{ACTIVITIES[self.channel]}_{self.carry_over_pct}")
+        return or_zero(F.try_divide(carried, carried + self.half_saturating_activity()))
+
+
+_RESPONSES = [Response(*shape) for shape in product(ACTIVITIES, CARRY_OVER_PERCENTS, HALF_SATURATIONS)]
 
 
 def _daily_series(tables: CleanTables) -> DataFrame:
-    """Revenue and activity on every day from the first order to the last: calendar-sized, without gaps."""
+    """Orders, revenue and activity per day: calendar-sized, with zeros on days on which nothing happened."""
     events = stack(
         [
             tables.orders.select(*named(day="transaction_date", orders=F.lit(1), revenue="net_revenue")),
@@ -62,21 +68,29 @@ def _daily_series(tables: CleanTables) -> DataFrame:
         ]
     )
     figures = ("orders", "revenue", *ACTIVITIES.values())
-    in_order = Window.orderBy("day")
-    busy_days = (
+    return (
         events.where(F.isnotnull("day"))
         .groupBy("day")
         .agg(*(total(name).cast("double").alias(name) for name in figures))
-        .withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), "day"))
-    )
-    days = busy_days.select(F.posexplode(F.sequence("day", "until")).alias("idle", "day"), *figures).withColumns(
-        {name: F.when(F.col("idle") == 0, F.col(name)).otherwise(0.0) for name in figures}
+        .withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day"))
+        .select(F.posexplode(F.sequence("day", "until")).alias("idle", "day"), *figures)
+        .withColumns({name: F.when(F.col("idle") == 0, F.col(name)).otherwise(0.0) for name in figures})
     )
-    sale_day = F.when(F.col("orders") > 0, F.col("day"))
-    recent = in_order.rowsBetween(1 - CARRY_OVER_DAYS, 0)
+
+
+def _selling_period(days: DataFrame) -> DataFrame:
+    """The days from the first order to the last, with carried-over and mean activity and ``progress`` from 0 to 1."""
+    in_order = Window.orderBy("day")
     activity = {name: F.greatest(name, F.lit(0.0)) for name in ACTIVITIES.values()}
+
+    def carried(name: str, factor: float) -> Column:
+        recent = F.collect_list(activity[name]).over(in_order.rowsBetween(1 - CARRY_OVER_DAYS, 0))
+        return F.aggregate(recent, F.lit(0.0), lambda so_far, day: so_far * factor + day * (1 - factor))
+
+    sale_day = F.when(F.col("orders") > 0, F.col("day"))
+    shapes = product(activity, CARRY_OVER_PERCENTS)
     return (
-        days.withColumns({f"{name}_recent": F.collect_list(value).over(recent) for name, value in activity.items()})
+        days.withColumns({f"{name}_{percent}": carried(name, percent / 100) for name, percent in shapes})
         .withColumn("selling", F.col("day").between(over_all(F.min(sale_day)), over_all(F.max(sale_day))))
         .where("selling")
         .withColumns({f"{name}_mean": over_all(F.avg(value)) for name, value in activity.items()})
@@ -84,105 +98,141 @@ def _daily_series(tables: CleanTables) -> DataFrame:
     )
 
 
-def _controls(day_count: int) -> dict[str, list[Column]]:
-    """Trend and season columns. Seasonal effects sum to 0 over a week or year, and may grow with the business."""
+def _controls(day_count: int) -> list[tuple[str, Column]]:
+    """Trend and season columns by component. Seasonal effects cancel over a week or year, and may grow in time."""
 
-    def contrasts(period: str, values: range) -> list[Column]:
-        effects = [f"int({period} = {value}) - int({period} = {values[0]})" for value in values[1:]]
-        return [F.expr(f"({effect}) * {scale}") for effect in effects for scale in ("1D", "progress")]
+    def contrasts(period: str, values: range) -> list[tuple[str, Column]]:
+        effects = [F.expr(f"double({period} = {value}) - double({period} = {values[0]})") for value in values[1:]]
+        return [(SEASON, column) for effect in effects for column in (effect, effect * F.col("progress"))]
 
-    baseline = [F.lit(1.0), F.col("progress"), F.pow("progress", 2)]
-    season = contrasts("weekday(day)", range(7))
+    controls = [(BASELINE, F.lit(1.0))]
+    if day_count >= _DAYS_FOR_TREND:
+        controls += [(BASELINE, F.pow("progress", power)) for power in (1, 2)] + contrasts("weekday(day)", range(7))
     if day_count >= _DAYS_FOR_MONTHS:
-        season += contrasts("month(day)", range(1, 13))
-    if day_count < _DAYS_PER_COEFFICIENT * (len(baseline) + len(season) + len(ACTIVITIES)):
-        return {"Baseline": baseline[:1], "Season": []}
-    return {"Baseline": baseline, "Season": season}
+        controls += contrasts("month(day)", range(1, 13))
+    return controls
 
 
 def _cross_products(days: DataFrame, columns: list[Column]) -> np.ndarray:
     rows = days.select(F.array(*columns).alias("row")).select("row", F.posexplode("row").alias("index", "value"))
     sums = rows.groupBy("index").agg(*(F.expr(f"sum(value * row[{other}])") for other in range(len(columns))))
-    return np.array(sorted(sums.collect()))[:, 1:]
+    matrix = np.zeros((len(columns), len(columns)))
+    for index, *products in sums.collect():
+        matrix[index] = products
+    return matrix
 
 
-def _best_fit(gram: np.ndarray, controls: int, candidates: list[Response], day_count: int) -> np.ndarray:
-    """Coefficients of the combination with the best information criterion in which no channel lowers revenue.
+class _LeastSquares:
+    """Fits of revenue on the controls and any few responses, from the cross products of all of them.
 
-    ``gram`` covers the controls, the candidates and lastly revenue. A channel may be left out.
+    The controls are projected out once, which leaves each fit a system of at most three equations.
     """
-    choices = [
-        [None, *(controls + number for number, response in enumerate(candidates) if response.channel == channel)]
-        for channel in ACTIVITIES
-    ]
-    # With the controls projected out once, each combination is a system of at most three equations.
-    projection = np.linalg.lstsq(gram[:controls, :controls], gram[:controls])[0]
-    rest = gram - gram[:, :controls] @ projection
-    noise_floor = 1e-12 * gram.diagonal() + np.finfo(float).tiny
-    best_score, weights = math.inf, np.zeros(len(gram) - 1)
-    for combination in product(*choices):
-        used = [index for index in combination if index is not None]
-        if (rest.diagonal()[used] <= noise_floor[used]).any() or day_count < _DAYS_PER_COEFFICIENT * 3 * len(used):
-            continue
-        effects = np.linalg.lstsq(rest[np.ix_(used, used)], rest[used, -1])[0]
-        error = max(rest[-1, -1] - effects @ rest[used, -1], noise_floor[-1])
-        score = day_count * math.log(error) + len(used) * math.log(day_count)
-        if (effects > 0).all() and score < best_score:
-            best_score, weights = score, np.zeros_like(weights)
-            weights[used] = effects
-    weights[:controls] = projection[:, -1] - projection[:, :-1] @ weights
-    return weights
+
+    def __init__(self, days: DataFrame, day_count: int, controls: list[Column]) -> None:
+        gram = _cross_products(days, [*controls, *(response.column() for response in _RESPONSES), F.col("revenue")])
+        size = len(controls)
+        self._day_count, self._spare_days = day_count, day_count - size
+        self._projection = np.linalg.lstsq(gram[:size, :size], gram[:size])[0]
+        self._rest = gram - gram[:, :size] @ self._projection
+        self._noise = 1e-12 * gram.diagonal() + np.finfo(float).tiny
+        # A response that trend and season already account for, such as a constant one, cannot be measured.
+        self._index = {
+            response: index
+            for index, response in enumerate(_RESPONSES, start=size)
+            if self._rest[index, index] > self._noise[index]
+        }
+
+    def best_effects(self) -> dict[Response, float]:
+        """The responses, at most one a channel and all positive, with the best Bayesian information criterion."""
+        options = [[None, *(option for option in self._index if option.channel == channel)] for channel in ACTIVITIES]
+        best_score, best = math.inf, {}
+        for combination in product(*options):
+            responses = [response for response in combination if response]
+            effects, error, _ = self._fit(responses)
+            score = self._day_count * math.log(error) + len(responses) * math.log1p(self._day_count)
+            if score < best_score and (effects > 0).all() and self._spare_days >= _DAYS_PER_CHANNEL * len(responses):
+                best_score, best = score, dict(zip(responses, effects.tolist()))
+        return best
+
+    def control_weights(self, effects: dict[Response, float]) -> list[float]:
+        explained = sum(self._projection[:, self._index[response]] * effect for response, effect in effects.items())
+        return (self._projection[:, -1] - explained).tolist()
+
+    def standard_error(self, response: Response, fitted: list[Response]) -> float | None:
+        """The standard error of a response's coefficient next to the ``fitted`` ones, if it can be measured."""
+        responses = [response, *(other for other in fitted if other != response)]
+        if response not in self._index or self._spare_days <= len(responses):
+            return None
+        _, error, inverse = self._fit(responses)
+        return math.sqrt(abs(inverse[0, 0]) * error / (self._spare_days - len(responses)))
+
+    def _fit(self, responses: list[Response]) -> tuple[np.ndarray, float, np.ndarray]:
+        used = [self._index[response] for response in responses]
+        inverse = np.linalg.pinv(self._rest[np.ix_(used, used)], hermitian=True)
+        effects = inverse @ self._rest[used, -1]
+        return effects, max(self._rest[-1, -1] - effects @ self._rest[used, -1], self._noise[-1]), inverse
+
+
+def _line(component: str, contribution: Column, **details: Column) -> Column:
+    missing = F.lit(None).cast("double")
+    defaults = {"standard_error": missing, "spend": F.lit(0.0), "carry_over": missing, "half_saturation": missing}
+    return F.struct(*named(component=F.lit(component), contribution=contribution, **(defaults | details)))
 
 
 def marketing_mix_model(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's revenue split into Baseline, Season, the three channels and an Unexplained rest, which add up.
 
-    Channel rows carry the day's ``spend`` and the fitted ``carry_over`` and ``half_saturation`` (in the channel's
-    activity per day). A channel whose effect cannot be told from noise contributes 0.
+    Channel rows also carry the day's ``spend`` and the fitted ``carry_over`` and ``half_saturation`` (in activity
+    per day). A channel whose effect cannot be told from noise contributes 0; its ``standard_error`` then shows
+    how large an effect could have gone unnoticed.
     """
-    days = materialize(_daily_series(clean_tables(spark, source)))
+    days = materialize(_selling_period(_daily_series(clean_tables(spark, source))))
     day_count = days.count()
-    terms = [(component, column) for component, columns in _controls(day_count).items() for column in columns]
-    controls = len(terms)
-    candidates = [Response(*shape) for shape in product(ACTIVITIES, CARRY_OVERS, HALF_SATURATIONS)]
-    terms += [(response.channel, response.column()) for response in candidates]
-
-    weights = np.zeros(len(terms))
-    if day_count:
-        gram = _cross_products(days, [*(column for _, column in terms), F.col("revenue")])
-        weights = _best_fit(gram, controls, candidates, day_count)
-    chosen = {response.channel: response for response, weight in zip(candidates, weights[controls:]) if weight}
-
-    parts = dict.fromkeys(("Baseline", "Season", *ACTIVITIES), F.lit(0.0))
-    for (component, column), weight in zip(terms, weights.tolist()):
-        if weight:
-            parts[component] += column * weight
-    days = days.withColumns(parts).withColumn("Unexplained", F.col("revenue") - sum(map(F.col, parts)))
-
-    def line(component: str) -> Column:
-        response, missing = chosen.get(component), F.lit(None).cast("double")
-        return F.struct(
-            *named(
-                component=F.lit(component),
-                contribution=component,
-                spend=ACTIVITIES[component] if component in (EMAIL, PAID_ADS) else F.lit(0.0),
-                carry_over=F.lit(response.carry_over) if response else missing,
-                half_saturation=F.col(f"{ACTIVITIES[component]}_mean") * response.half_saturation if response else missing,
-            )
-        )
-
-    return days.select("day", F.inline(F.array(*map(line, (*parts, "Unexplained")))))
+    controls = _controls(day_count)
+    fits = _LeastSquares(days, day_count, [column for _, column in controls])
+    effects = fits.best_effects()
+
+    parts = dict.fromkeys((BASELINE, SEASON, *ACTIVITIES), F.lit(0.0))
+    for (component, column), weight in zip(controls, fits.control_weights(effects)):
+        parts[component] += column * weight
+    parts |= {response.channel: response.column() * effect for response, effect in effects.items()}
+
+    def channel_line(channel: str) -> Column:
+        response = next((fitted for fitted in effects if fitted.channel == channel), Response(channel))
+        details = {"standard_error": response.column() * fits.standard_error(response, list(effects))}
+        if channel != SOCIAL_ORGANIC:
+            details["spend"] = F.col(ACTIVITIES[channel])
+        if response in effects:
+            details["carry_over"] = F.lit(response.carry_over_pct / 100)
+            details["half_saturation"] = response.half_saturating_activity()
+        return _line(channel, F.col(channel), **details)
+
+    lines = F.array(
+        *(_line(component, F.col(component)) for component in (BASELINE, SEASON)),
+        *map(channel_line, ACTIVITIES),
+        _line(UNEXPLAINED, F.col("revenue") - sum(map(F.col, parts))),
+    )
+    return days.withColumns(parts).select("day", F.inline(lines))
 
 
 def marketing_mix_returns(spark: SparkSession, source: Source) -> DataFrame:
     """The mix model over the whole period: each component's revenue, and each paid channel's adjusted return."""
-    components = marketing_mix_model(spark, source).groupBy("component").agg(
-        *named(
-            contribution=F.sum("contribution"),
-            spend=F.sum("spend"),
-            season_adjusted_roas=F.try_divide(F.sum("contribution"), F.sum("spend")),
-            carry_over=F.max("carry_over"),
-            half_saturation=F.max("half_saturation"),
+    # A channel's daily errors all stem from its one coefficient, so they add up rather than average out.
+    contribution, error, spend = map(F.sum, ("contribution", "standard_error", "spend"))
+    return (
+        marketing_mix_model(spark, source)
+        .groupBy("component")
+        .agg(
+            *named(
+                contribution=contribution,
+                standard_error=error,
+                spend=spend,
+                season_adjusted_roas=F.try_divide(contribution, spend),
+                roas_standard_error=F.try_divide(error, spend),
+                carry_over=F.max("carry_over"),
+                half_saturation=F.max("half_saturation"),
+            )
         )
+        .withColumn("pct_of_revenue", share_pct("contribution"))
+        .orderBy(F.desc("contribution"), "component")
     )
-    return components.withColumn("pct_of_revenue", share_pct("contribution")).orderBy(F.desc("contribution"), "component")

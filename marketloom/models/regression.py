@@ -32,6 +32,6 @@ def fit_glm(examples: DataFrame, features: Sequence[Column], outcome: Column, fa
         model = GeneralizedLinearRegression(family=family, regParam=average / size, tol=1e-3).fit(training)
     finally:
         training.unpersist()
-    score = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    score = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
     odds = F.exp(F.least(score, F.lit(_SCORE_LIMIT)))
     return odds / (1 + odds) if family == "binomial" else odds

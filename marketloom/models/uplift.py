@@ -12,7 +12,7 @@ from __future__ import annotations
 from operator import eq, le
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cleaning import CleanTables, Source, clean_tables
@@ -20,13 +20,14 @@ from marketloom.functions.arithmetic import or_zero, total
 from marketloom.functions.columns import named
 from marketloom.functions.dates import month_number
 from marketloom.functions.tiers import Tiers
-from marketloom.operators.summaries import over_all, stack
+from marketloom.operators.summaries import over_all
 from marketloom.sources.workspace import materialize
 
 # Strata: by the number of months with an order so far, and by the months since the last order or the signup.
 FREQUENCY = Tiers((eq, 0, "never bought"), (eq, 1, "bought once"), (le, 3, "occasional"), otherwise="regular")
 RECENCY = Tiers((le, 3, "recent"), (le, 12, "cooling"), otherwise="lapsed")
 _STRATUM = ["frequency", "recency"]
+_COUNTS = ("subscribers", "others", "subscriber_orders", "other_orders")
 
 # The email volume and purchase rates of this many last months count as current.
 CURRENT_MONTHS = 12
@@ -40,7 +41,8 @@ def _quiet_spells(tables: CleanTables) -> DataFrame:
     """Each customer's time since signup, cut at months with orders: from ``start`` until ``next_order``, if any."""
     order_months = tables.dated_orders.select("customer_id", month_number("transaction_date").alias("month"))
     # A customer has at most one entry per calendar month, however many orders they placed.
-    histories = order_months.distinct().groupBy("customer_id").agg(F.sort_array(F.collect_list("month")).alias("months"))
+    in_order = F.sort_array(F.collect_list("month"))
+    histories = order_months.distinct().groupBy("customer_id").agg(in_order.alias("months"))
     customers = tables.customers.join(histories, "customer_id", "left").select(
         "customer_id",
         "email_opt_in",
@@ -65,7 +67,8 @@ def _quiet_spells(tables: CleanTables) -> DataFrame:
 def _purchase_rates(spells: DataFrame, last_month: Column) -> DataFrame:
     """Per stratum and month, the number of subscribers and of others, and how many of each ordered."""
     # Equal spells are counted before they are unfolded into months, so this does not grow with the customers.
-    alike = spells.where(F.col("start") < last_month).groupBy("email_opt_in", "frequency", "start", "next_order").count()
+    observed = spells.where(F.col("start") < last_month)
+    alike = observed.groupBy("email_opt_in", "frequency", "start", "next_order").count()
     months = alike.withColumn("month", F.explode(F.sequence(F.col("start") + 1, F.coalesce("next_order", last_month))))
     subscribed, ordered, customers = F.col("email_opt_in"), F.col("month") == F.col("next_order"), F.col("count")
     return months.groupBy("frequency", RECENCY.label(F.col("month") - F.col("start")).alias("recency"), "month").agg(
@@ -80,26 +83,28 @@ def _purchase_rates(spells: DataFrame, last_month: Column) -> DataFrame:
 
 def _stratum_effects(rates: DataFrame, campaigns: DataFrame, last_month: Column) -> DataFrame:
     """Regress each stratum's monthly gap on ln(1 + campaigns), weighting months by how well they measure it."""
-    volumes = campaigns.groupBy(month_number("send_date").alias("month")).agg(F.countDistinct("campaign_id").alias("sent"))
+    sent = F.countDistinct("campaign_id").alias("sent")
+    calendar = campaigns.groupBy(month_number("send_date").alias("month")).agg(sent)
     subscribers, others = F.col("subscribers"), F.col("others")
     weight, volume = subscribers * others / (subscribers + others), F.log1p(or_zero("sent"))
     gap = or_zero(F.try_divide("subscriber_orders", subscribers) - F.try_divide("other_orders", others))
     current = F.col("month") > last_month - CURRENT_MONTHS
 
     def scatter(first: Column, second: Column) -> Column:
-        return F.sum(weight * first * second) - F.try_divide(F.sum(weight * first) * F.sum(weight * second), F.sum(weight))
+        about_zero = F.sum(weight * first * second)
+        return about_zero - F.try_divide(F.sum(weight * first) * F.sum(weight * second), F.sum(weight))
 
     variation = F.when(scatter(volume, volume) > 1e-9 * F.sum(weight), scatter(volume, volume))
     rate = F.sum(F.col("subscriber_orders") + F.col("other_orders")) / F.sum(subscribers + others)
     current_volume = F.avg(F.when(current, volume))
     return (
-        rates.join(F.broadcast(volumes), "month", "left")
+        rates.join(F.broadcast(calendar), "month", "left")
         .groupBy(_STRATUM)
         .agg(
             *named(
                 uplift=scatter(volume, gap) / variation * current_volume,
                 standard_error=F.sqrt(rate * (1 - rate) / variation) * current_volume,
-                **{name: total(F.when(current, F.col(name))) for name in rates.columns[-4:]},
+                **{name: total(F.when(current, F.col(name))) for name in _COUNTS},
             )
         )
         .withColumn("typical_rate", F.try_divide(over_all(F.sum("other_orders")), over_all(F.sum("others"))))

@@ -1,48 +1,67 @@
-"""Finding and spreading hot keys, such as a guest account that a third of all orders may share."""
+"""Keeping tasks evenly loaded, even when one key, such as a guest account, has a third of all rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import ColumnOrName
+
 _SALT = "_salt"
-# The smallest share of rows that Spark's frequent-items sketch can be asked for.
-_LEAST_HOT_SHARE = 1e-4
+# Salts are hashed to partitions, so there must be several per partition for the loads to come out even.
+_SALTS_PER_PARTITION = 8
+
+# Hot keys are found in a sample: this much input per shuffle partition, but at least this share of the rows.
+_SAMPLE_BYTES_PER_PARTITION = 32 << 10
+_LEAST_SAMPLE_SHARE = 1e-4
+
+# A scan of this many bytes gets only one or two tasks from Spark, yet has enough rows to repay a shuffle.
+_SMALL_SCAN_BYTES = range(512 << 10, 8 << 20)
+_SMALL_SCAN_TASKS = 16
 
 
 def is_hot(rows: DataFrame, key: str) -> Column:
-    """A test that holds for every key with enough rows to half fill a shuffle partition, and for a few others.
+    """A test for the keys that would each fill half a shuffle partition: at most two keys per partition.
 
-    It costs one pass over the key column, and names at most 10,000 keys.
+    They are estimated from a sample. The choice steers only how work is divided, never what comes out.
     """
-    frequent = rows.freqItems([key], max(0.5 / _shuffle_partitions(rows), _LEAST_HOT_SHARE)).first()[0]
-    return F.col(key).isin([value for value in frequent if value is not None])
+    partitions, keys = _shuffle_partitions(rows), rows.select(key)
+    share = partitions * _SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(keys), 1)
+    sample = keys.sample(min(max(share, _LEAST_SAMPLE_SHARE), 1.0), seed=0)
+    # The rollup adds a row with the size of the whole sample, which sorts first.
+    leaders = sample.rollup(key).count().orderBy(F.desc("count")).take(2 * partitions + 1)
+    hot = [value for value, count in leaders if value is not None and 2 * partitions * count >= leaders[0]["count"]]
+    return F.col(key).isin(hot)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key. ``how`` is inner, left, left_semi or left_anti.
+    """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
     A table under the session's broadcast threshold is left to Spark to broadcast. With a larger one, the rows of
     hot keys and those with a null key are spread over all partitions, and only their table rows are replicated.
     Adaptive execution cannot do this by itself when the table comes straight out of an aggregation.
     """
-    if _fits_broadcast(table):
+    if estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(table, key, how)
-    hot, partitions = is_hot(rows, key), _shuffle_partitions(rows)
-    # The input partition separates even identical rows and, unlike a random number, survives a task retry.
-    salt = F.when(hot | F.isnull(key), F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, partitions - 1).otherwise(0)))
+    hot, salts = is_hot(rows, key), _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    # With the input partition in it, the hash separates even identical rows. Unlike a random number, it comes
+    # out the same when a lost task is run again.
+    scatter = F.xxhash64(F.spark_partition_id(), *[name for name in rows.columns if name != key][:1])
+    salt = F.when(hot | F.isnull(key), F.pmod(scatter, salts).cast("int")).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
 
 
+def spread_if_small(rows: DataFrame, size: int, by: ColumnOrName) -> DataFrame:
+    """Deal out a scan of ``size`` bytes that is too small to give most cores a split, ahead of costly parsing."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_SCAN_TASKS)
+    return rows.repartition(tasks, by) if size in _SMALL_SCAN_BYTES and tasks > 2 else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the figure by which Spark decides on a broadcast."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.sparkSession._jconf.numShufflePartitions()

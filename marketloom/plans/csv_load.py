@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.operators.skew import estimated_bytes, spread_if_small
 from marketloom.operators.summaries import stack
 from marketloom.session import run_together
 from marketloom.sources import csv_uploads
@@ -19,7 +20,8 @@ REFUSED_FILES = "refused_csv_exports"
 
 def _read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     reader = spark.read.schema("file_id bigint, target_table string, body string")
-    return reader.parquet(f"{data_dir}/csv_exports.parquet")
+    uploads = reader.parquet(f"{data_dir}/csv_exports.parquet")
+    return spread_if_small(uploads, estimated_bytes(uploads), "file_id")
 
 
 def validate_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

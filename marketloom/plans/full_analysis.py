@@ -26,11 +26,14 @@ from marketloom.reports import (
     segments,
     trends,
 )
+from marketloom.reports.buyers import with_buyer_totals
 from marketloom.session import run_together
 from marketloom.sources.staging import check_staging
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.workspace import output_folder
 
+Report = Callable[..., DataFrame]
+
 PROFILES = (
     profiles.profile_paid_ads,
     profiles.profile_social_posts,
@@ -88,6 +91,10 @@ STANDARD_REPORTS = (
 )
 
 
+def _count_rows(written: DataFrame) -> dict[str, int]:
+    return {"rows": written.count()}
+
+
 def run_full_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -107,17 +114,24 @@ def run_full_analysis(
         return table
 
     clean_layer = run_together(spark, [partial(clean, rules) for rules in all_rules(as_of)])
-    outputs = [(table.name, "clean", table.notes()["clean_rows"]) for table in clean_layer]
     versions = {"as_of": as_of.isoformat(), **{table.name: table.version() for table in clean_layer}}
     tables = CleanTables.from_stored(spark, output_dir)
+    results = {report: StoredTable(spark, output_dir, report.__name__) for report in (*PROFILES, *STANDARD_REPORTS)}
+
+    def is_current(report: Report) -> bool:
+        return results[report].notes().get("built_from") == versions
+
+    def store(report: Report, source: CleanTables) -> None:
+        options = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
+        results[report].replace(report(spark, source, **options), _count_rows, built_from=versions)
 
-    def store(stage: str, report: Callable[..., DataFrame]) -> tuple[str, str, int]:
-        table = StoredTable(spark, output_dir, report.__name__)
-        if table.notes().get("built_from") != versions:
-            options = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
-            table.replace(report(spark, tables, **options), lambda rows: {"rows": rows.count()}, built_from=versions)
-        return table.name, stage, table.notes()["rows"]
+    run_together(spark, [partial(store, profile, tables) for profile in PROFILES if not is_current(profile)])
+    if pending := [report for report in STANDARD_REPORTS if not is_current(report)]:
+        shared = with_buyer_totals(tables)
+        run_together(spark, [partial(store, report, shared) for report in pending])
 
-    for stage, reports in (("profile", PROFILES), ("report", STANDARD_REPORTS)):
-        outputs += run_together(spark, [partial(store, stage, report) for report in reports])
+    outputs = [(table.name, "clean", table.notes()["clean_rows"]) for table in clean_layer] + [
+        (table.name, "profile" if report in PROFILES else "report", table.notes()["rows"])
+        for report, table in results.items()
+    ]
     return literal_rows(spark, outputs, "output_name string, stage string, row_count bigint")

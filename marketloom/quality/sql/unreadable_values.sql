@@ -1,42 +1 @@
--- Every non-blank raw date and number that the rule of its column cannot read.
-with cells as (
-    select 'staging_email_campaigns' as table_name, name, value
-    from (unpivot staging_email_campaigns on send_date, emails_sent, delivered, opens, clicks, unsubscribes, cost)
-    union all
-    select 'staging_paid_ads', name, value
-    from (unpivot staging_paid_ads on date, impressions, clicks, spend, revenue, conversions)
-    union all
-    select 'staging_social_media_organic', name, value
-    from (unpivot staging_social_media_organic on post_date, impressions, likes, comments, shares, link_clicks)
-    union all
-    select 'staging_customer_transactions', name, value
-    from (unpivot staging_customer_transactions on transaction_date, order_value, items_purchased, discount_applied)
-    union all
-    select 'staging_customer_master', name, value
-    from (unpivot staging_customer_master on signup_date, age, lifetime_orders)
-),
-prepared as (
-    select
-        *,
-        case name
-            when 'send_date' then regexp_replace(
-                regexp_replace(value, '^(..)/(..)/(....)$', '\3-\1-\2'), '^(..)-(..)-(....)$', '\3-\2-\1'
-            )
-            when 'date' then regexp_replace(value, '^(..-..)-(....)$', '\2-\1')
-            when 'revenue' then if(value[1] = '$', replace(value, '$', ''), value)
-            else trim(value, ' ')
-        end as text
-    from cells
-    where trim(value, ' ') <> ''
-)
-select table_name, name as column_name, value as raw_value, count(*) as occurrences
-from prepared
-where case
-    when name like '%date' then try_cast(regexp_extract(text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') as date) is null
-    when name in ('cost', 'spend', 'revenue', 'order_value', 'discount_applied') then
-        try_cast(try_cast(regexp_extract(text, '^ *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)) *$', 1) as decimal(38, 2))
-            as decimal(10, 2)) is null
-    else try_cast(floor(try_cast(regexp_extract(text, '^ *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)) *$', 1)
-        as decimal(38, 24))) as int) is null
-end
-group by all
+select table_name, column_name, raw_value, count(*) as occurrences from raw_values where is_unreadable group by all

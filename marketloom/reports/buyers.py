@@ -8,6 +8,7 @@ shuffle or to join than any other.
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketloom.cleaning import CleanTables
 from marketloom.functions.columns import ColumnOrName
+from marketloom.sources.workspace import materialize
 
 # A customer who has not ordered for longer than this has churned; one with this many purchases is a regular.
 CHURN_DAYS = 90
@@ -46,6 +48,7 @@ _MEASURES: dict[str, Callable[[], Column]] = {
     "last_date": lambda: F.max("transaction_date"),
     "first_channel": lambda: F.min(in_time_order("referral_source")).referral_source,
     "last_channel": lambda: F.max(in_time_order("referral_source")).referral_source,
+    "first_order_value": lambda: F.min(in_time_order("discount_applied", "order_value")).order_value,
     "first_discount": lambda: F.min(in_time_order("discount_applied")).discount_applied,
     "last_discount": lambda: F.max(in_time_order("discount_applied")).discount_applied,
 }
@@ -56,14 +59,25 @@ def measures(*names: str) -> list[Column]:
     return [_MEASURES[name]().alias(name) for name in names]
 
 
-def per_buyer(orders: DataFrame, *names: str) -> DataFrame:
+def per_buyer(tables: CleanTables, *names: str) -> DataFrame:
     """One row per customer with orders, holding the named measures."""
-    return orders.groupBy("customer_id").agg(*measures(*names))
+    if tables.buyer_totals is not None:
+        return tables.buyer_totals.select("customer_id", *names)
+    return tables.orders.groupBy("customer_id").agg(*measures(*names))
 
 
 def per_customer(tables: CleanTables, *names: str) -> DataFrame:
     """The customer master with the named measures, which are null for those who never bought."""
-    return tables.customers.join(per_buyer(tables.orders, *names), "customer_id", "left")
+    return tables.customers.join(per_buyer(tables, *names), "customer_id", "left")
+
+
+def with_buyer_totals(tables: CleanTables) -> CleanTables:
+    """The same tables with all measures computed ahead, which spares each report its own shuffle of the orders."""
+    # Kept apart, the distinct count does not drag the other measures through its shuffle by id.
+    additive = per_buyer(tables, *(name for name in _MEASURES if name != "purchases"))
+    shared = copy(tables)
+    shared.buyer_totals = materialize(additive.join(per_buyer(tables, "purchases"), "customer_id"))
+    return shared
 
 
 def customer_status(as_of: date) -> Column:
@@ -74,8 +88,3 @@ def customer_status(as_of: date) -> Column:
         .when(F.col("purchases") == 1, ONE_TIME)
         .otherwise(OCCASIONAL)
     )
-
-
-def latest_order_date(orders: DataFrame) -> Column:
-    """The greatest date in the table, as a scalar subquery."""
-    return orders.agg(F.max("transaction_date")).scalar()

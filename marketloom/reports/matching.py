@@ -23,6 +23,8 @@ EMAIL, PAID_ADS, SOCIAL_ORGANIC = "Email", "Paid Ads", "Social Organic"
 SOCIAL_SOURCE = "Social"
 POST_WINDOW_DAYS = 7
 
+CAMPAIGN_FIGURES = ("emails_sent", "delivered", "opens", "clicks", "unsubscribes", "cost")
+
 # Products of two large totals outgrow 64 bits.
 WIDE_COUNT = "decimal(19,0)"
 
@@ -46,36 +48,28 @@ def campaign_units(tables: CleanTables, *columns: str) -> DataFrame:
     )
 
 
-def campaigns_over_pairs(tables: CleanTables) -> DataFrame:
-    """Campaign rows with their orders' ``revenue``, and counts and cost taken once per order, at least once."""
-    matched = lookup(tables.campaigns, orders_per_campaign(tables.orders), "campaign_id", "left")
-    pairs = F.coalesce("orders", F.lit(1)).cast(WIDE_COUNT)
-    figures = ("emails_sent", "delivered", "opens", "clicks", "unsubscribes", "cost")
-    return matched.withColumns({name: F.col(name) * pairs for name in figures})
+def campaign_totals(tables: CleanTables, *columns: str) -> DataFrame:
+    """Per campaign id and ``columns``: its rows (``copies``), their summed figures and the id's orders."""
+    reported = tables.campaigns.groupBy("campaign_id", *columns).agg(
+        F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in CAMPAIGN_FIGURES)
+    )
+    return reported.join(orders_per_campaign(tables.orders), "campaign_id", "left")
 
 
-def conversions_per_name(tables: CleanTables) -> DataFrame:
-    """The distinct transaction ids (``conversions``) that reference any campaign of each ``name``.
-
-    An id that is credited to a single campaign cannot be counted twice for a name, so those are totalled per
-    campaign before they meet its names. Only ids credited to several campaigns are matched one by one.
-    """
-    names = tables.campaigns.select("campaign_id", F.col("campaign_name").alias("name")).distinct()
-    credits = tables.orders.where(F.isnotnull("campaign_reference")).select(
-        "transaction_id", F.col("campaign_reference").alias("campaign_id")
+def campaigns_over_pairs(tables: CleanTables, *columns: str) -> DataFrame:
+    """:func:`campaign_totals` as sums over pairs of a row and an order. A campaign without orders counts once."""
+    matches = F.coalesce("orders", F.lit(1)).cast(WIDE_COUNT)
+    return campaign_totals(tables, *columns).withColumns(
+        {"revenue": F.col("revenue") * F.col("copies"), **{name: F.col(name) * matches for name in CAMPAIGN_FIGURES}}
     )
-    purchases = credits.groupBy("transaction_id").agg(
-        *named(campaign_id=F.min("campaign_id"), shared=F.min("campaign_id") != F.max("campaign_id"))
-    )
-    sole = purchases.where(~F.col("shared")).groupBy("campaign_id").count().join(names, "campaign_id")
-    shared = (
-        credits.distinct()
-        .join(purchases.where("shared"), "transaction_id", "left_semi")
-        .join(names, "campaign_id")
-        .groupBy("name")
-        .agg(F.countDistinct("transaction_id").alias("count"))
-    )
-    return stack([sole, shared]).groupBy("name").agg(F.sum("count").alias("conversions"))
+
+
+def conversions_per_name(tables: CleanTables) -> DataFrame:
+    """The distinct transaction ids (``conversions``) that reference any campaign of each ``name``."""
+    names = tables.campaigns.select(*named(campaign_reference="campaign_id", name="campaign_name")).distinct()
+    referring = tables.orders.select("campaign_reference", "transaction_id").dropna()
+    named_orders = lookup(referring, names, "campaign_reference")
+    return named_orders.groupBy("name").agg(F.countDistinct("transaction_id").alias("conversions"))
 
 
 def campaign_ids(tables: CleanTables) -> DataFrame:

@@ -69,7 +69,8 @@ def records_for(uploads: DataFrame, table: StagingTable) -> DataFrame:
     An empty field is null unless it is quoted. Everything else is kept exactly.
     """
     sound = uploads.where((F.col("target_table") == table.name) & F.col("body").rlike(_file_of(table.widths)))
-    records = sound.select("file_id", F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("line", "text"))
+    lines = F.regexp_extract_all("body", F.lit(_RECORD), 0)
+    records = sound.select("file_id", F.posexplode(lines).alias("line", "text"))
     fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",({_field()})"), 1)
     return (
         records.where("line > 0")

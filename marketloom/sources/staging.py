@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from marketloom.operators.skew import estimated_bytes
+from marketloom.operators.skew import estimated_bytes, spread_if_small
 from marketloom.sources.files import Location
 from marketloom.sources.stored import StoredTable
 
@@ -20,10 +20,6 @@ WIDTHS = {"campaign_name": 100, "engagement_string": 200, "state": 10, "email_op
 # Columns that later deliveries carry in front of those of their staging table.
 DELIVERY_FIELDS = (StructField("update_id", LongType()), StructField("loaded_at", TimestampType()))
 
-# Spark does not split files finer than the first size; below the second, one core parses faster than it shuffles.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 512 << 10
-
 
 class SchemaError(ValueError):
     """A staging table is missing or does not have its declared columns."""
@@ -52,20 +48,22 @@ class StagingTable:
         return loaded.only_folder() if loaded.exists() else plain
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The raw rows. A table too small to give every core a split is dealt out before the costly parsing."""
         rows = spark.read.schema(self.schema).parquet(self.locate(spark, data_dir).path)
-        cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
-        if _WORTH_SPREADING_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES // 2:
-            return rows.repartition(cores, self.columns[0])
-        return rows
+        return self._spread(rows, estimated_bytes(rows))
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        path = self.locate(spark, data_dir).path
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only through a pattern; this one matches just the table.
-        parent, _, entry = self.locate(spark, data_dir).path.rpartition("/")
-        return reader.parquet(f"{parent}/{{{entry}}}")
+        parent, _, entry = path.rpartition("/")
+        size = estimated_bytes(spark.read.schema(self.schema).parquet(path))
+        return self._spread(reader.parquet(f"{parent}/{{{entry}}}"), size)
+
+    def _spread(self, rows: DataFrame, size: int) -> DataFrame:
+        """Spread by the clean id, so that deduplication can use the same shuffle."""
+        return spread_if_small(rows, size, F.trim(self.columns[0]))
 
     def read_csv(self, spark: SparkSession, path: str, line_breaks_in_values: bool = False) -> DataFrame:
         """CSV files with a header. Reading fails on a wrong number of fields or a value beyond its width."""

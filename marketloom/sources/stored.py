@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.operators.dedup import keep_best
+from marketloom.operators.skew import estimated_bytes
 from marketloom.operators.summaries import stack
 from marketloom.sources.files import Location
 
-# Upserts are merged when the table is read. After this many they are folded into a new full copy.
+# Upserts are kept as patches and merged on reading. This many patches are folded into one, or, once they have
+# grown to this share of the table, into a new full copy.
 MAX_PATCHES = 16
+MAX_PATCH_SHARE = 0.25
+_PATCH = "_patch"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -89,7 +93,7 @@ class StoredTable:
         if not self.exists():
             return self.replace(rows, **notes)
         if len(self._latest().patches) >= MAX_PATCHES:
-            self.compact()
+            self._fold_patches()
 
         def patch(last: Commit, folder: str) -> Commit:
             return Commit(parts=last.parts, patches=[*last.patches, folder], key=key, notes=last.notes | notes)
@@ -113,6 +117,14 @@ class StoredTable:
         unused = set(self.location.names()) - {"_commits", *commit.parts, *commit.patches}
         return sorted(f"{self.location.path}/{name}" for name in unused)
 
+    def _fold_patches(self) -> None:
+        commit = self._latest()
+        base, patches = self._scan(commit, commit.parts), self._patches(commit)
+        if estimated_bytes(patches) >= MAX_PATCH_SHARE * estimated_bytes(base):
+            self.compact()
+        else:
+            self._commit(_newest(patches, commit.key), lambda last, folder: dataclasses.replace(last, patches=[folder]))
+
     def _commit(
         self,
         rows: DataFrame,
@@ -153,12 +165,19 @@ class StoredTable:
         schema = StructType.fromJson(json.loads(commit.schema))
         return self.spark.read.schema(schema).parquet(*(f"{self.location.path}/{name}" for name in folders))
 
+    def _patches(self, commit: Commit) -> DataFrame:
+        numbered = enumerate(commit.patches)
+        return stack(self._scan(commit, [name]).withColumn(_PATCH, F.lit(number)) for number, name in numbered)
+
     def _merged(self, commit: Commit) -> DataFrame:
         base = self._scan(commit, commit.parts)
         if not commit.patches:
             return base
-        patches = stack(
-            self._scan(commit, [name]).withColumn("_patch", F.lit(age)) for age, name in enumerate(commit.patches)
-        )
+        patches = self._patches(commit)
+        # Both sides are plain scans, so adaptive execution can split a key that is repeated very often.
         untouched = base.join(patches, [base[name].eqNullSafe(patches[name]) for name in commit.key], "left_anti")
-        return untouched.unionByName(keep_best(patches, commit.key, ["_patch"]).drop("_patch"))
+        return untouched.unionByName(_newest(patches, commit.key))
+
+
+def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    return keep_best(patches, key, [_PATCH]).drop(_PATCH)

@@ -25,7 +25,8 @@ def daily_pressure(campaigns: DataFrame) -> DataFrame:
     recent = days_around("send_date", -PRESSURE_DAYS, 0)
     sums = {f"{name}_30d": F.sum(name).over(recent) for name in ("campaigns", "delivered", "unsubscribes")}
     rate = percent(sums["unsubscribes_30d"], sums["delivered_30d"])
-    return days.select("send_date", "campaigns", *named(**sums, unsubscribe_rate_pct=rate, high_risk=rate > HIGH_RISK_PCT))
+    figures = named(**sums, unsubscribe_rate_pct=rate, high_risk=rate > HIGH_RISK_PCT)
+    return days.select("send_date", "campaigns", *figures)
 
 
 def stream_email_pressure(
@@ -43,7 +44,7 @@ def stream_email_pressure(
     output_dir = output_folder(spark, output_dir)
     table = StoredTable(spark, output_dir, "email_pressure")
     reports = StoredTable(spark, output_dir, "current_campaign_reports")
-    raw = CAMPAIGNS.staging.read_stream(spark, data_dir, files_per_batch).where(CAMPAIGNS.has_ids)
+    raw = CAMPAIGNS.identified(CAMPAIGNS.staging.read_stream(spark, data_dir, files_per_batch))
     best = raw.groupBy(F.struct(*CAMPAIGNS.duplicate_key).alias("report")).agg(
         F.max_by(F.struct(*raw.columns), F.struct(*CAMPAIGNS.precedence, *CAMPAIGNS.tie_break)).alias("best")
     )

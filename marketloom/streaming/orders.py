@@ -7,7 +7,7 @@ it twice does no harm.
 
 from __future__ import annotations
 
-from operator import ge, gt, lt
+from operator import gt, le, lt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from marketloom.functions.arithmetic import dollars, or_zero, ratio, total
 from marketloom.functions.columns import named
 from marketloom.functions.tiers import Tiers
 from marketloom.operators.skew import lookup
-from marketloom.reports.buyers import measures, per_buyer
+from marketloom.reports.buyers import measures
 from marketloom.reports.campaigns import POOR_RETURN, STRONG_RETURN
 from marketloom.reports.matching import orders_per_campaign
 from marketloom.sources.stored import StoredTable
@@ -25,7 +25,9 @@ from marketloom.sources.workspace import materialize, output_folder
 from marketloom.streaming.runner import append_once, run_stream
 
 # What to do with a campaign, by its revenue per dollar spent.
-SIGNALS = Tiers((lt, POOR_RETURN, "pause"), (gt, STRONG_RETURN, "scale"), (ge, POOR_RETURN, "keep"), otherwise="unknown")
+SIGNALS = Tiers(
+    (lt, POOR_RETURN, "pause"), (le, STRONG_RETURN, "keep"), (gt, STRONG_RETURN, "scale"), otherwise="unknown"
+)
 
 
 def _arriving_orders(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -97,8 +99,10 @@ def stream_customer_journeys(
     """Keep ``customer_journeys``: each buyer's first and last touch and value. A late order can become the first."""
     table = StoredTable(spark, output_folder(spark, output_dir), "customer_journeys")
     ends = ("first_date", "last_date", "first_channel", "last_channel")
-    journeys = per_buyer(_arriving_orders(spark, data_dir, files_per_batch), "orders", "revenue", *ends).select(
-        "customer_id", *named(touches="orders", lifetime_value=dollars("revenue")), *ends
+    journeys = (
+        _arriving_orders(spark, data_dir, files_per_batch)
+        .groupBy("customer_id")
+        .agg(*named(touches=F.count("*"), lifetime_value=dollars(F.sum("net_revenue"))), *measures(*ends))
     )
     run_stream(journeys, table, lambda changed, _: table.upsert(changed, ["customer_id"]), keep_running)
     return table.read()

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from marketloom.sources.stored import StoredTable
 
 
-def run_stream(rows: DataFrame, table: StoredTable, write: Callable[[DataFrame, int], object], keep_running: bool) -> None:
+def run_stream(
+    rows: DataFrame, table: StoredTable, write: Callable[[DataFrame, int], object], keep_running: bool
+) -> None:
     """Hand each batch's new or changed rows, and its number, to ``write``, which keeps ``table``.
 
     After a stop Spark may hand over the last batch once more, so ``write`` must be safe to repeat.

@@ -127,11 +127,14 @@ def messy_tables(seed: int, size: int = 60, dirt: float = 0.15) -> dict[str, lis
         return rng.choice([None, "", " ", *odd]) if rng.random() < dirt else rng.choice(usual)
 
     def key(prefix, count):
-        return pick([f"{prefix}{number}" for number in range(count)], [f" {prefix}1 ", f"{prefix.lower()}1", f"{prefix}1\t"])
+        near_misses = [f" {prefix}1 ", f"{prefix.lower()}1", f"{prefix}1\t"]
+        return pick([f"{prefix}{number}" for number in range(count)], near_misses)
 
     def day(*layouts):
-        chosen = date(2023, 1, 31) + timedelta(days=rng.choice([0, 29, 30, 90, 365, 610, 641]) + rng.choice([0, 1, 7, 8, 31]))
-        return pick([chosen.strftime(layout) for layout in ("%Y-%m-%d", *layouts)], [f" {chosen} ", "2023-02-29", "soon"])
+        offset = rng.choice([0, 29, 30, 90, 365, 610, 641]) + rng.choice([0, 1, 7, 8, 31])
+        chosen = date(2023, 1, 31) + timedelta(days=offset)
+        written = [chosen.strftime(layout) for layout in ("%Y-%m-%d", *layouts)]
+        return pick(written, [f" {chosen} ", "2023-02-29", "soon"])
 
     def count(*usual):
         return pick([0, *usual], ["+3", "007", "12.7", "-2.5", ".5", "1,204", "1e3", "99999999999", " 8 ", "9\t"])

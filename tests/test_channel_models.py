@@ -19,7 +19,8 @@ from tests.tables import ad, campaign, customer, order, post
 def removal_effects(data_dir):
     """Take each channel out of the chain in turn, and solve for the walks that still reach the end."""
     journeys = defaultdict(dict)
-    for customer_id, step, source in sql_result("numbered_orders", data_dir).select("customer_id, step, referral_source").fetchall():
+    touches = sql_result("numbered_orders", data_dir).select("customer_id, step, referral_source")
+    for customer_id, step, source in touches.fetchall():
         journeys[customer_id][step] = source
     states = ["<start>", *sorted({source for journey in journeys.values() for source in journey.values()}), "<end>"]
     counts = np.zeros((len(states), len(states)))
@@ -30,11 +31,14 @@ def removal_effects(data_dir):
     effects = {}
     for removed in range(1, len(states) - 1):
         kept = [state for state in range(len(moves)) if state != removed]
-        effects[states[removed]] = 1 - np.linalg.solve(np.eye(len(kept)) - moves[np.ix_(kept, kept)], moves[kept, -1])[0]
+        reach_end = np.linalg.solve(np.eye(len(kept)) - moves[np.ix_(kept, kept)], moves[kept, -1])
+        effects[states[removed]] = 1 - reach_end[0]
     return effects
 
 
-@pytest.mark.parametrize("folder, dense_channels", [("sample_dir", 1000), ("messy_dir", 1000), ("messy_dir", 0), ("empty_dir", 1000)])
+@pytest.mark.parametrize(
+    "folder, dense_channels", [("sample_dir", 1000), ("messy_dir", 1000), ("messy_dir", 0), ("empty_dir", 1000)]
+)
 def test_removal_effects_equal_removing_each_channel(spark, request, as_if_large, folder, dense_channels):
     data_dir = request.getfixturevalue(folder)
     result = markov_channel_attribution(spark, data_dir, dense_channels).collect()
@@ -45,8 +49,8 @@ def test_removal_effects_equal_removing_each_channel(spark, request, as_if_large
 
 
 def curve_ads(platform, scale, elasticity, days=12):
-    spends = [100 * (day + 1) for day in range(days)]
-    return [ad("A", date(2024, 1, day + 1), platform, spend, f"{scale * spend**elasticity:.2f}") for day, spend in enumerate(spends)]
+    spends = {date(2024, 1, day): 100 * day for day in range(1, days + 1)}
+    return [ad("A", day, platform, spend, f"{scale * spend**elasticity:.2f}") for day, spend in spends.items()]
 
 
 def test_response_curves_recover_a_power_law(spark, staged):
@@ -60,9 +64,11 @@ def test_response_curves_recover_a_power_law(spark, staged):
 
 @pytest.mark.parametrize("cut", [0, 0.2, 0.9])
 def test_a_budget_cut_equalises_marginal_returns(spark, staged, cut):
-    shapes = {"weak": (5, 0.4), "fair": (20, 0.6), "strong": (900, 0.7), "nearly linear": (1, 0.999), "growing": (1, 1.2)}
+    shapes = {"weak": (5, 0.4), "fair": (20, 0.6), "strong": (900, 0.7)}
+    shapes |= {"nearly linear": (1, 0.999), "growing": (1, 1.2)}
     data_dir = staged(ads=[row for name, shape in shapes.items() for row in curve_ads(name, *shape)])
-    curves, plan = by_key(ad_response_curves(spark, data_dir), "platform"), budget_cut_plan(spark, data_dir, cut).collect()
+    curves = by_key(ad_response_curves(spark, data_dir), "platform")
+    plan = budget_cut_plan(spark, data_dir, cut).collect()
     assert {row.platform for row in plan} == {"Weak", "Fair", "Strong", "Nearly Linear"}
     assert sum(row.planned_daily_spend for row in plan) == pytest.approx((1 - cut) * 4 * 650, rel=1e-9)
     lowest = min(row.marginal_return for row in plan)
@@ -75,7 +81,8 @@ def test_a_budget_cut_equalises_marginal_returns(spark, staged, cut):
 
 def test_budget_cuts_with_one_or_no_platform(spark, staged, empty_dir):
     assert budget_cut_plan(spark, empty_dir).count() == 0
-    assert budget_cut_plan(spark, staged(ads=curve_ads("only", 50, 0.5))).first().planned_daily_spend == pytest.approx(520)
+    [only] = budget_cut_plan(spark, staged(ads=curve_ads("only", 50, 0.5))).collect()
+    assert only.planned_daily_spend == pytest.approx(520)
     with pytest.raises(ValueError):
         budget_cut_plan(spark, empty_dir, cut=1)
 
@@ -107,7 +114,7 @@ def test_the_mix_model_accounts_for_each_day(spark, request, folder):
     balance = defaultdict(float)
     for day, *_, revenue in sql_result("stream_daily_revenue", data_dir).fetchall():
         balance[day] += revenue
-    for day, component, contribution in rows_of(marketing_mix_model(spark, data_dir), "day", "component", "contribution"):
+    for day, component, contribution, *_ in rows_of(marketing_mix_model(spark, data_dir)):
         balance[day] -= contribution
         assert contribution >= 0 or component in ("Baseline", "Season", "Unexplained")
     assert balance == pytest.approx(dict.fromkeys(balance, 0), abs=1e-6)

@@ -21,7 +21,8 @@ def cleaned(spark, staged):
 
 
 def test_duplicate_campaign_reports_compare_as_text(cleaned):
-    rows = [campaign("text", sent=10), campaign(" text ", sent=9), campaign("null", sent=9), campaign("null", sent=None)]
+    rows = [campaign("text", sent=10), campaign(" text ", sent=9)]
+    rows += [campaign("null", sent=9), campaign("null", sent=None)]
     rows += [campaign("resent", "2024-02-01"), campaign("resent", "01-02-2024"), campaign(None), campaign("")]
     expected = [("text", 9), ("null", None), ("resent", 100), ("resent", 100), ("", 100)]
     assert_same_rows(rows_of(cleaned(campaigns=rows).campaigns, "campaign_id", "emails_sent"), expected)
@@ -33,7 +34,8 @@ def test_campaign_caps_and_rates_read_the_reported_counts(cleaned):
         campaign("undelivered", sent=100, delivered=None, opens=150, clicks=3),
         campaign("unopened", sent=0, delivered=0, opens=None, clicks=3),
     ]
-    columns = ("campaign_id", "delivered", "opens", "clicks", "open_rate_pct", "click_through_rate_pct", "cost_per_email")
+    rates = ("open_rate_pct", "click_through_rate_pct", "cost_per_email")
+    columns = ("campaign_id", "delivered", "opens", "clicks", *rates)
     assert_same_rows(
         rows_of(cleaned(campaigns=rows).campaigns, *columns),
         [
@@ -50,8 +52,8 @@ def test_dashed_dates_are_day_first_for_campaigns_and_month_first_for_ads(cleane
 
 
 def test_ad_platforms_are_standardised(cleaned):
-    names = {" my_GOOGLE ": "Google Ads", "FB": "Facebook", " fb ": "Fb", "LINKEDIN": "LinkedIn", "linkedin ": "Linkedin"}
-    names |= {"clip-loop": "Clip-Loop", "": "", None: None}
+    names = {" my_GOOGLE ": "Google Ads", "FB": "Facebook", " fb ": "Fb", "LINKEDIN": "LinkedIn"}
+    names |= {"linkedin ": "Linkedin", "clip-loop": "Clip-Loop", "": "", None: None}
     ads = cleaned(ads=[ad(number, platform=raw) for number, raw in enumerate(names)]).ads
     assert [row.platform for row in ads.orderBy("ad_id").collect()] == list(names.values())
 
@@ -101,7 +103,8 @@ def test_the_most_complete_customer_record_wins(cleaned):
 
 
 def test_ages_and_consent(cleaned):
-    groups = {"17.9": "Unknown", 18: "18-24", 25: "25-34", 44: "35-44", 54: "45-54", 55: "55-64", "100.9": "65+", 101: "Unknown"}
+    groups = {18: "18-24", 25: "25-34", 44: "35-44", 54: "45-54", 55: "55-64", "100.9": "65+"}
+    groups |= {"17.9": "Unknown", 101: "Unknown"}
     consent = {" yes ": True, "t": True, "1": True, "1.0": False, "pending": False, None: False}
     rows = [customer(f"age {age}", age=age) for age in groups] + [customer(f"<{raw}>", opt_in=raw) for raw in consent]
     customers = by_key(cleaned(customers=rows).customers, "customer_id")
@@ -111,7 +114,8 @@ def test_ages_and_consent(cleaned):
 
 def test_tenure_follows_the_as_of_date(spark, staged):
     data_dir = staged(customers=[customer("C", "2020-03-01")])
-    assert clean_layer.clean_customer_master(spark, data_dir, as_of=date(2030, 2, 28)).first().customer_tenure_years == 9
+    customers = clean_layer.clean_customer_master(spark, data_dir, as_of=date(2030, 2, 28))
+    assert customers.first().customer_tenure_years == 9
 
 
 def test_dates_of_any_century_can_be_stored(spark, staged):
@@ -148,7 +152,7 @@ def test_a_rebuild_that_loses_rows_is_not_published(spark, staged, output_dir, m
 
 def test_all_schema_problems_are_reported_before_any_work(spark, tmp_path, output_dir):
     pq.write_table(pa.table({"ad_id": [1]}), tmp_path / "staging_paid_ads.parquet")
-    expected = "staging_email_campaigns is missing.*ad_id is bigint.*spend is missing.*staging_customer_master is missing"
+    expected = "staging_email_campaigns is missing.*ad_id is bigint.*spend is missing.*customer_master is missing"
     with pytest.raises(SchemaError, match=expected):
         clean_layer.rebuild_clean_layer(spark, str(tmp_path), output_dir)
     assert [path.name for path in tmp_path.iterdir()] == ["staging_paid_ads.parquet"]

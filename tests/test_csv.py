@@ -62,7 +62,8 @@ def judge_slowly(target_table, body):
 def assert_agrees_with_slow_reader(spark, data_dir, output_dir):
     verdicts, loaded = [], []
     for upload in pq.read_table(f"{data_dir}/csv_exports.parquet").to_pylist():
-        file, (status, records) = (upload["file_id"], upload["target_table"]), judge_slowly(upload["target_table"], upload["body"])
+        file = upload["file_id"], upload["target_table"]
+        status, records = judge_slowly(upload["target_table"], upload["body"])
         verdicts.append((*file, status, None if records is None else len(records)))
         loaded += [(*file, *record, *[None] * (10 - len(record))) for record in records or []]
     assert Counter(rows_of(validate_csv_exports(spark, data_dir))) == Counter(verdicts)
@@ -103,16 +104,19 @@ def test_values_are_kept_exactly(spark, staged):
 
 def test_random_files(spark, staged, output_dir):
     rng = random.Random(0)
-    fields = ["", "a", " é ", '""', '"a,b"', '"""q"""', '"x\r\ny"', '"\n\n"', "\\", "#", "0123456789", "\r", "\N{BYTE ORDER MARK}"]
+    fields = ["", "a", " é ", "\\", "#", "0123456789", "\r", "\N{BYTE ORDER MARK}"]
+    fields += ['""', '"a,b"', '"""q"""', '"x\r\ny"', '"\n\n"']
     damage = ['"', ",", "\n", "\r", "\r\n", "x" * 11, " ", "\N{BYTE ORDER MARK}"]
 
     def body():
-        lines = [",".join(rng.choices(fields, k=7)) + rng.choice(["\n", "\r\n", "\n\n"]) for _ in range(rng.randrange(4))]
+        ends = rng.choices(["\n", "\r\n", "\n\n"], k=rng.randrange(4))
+        lines = [",".join(rng.choices(fields, k=7)) + end for end in ends]
         text = rng.choice(["", "", "\N{BYTE ORDER MARK}", "\n"]) + "".join(lines)
         cut = rng.randint(0, len(text))
         return rng.choice([text, text[:-1], text[:cut], text[:cut] + rng.choice(damage) + text[cut:]])
 
-    statuses = assert_agrees_with_slow_reader(spark, staged(uploads=uploads_of(body() for _ in range(5000))), output_dir)
+    data_dir = staged(uploads=uploads_of(body() for _ in range(5000)))
+    statuses = assert_agrees_with_slow_reader(spark, data_dir, output_dir)
     assert set(statuses) == {"ok", "bad_quoting", "field_count", "too_long"}
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.dedup import keep_best, null_greatest
 from marketloom.operators.distributions import cumulate, median, with_global_rank
-from marketloom.operators.skew import lookup
 from marketloom.operators.sequences import with_previous, with_running_total
+from marketloom.operators.skew import lookup
 from marketloom.operators.summaries import literal_rows
 from tests.compare import rows_of
 
@@ -78,7 +78,8 @@ def test_previous_values_carry_over_slice_borders(frame, events):
 def test_medians_are_exact(frame, events, band_width):
     histogram = frame.groupBy("key", "value").agg(F.count("*").alias("rows"))
     medians = cumulate(histogram, ["key"], "value", band_width).groupBy("key").agg(median("value"))
-    assert dict(rows_of(medians)) == {rows[0][0]: statistics.median(row[2] for row in rows) for rows in in_order(events)}
+    expected = {rows[0][0]: statistics.median(row[2] for row in rows) for rows in in_order(events)}
+    assert dict(rows_of(medians)) == expected
 
 
 def test_global_ranks_share_places(frame, events):

@@ -33,7 +33,8 @@ def test_churn_scores_beat_recency_and_the_base_rate(spark, sample_dir, output_d
 
 
 @pytest.mark.parametrize(
-    "job, column", [(customer_value.customer_value_prediction, "predicted_revenue"), (forecast.revenue_forecast, "forecast_revenue")]
+    "job, column",
+    [(customer_value.customer_value_prediction, "predicted_revenue"), (forecast.revenue_forecast, "forecast_revenue")],
 )
 def test_revenue_predictions_beat_repeating_last_year(spark, sample_dir, output_dir, job, column):
     rows = job(spark, sample_dir, output_dir).toPandas()
@@ -58,7 +59,8 @@ class TestEveryPrediction:
         blinded.orders = whole.orders.where(F.col("transaction_date") <= cutoff)
         blinded.customers = whole.customers.drop("customer_segment", "lifetime_orders")
         seeing, blind = (
-            {row[:-1]: row[-1] for row in rows_of(scores(spark, tables, cutoff), *key, column)} for tables in (whole, blinded)
+            {row[:-1]: row[-1] for row in rows_of(scores(spark, tables, cutoff), *key, column)}
+            for tables in (whole, blinded)
         )
         assert len(set(seeing.values())) > 100
         assert seeing == pytest.approx(blind, rel=1e-9)
@@ -72,8 +74,10 @@ class TestEveryPrediction:
 
 def test_outcome_periods_end_on_the_right_day(spark, staged):
     rows = [order("1", "on day 90", "2024-10-02"), order("2", "on day 90", "2024-12-31")]
-    rows += [order("3", "on day 91", "2024-10-01"), order("4", "on day 91", "2025-01-01"), order("5", "too new", "2024-10-03")]
-    edges = {"2022-12-31": 1, "2023-01-01": 2, "2023-12-31": 4, "2024-01-01": 8, "2024-12-31": 16, "2025-01-01": 32, None: 64}
+    rows += [order("3", "on day 91", "2024-10-01"), order("4", "on day 91", "2025-01-01")]
+    rows += [order("5", "too new", "2024-10-03")]
+    days = ["2022-12-31", "2023-01-01", "2023-12-31", "2024-01-01", "2024-12-31", "2025-01-01", None]
+    edges = {day: 2**number for number, day in enumerate(days)}
     data_dir = staged(orders=rows + [order("6", "edges", day, value) for day, value in edges.items()])
     assert set(rows_of(churn.churn_scores(spark, data_dir), "customer_id", "recency_days", "churned")) == {
         ("on day 90", 0, False),
@@ -83,12 +87,14 @@ def test_outcome_periods_end_on_the_right_day(spark, staged):
     assert rows_of(customer_value.value_scores(spark, data_dir), "last_year_revenue", "actual_revenue") == [(6, 24)]
 
 
-def test_forecast_continues_a_trend_with_a_season(spark, staged):
+def test_forecast_continues_trend_and_season_but_not_a_one_off(spark, staged):
     def revenue(year, month):
         return (1000 + 20 * ((year - 2020) * 12 + month)) * (2 if month == 12 else 1)
 
     months = [(year, month) for year in range(2020, 2025) for month in range(1, 13)]
-    rows = [order("T", "C", date(*month, 15), revenue(*month) * size, name) for month in months for name, size in (("a", 1), ("b", 3))]
+    rows = [order("T", "C", date(*month, 15), revenue(*month), "a") for month in months]
+    rows += [order("T", "C", date(*month, 15), 3 * revenue(*month), "b") for month in months]
+    rows += [order("one-off", "C", "2022-06-01", 900_000, "a")]
     rows += [order("T", "C", "2020-01-01", None, "ceased"), order("T", "C", "2024-01-01", 5, "later")]
     result = forecast.channel_forecast(spark, staged(orders=rows)).collect()
     assert [(row.channel, row.month) for row in result] == [
@@ -114,4 +120,11 @@ def test_clusters_of_no_or_identical_customers(spark, staged, empty_dir):
     assert customer_value_clusters(spark, empty_dir).count() == 0
     rows = [order("1", "refund", value=-5), order("2", "unpriced", value=None), order("3", "undated", day=None)]
     clusters = by_key(customer_value_clusters(spark, staged(orders=rows)), "customer_id")
-    assert {name: tuple(row)[1:] for name, row in clusters.items()} == {"refund": (0, 1, -5, 0), "unpriced": (0, 1, 0, 0)}
+    expected = {"refund": (0, 1, -5, 0), "unpriced": (0, 1, 0, 0)}
+    assert {name: tuple(row)[1:] for name, row in clusters.items()} == expected
+
+
+def test_all_clusters_are_used_when_customers_crowd_together(spark, staged):
+    rows = [order("T", number, value=f"{100_000 + number / 100:.2f}") for number in range(1000)]
+    rows += [order("T", f"free {number}", value=0) for number in range(1000)]
+    assert {row.cluster for row in customer_value_clusters(spark, staged(orders=rows)).collect()} == set(range(5))

@@ -35,7 +35,8 @@ def test_channel_figures_count_per_match_or_once(spark, three_channels):
 
 
 def test_a_channel_without_spend_ranks_first_but_gets_no_advice(spark, three_channels):
-    assert rows_of(channels.channel_roi_ranking(spark, three_channels), "performance_status", "channel", "total_revenue") == [
+    ranking = channels.channel_roi_ranking(spark, three_channels)
+    assert rows_of(ranking, "performance_status", "channel", "total_revenue") == [
         ("BEST PERFORMER", "Social Organic", 90),
         ("Good Performance", "Paid Ads", 30),
         ("NEEDS IMPROVEMENT", "Email", 120),
@@ -45,13 +46,15 @@ def test_a_channel_without_spend_ranks_first_but_gets_no_advice(spark, three_cha
 
 
 def test_an_order_is_shared_among_the_posts_before_it(spark, three_channels):
-    credits = rows_of(social.social_post_attribution(spark, three_channels), "post_id", "window_orders", "credited_revenue")
+    posts = social.social_post_attribution(spark, three_channels)
+    credits = rows_of(posts, "post_id", "window_orders", "credited_revenue")
     assert_same_rows(credits, [("P1", 1, 5.0), ("P2", 2, 15.0)])
 
 
 def test_assumed_returns_can_be_overridden(spark, three_channels):
     scenarios = by_key(channels.budget_scenarios(spark, three_channels, {"Paid Ads": (3, 0.125)}), "channel")
-    assert (scenarios["Paid Ads"].scenario_50pct_increase_revenue, scenarios["Paid Ads"].scenario_100pct_roi) == (45, -87.5)
+    assert scenarios["Paid Ads"].scenario_50pct_increase_revenue == 45
+    assert scenarios["Paid Ads"].scenario_100pct_roi == -87.5
     assert scenarios["Email"].scenario_50pct_roi == 150
 
 
@@ -68,7 +71,7 @@ def test_spend_buckets_compare_by_name_or_by_spend(spark, staged):
 
 def test_ids_break_ties_within_a_day_and_undated_orders_come_last(spark, staged):
     data_dir = staged(
-        orders=[order("T2", "C", source="direct"), order("T1", "C", source="social"), order("T0", "C", None, source="email")]
+        orders=[order("T2", "C", source="direct"), order("T1", "C", source="social"), order("T0", "C", day=None)]
     )
     assert rows_of(attribution.first_touch_attribution(spark, data_dir)) == [("Social", 1, 30, 30, 100)]
     assert rows_of(attribution.last_touch_attribution(spark, data_dir)) == [("Email", 1, 30, 30, 100)]
@@ -76,7 +79,7 @@ def test_ids_break_ties_within_a_day_and_undated_orders_come_last(spark, staged)
 
 
 def test_journey_shares_are_of_all_buyers_not_only_those_listed(spark, staged):
-    data_dir = staged(orders=[order("T", name, source=source) for name, source in zip("abc", ["email", "email", "direct"])])
+    data_dir = staged(orders=[order("T", "a"), order("T", "b"), order("T", "c", source="direct")])
     assert rows_of(journeys.journey_paths(spark, data_dir, top=1)) == [(1, 2, 66.7, "Email", None, "Email")]
 
 
@@ -112,7 +115,8 @@ def test_growth_skips_gaps_in_the_calendar(spark, staged):
 def test_retention_months_must_be_complete_and_wrap_at_a_year(spark, staged):
     days = ["2023-01-31", "2023-02-28", "2024-03-31"]
     data_dir = staged(orders=[order("T", "C", day) for day in days] + [order("T", "undated", None)])
-    assert rows_of(discounts.discount_retention(spark, data_dir)) == [("Full Price Cohort", month, 1, 50) for month in (0, 2)]
+    expected = [("Full Price Cohort", month, 1, 50) for month in (0, 2)]
+    assert rows_of(discounts.discount_retention(spark, data_dir)) == expected
 
 
 def test_a_resent_campaign_counts_once_in_onboarding(spark, staged):

@@ -79,7 +79,9 @@ def test_appends_add_rows_and_merge_notes(table, pairs):
     assert table.notes() == {"owner": "x", "batch": 1}
 
 
-def test_upserts_replace_all_rows_of_a_key_and_survive_compaction(table, pairs, monkeypatch):
+@pytest.mark.parametrize("patch_share, folders_rewritten", [(0.25, 3), (100, 2)])
+def test_upserts_replace_all_rows_of_a_key_and_are_folded(table, pairs, monkeypatch, patch_share, folders_rewritten):
+    monkeypatch.setattr(stored, "MAX_PATCH_SHARE", patch_share)
     monkeypatch.setattr(stored, "MAX_PATCHES", 2)
     table.replace(pairs(("a", 1), ("a", 1), ("kept", 2), ("kept", 2), (None, 3)), origin="staging")
     table.upsert(pairs(("a", 4), (None, 5)), ["key"]).upsert(pairs(("a", 0), ("new", 6)), ["key"])
@@ -89,7 +91,7 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_compaction(table, pairs,
 
     table.upsert(pairs(), ["key"])
     assert_same_rows(rows_of(table.read()), expected)
-    assert len(table.unused_folders()) == 3 and table.notes() == {"origin": "staging"}
+    assert len(table.unused_folders()) == folders_rewritten and table.notes() == {"origin": "staging"}
 
 
 def test_default_outputs_are_new_folders_in_the_shared_one(spark):
