@@ -9,6 +9,7 @@ reaching it at all is that figure divided by the diagonal. One inverse thus serv
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +20,15 @@ from marketloom.operators.sequences import with_previous
 from marketloom.operators.summaries import literal_rows, over_all, stack
 from marketloom.sources.workspace import materialize
 
-# Up to this many channels Q is inverted directly: 8 MB as a dense matrix. Larger chains are solved by joins.
-DENSE_CHANNELS = 1000
+# Up to this many channels Q is inverted directly: 32 MB as a dense matrix. Larger chains are solved by joins.
+DENSE_CHANNELS = 2000
 _NEGLIGIBLE = 1e-14
 
 
 def _visits_by_inverse(moves: DataFrame, channels: DataFrame) -> DataFrame:
-    names = [row.channel for row in channels.collect()]
-    index = {name: number for number, name in enumerate(names)}
+    names, edges = pd.Index([row.channel for row in channels.collect()]), moves.toArrow().to_pandas()
     system = np.eye(len(names))
-    for origin, target, probability in moves.collect():
-        system[index[origin], index[target]] -= probability
+    system[names.get_indexer(edges.origin), names.get_indexer(edges.target)] -= edges.weight
     visits = np.linalg.inv(system).diagonal().tolist()
     return literal_rows(moves.sparkSession, list(zip(names, visits)), "channel string, visits double")
 

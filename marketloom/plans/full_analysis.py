@@ -114,7 +114,7 @@ def run_full_analysis(
         return table
 
     clean_layer = run_together(spark, [partial(clean, rules) for rules in all_rules(as_of)])
-    versions = {"as_of": as_of.isoformat(), **{table.name: table.version() for table in clean_layer}}
+    versions = {"as_of": str(as_of), **{table.name: table.version() for table in clean_layer}}
     tables = CleanTables.from_stored(spark, output_dir)
     results = {report: StoredTable(spark, output_dir, report.__name__) for report in (*PROFILES, *STANDARD_REPORTS)}
 

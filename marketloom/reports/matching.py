@@ -41,7 +41,7 @@ def campaign_units(tables: CleanTables, *columns: str) -> DataFrame:
     Every campaign row of a unit pairs with every order that references the id, so two rows double both figures.
     """
     units = tables.campaigns.groupBy("campaign_id", *columns).agg(F.count("*").alias("copies"))
-    return units.join(orders_per_campaign(tables.orders), "campaign_id", "left").select(
+    return lookup(units, orders_per_campaign(tables.orders), "campaign_id", "left").select(
         "campaign_id",
         *columns,
         *named(conversions=or_zero("orders") * F.col("copies"), revenue=or_zero("revenue") * F.col("copies")),
@@ -65,11 +65,24 @@ def campaigns_over_pairs(tables: CleanTables, *columns: str) -> DataFrame:
 
 
 def conversions_per_name(tables: CleanTables) -> DataFrame:
-    """The distinct transaction ids (``conversions``) that reference any campaign of each ``name``."""
+    """The distinct transaction ids (``conversions``) that reference any campaign of each ``name``.
+
+    A campaign id may go by many names. A transaction id credited to one campaign cannot be counted twice for a
+    name, so those are totalled per campaign before they meet its names. Only the others keep their identity.
+    """
+    credits = tables.orders.select("campaign_reference", "transaction_id").dropna()
+    purchases = credits.groupBy("transaction_id").agg(
+        F.min("campaign_reference").alias("campaign_reference"),
+        (F.min("campaign_reference") < F.max("campaign_reference")).alias("shared"),
+    )
+    sole = purchases.where("NOT shared").groupBy("campaign_reference").count()
+    shared = lookup(credits, purchases.where("shared").select("transaction_id"), "transaction_id", "left_semi")
     names = tables.campaigns.select(*named(campaign_reference="campaign_id", name="campaign_name")).distinct()
-    referring = tables.orders.select("campaign_reference", "transaction_id").dropna()
-    named_orders = lookup(referring, names, "campaign_reference")
-    return named_orders.groupBy("name").agg(F.countDistinct("transaction_id").alias("conversions"))
+    return (
+        lookup(stack([shared.distinct(), sole]), names, "campaign_reference")
+        .groupBy("name")
+        .agg((total("count") + F.countDistinct("transaction_id")).alias("conversions"))
+    )
 
 
 def campaign_ids(tables: CleanTables) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketloom.sources.stored import StoredTable
 
@@ -31,9 +32,12 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        # No file has arrived yet. An empty batch still gives readers a table with its columns.
+        write(rows.sparkSession.range(0).select(F.lit(None).cast(rows.schema).alias("row")).select("row.*"), -1)
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch: int) -> None:
     """Append a batch unless the table already has it. The batch number is committed with the rows."""
-    if table.notes().get("batch", -1) < batch:
+    if not table.exists() or table.notes()["batch"] < batch:
         table.append(rows, batch=batch)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from marketloom import build_session
-from tests.tables import messy_tables, write_tables
+from tests.tables import AS_IF_LARGE, messy_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,12 +21,10 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcasts by size and no merging of partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)
 
 

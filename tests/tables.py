@@ -9,6 +9,9 @@ import pyarrow.parquet as pq
 
 from marketloom.sources import staging
 
+# Settings under which small tables take the paths of large ones: no broadcasts by size, no merging of partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _DELIVERY = [("update_id", pa.int64()), ("loaded_at", pa.timestamp("us", "UTC"))]
 
 
@@ -39,7 +42,9 @@ def write_tables(folder: Path, files: int = 1, **rows_by_table) -> str:
         if rows or not present:
             for number in range(files):
                 part = pa.Table.from_pylist(rows[number::files], pa.schema(fields))
-                pq.write_table(part, target / f"part-{present + number:03d}.parquet")
+                # A running stream must see a file whole, so it is written under a name that Spark ignores.
+                pq.write_table(part, target / "_arriving")
+                (target / "_arriving").rename(target / f"part-{present + number:03d}.parquet")
     return str(folder)
 
 

@@ -1,21 +1,32 @@
 """Every job whose result SQL can state, against that statement run by DuckDB on the same raw tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketloom.catalog import JOBS
 from marketloom.sql_checks import has_check
 from tests.compare import assert_matches_sql
-
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_check(name)])
+from tests.tables import AS_IF_LARGE
 
 
-def test_on_sample_exports(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons for one folder, started together because each alone leaves most cores idle."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting, value in AS_IF_LARGE.items() if request.param == "messy_dir" else ():
+        session.conf.set(setting, value)
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](session, data_dir), name, data_dir)
 
-def test_on_messy_rows_with_the_plans_of_large_tables(spark, messy_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, messy_dir), name, messy_dir)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("name", [name for name in JOBS if has_check(name)])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

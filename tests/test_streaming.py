@@ -1,14 +1,20 @@
 """Streams end with the batch result, whatever the batch sizes and however often they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketloom import StoredTable
 from marketloom.catalog import JOBS
+from marketloom.sources.staging import STAGING_TABLES
 from marketloom.streaming import campaigns, orders, runner
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import campaign, messy_tables, order
 
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
+
 
 @pytest.fixture
 def stop_after_writing(monkeypatch):
@@ -29,7 +35,7 @@ def stop_after_writing(monkeypatch):
     return stops.add
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_replayed_batch_and_later_files_count_once(spark, staged, output_dir, stop_after_writing, name):
     data_dir = staged(files=2, **messy_tables(seed=2))
     stop_after_writing(1)
@@ -67,3 +73,35 @@ def test_a_late_duplicate_can_take_a_day_out_of_the_pressure_table(spark, staged
     assert sorted(rows_of(pressure, "campaigns_30d")) == [(1,), (2,)]
     staged(campaigns=[campaign("E1", "2024-01-01", sent=999, delivered=0)])
     assert rows_of(campaigns.stream_email_pressure(spark, data_dir, output_dir), "campaigns_30d") == [(1,)]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_may_start_before_the_first_file(spark, tmp_path, staged, output_dir, name):
+    for table in STAGING_TABLES:
+        (tmp_path / "data" / f"{table.name}.parquet").mkdir(parents=True)
+    assert JOBS[name](spark, str(tmp_path / "data"), output_dir).count() == 0
+    data_dir = staged(orders=[order("T", "C", campaign="E")], campaigns=[campaign("E"), campaign("unused")])
+    assert_matches_sql(JOBS[name](spark, data_dir, output_dir), name, data_dir)
+
+
+def test_a_running_stream_picks_up_new_files(spark, staged, output_dir):
+    table = StoredTable(spark, output_dir, "daily_revenue")
+
+    def wait_for_orders(count):
+        deadline = time.monotonic() + 60
+        while not (table.exists() and rows_of(table.read(), "orders") == [(count,)]):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        data_dir = staged(orders=[order("T1", "C")])
+        job = pool.submit(orders.stream_daily_revenue, spark, data_dir, output_dir, keep_running=True)
+        try:
+            wait_for_orders(1)
+            staged(orders=[order("T2", "C")])
+            wait_for_orders(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(job.result(), "net_revenue") == [(20,)]
