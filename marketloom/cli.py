@@ -32,7 +32,8 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
         if kind == "bool":
             command.add_argument(flag, action="store_true")
         elif kind in _OPTION_TYPES:
-            command.add_argument(flag, type=_OPTION_TYPES[kind], default=option.default, help="default: %(default)s")
+            hint = None if option.default is None else "default: %(default)s"
+            command.add_argument(flag, type=_OPTION_TYPES[kind], default=option.default, help=hint)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -52,7 +53,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("marketloom").setLevel(logging.INFO)
 
     spark = build_session(master)
-    result = JOBS[name](spark, CleanTables.from_stored(spark, data_dir) if stored else data_dir, **options)
+    try:
+        result = JOBS[name](spark, CleanTables.from_stored(spark, data_dir) if stored else data_dir, **options)
+    except (ValueError, FileNotFoundError) as refusal:
+        raise SystemExit(f"marketloom {name}: {refusal}") from refusal
     if store_in:
         result = StoredTable(spark, store_in, name).replace(result).read()
     result.show(show, truncate=False)

@@ -15,6 +15,9 @@ from marketloom.models.regression import fit_glm
 from marketloom.models.snapshots import add_years, behaviour, snapshot
 
 DEFAULT_CUTOFF = date(2023, 12, 31)
+# A year with more than this many times a customer's earlier orders, as when an export repeats a row without end,
+# is learnt from only up to that size. Otherwise one such customer would raise everyone's prediction.
+_PLAUSIBLE_GROWTH = 100
 
 
 def value_scores(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -24,7 +27,9 @@ def value_scores(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUT
     regression on logarithms its predictions add up to the revenue it was trained on.
     """
     tables = clean_tables(spark, source)
-    spent, spent_before = (F.greatest(name, F.lit(0.0)) for name in ("later_revenue", "last_year_revenue"))
+    plausible_share = F.least(F.try_divide(_PLAUSIBLE_GROWTH * F.col("orders"), "later_orders"), F.lit(1.0))
+    spent = F.greatest(F.col("later_revenue") * plausible_share, F.lit(0.0))
+    spent_before = F.greatest("last_year_revenue", F.lit(0.0))
     examples = snapshot(tables, add_years(cutoff, -1), cutoff)
     expected = fit_glm(examples, behaviour(), spent, "poisson", default=spent_before)
     return snapshot(tables, cutoff, add_years(cutoff, 1)).select(

@@ -34,16 +34,21 @@ def is_hot(rows: DataFrame, key: str) -> Column:
     return F.col(key).isin(hot)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
     A table under the session's broadcast threshold is left to Spark to broadcast. With a larger one, the rows of
     hot keys and those with a null key are spread over all partitions, and only their table rows are replicated.
     Adaptive execution cannot do this by itself when the table comes straight out of an aggregation.
+
+    Hot keys are sought in ``rows``, or in ``sample_from`` if ``rows`` are costly to compute a second time.
     """
     if estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(table, key, how)
-    hot, salts = is_hot(rows, key), _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    hot = is_hot(rows if sample_from is None else sample_from, key)
+    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
     # With the input partition in it, the hash separates even identical rows. Unlike a random number, it comes
     # out the same when a lost task is run again.
     scatter = F.xxhash64(F.spark_partition_id(), *[name for name in rows.columns if name != key][:1])

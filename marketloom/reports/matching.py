@@ -79,7 +79,7 @@ def conversions_per_name(tables: CleanTables) -> DataFrame:
     shared = lookup(credits, purchases.where("shared").select("transaction_id"), "transaction_id", "left_semi")
     names = tables.campaigns.select(*named(campaign_reference="campaign_id", name="campaign_name")).distinct()
     return (
-        lookup(stack([shared.distinct(), sole]), names, "campaign_reference")
+        lookup(stack([shared.distinct(), sole]), names, "campaign_reference", sample_from=credits)
         .groupBy("name")
         .agg((total("count") + F.countDistinct("transaction_id")).alias("conversions"))
     )

@@ -45,7 +45,9 @@ class StagingTable:
         if plain.exists():
             return plain
         loaded = StoredTable(spark, data_dir, self.name)
-        return loaded.only_folder() if loaded.exists() else plain
+        if loaded.exists():
+            return loaded.only_folder()
+        raise SchemaError(f"{self.name} is missing from {data_dir}")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         rows = spark.read.schema(self.schema).parquet(self.locate(spark, data_dir).path)
@@ -83,10 +85,10 @@ class StagingTable:
         return spark.read.schema(StructType([*DELIVERY_FIELDS, *self.schema])).parquet(path)
 
     def problems(self, spark: SparkSession, data_dir: str) -> list[str]:
-        location = self.locate(spark, data_dir)
-        if not location.exists():
+        try:
+            found = dict(spark.read.parquet(self.locate(spark, data_dir).path).dtypes)
+        except SchemaError:
             return [f"{self.name} is missing"]
-        found = dict(spark.read.parquet(location.path).dtypes)
         return [
             f"{self.name}.{column} is {found.get(column, 'missing')}, expected string"
             for column in self.columns

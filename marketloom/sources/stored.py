@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -22,6 +23,8 @@ from marketloom.operators.skew import estimated_bytes
 from marketloom.operators.summaries import stack
 from marketloom.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 # Upserts are kept as patches and merged on reading. This many patches are folded into one, or, once they have
 # grown to this share of the table, into a new full copy.
 MAX_PATCHES = 16
@@ -143,6 +146,7 @@ class StoredTable:
             raise
         self._commit_file(commit.number).create_text(json.dumps(dataclasses.asdict(commit)))
         self._known = commit
+        log.info("stored version %d of %s", commit.number, self.location.path)
         return self
 
     def _commit_file(self, number: int) -> Location:

@@ -27,3 +27,8 @@ def test_clean_once_then_report_from_the_stored_tables(spark, small_dir, output_
     main(["day_of_week", output_dir, "--stored", "--output-dir", output_dir])
     assert "Monday" in capsys.readouterr().out
     assert_matches_sql(StoredTable(spark, output_dir, "day_of_week").read(), "day_of_week", small_dir)
+
+
+def test_a_wrong_folder_is_one_line_of_error(spark, tmp_path):
+    with pytest.raises(SystemExit, match="marketloom day_of_week: staging_customer_transactions is missing from"):
+        main(["day_of_week", str(tmp_path)])
