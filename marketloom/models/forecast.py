@@ -19,6 +19,7 @@ from marketloom.functions.arithmetic import dollars, or_zero, total
 from marketloom.functions.columns import named
 from marketloom.functions.dates import month_label, month_number
 from marketloom.models.evaluation import revenue_errors, store_with_quality
+from marketloom.operators.standings import with_standings
 from marketloom.operators.summaries import over_all, stack
 from marketloom.sources.workspace import materialize
 
@@ -85,11 +86,12 @@ def channel_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT
         months.groupBy("channel")
         .agg(*named(known_months=F.count("known"), recent=recent, actuals=actuals))
         .where("known_months > 0")
-        .withColumn("share", F.try_divide("recent", over_all(F.sum("recent"))))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_YEAR))))
     )
     return (
-        channels.join(F.broadcast(outlook), "step")
+        with_standings(channels, totals={"all_recent": "recent"})
+        .withColumn("share", F.try_divide("recent", "all_recent"))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_YEAR))))
+        .join(F.broadcast(outlook), "step")
         .select(
             "channel",
             *named(

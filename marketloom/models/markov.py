@@ -17,7 +17,8 @@ from marketloom.cleaning import Source, clean_tables
 from marketloom.functions.arithmetic import dollars, total
 from marketloom.functions.columns import named
 from marketloom.operators.sequences import with_previous
-from marketloom.operators.summaries import literal_rows, over_all, stack
+from marketloom.operators.standings import with_standings
+from marketloom.operators.summaries import literal_rows, stack
 from marketloom.sources.workspace import materialize
 
 # Up to this many channels Q is inverted directly: 32 MB as a dense matrix. Larger chains are solved by joins.
@@ -68,13 +69,11 @@ def markov_channel_attribution(spark: SparkSession, source: Source, dense_channe
     )
     solve = _visits_by_inverse if channel_count <= dense_channels else _visits_by_doubling
     effect = F.least(F.try_divide("touches", F.col("visits") * journeys), F.lit(1.0))
-    share = effect / over_all(F.sum(effect))
+    effects = channels.join(solve(moves, channels), "channel").withColumn("removal_effect", effect)
+    share = F.col("removal_effect") / F.col("all_effects")
+    credit = named(attribution_share=share, attributed_revenue=share * revenue)
     return (
-        channels.join(solve(moves, channels), "channel")
-        .select(
-            "channel",
-            "touches",
-            *named(removal_effect=effect, attribution_share=share, attributed_revenue=share * revenue),
-        )
+        with_standings(effects, totals={"all_effects": "removal_effect"})
+        .select("channel", "touches", "removal_effect", *credit)
         .orderBy(F.desc("removal_effect"), "channel")
     )

@@ -25,13 +25,14 @@ def is_hot(rows: DataFrame, key: str) -> Column:
 
     They are estimated from a sample. The choice steers only how work is divided, never what comes out.
     """
-    partitions, keys = _shuffle_partitions(rows), rows.select(key)
+    # Going by hashes makes keys of any type, and null, alike.
+    partitions, hashed = _shuffle_partitions(rows), F.xxhash64(key)
+    keys = rows.select(hashed.alias("hash"))
     share = partitions * _SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(keys), 1)
     sample = keys.sample(min(max(share, _LEAST_SAMPLE_SHARE), 1.0), seed=0)
     # The rollup adds a row with the size of the whole sample, which sorts first.
-    leaders = sample.rollup(key).count().orderBy(F.desc("count")).take(2 * partitions + 1)
-    hot = [value for value, count in leaders if value is not None and 2 * partitions * count >= leaders[0]["count"]]
-    return F.col(key).isin(hot)
+    leaders = sample.rollup("hash").count().orderBy(F.desc("count"), "hash").take(2 * partitions + 1)
+    return hashed.isin([value for value, count in leaders[1:] if 2 * partitions * count >= leaders[0]["count"]])
 
 
 def lookup(
@@ -40,19 +41,21 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
     A table under the session's broadcast threshold is left to Spark to broadcast. With a larger one, the rows of
-    hot keys and those with a null key are spread over all partitions, and only their table rows are replicated.
+    hot keys, null included, are spread over all partitions, and only their table rows are replicated.
     Adaptive execution cannot do this by itself when the table comes straight out of an aggregation.
 
     Hot keys are sought in ``rows``, or in ``sample_from`` if ``rows`` are costly to compute a second time.
     """
-    if estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if dict(rows.dtypes)[key] != dict(table.dtypes)[key]:
+        raise TypeError(f"{key} must have the same type on both sides, or its hashes differ")
+    if estimated_bytes(table) <= _broadcast_threshold(table):
         return rows.join(table, key, how)
     hot = is_hot(rows if sample_from is None else sample_from, key)
     salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
     # With the input partition in it, the hash separates even identical rows. Unlike a random number, it comes
     # out the same when a lost task is run again.
     scatter = F.xxhash64(F.spark_partition_id(), *[name for name in rows.columns if name != key][:1])
-    salt = F.when(hot | F.isnull(key), F.pmod(scatter, salts).cast("int")).otherwise(0)
+    salt = F.when(hot, F.pmod(scatter, salts).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
 
@@ -68,5 +71,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def reads_only_small_tables(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` are computed from is under the session's broadcast threshold."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return max(sizes) <= _broadcast_threshold(rows)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()

@@ -1,7 +1,7 @@
 """Finishing steps for report lines.
 
-These compare the lines of a report with each other, so they belong after the aggregation, where one row is
-left per month, channel or segment. For ranks over customers see ``operators.distributions``.
+The windows here put all lines, or all that share the keys, in one task. They are for lines of a bounded number:
+one per month, tier or marketing channel. For customers and free-text labels see ``operators.standings``.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from marketloom.functions.arithmetic import dollars, percent, ratio
 from marketloom.functions.columns import named
 from marketloom.functions.dates import days_around
 from marketloom.operators.distributions import cumulate, median
-from marketloom.operators.summaries import rank_desc
+from marketloom.operators.standings import with_standings
 from marketloom.reports.matching import POST_WINDOW_DAYS, social_calendar, social_orders
 
 # Rates have two decimal places, so a band this many percent wide holds at most 100,000 distinct ones.
@@ -53,18 +53,13 @@ def social_platform_performance(spark: SparkSession, source: Source) -> DataFram
     )
     rates = posts.groupBy("format", F.col("engagement_rate_pct").alias("rate")).agg(F.count("*").alias("rows"))
     medians = cumulate(rates, ["format"], "rate", _RATE_BAND).groupBy("format").agg(median("rate").alias("median"))
-    pooled_rate = percent("total_engagement", "total_impressions")
-    return (
-        totals.join(medians, "format")
-        .select(
-            "format.*",
-            *totals.columns[1:],
-            *named(
-                engagement_rate_pct=pooled_rate,
-                median_post_rate_pct="median",
-                engagement_rank=rank_desc(pooled_rate, nulls_first=False),
-                rank_in_platform=rank_desc(pooled_rate, "format.platform", nulls_first=False),
-            ),
-        )
-        .orderBy("engagement_rank", "platform", "post_type")
+    rate = "engagement_rate_pct"
+    formats = totals.join(medians, "format").select(
+        "format.*",
+        *totals.columns[1:],
+        percent("total_engagement", "total_impressions").alias(rate),
+        F.col("median").alias("median_post_rate_pct"),
     )
+    formats = with_standings(formats, ranks={"engagement_rank": rate}, nulls_first=False)
+    formats = with_standings(formats, ranks={"rank_in_platform": rate}, within=["platform"], nulls_first=False)
+    return formats.orderBy("engagement_rank", "platform", "post_type")

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from marketloom.catalog import JOBS
+from marketloom.operators import standings
 from marketloom.sql_checks import has_check
 from tests.compare import assert_matches_sql
 from tests.tables import AS_IF_LARGE
@@ -30,3 +31,19 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", [name for name in JOBS if has_check(name)])
 def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_value_table",
+        "email_campaign_type",
+        "first_touch_attribution",
+        "segment_channel",
+        "social_platform_performance",
+        "state_performance",
+    ],
+)
+def test_ranked_reports_with_too_many_lines_for_one_task(spark, messy_dir, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(standings, "MAX_LINES_IN_ONE_TASK", 0)
+    assert_matches_sql(JOBS[name](spark, messy_dir), name, messy_dir)

@@ -2,14 +2,15 @@
 
 import random
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.operators import standings
 from marketloom.operators.dedup import keep_best, null_greatest
-from marketloom.operators.distributions import cumulate, median, with_global_rank
+from marketloom.operators.distributions import cumulate, median
 from marketloom.operators.sequences import with_previous, with_running_total
 from marketloom.operators.skew import lookup
 from marketloom.operators.summaries import literal_rows
@@ -82,10 +83,20 @@ def test_medians_are_exact(frame, events, band_width):
     assert dict(rows_of(medians)) == expected
 
 
-def test_global_ranks_share_places(frame, events):
-    descending = sorted((value for _, _, value in events), reverse=True)
-    expected = [(*row, descending.index(row[2]) + 1) for row in events]
-    assert Counter(rows_of(with_global_rank(frame, "value", "rank", band_width=10))) == Counter(expected)
+@pytest.mark.parametrize("limit", [0, 10**6])
+@pytest.mark.parametrize("nulls_first, within", [(True, []), (False, ["half"])])
+def test_standings_are_the_same_in_one_task_and_in_many(frame, monkeypatch, limit, nulls_first, within):
+    monkeypatch.setattr(standings, "MAX_LINES_IN_ONE_TASK", limit)
+    lines = frame.selectExpr("if(key < 'b', 'first', null) as half", "double(step - 7) as score", "value")
+    groups = defaultdict(list)
+    for row in rows_of(lines):
+        groups[row[0] if within else None].append(row)
+    expected = []
+    for rows in groups.values():
+        scores = sorted((row[1] for row in rows), key=lambda score: ((score is None) != nulls_first, -(score or 0)))
+        expected += [(*row, scores.index(row[1]) + 1, sum(other[2] for other in rows)) for row in rows]
+    result = standings.with_standings(lines, {"rank": "score"}, {"total": "value"}, within, nulls_first)
+    assert Counter(rows_of(result)) == Counter(expected)
 
 
 def test_keep_best_compares_text_with_null_on_top(spark):
