@@ -8,70 +8,55 @@ reaching it at all is that figure divided by the diagonal. One inverse thus serv
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cleaning import Source, clean_tables
 from marketloom.functions.arithmetic import dollars, total
 from marketloom.functions.columns import named
+from marketloom.operators.matrices import inverse_diagonal
 from marketloom.operators.sequences import with_previous
 from marketloom.operators.standings import with_standings
-from marketloom.operators.summaries import literal_rows, stack
 from marketloom.sources.workspace import materialize
 
-# Up to this many channels Q is inverted directly: 32 MB as a dense matrix. Larger chains are solved by joins.
-DENSE_CHANNELS = 2000
-_NEGLIGIBLE = 1e-14
 
+def _steps(orders: DataFrame) -> DataFrame:
+    """How often each ``channel`` follows each ``previous`` one, which is null at the start of a journey."""
+    order = ("transaction_date", "transaction_id", "referral_source")
+    return (
+        with_previous(orders.select("customer_id", *order, "net_revenue"), "customer_id", order, "referral_source")
+        .groupBy("previous", F.col("referral_source").alias("channel"))
+        .agg(*named(steps=F.count("*"), revenue=F.sum("net_revenue")))
+    )
 
-def _visits_by_inverse(moves: DataFrame, channels: DataFrame) -> DataFrame:
-    names, edges = pd.Index([row.channel for row in channels.collect()]), moves.toArrow().to_pandas()
-    system = np.eye(len(names))
-    system[names.get_indexer(edges.origin), names.get_indexer(edges.target)] -= edges.weight
-    visits = np.linalg.inv(system).diagonal().tolist()
-    return literal_rows(moves.sparkSession, list(zip(names, visits)), "channel string, visits double")
-
-
-def _visits_by_doubling(moves: DataFrame, channels: DataFrame) -> DataFrame:
-    """N as the product (I + Q)(I + Q^2)(I + Q^4)..., which doubles the length of walk covered at each step."""
-
-    def product(left: DataFrame, right: DataFrame) -> DataFrame:
-        paths = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-        return paths.select("origin", "target", (F.col("first") * F.col("second")).alias("weight"))
-
-    def summed(*terms: DataFrame) -> DataFrame:
-        return materialize(stack(terms).groupBy("origin", "target").agg(F.sum("weight").alias("weight")))
 
-    series, power = channels.select(*named(origin="channel", target="channel", weight=F.lit(1.0))), summed(moves)
-    while power.agg(total("weight")).first()[0] > _NEGLIGIBLE:
-        series, power = summed(series, product(series, power)), summed(product(power, power))
-    return series.where("origin = target").select(*named(channel="origin", visits="weight"))
+def _numbered_channels(steps: DataFrame) -> DataFrame:
+    """Each channel's ``touches`` and its ``row`` in the matrix, with the ``journeys`` and revenue of all channels."""
+    started = total(F.when(F.isnull("previous"), F.col("steps")))
+    channels = steps.groupBy("channel").agg(*named(touches=F.sum("steps"), started=started, revenue=total("revenue")))
+    serials = materialize(channels.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = with_standings(serials, {"place": "serial"}, totals={"journeys": "started", "all_revenue": "revenue"})
+    return ranked.withColumn("row", F.col("place") - 1)
 
 
-def markov_channel_attribution(spark: SparkSession, source: Source, dense_channels: int = DENSE_CHANNELS) -> DataFrame:
+def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Share all revenue among channels in proportion to the chance that a journey passes through each."""
-    order = ("transaction_date", "transaction_id", "referral_source")
-    touches = clean_tables(spark, source).orders.select("customer_id", *order, "net_revenue")
-    steps = materialize(
-        with_previous(touches, "customer_id", order, "referral_source")
-        .groupBy("previous", F.col("referral_source").alias("channel"))
-        .agg(*named(steps=F.count("*"), revenue=F.sum("net_revenue")))
+    steps = materialize(_steps(clean_tables(spark, source).orders))
+    channels = materialize(_numbered_channels(steps))
+    origins = channels.select(*named(previous="channel", row="row", departures="touches"))
+    targets = channels.select(*named(channel="channel", column="row"))
+    identity = channels.select(*named(row="row", column="row", value=F.lit(1.0)))
+    minus_q = (
+        steps.join(origins, "previous")
+        .join(targets, "channel")
+        .select("row", "column", (-F.col("steps") / F.col("departures")).alias("value"))
     )
-    channel_count, journeys, revenue = steps.agg(
-        F.countDistinct("channel"), total(F.when(F.isnull("previous"), F.col("steps"))), dollars(total("revenue"))
-    ).first()
+    visits = inverse_diagonal(identity.unionByName(minus_q), channels.count())
 
-    channels = steps.groupBy("channel").agg(F.sum("steps").alias("touches"))
-    moves = steps.join(channels.toDF("previous", "departures"), "previous").select(
-        *named(origin="previous", target="channel", weight=F.col("steps") / F.col("departures"))
-    )
-    solve = _visits_by_inverse if channel_count <= dense_channels else _visits_by_doubling
-    effect = F.least(F.try_divide("touches", F.col("visits") * journeys), F.lit(1.0))
-    effects = channels.join(solve(moves, channels), "channel").withColumn("removal_effect", effect)
+    reached = F.least(F.col("touches") / F.col("journeys") / F.col("diagonal"), F.lit(1.0))
+    effects = channels.join(visits, "row").withColumn("removal_effect", reached)
     share = F.col("removal_effect") / F.col("all_effects")
-    credit = named(attribution_share=share, attributed_revenue=share * revenue)
+    credit = named(attribution_share=share, attributed_revenue=share * dollars("all_revenue"))
     return (
         with_standings(effects, totals={"all_effects": "removal_effect"})
         .select("channel", "touches", "removal_effect", *credit)

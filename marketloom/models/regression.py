@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
+from marketloom.sources.workspace import materialize
 
 # With fewer examples per feature than this, a fit says more about the sample than about customers.
 _EXAMPLES_PER_FEATURE = 10
@@ -23,15 +24,12 @@ def fit_glm(examples: DataFrame, features: Sequence[Column], outcome: Column, fa
     Returns ``default`` where there is nothing to learn from: too few examples, or only one outcome.
     """
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    training = examples.select(*named(features=vector, label=outcome.cast("double"))).persist()
-    try:
-        size, average, varied = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
-        if size < _EXAMPLES_PER_FEATURE * len(features) or not varied:
-            return default
-        # A penalty as heavy as one example keeps the fit finite when features are redundant or separate the data.
-        model = GeneralizedLinearRegression(family=family, regParam=average / size, tol=1e-3).fit(training)
-    finally:
-        training.unpersist()
+    training = materialize(examples.select(*named(features=vector, label=outcome.cast("double"))))
+    size, average, varied = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
+    if size < _EXAMPLES_PER_FEATURE * len(features) or not varied:
+        return default
+    # A penalty as heavy as one example keeps the fit finite when features are redundant or separate the data.
+    model = GeneralizedLinearRegression(family=family, regParam=average / size, tol=1e-3).fit(training)
     score = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
     odds = F.exp(F.least(score, F.lit(_SCORE_LIMIT)))
     return odds / (1 + odds) if family == "binomial" else odds

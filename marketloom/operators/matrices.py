@@ -1,0 +1,78 @@
+"""The diagonal of a matrix's inverse, for matrices of any size.
+
+The matrix is cut into panels of whole rows, each of a bounded number of cells. A matrix of one panel is simply
+inverted. Otherwise block Gauss-Jordan elimination broadcasts one panel at a time, and tasks clear its columns
+from all the others. Rows are never swapped, which is safe for diagonally dominant matrices.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketloom.operators.summaries import literal_rows
+from marketloom.sources.workspace import materialize
+
+# 32 MB of doubles: the most that is held, collected or broadcast in one piece.
+PANEL_CELLS = 4_000_000
+
+_PANELS = "start long, cells binary"
+_DIAGONAL = "row long, diagonal double"
+
+
+def inverse_diagonal(entries: DataFrame, size: int) -> DataFrame:
+    """The ``diagonal`` per ``row``, from ``row``, ``column`` and ``value`` entries, which add up where repeated."""
+
+    def dense(part: pd.DataFrame, start: int, height: int) -> np.ndarray:
+        panel = np.zeros((min(height, size - start), size))
+        np.add.at(panel, (part.row - start, part.column), part.value)
+        return panel
+
+    if size * size <= PANEL_CELLS:
+        inverse = np.linalg.inv(dense(entries.toArrow().to_pandas(), 0, size))
+        return literal_rows(entries.sparkSession, list(enumerate(inverse.diagonal())), _DIAGONAL)
+
+    height = max(PANEL_CELLS // size, 1)
+
+    def pack(key: tuple[int], part: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"start": key, "cells": [dense(part, key[0], height).tobytes()]})
+
+    def diagonals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start, cells in batch.itertuples(index=False):
+                values = np.frombuffer(cells).reshape(-1, size).diagonal(start)
+                yield pd.DataFrame({"row": start + np.arange(len(values)), "diagonal": values})
+
+    starts = range(0, size, height)
+    placed = entries.withColumn("start", F.floor(F.col("row") / height) * height).repartition(len(starts), "start")
+    panels = placed.groupBy("start").applyInPandas(pack, _PANELS)
+    for start in starts:
+        panels = _eliminate(materialize(panels), start, size)
+    return panels.mapInPandas(diagonals, _DIAGONAL)
+
+
+def _eliminate(panels: DataFrame, pivot_start: int, size: int) -> DataFrame:
+    """One step of inverting in place: the pivot's columns are cleared and then hold that part of the inverse."""
+    pivot = np.frombuffer(panels.where(F.col("start") == pivot_start).first().cells).reshape(-1, size)
+    columns = slice(pivot_start, pivot_start + len(pivot))
+    block_inverse = np.linalg.inv(pivot[:, columns])
+    reduced = block_inverse @ pivot
+    reduced[:, columns] = block_inverse
+    shared = panels.sparkSession.sparkContext.broadcast(reduced)
+
+    def update(start: int, cells: bytes) -> bytes:
+        if start == pivot_start:
+            return shared.value.tobytes()
+        panel = np.frombuffer(cells).reshape(-1, size)
+        cleared = panel.copy()
+        cleared[:, columns] = 0
+        return (cleared - panel[:, columns] @ shared.value).tobytes()
+
+    def update_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.assign(cells=list(map(update, batch.start, batch.cells))) for batch in batches)
+
+    return panels.mapInPandas(update_all, _PANELS)

@@ -12,6 +12,7 @@ from marketloom.models.markov import markov_channel_attribution
 from marketloom.models.mix import marketing_mix_model, marketing_mix_returns
 from marketloom.models.response_curves import ad_response_curves, budget_cut_plan
 from marketloom.models.uplift import email_persuasion_uplift
+from marketloom.operators import matrices
 from tests.compare import by_key, rows_of, sql_result
 from tests.tables import ad, campaign, customer, order, post
 
@@ -37,11 +38,12 @@ def removal_effects(data_dir):
 
 
 @pytest.mark.parametrize(
-    "folder, dense_channels", [("sample_dir", 1000), ("messy_dir", 1000), ("messy_dir", 0), ("empty_dir", 1000)]
+    "folder, panel_cells", [("sample_dir", 10**6), ("messy_dir", 10**6), ("messy_dir", 24), ("empty_dir", 10**6)]
 )
-def test_removal_effects_equal_removing_each_channel(spark, request, as_if_large, folder, dense_channels):
+def test_removal_effects_equal_removing_each_channel(spark, request, monkeypatch, as_if_large, folder, panel_cells):
+    monkeypatch.setattr(matrices, "PANEL_CELLS", panel_cells)
     data_dir = request.getfixturevalue(folder)
-    result = markov_channel_attribution(spark, data_dir, dense_channels).collect()
+    result = markov_channel_attribution(spark, data_dir).collect()
     assert {row.channel: row.removal_effect for row in result} == pytest.approx(removal_effects(data_dir), rel=1e-9)
     [(orders, revenue)] = sql_result("profile_transactions", data_dir).select("total_rows, total_revenue").fetchall()
     assert sum(row.touches for row in result) == orders
