@@ -41,7 +41,12 @@ class CleanTables:
     @classmethod
     def from_stored(cls, spark: SparkSession, output_dir: str) -> CleanTables:
         """Read the tables that a cleaning or update job left in its output folder."""
-        return cls(lambda name: StoredTable(spark, output_dir, name).read())
+
+        def open_table(name: str) -> DataFrame:
+            rows = StoredTable(spark, output_dir, name).read()
+            return rows.drop(*(bookkeeping for bookkeeping in rows.columns if bookkeeping.startswith("_")))
+
+        return cls(open_table)
 
     @cached_property
     def campaigns(self) -> DataFrame:

@@ -53,12 +53,12 @@ def revenue_errors(predictions: DataFrame, predicted: str) -> DataFrame:
 
 
 def store_with_quality(
-    predictions: DataFrame, judge: Callable[[DataFrame], DataFrame], output_dir: str | None, name: str
+    predictions: DataFrame, quality: Callable[[DataFrame], DataFrame], output_dir: str | None, name: str
 ) -> DataFrame:
     """Store predictions as ``name`` and their few lines of quality figures as ``<name>_quality``, and log those."""
     spark = predictions.sparkSession
     output_dir = output_folder(spark, output_dir)
     stored = StoredTable(spark, output_dir, name).replace(predictions).read()
-    for line in StoredTable(spark, output_dir, f"{name}_quality").replace(judge(stored)).read().collect():
+    for line in StoredTable(spark, output_dir, f"{name}_quality").replace(quality(stored)).read().collect():
         log.info("%s, held out: %s is %s (baseline %s)", name, line.metric, line.model, line.baseline)
     return stored

@@ -1,4 +1,4 @@
-"""Load CSV exports into the five staging tables. The output folder can then be any other job's data folder."""
+"""Load CSV exports into the five staging tables. The output folder can then be a batch job's data folder."""
 
 from __future__ import annotations
 

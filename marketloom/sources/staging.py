@@ -54,7 +54,10 @@ class StagingTable:
         return self._spread(rows, estimated_bytes(rows))
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table's files as they are added. They must not be rewritten afterwards."""
         path = self.locate(spark, data_dir).path
+        if not path.endswith(".parquet"):
+            raise SchemaError(f"each CSV load replaces {self.name}, so a stream would count its rows again")
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

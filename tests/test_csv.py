@@ -9,7 +9,7 @@ import pytest
 from marketloom import StoredTable
 from marketloom.plans.csv_load import REFUSED_FILES, load_csv_exports, load_csv_files, validate_csv_exports
 from marketloom.quality.profiles import profile_customers
-from marketloom.sources.staging import STAGING_CUSTOMERS, STAGING_TABLES
+from marketloom.sources.staging import STAGING_CUSTOMERS, STAGING_TABLES, SchemaError
 from tests.compare import rows_of
 
 TABLES = {table.name: table for table in STAGING_TABLES}
@@ -128,6 +128,8 @@ def test_large_files_do_not_overflow_the_stack(spark, staged, output_dir):
 def test_sample_uploads_load_into_tables_that_other_jobs_read(spark, sample_dir, output_dir):
     assert assert_agrees_with_slow_reader(spark, sample_dir, output_dir)["unknown_table"] > 0
     assert profile_customers(spark, output_dir).first().total_rows > 0
+    with pytest.raises(SchemaError, match="a stream would count its rows again"):
+        STAGING_CUSTOMERS.read_stream(spark, output_dir)
 
 
 @pytest.mark.parametrize("bad_record", ["C3,too,few", "C3,,,a state too long,,,"])
