@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marketloom.cleaning import CleanTables, Source, clean_tables
 from marketloom.functions.arithmetic import or_zero, total
 from marketloom.functions.columns import named
+from marketloom.functions.dates import days_around
 from marketloom.operators.summaries import over_all, share_pct, stack
 from marketloom.reports.matching import EMAIL, PAID_ADS, SOCIAL_ORGANIC
 from marketloom.sources.workspace import materialize
@@ -58,7 +59,7 @@ _RESPONSES = [Response(*shape) for shape in product(ACTIVITIES, CARRY_OVER_PERCE
 
 
 def _daily_series(tables: CleanTables) -> DataFrame:
-    """Orders, revenue and activity per day: calendar-sized, with zeros on days on which nothing happened."""
+    """Orders, revenue and activity per day: calendar-sized, with zeros on idle days for as long as effects last."""
     events = stack(
         [
             tables.orders.select(*named(day="transaction_date", orders=F.lit(1), revenue="net_revenue")),
@@ -68,18 +69,22 @@ def _daily_series(tables: CleanTables) -> DataFrame:
         ]
     )
     figures = ("orders", "revenue", *ACTIVITIES.values())
+    until = F.least(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), F.date_add("day", CARRY_OVER_DAYS))
     return (
         events.where(F.isnotnull("day"))
         .groupBy("day")
         .agg(*(total(name).cast("double").alias(name) for name in figures))
-        .withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day"))
+        .withColumn("until", until)
         .select(F.posexplode(F.sequence("day", "until")).alias("idle", "day"), *figures)
         .withColumns({name: F.when(F.col("idle") == 0, F.col(name)).otherwise(0.0) for name in figures})
     )
 
 
 def _selling_period(days: DataFrame) -> DataFrame:
-    """The days from the first order to the last, with carried-over and mean activity and ``progress`` from 0 to 1."""
+    """The days of trading, with carried-over and mean activity and ``progress`` from 0 to 1.
+
+    A day without orders counts only between nearby days with some, so a stray date does not add years of zeros.
+    """
     in_order = Window.orderBy("day")
     activity = {name: F.greatest(name, F.lit(0.0)) for name in ACTIVITIES.values()}
 
@@ -87,11 +92,13 @@ def _selling_period(days: DataFrame) -> DataFrame:
         recent = F.collect_list(activity[name]).over(in_order.rowsBetween(1 - CARRY_OVER_DAYS, 0))
         return F.aggregate(recent, F.lit(0.0), lambda so_far, day: so_far * factor + day * (1 - factor))
 
-    sale_day = F.when(F.col("orders") > 0, F.col("day"))
+    def orders_within(first: int, last: int) -> Column:
+        return F.sum("orders").over(days_around("day", first, last)) > 0
+
     shapes = product(activity, CARRY_OVER_PERCENTS)
     return (
         days.withColumns({f"{name}_{percent}": carried(name, percent / 100) for name, percent in shapes})
-        .withColumn("selling", F.col("day").between(over_all(F.min(sale_day)), over_all(F.max(sale_day))))
+        .withColumn("selling", orders_within(-CARRY_OVER_DAYS, 0) & orders_within(0, CARRY_OVER_DAYS))
         .where("selling")
         .withColumns({f"{name}_mean": over_all(F.avg(value)) for name, value in activity.items()})
         .withColumn("progress", F.percent_rank().over(in_order))

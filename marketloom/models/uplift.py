@@ -9,13 +9,14 @@ nothing else moves that gap together with the volume of email.
 
 from __future__ import annotations
 
+from datetime import date
 from operator import eq, le
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.cleaning import CleanTables, Source, clean_tables
+from marketloom.cleaning import DEFAULT_AS_OF, CleanTables, Source, clean_tables
 from marketloom.functions.arithmetic import or_zero, total
 from marketloom.functions.columns import named
 from marketloom.functions.dates import month_number
@@ -37,9 +38,10 @@ _STRATA = len(FREQUENCY.labels) * len(RECENCY.labels)
 _SIGNIFICANT_ERRORS = NormalDist().inv_cdf(1 - 0.05 / _STRATA / 2)
 
 
-def _quiet_spells(tables: CleanTables) -> DataFrame:
+def _quiet_spells(tables: CleanTables, as_of: date) -> DataFrame:
     """Each customer's time since signup, cut at months with orders: from ``start`` until ``next_order``, if any."""
-    order_months = tables.dated_orders.select("customer_id", month_number("transaction_date").alias("month"))
+    orders = tables.orders.where(F.col("transaction_date") <= as_of)
+    order_months = orders.select("customer_id", month_number("transaction_date").alias("month"))
     # A customer has at most one entry per calendar month, however many orders they placed.
     in_order = F.sort_array(F.collect_list("month"))
     histories = order_months.distinct().groupBy("customer_id").agg(in_order.alias("months"))
@@ -111,15 +113,16 @@ def _stratum_effects(rates: DataFrame, campaigns: DataFrame, last_month: Column)
     )
 
 
-def email_persuasion_uplift(spark: SparkSession, source: Source) -> DataFrame:
+def email_persuasion_uplift(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """For each customer, the chance of ordering next month with the current volume of email and without any.
 
     ``uplift`` is the difference; it is null where the volume never varied or there is nobody to compare with.
     ``response`` is 'Persuadable' or 'Put off' if it differs significantly from 0, and otherwise tells by the
-    chance without email whether the customer 'Buys anyway' or is 'Unlikely to buy'.
+    chance without email whether the customer 'Buys anyway' or is 'Unlikely to buy'. Orders dated after ``as_of``
+    have not happened yet.
     """
     tables = clean_tables(spark, source)
-    spells = materialize(_quiet_spells(tables))
+    spells = materialize(_quiet_spells(tables, as_of))
     last_month = F.lit(spells.agg(F.max("next_order")).first()[0]).cast("int")
     effects = _stratum_effects(_purchase_rates(spells, last_month), tables.campaigns, last_month)
 

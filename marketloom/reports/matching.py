@@ -70,18 +70,19 @@ def conversions_per_name(tables: CleanTables) -> DataFrame:
     A campaign id may go by many names. A transaction id credited to one campaign cannot be counted twice for a
     name, so those are totalled per campaign before they meet its names. Only the others keep their identity.
     """
-    credits = tables.orders.select("campaign_reference", "transaction_id").dropna()
-    purchases = credits.groupBy("transaction_id").agg(
-        F.min("campaign_reference").alias("campaign_reference"),
-        (F.min("campaign_reference") < F.max("campaign_reference")).alias("shared"),
+    referring = tables.orders.where(F.isnotnull("campaign_reference") & F.isnotnull("transaction_id"))
+    credits = referring.select("campaign_reference", "transaction_id").distinct()
+    shared_ids = credits.groupBy("transaction_id").count().where("count > 1").withColumn("shared", F.lit(True))
+    purchases = (
+        lookup(credits, shared_ids.drop("count"), "transaction_id", "left", sample_from=referring)
+        .groupBy("campaign_reference", F.when(F.col("shared"), F.col("transaction_id")).alias("shared_id"))
+        .agg(F.count_if(F.isnull("shared")).alias("sole_ids"))
     )
-    sole = purchases.where("NOT shared").groupBy("campaign_reference").count()
-    shared = lookup(credits, purchases.where("shared").select("transaction_id"), "transaction_id", "left_semi")
     names = tables.campaigns.select(*named(campaign_reference="campaign_id", name="campaign_name")).distinct()
     return (
-        lookup(stack([shared.distinct(), sole]), names, "campaign_reference", sample_from=credits)
+        lookup(purchases, names, "campaign_reference", sample_from=referring)
         .groupBy("name")
-        .agg((total("count") + F.countDistinct("transaction_id")).alias("conversions"))
+        .agg((F.sum("sole_ids") + F.countDistinct("shared_id")).alias("conversions"))
     )
 
 

@@ -104,6 +104,7 @@ def test_the_mix_model_tells_a_channel_from_the_season_it_is_busy_in(spark, stag
         # Email does nothing here, but most of it goes out in the best month.
         tables["campaigns"].append(campaign("E", day, cost=rng.randint(0, 50) + 500 * (day.month == 12)))
         tables["posts"].append(post("P", day, impressions=rng.randint(0, 1000)))
+    tables["orders"] += [order("T", "C", placeholder, 1500) for placeholder in ("1900-01-01", "9999-06-30")]
     parts = by_key(marketing_mix_returns(spark, staged(**tables)), "component")
     assert parts["Paid Ads"].contribution == pytest.approx(earned_by_ads, rel=0.05)
     assert (parts["Paid Ads"].carry_over, parts["Paid Ads"].half_saturation) == pytest.approx((0.6, 100), rel=0.1)
@@ -134,6 +135,7 @@ def test_uplift_is_not_fooled_by_keen_subscribers_or_busy_seasons(spark, staged,
         for number in range(4000)
         if rng.random() < 0.1 + 0.005 * sent + number % 2 * (0.15 + effect * math.log1p(sent))
     ]
+    orders.append(order("T", 0, "9999-12-31"))
     scores = email_persuasion_uplift(spark, staged(campaigns=campaigns, customers=customers, orders=orders)).toPandas()
     true_uplift = effect * (math.log(4) + math.log(21)) / 3
     assert len(scores) == 4000

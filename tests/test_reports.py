@@ -3,7 +3,18 @@
 import pytest
 
 from marketloom import CleanTables
-from marketloom.reports import attribution, campaigns, channels, discounts, fatigue, journeys, segments, social, trends
+from marketloom.reports import (
+    ads,
+    attribution,
+    campaigns,
+    channels,
+    discounts,
+    fatigue,
+    journeys,
+    segments,
+    social,
+    trends,
+)
 from tests.compare import assert_same_rows, by_key, rows_of
 from tests.tables import ad, campaign, customer, order, post
 
@@ -134,3 +145,58 @@ def test_a_resent_campaign_counts_once_in_onboarding(spark, staged):
 def test_reports_run_on_tables_from_a_catalog(spark, three_channels):
     CleanTables.from_staging(spark, three_channels).orders.createOrReplaceTempView("clean_customer_transactions")
     assert trends.trend_summary(spark, CleanTables(spark.table)).first().total_revenue_analyzed == 150
+
+
+@pytest.mark.parametrize(
+    "reach, revenue, level, strategy, action",
+    [
+        (5, "30.01", "Significant Headroom", "Scale Aggressively", "Increase budget"),
+        (9, 30, "Low Saturation", "Test & Learn", "Maintain budget"),
+        (10, 31, "Low Saturation", "Efficient but Saturated", "Increase budget"),
+        (20, 10, "Medium Saturation", "Maintain", "Optimize campaigns"),
+    ],
+)
+def test_channel_advice_at_its_limits(spark, staged, reach, revenue, level, strategy, action):
+    data_dir = staged(ads=[ad("A", spend=10, revenue=revenue, impressions=reach)], orders=[order("T", "only buyer")])
+    capacity = by_key(channels.channel_capacity(spark, data_dir), "channel")["Paid Ads"]
+    assert capacity.saturation_level.startswith(level) and capacity.recommended_strategy.startswith(strategy)
+    assert channels.channel_budget_action(spark, data_dir).first().recommended_action.startswith(action)
+
+
+def test_ad_priorities_go_by_the_rounded_return(spark, staged):
+    revenues = {"half": 500, "just under": "499.60", "under": "499.50"}
+    data_dir = staged(ads=[ad("A", kind=name, spend=1000, revenue=revenue) for name, revenue in revenues.items()])
+    assert rows_of(ads.underperforming_ads(spark, data_dir), "ad_type", "avg_roi_pct", "priority_action") == [
+        ("just under", -50, "HIGH: Reduce budget 50%"),
+        ("under", -50.1, "URGENT: Pause immediately"),
+    ]
+
+
+def test_a_state_must_exceed_a_quartile_but_an_age_group_only_reach_it(spark, staged):
+    values = {20: 10, 30: 20, 40: 30, 50: 40, 60: 50, 70: None}
+    data_dir = staged(
+        customers=[customer(age, age=age, state=age) for age in values],
+        orders=[order("T", age, value=value) for age, value in values.items()],
+    )
+    tiers = [row.market_tier[:6] for row in segments.state_performance(spark, data_dir).collect()]
+    assert tiers == ["Tier 4", "Tier 1", "Tier 2", "Tier 3", "Tier 4", "Tier 4"]
+    classes = [row.segment_classification.split()[0] for row in segments.age_group_value(spark, data_dir).collect()]
+    assert classes == ["Growth", "Below", "Above", "High", "High", "Growth"]
+
+
+def test_undated_campaigns_press_only_on_each_other(spark, staged):
+    undated = [campaign(number, None, sent=1000, delivered=1000, unsubscribes=5) for number in range(5)]
+    data_dir = staged(campaigns=[*undated, campaign("dated", sent=1000, delivered=1000, unsubscribes=3)])
+    assert rows_of(fatigue.unsubscribe_patterns(spark, data_dir)) == [
+        ("Low Frequency Period (5-9)", 5, 5, 0.5, 0.5, "MODERATE RISK - Monitor Closely"),
+        ("Very Low Frequency (<5)", 1, 1, 0.3, 0.3, "LOW RISK - Healthy Rate"),
+    ]
+
+
+def test_a_reach_beyond_64_bits_is_null_but_its_ratios_hold(spark, staged):
+    most = 2**31 - 1
+    data_dir = staged(
+        posts=[post("P", impressions=most, likes=most)] * 70_000, orders=[order("T", "C", source="social")] * 70_000
+    )
+    line = by_key(channels.channel_roi(spark, data_dir), "channel")["Social Organic"]
+    assert (line.total_reach, line.engagement_rate_pct, line.total_revenue) == (None, 100, 10 * 70_000**2)
