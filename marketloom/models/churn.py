@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from marketloom.cleaning import Source, clean_tables
 from marketloom.functions.columns import named
 from marketloom.models.evaluation import QUALITY_COLUMNS, area_under_roc, store_with_quality
-from marketloom.models.regression import fit_glm
-from marketloom.models.snapshots import behaviour, snapshot
+from marketloom.models.regression import fit_probability
+from marketloom.models.snapshots import Histories, behaviour
 from marketloom.operators.summaries import labelled_lines, stack
 from marketloom.reports.buyers import CHURN_DAYS
+from marketloom.sources.workspace import materialize
 
 DEFAULT_CUTOFF = date(2024, 10, 2)
 
@@ -23,14 +24,14 @@ def churn_scores(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUT
 
     A logistic regression learns from the 90 days that end at the cutoff, so nothing later can affect a score.
     """
-    tables = clean_tables(spark, source)
+    histories = Histories(clean_tables(spark, source))
     horizon = timedelta(days=CHURN_DAYS)
-    churned = F.col("later_orders") == 0
+    churned = F.col("later_days") == 0
     # Without a history to learn from, customers are taken to go on ordering at random, at their rate so far.
-    no_order_by_chance = F.exp(-CHURN_DAYS * F.col("orders") / (F.col("history_days") + CHURN_DAYS))
-    examples = snapshot(tables, cutoff - horizon, cutoff)
-    probability = fit_glm(examples, behaviour(), churned, "binomial", default=no_order_by_chance)
-    return snapshot(tables, cutoff, cutoff + horizon).select(
+    no_order_by_chance = F.exp(-CHURN_DAYS * F.col("active_days") / (F.col("history_days") + CHURN_DAYS))
+    examples = materialize(histories.snapshot(cutoff - horizon, cutoff))
+    probability = fit_probability(examples, behaviour(), churned.cast("int"), trials=1, default=no_order_by_chance)
+    return histories.snapshot(cutoff, cutoff + horizon).select(
         "customer_id", "recency_days", *named(churned=churned, churn_probability=probability)
     )
 

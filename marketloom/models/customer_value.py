@@ -11,28 +11,65 @@ from pyspark.sql import functions as F
 from marketloom.cleaning import Source, clean_tables
 from marketloom.functions.columns import named
 from marketloom.models.evaluation import revenue_errors, store_with_quality
-from marketloom.models.regression import fit_glm
-from marketloom.models.snapshots import add_years, behaviour, snapshot
+from marketloom.models.regression import fit_probability
+from marketloom.models.snapshots import QUARTER_DAYS, Histories, add_years, behaviour
+from marketloom.sources.workspace import materialize
 
 DEFAULT_CUTOFF = date(2023, 12, 31)
-# A year with more than this many times a customer's earlier orders, as when an export repeats a row without end,
-# is learnt from only up to that size. Otherwise one such customer would raise everyone's prediction.
-_PLAUSIBLE_GROWTH = 100
+
+# A customer's typical day is drawn towards everyone's as if by this many more days, and their last year's
+# towards their own whole history as if by this many.
+_PULL_OF_EVERYONE = 2
+_PULL_OF_HISTORY = 10
+# Revenue beyond this many times a customer's typical day is not learnt from, or one burst would raise all scores.
+_ONE_OFF_FACTOR = 30
+
+
+def _is_steady() -> Column:
+    """Accounts that lately ordered on most days. They grow by larger days, not more, and would skew the others."""
+    return F.col("last_quarter_days") > QUARTER_DAYS / 2
+
+
+def _fit_active_days(examples: DataFrame, days: int) -> Column:
+    """On how many of the next ``days`` a customer will order. Steady accounts keep to last year's number."""
+    own_rate = F.col("last_year_days") / days
+    rate = fit_probability(examples.where(~_is_steady()), behaviour(), F.col("later_days"), days, default=own_rate)
+    return days * F.when(_is_steady(), own_rate).otherwise(rate)
+
+
+def _fit_value_per_day(examples: DataFrame) -> Column:
+    """A customer's typical day with orders, scaled so that such days add up to what the examples went on to spend."""
+    usual = examples.agg(F.try_divide(F.sum("log_values"), F.sum("active_days"))).first()[0]
+    lifelong = (F.col("log_values") + _PULL_OF_EVERYONE * usual) / (F.col("active_days") + _PULL_OF_EVERYONE)
+    recent_logs = F.col("last_year_log_values") + _PULL_OF_HISTORY * lifelong
+    typical = F.expm1(recent_logs / (F.col("last_year_days") + _PULL_OF_HISTORY))
+
+    one_off = F.greatest(F.col("later_best_day") - _ONE_OFF_FACTOR * typical, F.lit(0.0))
+    spent, typical_days = F.sum(F.col("later_revenue") - one_off), F.sum(F.col("later_days") * typical)
+    scale = F.greatest(F.try_divide(spent, typical_days), F.lit(0.0))
+    scales = dict(examples.where("later_days > 0").groupBy(_is_steady()).agg(scale).collect())
+    # The scale of steady accounts is mostly their growth. They are taken to grow by the same amount again, not by
+    # the same factor, in keeping with the straight-line trend of the revenue forecast.
+    growth = scales.get(True, 1.0)
+    steady_scale = 2 - 1 / growth if growth > 1 else growth
+    return typical * F.when(_is_steady(), steady_scale).otherwise(scales.get(False, 1.0))
 
 
 def value_scores(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Each buyer's expected net revenue in the year after ``cutoff``, beside that year's and the previous one's.
 
-    A Poisson regression learns from the year that ends at the cutoff. It never predicts below 0, and unlike a
-    regression on logarithms its predictions add up to the revenue it was trained on.
+    It is the number of days on which they are expected to order, times the value of such a day. Both are learnt
+    from the year that ends at the cutoff, and neither can run away on an extreme account. With no earlier year to
+    learn from, customers are expected to repeat their last.
     """
-    tables = clean_tables(spark, source)
-    plausible_share = F.least(F.try_divide(_PLAUSIBLE_GROWTH * F.col("orders"), "later_orders"), F.lit(1.0))
-    spent = F.greatest(F.col("later_revenue") * plausible_share, F.lit(0.0))
-    spent_before = F.greatest("last_year_revenue", F.lit(0.0))
-    examples = snapshot(tables, add_years(cutoff, -1), cutoff)
-    expected = fit_glm(examples, behaviour(), spent, "poisson", default=spent_before)
-    return snapshot(tables, cutoff, add_years(cutoff, 1)).select(
+    histories = Histories(clean_tables(spark, source))
+    year_before = add_years(cutoff, -1)
+    examples, days = materialize(histories.snapshot(year_before, cutoff)), (cutoff - year_before).days
+    if examples.isEmpty():
+        expected = F.greatest("last_year_revenue", F.lit(0.0))
+    else:
+        expected = _fit_active_days(examples, days) * _fit_value_per_day(examples)
+    return histories.snapshot(cutoff, add_years(cutoff, 1)).select(
         "customer_id", "last_year_revenue", *named(actual_revenue="later_revenue", predicted_revenue=expected)
     )
 

@@ -1,35 +1,38 @@
-"""Generalised linear models over column expressions."""
+"""Logistic regression over column expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
-from marketloom.sources.workspace import materialize
 
 # With fewer examples per feature than this, a fit says more about the sample than about customers.
 _EXAMPLES_PER_FEATURE = 10
-# Scores are kept within this range so that an extreme customer cannot overflow the exponential.
-_SCORE_LIMIT = 40.0
 
 
-def fit_glm(examples: DataFrame, features: Sequence[Column], outcome: Column, family: str, default: Column) -> Column:
-    """Fit a ``'binomial'`` or ``'poisson'`` model and return its prediction as a plain column expression.
+def fit_probability(
+    examples: DataFrame, features: Sequence[Column], successes: Column, trials: int, default: Column
+) -> Column:
+    """Learn the chance of success from each example's ``successes`` in ``trials``, as a plain column expression.
 
-    Returns ``default`` where there is nothing to learn from: too few examples, or only one outcome.
+    ``examples`` are read several times. Returns ``default`` where there is nothing to learn from: too few
+    examples, or only one outcome.
     """
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    training = materialize(examples.select(*named(features=vector, label=outcome.cast("double"))))
-    size, average, varied = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
-    if size < _EXAMPLES_PER_FEATURE * len(features) or not varied:
+    size, succeeded = examples.agg(F.count("*"), F.sum(successes)).first()
+    if size < _EXAMPLES_PER_FEATURE * len(features) or succeeded in (0, size * trials):
         return default
-    # A penalty as heavy as one example keeps the fit finite when features are redundant or separate the data.
-    model = GeneralizedLinearRegression(family=family, regParam=average / size, tol=1e-3).fit(training)
+    outcomes = F.array(
+        F.struct(*named(label=F.lit(1.0), weight=successes)),
+        F.struct(*named(label=F.lit(0.0), weight=trials - successes)),
+    )
+    training = examples.select(array_to_vector(F.array(*features)).alias("features"), F.inline(outcomes))
+    # A penalty as heavy as one trial keeps the fit finite when features are redundant or separate the data.
+    learner = LogisticRegression(weightCol="weight", regParam=1 / (size * trials), tol=1e-5)
+    model = learner.fit(training.where("weight > 0"))
     score = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    odds = F.exp(F.least(score, F.lit(_SCORE_LIMIT)))
-    return odds / (1 + odds) if family == "binomial" else odds
+    return 1 / (1 + F.exp(-score))

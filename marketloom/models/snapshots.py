@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from marketloom.cleaning import CleanTables
 from marketloom.functions.arithmetic import dollars, total
 from marketloom.functions.columns import named
-from marketloom.reports.buyers import is_discounted
+from marketloom.reports.buyers import measures
+from marketloom.sources.workspace import materialize
+
+QUARTER_DAYS = 90
 
 
 def add_years(day: date, years: int) -> date:
@@ -23,45 +26,59 @@ def add_years(day: date, years: int) -> date:
     return day.replace(year=day.year + years, day=28 if (day.month, day.day) == (2, 29) else day.day)
 
 
-def snapshot(tables: CleanTables, day: date, outcome_end: date) -> DataFrame:
-    """One row per buyer with an order up to ``day``. Only ``later_orders`` and ``later_revenue`` look past it."""
-    age = F.datediff(F.lit(day), "transaction_date")
-    known, revenue = age >= 0, F.col("net_revenue")
-    last_year = known & (F.col("transaction_date") > add_years(day, -1))
-    buyers = (
-        tables.orders.where(F.col("transaction_date") <= outcome_end)
-        .groupBy("customer_id")
-        .agg(
-            *named(
-                recency_days=F.min(F.when(known, age)).cast("long"),
-                history_days=F.max(age),
-                orders=F.count_if(known),
-                last_year_orders=F.count_if(last_year),
-                last_quarter_orders=F.count_if(age.between(0, 89)),
-                discounted_orders=F.count_if(known & is_discounted()),
-                revenue=dollars(total(F.when(known, revenue))),
-                last_year_revenue=dollars(total(F.when(last_year, revenue))),
-                later_orders=F.count_if(~known),
-                later_revenue=dollars(total(F.when(~known, revenue))),
+class Histories:
+    """Every buyer's orders, totalled by day once, from which snapshots are taken.
+
+    Behaviour is measured in days with orders and in the logarithms of their values, so that one burst of rows,
+    as from a faulty export, does not pass for a habit.
+    """
+
+    def __init__(self, tables: CleanTables) -> None:
+        days = tables.dated_orders.groupBy("customer_id", F.col("transaction_date").alias("day"))
+        self._days = materialize(days.agg(total("net_revenue").alias("revenue"), *measures("discounted_orders")))
+        self._consent = tables.customers.select("customer_id", "email_opt_in")
+
+    def snapshot(self, day: date, outcome_end: date) -> DataFrame:
+        """One row per buyer with an order up to ``day``. Only the ``later_`` columns look past it."""
+        age, revenue = F.datediff(F.lit(day), "day"), F.col("revenue")
+        known, log_value = age >= 0, F.log1p(F.greatest(revenue, F.lit(0)))
+        last_year = known & (F.col("day") > add_years(day, -1))
+        buyers = (
+            self._days.where(F.col("day") <= outcome_end)
+            .groupBy("customer_id")
+            .agg(
+                *named(
+                    recency_days=F.min(F.when(known, age)).cast("long"),
+                    history_days=F.max(age),
+                    active_days=F.count_if(known),
+                    last_year_days=F.count_if(last_year),
+                    last_quarter_days=F.count_if(known & (age < QUARTER_DAYS)),
+                    discounted_days=F.count_if(known & (F.col("discounted_orders") > 0)),
+                    log_values=total(F.when(known, log_value)),
+                    last_year_log_values=total(F.when(last_year, log_value)),
+                    last_year_revenue=dollars(total(F.when(last_year, revenue))),
+                    later_days=F.count_if(~known),
+                    later_revenue=dollars(total(F.when(~known, revenue))),
+                    later_best_day=dollars(F.max(F.when(~known, revenue))),
+                )
             )
+            .where("active_days > 0")
         )
-        .where("orders > 0")
-    )
-    return buyers.join(tables.customers.select("customer_id", "email_opt_in"), "customer_id", "left")
+        return buyers.join(self._consent, "customer_id", "left")
 
 
 def behaviour() -> list[Column]:
     """Recency, frequency, spend, discount use and consent as model features over a snapshot."""
-    recency, orders = F.col("recency_days"), F.col("orders")
+    recency = F.col("recency_days")
     return [
         F.log1p(recency),
         F.sqrt(recency / 365),
         F.log1p("history_days"),
         (recency + 1) / (F.col("history_days") + 1),
-        F.log1p(orders),
-        F.log1p("last_year_orders"),
-        F.log1p("last_quarter_orders"),
-        F.log1p(F.greatest(F.col("revenue") / orders, F.lit(0.0))),
-        F.col("discounted_orders") / orders,
+        F.log1p("active_days"),
+        F.log1p("last_year_days"),
+        F.log1p("last_quarter_days"),
+        F.col("log_values") / F.col("active_days"),
+        F.col("discounted_days") / F.col("active_days"),
         F.coalesce("email_opt_in", F.lit(False)).cast("double"),
     ]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.operators.dedup import keep_best
-from marketloom.operators.skew import estimated_bytes
+from marketloom.operators.skew import estimated_bytes, lookup
 from marketloom.operators.summaries import stack
 from marketloom.sources.files import Location
 
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 # grown to this share of the table, into a new full copy.
 MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.25
-_PATCH = "_patch"
+_PATCH, _PATCH_KEY = "_patch", "_patch_key"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -177,9 +177,9 @@ class StoredTable:
         base = self._scan(commit, commit.parts)
         if not commit.patches:
             return base
-        patches = self._patches(commit)
-        # Both sides are plain scans, so adaptive execution can split a key that is repeated very often.
-        untouched = base.join(patches, [base[name].eqNullSafe(patches[name]) for name in commit.key], "left_anti")
+        # In a struct, null parts of a key equal each other.
+        patches, key = self._patches(commit), F.struct(*commit.key).alias(_PATCH_KEY)
+        untouched = lookup(base.select("*", key), patches.select(key), _PATCH_KEY, "left_anti").drop(_PATCH_KEY)
         return untouched.unionByName(_newest(patches, commit.key))
 
 

@@ -128,3 +128,16 @@ def test_all_clusters_are_used_when_customers_crowd_together(spark, staged):
     rows = [order("T", number, value=f"{100_000 + number / 100:.2f}") for number in range(1000)]
     rows += [order("T", f"free {number}", value=0) for number in range(1000)]
     assert {row.cluster for row in customer_value_clusters(spark, staged(orders=rows)).collect()} == set(range(5))
+
+
+@pytest.mark.parametrize("burst_day", [date(2022, 11, 1), date(2023, 5, 1)])
+def test_value_scores_withstand_a_giant_account_and_a_burst_of_copies(spark, sample_dir, burst_day):
+    tables = CleanTables.from_staging(spark, sample_dir)
+    every_third = F.pmod(F.xxhash64("transaction_id"), 3) == 0
+    orders = tables.orders.withColumn("customer_id", F.when(every_third, "giant").otherwise(F.col("customer_id")))
+    copied = {"transaction_date": F.lit(burst_day), "net_revenue": F.lit(100), "discount_applied": F.lit(0)}
+    burst = spark.range(20_000).selectExpr("if(id < 10000, 'giant', 'newcomer') as customer_id").withColumns(copied)
+    tables.orders = orders.unionByName(burst, allowMissingColumns=True)
+    rows = customer_value.value_scores(spark, tables).toPandas().set_index("customer_id")
+    assert rows.predicted_revenue.sum() == pytest.approx(rows.actual_revenue.sum(), rel=0.15)
+    assert rows.predicted_revenue["giant"] == pytest.approx(rows.actual_revenue["giant"], rel=0.15)
