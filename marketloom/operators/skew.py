@@ -48,7 +48,7 @@ def lookup(
     """
     if dict(rows.dtypes)[key] != dict(table.dtypes)[key]:
         raise TypeError(f"{key} must have the same type on both sides, or its hashes differ")
-    if estimated_bytes(table) <= _broadcast_threshold(table):
+    if fits_broadcast(table):
         return rows.join(table, key, how)
     hot = is_hot(rows if sample_from is None else sample_from, key)
     salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
@@ -71,6 +71,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are under the session's broadcast threshold."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
 def reads_only_small_tables(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` are computed from is under the session's broadcast threshold."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

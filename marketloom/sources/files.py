@@ -67,3 +67,8 @@ class NewFolder(Location):
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
+
+    def discard_on_exit(self) -> None:
+        """Create the folder now, and have it removed when the application ends."""
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
