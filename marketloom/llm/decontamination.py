@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from marketloom.llm.documents import text_or_empty, unpack
 from marketloom.llm.packed import ALPHANUMERIC, Pack, byte_sizes, slices
 from marketloom.llm.running import with_running_totals
-from marketloom.llm.scratch import Scratch, store
 from marketloom.llm.suffix_automaton import SuffixAutomaton
+from marketloom.sources.scratch import Scratch, store
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPAN_FIELDS = ("start_word", "end_word", "start", "end")

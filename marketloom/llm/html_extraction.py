@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from marketloom.llm.documents import text_or_empty
 from marketloom.llm.html_blocks import PLAIN, page_blocks
 from marketloom.llm.packed import places
-from marketloom.llm.scratch import store
 from marketloom.llm.suffix_array import pages_sharing
+from marketloom.sources.scratch import store
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.documents import KEY, WORD, key_columns, text_or_empty, unpack, with_decisions
-from marketloom.llm.scratch import Scratch, store
+from marketloom.sources.scratch import Scratch, store
 from marketloom.operators.skew import is_hot
 
 # Words are counted by hash bucket, which bounds the table that tasks look them up in. Any order that all lines

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.documents import KEY, key_columns, repeat_number, unpack, with_decisions, word_count
 from marketloom.llm.running import with_running_totals
-from marketloom.llm.scratch import store
+from marketloom.sources.scratch import store
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ from marketloom.llm.bag_minhash import shingle_bags, signatures, weighted_jaccar
 from marketloom.llm.components import connected_components
 from marketloom.llm.documents import KEY, key_columns, repeat_number, text_or_empty, unpack, with_decisions
 from marketloom.llm.packed import Pack, byte_sizes, packs, slices
-from marketloom.llm.scratch import Scratch, store
+from marketloom.sources.scratch import Scratch, store
 
 _TILE_NODES = 1000
 # A pair is ruled out unverified only if its estimate is this many standard deviations below the threshold.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.documents import labelled_sample, text_or_empty
 from marketloom.llm.packed import ALPHANUMERIC, NOT_SPACE, ODD, Pack, packs, windows
-from marketloom.llm.scratch import Scratch
+from marketloom.sources.scratch import Scratch
 
 _HASH_BITS = 18
 _DIMENSIONS = 1 << _HASH_BITS

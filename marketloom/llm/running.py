@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import ColumnOrName
-from marketloom.llm.scratch import store
+from marketloom.sources.scratch import store
 
 
 def with_running_totals(

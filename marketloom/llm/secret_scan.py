@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.documents import text_or_empty
-from marketloom.llm.scratch import store
+from marketloom.sources.scratch import store
 
 # Kinds that are always reported: a pattern whose last group is the value, and the least length of that value.
 PATTERNS = {

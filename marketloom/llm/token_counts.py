@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.documents import KEY, key_columns, text_or_empty, with_decisions
 from marketloom.llm.packed import Pack, byte_class, byte_sizes, packs, slices
-from marketloom.llm.scratch import Scratch, store
 from marketloom.sources.files import Location
+from marketloom.sources.scratch import Scratch, store
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _CACHE_COLUMNS = "digest binary, n_tokens long"

@@ -14,8 +14,8 @@ from marketloom.llm.components import connected_components
 from marketloom.llm.documents import labelled_sample
 from marketloom.llm.packed import NOT_SPACE, Pack, slices
 from marketloom.llm.running import with_running_totals
-from marketloom.llm.scratch import Scratch
 from marketloom.operators.summaries import literal_rows
+from marketloom.sources.scratch import Scratch
 from tests.compare import rows_of
 from tests.llm.corpus import documents, words_of
 
