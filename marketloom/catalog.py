@@ -7,18 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from marketloom.models import churn, clusters, customer_value, forecast, markov, mix, response_curves, uplift
-from marketloom.plans import clean_layer, csv_load, full_analysis, marts, updates
+from marketloom.plans import clean_layer, csv_load, full_analysis, lookups, marts, updates
 from marketloom.quality import integrity, profiles, quarantine
 from marketloom.reports import (
     attribution,
     campaigns,
+    capping,
     channels,
     cohorts,
     discounts,
     estimates,
     fatigue,
+    holdout,
+    journeys,
     segments,
     social,
+    trends,
 )
 from marketloom.streaming import campaigns as campaign_streams
 from marketloom.streaming import orders as order_streams
@@ -27,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         full_analysis.run_full_analysis,
+        full_analysis.refresh_full_analysis,
         csv_load.load_csv_files,
         csv_load.load_csv_exports,
         csv_load.validate_csv_exports,
@@ -36,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         clean_layer.clean_customer_transactions,
         clean_layer.clean_customer_master,
         clean_layer.rebuild_clean_layer,
+        lookups.layout_clean_tables,
         updates.upsert_customer_master,
         updates.upsert_email_campaigns,
         updates.merge_transaction_updates,
@@ -75,5 +81,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         mix.marketing_mix_model,
         mix.marketing_mix_returns,
         uplift.email_persuasion_uplift,
+        capping.email_frequency_capping,
+        holdout.email_holdout_test,
+        holdout.email_holdout_by_segment,
+        trends.monthly_year_over_year,
+        journeys.touch_depth_conversion,
+        campaigns.campaign_sample_reliability,
+        mix.store_sales_returns,
     )
 }

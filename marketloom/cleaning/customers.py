@@ -6,7 +6,7 @@ from datetime import date
 from functools import cache, cached_property
 from operator import le
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cleaning.rules import CleaningRules
@@ -51,6 +51,9 @@ class CustomerRules(CleaningRules):
     def origin(self, spark: SparkSession, data_dir: str) -> str:
         return f"{super().origin(spark, data_dir)} as of {self.as_of}"
 
+    def restate(self, clean: DataFrame) -> DataFrame:
+        return clean.withColumn("customer_tenure_years", completed_years("signup_date", F.lit(self.as_of)))
+
     @cached_property
     def precedence(self) -> list[Column]:
         return [F.isnotnull("age"), F.isnotnull("state"), *null_greatest("signup_date")]

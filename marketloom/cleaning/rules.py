@@ -51,6 +51,15 @@ class CleaningRules(ABC):
     def has_ids(self) -> Column:
         return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in self.id_columns))
 
+    @property
+    def updated_name(self) -> str:
+        """The stored table that holds the clean rows together with later deliveries."""
+        return f"updated_{self.name}"
+
+    def restate(self, clean: DataFrame) -> DataFrame:
+        """Stored clean rows with the columns that depend on the day of reading worked out anew."""
+        return clean
+
     def origin(self, spark: SparkSession, data_dir: str) -> str:
         """Text that changes whenever the clean table of ``data_dir`` may have changed."""
         return self.staging.locate(spark, data_dir).fingerprint()

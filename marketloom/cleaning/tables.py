@@ -39,12 +39,20 @@ class CleanTables:
         return cls(lambda name: by_name[name].clean(by_name[name].staging.read(spark, data_dir)))
 
     @classmethod
-    def from_stored(cls, spark: SparkSession, output_dir: str) -> CleanTables:
-        """Read the tables that a cleaning or update job left in its output folder."""
+    def from_stored(
+        cls, spark: SparkSession, output_dir: str, as_of: date | None = None, with_updates: bool = True
+    ) -> CleanTables:
+        """Read the tables in an output folder: the updated ones where update jobs have left them, unless told not to.
+
+        Tenure is as stored, or as of ``as_of`` if that is given.
+        """
+        by_name = {rules.name: rules for rules in all_rules(as_of or DEFAULT_AS_OF)}
 
         def open_table(name: str) -> DataFrame:
-            rows = StoredTable(spark, output_dir, name).read()
-            return rows.drop(*(bookkeeping for bookkeeping in rows.columns if bookkeeping.startswith("_")))
+            updated = StoredTable(spark, output_dir, by_name[name].updated_name)
+            rows = (updated if with_updates and updated.exists() else StoredTable(spark, output_dir, name)).read()
+            rows = rows.drop(*(bookkeeping for bookkeeping in rows.columns if bookkeeping.startswith("_")))
+            return by_name[name].restate(rows) if as_of else rows
 
         return cls(open_table)
 

@@ -1,7 +1,9 @@
-"""Small conveniences for naming columns."""
+"""Small conveniences for naming and testing columns."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,11 @@ def as_column(value: ColumnOrName) -> Column:
 def named(**columns: ColumnOrName) -> list[Column]:
     """The columns aliased to their keywords, in order: ``df.select(*named(total=a + b))``."""
     return [as_column(value).alias(name) for name, value in columns.items()]
+
+
+def equals_any(column: str, values: Sequence) -> Column:
+    """Like ``isin``, but as single comparisons, each of which Parquet tests against the range of every page."""
+    if len(values) < 2:
+        return F.col(column) == values[0] if values else F.lit(False)
+    half = len(values) // 2
+    return equals_any(column, values[:half]) | equals_any(column, values[half:])

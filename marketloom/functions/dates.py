@@ -41,3 +41,8 @@ def completed_years(start: ColumnOrName, end: ColumnOrName) -> Column:
 def days_around(day: ColumnOrName, first: int, last: int, *keys: ColumnOrName) -> WindowSpec:
     """The rows dated ``first`` to ``last`` days from each row. Undated rows see one another only."""
     return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(first, last)
+
+
+def utc_day(moment: ColumnOrName) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))

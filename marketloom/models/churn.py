@@ -7,33 +7,36 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.cleaning import Source, clean_tables
+from marketloom.cleaning import CleanTables, Source, clean_tables
 from marketloom.functions.columns import named
 from marketloom.models.evaluation import QUALITY_COLUMNS, area_under_roc, store_with_quality
 from marketloom.models.regression import fit_probability
 from marketloom.models.snapshots import Histories, behaviour
-from marketloom.operators.summaries import labelled_lines, stack
+from marketloom.operators.summaries import labelled_lines, literal_rows, stack
 from marketloom.reports.buyers import CHURN_DAYS
 from marketloom.sources.workspace import materialize
 
 DEFAULT_CUTOFF = date(2024, 10, 2)
 
 
+def _scores(tables: CleanTables, cutoff: date) -> tuple[DataFrame, bool]:
+    """The scores, and whether a model could be fitted for them."""
+    histories, horizon = Histories(tables), timedelta(days=CHURN_DAYS)
+    churned = F.col("later_days") == 0
+    fitted = fit_probability(materialize(histories.snapshot(cutoff - horizon, cutoff)), behaviour(), churned)
+    no_order_by_chance = F.exp(-CHURN_DAYS * F.col("active_days") / (F.col("history_days") + CHURN_DAYS))
+    figures = named(churned=churned, churn_probability=no_order_by_chance if fitted is None else fitted)
+    scores = histories.snapshot(cutoff, cutoff + horizon).select("customer_id", "recency_days", *figures)
+    return scores, fitted is not None
+
+
 def churn_scores(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Each buyer's probability of not ordering in the 90 days after ``cutoff``, and whether they indeed did not.
 
     A logistic regression learns from the 90 days that end at the cutoff, so nothing later can affect a score.
+    If those do not show both outcomes, customers are taken to go on ordering at random, at their rate so far.
     """
-    histories = Histories(clean_tables(spark, source))
-    horizon = timedelta(days=CHURN_DAYS)
-    churned = F.col("later_days") == 0
-    # Without a history to learn from, customers are taken to go on ordering at random, at their rate so far.
-    no_order_by_chance = F.exp(-CHURN_DAYS * F.col("active_days") / (F.col("history_days") + CHURN_DAYS))
-    examples = materialize(histories.snapshot(cutoff - horizon, cutoff))
-    probability = fit_probability(examples, behaviour(), churned.cast("int"), trials=1, default=no_order_by_chance)
-    return histories.snapshot(cutoff, cutoff + horizon).select(
-        "customer_id", "recency_days", *named(churned=churned, churn_probability=probability)
-    )
+    return _scores(clean_tables(spark, source), cutoff)[0]
 
 
 def churn_quality(scores: DataFrame) -> DataFrame:
@@ -52,5 +55,14 @@ def churn_quality(scores: DataFrame) -> DataFrame:
 def churn_prediction(
     spark: SparkSession, source: Source, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Store and return the churn scores; their held-out quality goes to the log and ``churn_prediction_quality``."""
-    return store_with_quality(churn_scores(spark, source, cutoff), churn_quality, output_dir, "churn_prediction")
+    """Store and return the churn scores; their held-out quality goes to the log and ``churn_prediction_quality``.
+
+    That table has a line ``not_fitted`` if the training period did not show both outcomes.
+    """
+    scores, fitted = _scores(clean_tables(spark, source), cutoff)
+    warning = literal_rows(spark, [] if fitted else [("not_fitted", 1.0)], "metric string, model double")
+
+    def quality(stored: DataFrame) -> DataFrame:
+        return stack([churn_quality(stored), warning])
+
+    return store_with_quality(scores, quality, output_dir, "churn_prediction")

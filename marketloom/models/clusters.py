@@ -13,12 +13,6 @@ from marketloom.functions.columns import named
 from marketloom.reports.buyers import measures
 from marketloom.sources.workspace import materialize
 
-# Edges of a grid cell, in standard deviations. A finer one is used when customers crowd into too few cells.
-_CELL_EDGES = (5e-2, 1e-4, 1e-9)
-_CELLS_PER_CLUSTER = 40
-# A fixed layout of the cells makes the random start, and so the result, independent of how the input was split.
-_CELL_PARTITIONS = 4
-
 
 def _standardised(buyers: DataFrame, features: list[Column]) -> list[Column]:
     spread = (F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)) for feature in features)
@@ -30,16 +24,13 @@ def _standardised(buyers: DataFrame, features: list[Column]) -> list[Column]:
 
 
 def _centres(buyers: DataFrame, point: list[Column], clusters: int, seed: int) -> list[list[float]]:
-    """K-means over the weighted means of a fine grid, so that its iterations do not grow with the customers."""
-    summary = named(features=array_to_vector(F.array(*map(F.avg, point))), weight=F.count("*"))
-    for edge in _CELL_EDGES:
-        cells = buyers.groupBy(F.array(*(F.floor(axis / edge) for axis in point)).alias("cell")).agg(*summary)
-        cells = materialize(cells.repartition(_CELL_PARTITIONS, "cell").sortWithinPartitions("cell"))
-        if (occupied := cells.count()) >= _CELLS_PER_CLUSTER * clusters:
-            break
-    if occupied <= clusters:
-        return [cell.features.tolist() for cell in cells.collect()] or [[0.0] * len(point)]
-    model = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=edge / 10).fit(cells)
+    """K-means over the distinct points, each weighted by its number of customers."""
+    points = buyers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("weight"))
+    # Sorted within their hash partitions, the points give the same random start however the input was split.
+    points = materialize(points.sortWithinPartitions("point").withColumn("features", array_to_vector("point")))
+    if len(few := points.take(clusters + 1)) <= clusters:
+        return [row.point for row in few] or [[0.0] * len(point)]
+    model = KMeans(k=clusters, seed=seed, weightCol="weight", initSteps=4, maxIter=60, tol=1e-9).fit(points)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

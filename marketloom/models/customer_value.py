@@ -1,77 +1,140 @@
-"""What each customer will spend in the coming year."""
+"""What each customer will spend in the coming year: their expected days with orders, times the value of such a day.
+
+On any day a customer orders with some chance of their own, and if they do not, leaves for good with another. How
+common each pair of chances is among all customers is learnt from their histories up to the cutoff, starting from a
+prior. So the same model serves a month of history and a decade, and leans on the prior as far as data is lacking.
+Time is counted in days of ordinary trade, so that a busy season does not pass for a habit.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cleaning import Source, clean_tables
+from marketloom.functions.arithmetic import dollars, total
 from marketloom.functions.columns import named
 from marketloom.models.evaluation import revenue_errors, store_with_quality
-from marketloom.models.regression import fit_probability
-from marketloom.models.snapshots import QUARTER_DAYS, Histories, add_years, behaviour
+from marketloom.models.snapshots import add_years, order_days
+from marketloom.operators.summaries import literal_rows, over_all
 from marketloom.sources.workspace import materialize
 
 DEFAULT_CUTOFF = date(2023, 12, 31)
 
-# A customer's typical day is drawn towards everyone's as if by this many more days, and their last year's
+# The kinds of customer: every daily chance of ordering with every expected number of idle days before leaving.
+_ORDER_CHANCES = 1 / (1 + np.exp(-np.arange(-8, 5.5, 0.5)))
+_LIFETIMES = np.array([30.0, 90, 270, 810, 2430, 7290])
+# Lifetimes are expected to lie around this many days, as firmly as if so many customers had shown it.
+_PRIOR_LIFETIME, _PRIOR_CUSTOMERS = 550, 100
+_FITTING_STEPS = 50
+# Histories are pooled by the logarithms of their counts, in so many cells per unit. The calendar bounds the cells.
+_CELLS_PER_LOG = 6
+_CELL = ["repeats", "idle_between", "idle_since"]
+
+# A customer's value per day is drawn towards everyone's as if by this many more days, and that of one year
 # towards their own whole history as if by this many.
-_PULL_OF_EVERYONE = 2
+_PULL_OF_EVERYONE = 3
 _PULL_OF_HISTORY = 10
-# Revenue beyond this many times a customer's typical day is not learnt from, or one burst would raise all scores.
-_ONE_OFF_FACTOR = 30
-
-
-def _is_steady() -> Column:
-    """Accounts that lately ordered on most days. They grow by larger days, not more, and would skew the others."""
-    return F.col("last_quarter_days") > QUARTER_DAYS / 2
-
-
-def _fit_active_days(examples: DataFrame, days: int) -> Column:
-    """On how many of the next ``days`` a customer will order. Steady accounts keep to last year's number."""
-    own_rate = F.col("last_year_days") / days
-    rate = fit_probability(examples.where(~_is_steady()), behaviour(), F.col("later_days"), days, default=own_rate)
-    return days * F.when(_is_steady(), own_rate).otherwise(rate)
-
-
-def _fit_value_per_day(examples: DataFrame) -> Column:
-    """A customer's typical day with orders, scaled so that such days add up to what the examples went on to spend."""
-    usual = examples.agg(F.try_divide(F.sum("log_values"), F.sum("active_days"))).first()[0]
-    lifelong = (F.col("log_values") + _PULL_OF_EVERYONE * usual) / (F.col("active_days") + _PULL_OF_EVERYONE)
-    recent_logs = F.col("last_year_log_values") + _PULL_OF_HISTORY * lifelong
-    typical = F.expm1(recent_logs / (F.col("last_year_days") + _PULL_OF_HISTORY))
-
-    one_off = F.greatest(F.col("later_best_day") - _ONE_OFF_FACTOR * typical, F.lit(0.0))
-    spent, typical_days = F.sum(F.col("later_revenue") - one_off), F.sum(F.col("later_days") * typical)
-    scale = F.greatest(F.try_divide(spent, typical_days), F.lit(0.0))
-    scales = dict(examples.where("later_days > 0").groupBy(_is_steady()).agg(scale).collect())
-    # The scale of steady accounts is mostly their growth. They are taken to grow by the same amount again, not by
-    # the same factor, in keeping with the straight-line trend of the revenue forecast.
-    growth = scales.get(True, 1.0)
-    steady_scale = 2 - 1 / growth if growth > 1 else growth
-    return typical * F.when(_is_steady(), steady_scale).otherwise(scales.get(False, 1.0))
+# Values are averaged under a Cauchy loss: a day this many times the customer's typical one counts half.
+_HALF_WEIGHT_FACTOR = 30
+_YEAR = 365
+
+
+def _buyers(days: DataFrame, cutoff: date) -> DataFrame:
+    """Per buyer known at the cutoff: their history, the weighted values of three periods, and both years' revenue."""
+    day, age, revenue = F.col("day"), F.datediff(F.lit(cutoff), "day"), F.col("revenue")
+    known, value = day <= cutoff, dollars(F.greatest(revenue, F.lit(0)))
+    log_value = F.when(known, F.log1p(value))
+    usual = days.agg(F.avg(log_value)).first()[0] or 0.0
+    own_logs, own_days = (over_all(aggregate(log_value), "customer_id") for aggregate in (F.sum, F.count))
+    typical = F.exp((own_logs + _PULL_OF_EVERYONE * usual) / (own_days + _PULL_OF_EVERYONE))
+    weighted = days.withColumn("weight", 1 / (1 + F.pow(value / typical / _HALF_WEIGHT_FACTOR, 2)))
+
+    def year(offset: int) -> Column:
+        return (day > add_years(cutoff, offset - 1)) & (day <= add_years(cutoff, offset))
+
+    def values(period: Column) -> Column:
+        weight = F.when(period, F.col("weight"))
+        return F.struct(*named(total=total(weight * value), days=total(weight)))
+
+    figures = named(
+        active_days=F.count_if(known),
+        first_age=F.max(age),
+        last_age=F.min(F.when(known, age)),
+        ever=values(known),
+        last_year=values(year(0)),
+        year_before=values(year(-1)),
+        last_year_revenue=dollars(total(F.when(year(0), revenue))),
+        actual_revenue=dollars(total(F.when(year(1), revenue))),
+    )
+    return weighted.groupBy("customer_id").agg(*figures).where("active_days > 0")
+
+
+def _history_cells(days: DataFrame, cutoff: date) -> dict[str, Column]:
+    """A buyer's cell: their repeat days, and the idle days of ordinary trade between their orders and since."""
+    age = F.datediff(F.lit(cutoff), "day")
+    volumes = dict(days.where(age.between(0, _YEAR - 1)).groupBy(age).count().collect())
+    pace = np.ones(_YEAR)
+    if volumes:
+        observed = np.bincount(list(volumes), list(volumes.values()))
+        pace[: len(observed)] = observed / observed.mean()
+    elapsed = F.lit([0.0, *pace.cumsum().tolist()])
+
+    def trade_since(age: Column) -> Column:
+        return age - age % _YEAR + elapsed[age % _YEAR]
+
+    repeats, since = F.col("active_days") - 1, trade_since(F.col("last_age"))
+    between = F.greatest(trade_since(F.col("first_age")) - since - repeats, F.lit(0.0))
+    return {name: F.rint(F.log1p(count) * _CELLS_PER_LOG) for name, count in zip(_CELL, (repeats, between, since))}
+
+
+def _expected_days(cells: np.ndarray, customers: np.ndarray) -> np.ndarray:
+    """Fit the shares of the kinds of customer by expectation maximisation; give each cell's days with orders."""
+    repeats, between, since = np.expm1(cells.T / _CELLS_PER_LOG)[:, :, None, None]
+    orders = _ORDER_CHANCES
+    leaves = (1 - orders) / _LIFETIMES[:, None]
+    idles = 1 - orders - leaves
+    log_until_last = repeats * np.log(orders) + between * np.log(idles)
+    until_last = np.exp(log_until_last - log_until_last.max(axis=(1, 2), keepdims=True))
+    still_there = until_last * idles**since
+    likelihood = still_there + (until_last - still_there) * leaves / (1 - idles)
+
+    prior = np.exp(-(np.log(_LIFETIMES / _PRIOR_LIFETIME) ** 2) / 2)[:, None] * np.ones_like(orders)
+    shares = prior = prior / prior.sum()
+    for _ in range(_FITTING_STEPS):
+        counts = shares * np.tensordot(customers / np.tensordot(likelihood, shares), likelihood, 1) + prior
+        counts += _PRIOR_CUSTOMERS * np.outer(prior.sum(axis=1), counts.sum(axis=0) / counts.sum())
+        shares = counts / counts.sum()
+    days_ahead = orders * (1 - (1 - leaves) ** _YEAR) / leaves
+    return np.tensordot(still_there, shares * days_ahead) / np.tensordot(likelihood, shares)
+
+
+def _value_per_day(buyers: DataFrame) -> Column:
+    def drawn(period: str, towards: Column | float, pull: int) -> Column:
+        return (F.col(f"{period}.total") + pull * towards) / (F.col(f"{period}.days") + pull)
+
+    per_customer = (F.sum(F.col(f"ever.{part}") / F.col("active_days")) for part in ("total", "days"))
+    lifelong = drawn("ever", buyers.agg(F.try_divide(*per_customer)).first()[0] or 0.0, _PULL_OF_EVERYONE)
+    recent, earlier = (drawn(period, lifelong, _PULL_OF_HISTORY) for period in ("last_year", "year_before"))
+    # The more of the year's days an account already orders on, the more it can grow only by larger days.
+    return F.greatest(recent + (recent - earlier) * F.col("last_year.days") / _YEAR, F.lit(0.0))
 
 
 def value_scores(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Each buyer's expected net revenue in the year after ``cutoff``, beside that year's and the previous one's.
-
-    It is the number of days on which they are expected to order, times the value of such a day. Both are learnt
-    from the year that ends at the cutoff, and neither can run away on an extreme account. With no earlier year to
-    learn from, customers are expected to repeat their last.
-    """
-    histories = Histories(clean_tables(spark, source))
-    year_before = add_years(cutoff, -1)
-    examples, days = materialize(histories.snapshot(year_before, cutoff)), (cutoff - year_before).days
-    if examples.isEmpty():
-        expected = F.greatest("last_year_revenue", F.lit(0.0))
-    else:
-        expected = _fit_active_days(examples, days) * _fit_value_per_day(examples)
-    return histories.snapshot(cutoff, add_years(cutoff, 1)).select(
-        "customer_id", "last_year_revenue", *named(actual_revenue="later_revenue", predicted_revenue=expected)
-    )
+    """Each buyer's expected net revenue in the year after ``cutoff``, beside that year's and the previous one's."""
+    days = order_days(clean_tables(spark, source))
+    buyers = materialize(_buyers(days, cutoff).withColumns(_history_cells(days, cutoff)))
+    counted = np.array(sorted(buyers.groupBy(*_CELL).count().collect()), float).reshape(-1, len(_CELL) + 1)
+    cells, customers = counted[:, :-1], counted[:, -1]
+    outlook = np.column_stack([cells, _expected_days(cells, customers)]).tolist()
+    outlook = literal_rows(spark, outlook, ", ".join(f"{name} double" for name in (*_CELL, "expected_days")))
+    predicted = (F.col("expected_days") * _value_per_day(buyers)).alias("predicted_revenue")
+    scored = buyers.join(F.broadcast(outlook), _CELL)
+    return scored.select("customer_id", "last_year_revenue", "actual_revenue", predicted)
 
 
 def customer_value_prediction(

@@ -1,17 +1,24 @@
 """A year of monthly revenue per channel, from trend and season.
 
-The forecast is top-down, because a small channel's months are mostly noise. Total revenue is split into a
-seasonal index (its ratio to a centred 12-month average) and a straight line through the last two years of
-adjusted months. Each channel then gets its share of the last twelve months. Months are counted in *steps* from
-the cutoff's month, which is step 0.
+All channels together are fitted as a straight line times an index for each calendar month. Each channel's share of
+that total is then fitted in the same way, by a task of its own. A trend or season is kept only as far as it stands
+out from the noise of its series, so a large channel goes its own way and a small one follows the total.
+
+The fits use the whole history, recent months weigh more, and a Cauchy loss lets a one-off such as a bulk order
+count for next to nothing. Months are counted in *steps* from the cutoff's month, which is step 0.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import sys
+from calendar import monthrange
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.cleaning import Source, clean_tables
@@ -19,90 +26,108 @@ from marketloom.functions.arithmetic import dollars, or_zero, total
 from marketloom.functions.columns import named
 from marketloom.functions.dates import month_label, month_number
 from marketloom.models.evaluation import revenue_errors, store_with_quality
-from marketloom.operators.standings import with_standings
-from marketloom.operators.summaries import over_all, stack
 from marketloom.sources.workspace import materialize
 
-DEFAULT_CUTOFF = date(2023, 12, 31)
-TREND_MONTHS = 24
-# A month this many times above both its neighbours and the same month of the adjacent years is taken for a
-# one-off, such as a bulk order, and is learnt from as if it had been ordinary.
-ONE_OFF_FACTOR = 4
-_YEAR = 12
-
-
-def _channel_months(orders: DataFrame, cutoff: date) -> DataFrame:
-    """Per channel and step, the ``actual`` revenue and what was ``known`` of it at the cutoff, less one-offs."""
-    early = F.col("transaction_date") <= cutoff
-    step = month_number("transaction_date") - month_number(F.lit(cutoff))
-    months = orders.groupBy(*named(channel="referral_source", step=step)).agg(
-        *named(actual=dollars(total("net_revenue")), known=dollars(F.sum(F.when(early, or_zero("net_revenue")))))
-    )
-
-    def usual(first: int, last: int) -> Column:
-        return F.percentile("known", 0.5).over(Window.partitionBy("channel").orderBy("step").rangeBetween(first, last))
-
-    known, nearby = F.col("known"), usual(-6, 6)
-    one_off = (nearby > 0) & (known > ONE_OFF_FACTOR * F.greatest(nearby, usual(-_YEAR, -_YEAR), usual(_YEAR, _YEAR)))
-    return months.withColumn("known", F.when(one_off, nearby).otherwise(known))
+# The fit travels with its job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DEFAULT_CUTOFF = date(2023, 12, 31)
+HALF_LIFE_MONTHS = 12
 
-def _with_seasonal_index(months: DataFrame) -> DataFrame:
-    """Add each calendar month's ``index``. It is 1 where the history is too short to tell."""
-
-    def year_from(offset: int) -> Column:
-        year = Window.orderBy("step").rangeBetween(offset, offset + _YEAR - 1)
-        return F.when(F.count("revenue").over(year) == _YEAR, F.avg("revenue").over(year))
-
-    levelled = months.withColumns({"level": (year_from(-6) + year_from(-5)) / 2, "season": F.pmod("step", _YEAR)})
-    observed = over_all(F.sum(F.when(F.isnotnull("level"), F.col("revenue"))), "season")
-    expected = over_all(F.sum("level"), "season")
-    return levelled.withColumn("index", F.coalesce(F.try_divide(observed, expected), F.lit(1.0)))
-
-
-def _total_outlook(channel_months: DataFrame, last_full_step: int) -> DataFrame:
-    """The ``outlook`` for all channels together at steps 1 to 12."""
-    step = F.col("step")
-    history = channel_months.select("step", "known").dropna()
-    calendar = history.agg(F.sequence(F.min(step), F.lit(_YEAR)).alias("all")).select(F.explode("all").alias("step"))
-    revenue = F.when(step <= last_full_step, total("known"))
-    months = _with_seasonal_index(stack([calendar, history]).groupBy("step").agg(revenue.alias("revenue")))
-
-    adjusted = F.when(step > last_full_step - TREND_MONTHS, F.try_divide("revenue", "index"))
-    slope = or_zero(over_all(F.regr_slope(adjusted, step)))
-    line = over_all(F.avg(adjusted)) + slope * (step - over_all(F.regr_avgx(adjusted, step)))
-    return months.select(step, (line * F.col("index")).alias("outlook")).where(step >= 1)
+_YEAR = 12
+_AHEAD = np.arange(1, _YEAR + 1)
+# A month this many standard deviations off counts half.
+_HALF_WEIGHT_DEVIATIONS = 4
+_FITTING_STEPS = 15
+# From the median absolute difference of two normal values to their standard deviation.
+_DEVIATIONS_PER_DIFFERENCE = 1.05
+
+
+def _fit_series(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Fit ``values`` as ``sizes`` times a line times a seasonal index, and give line times index at other steps."""
+    months, recency = steps % _YEAR, 0.5 ** ((steps.max() - steps) / HALF_LIFE_MONTHS)
+    tiny = 1e-9 * np.abs(values).max() + 1e-12
+
+    # Start from medians, which no single month can move: the level of the surrounding year, and each month's ratio.
+    level = sizes * pd.Series(values / sizes).rolling(_YEAR + 1, min_periods=1, center=True).median().to_numpy()
+    ratios = pd.Series(np.divide(values, level, out=np.ones(len(steps)), where=level > tiny))
+    index = ratios.groupby(months).median().reindex(range(_YEAR), fill_value=1.0).to_numpy()
+    yearly = (pd.Series(values - level).groupby(months).diff().abs()).dropna()
+    spread = yearly.median() if len(yearly) else np.abs(values - level).max()
+    noise = max(_DEVIATIONS_PER_DIFFERENCE * spread, 0.02 * np.median(np.abs(values)), _sparse_noise(values), tiny)
+
+    for _ in range(_FITTING_STEPS):
+        weights = recency / (1 + ((values - level * index[months]) / noise / _HALF_WEIGHT_DEVIATIONS) ** 2)
+        line = _fit_line(steps, values, sizes * index[months], weights, noise)
+        level = sizes * np.maximum(line(steps), 0)
+        index = _fit_index(months, values, level, weights / np.sqrt(recency.clip(1e-300)), noise)
+    return np.maximum(line(at), 0) * index[at % _YEAR]
+
+
+def _sparse_noise(values: np.ndarray) -> float:
+    """The spread of a series that is mostly zeros, which medians would take for none at all."""
+    sold = values[values != 0]
+    return np.median(np.abs(sold)) * np.std(values != 0) if len(sold) else 0.0
+
+
+def _fit_line(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray, weights: np.ndarray, noise: float) -> np.poly1d:
+    evidence = weights * sizes**2 + 1e-300
+    centre = np.average(steps, weights=evidence)
+    leverage = evidence @ (steps - centre) ** 2
+    tilt = (weights * sizes * values) @ (steps - centre)
+    # The least-squares slope, times the share of its square that is not noise.
+    slope = tilt / leverage * max(1 - noise**2 * leverage / tilt**2, 0) if tilt**2 > 0 and leverage > 1e-200 else 0.0
+    return np.poly1d([slope, (weights * sizes) @ values / evidence.sum() - slope * centre])
+
+
+def _fit_index(
+    months: np.ndarray, values: np.ndarray, level: np.ndarray, weights: np.ndarray, noise: float
+) -> np.ndarray:
+    """Each calendar month's ratio to the level, drawn towards 1 as far as the months differ only by noise."""
+    evidence = np.bincount(months, weights * (level / noise) ** 2, _YEAR) + 1e-12
+    excess = np.bincount(months, weights * level * (values - level) / noise**2, _YEAR) / evidence
+    variance = max((evidence @ excess**2 - _YEAR) / evidence.sum(), 0)
+    index = np.maximum(1 + excess * variance * evidence / (variance * evidence + 1), 1e-6)
+    return index / index.mean()
 
 
 def channel_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """For each channel known at ``cutoff`` and the twelve months after it: forecast, outcome and the year before."""
-    months = materialize(_channel_months(clean_tables(spark, source).dated_orders, cutoff))
-    ends_a_month = (cutoff + timedelta(days=1)).day == 1
-    outlook = _total_outlook(months, last_full_step=0 if ends_a_month else -1)
-
-    recent = F.greatest(F.sum(F.when(F.col("step") > -_YEAR, F.col("known"))), F.lit(0.0))
-    actuals = F.map_from_entries(F.collect_list(F.when(F.abs("step") <= _YEAR, F.struct("step", "actual"))))
-    channels = (
-        months.groupBy("channel")
-        .agg(*named(known_months=F.count("known"), recent=recent, actuals=actuals))
-        .where("known_months > 0")
-    )
-    return (
-        with_standings(channels, totals={"all_recent": "recent"})
-        .withColumn("share", F.try_divide("recent", "all_recent"))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_YEAR))))
-        .join(F.broadcast(outlook), "step")
-        .select(
-            "channel",
-            *named(
-                month=month_label(F.add_months(F.lit(cutoff), "step")),
-                last_year_revenue=or_zero(F.try_element_at("actuals", F.col("step") - _YEAR)),
-                actual_revenue=or_zero(F.try_element_at("actuals", "step")),
-                forecast_revenue=F.greatest(F.col("share") * F.col("outlook"), F.lit(0.0)),
-            ),
-        )
-        .orderBy("channel", "month")
-    )
+    step = month_number("transaction_date") - month_number(F.lit(cutoff))
+    # The cutoff's month may not be over, and is scaled up to its full length.
+    stretch = F.when(F.col("step") == 0, monthrange(cutoff.year, cutoff.month)[1] / cutoff.day).otherwise(1.0)
+    known = F.sum(F.when(F.col("transaction_date") <= cutoff, or_zero("net_revenue")))
+    months = clean_tables(spark, source).dated_orders.groupBy(*named(channel="referral_source", step=step))
+    months = materialize(months.agg(*named(actual=dollars(total("net_revenue")), known=known)))
+
+    # Months without any order, such as those after a stray date, are not part of the history.
+    totals = months.groupBy("step").agg(*named(revenue=dollars(F.sum("known")) * stretch)).dropna().collect()
+    history, revenue = np.array(sorted(totals) or [(0, 0.0)]).T
+    history = history.astype(int)
+    expected = _fit_series(history, revenue, np.ones(len(history)), np.concatenate([history, _AHEAD]))
+    pooled, outlook = np.split(np.maximum(expected, 1e-3 * expected.max() + 1e-9), [len(history)])
+
+    def forecast(channel: pd.DataFrame) -> pd.DataFrame:
+        by_step = channel.set_index("step")
+        first = by_step["known"].dropna().index.min()
+        # A channel's first month is no fair sample if it began later than the others: it is the one that had an order.
+        own = (history > first) | (first == history[0])
+        values = by_step["known"].reindex(history[own]).fillna(0).to_numpy()
+        share = _fit_series(history[own], values, pooled[own], _AHEAD) if own.any() else 0
+        lines = {
+            "channel": channel["channel"].iloc[0],
+            "step": _AHEAD,
+            "last_year_revenue": by_step["actual"].reindex(_AHEAD - _YEAR, fill_value=0).to_numpy(),
+            "actual_revenue": by_step["actual"].reindex(_AHEAD, fill_value=0).to_numpy(),
+            "forecast_revenue": share * outlook,
+        }
+        return pd.DataFrame(lines)[: 0 if pd.isna(first) else _YEAR]
+
+    figures = ["last_year_revenue", "actual_revenue", "forecast_revenue"]
+    schema = "channel string, step int, " + ", ".join(f"{name} double" for name in figures)
+    lines = months.withColumn("known", dollars("known") * stretch).groupBy("channel").applyInPandas(forecast, schema)
+    month = month_label(F.add_months(F.lit(cutoff), "step")).alias("month")
+    return materialize(lines).select("channel", month, *figures).orderBy("channel", "month")
 
 
 def revenue_forecast(

@@ -3,7 +3,8 @@
 Journeys define a Markov chain from a start through channels to an end. If Q holds the probabilities of moving
 between channels, the diagonal of N = (I - Q)^-1 is the expected number of visits to a channel by a walk that
 has reached it. A walk from the start is expected to visit it ``touches / journeys`` times, so the chance of
-reaching it at all is that figure divided by the diagonal. One inverse thus serves all channels.
+reaching it at all is that figure divided by the diagonal. One inverse thus serves all channels, and only its
+diagonal is worked out, so a long tail of rare channels needs no dense matrix.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from marketloom.cleaning import Source, clean_tables
 from marketloom.functions.arithmetic import dollars, total
 from marketloom.functions.columns import named
-from marketloom.operators.matrices import inverse_diagonal
 from marketloom.operators.sequences import with_previous
+from marketloom.operators.sparse import inverse_diagonal
 from marketloom.operators.standings import with_standings
-from marketloom.sources.workspace import materialize
+from marketloom.sources.scratch import store
 
 
 def _steps(orders: DataFrame) -> DataFrame:
@@ -30,31 +31,24 @@ def _steps(orders: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_channels(steps: DataFrame) -> DataFrame:
-    """Each channel's ``touches`` and its ``row`` in the matrix, with the ``journeys`` and revenue of all channels."""
+def _channels(steps: DataFrame) -> DataFrame:
+    """Each channel's ``touches``, with the ``journeys`` and revenue of all channels."""
     started = total(F.when(F.isnull("previous"), F.col("steps")))
     channels = steps.groupBy("channel").agg(*named(touches=F.sum("steps"), started=started, revenue=total("revenue")))
-    serials = materialize(channels.withColumn("serial", F.monotonically_increasing_id()))
-    ranked = with_standings(serials, {"place": "serial"}, totals={"journeys": "started", "all_revenue": "revenue"})
-    return ranked.withColumn("row", F.col("place") - 1)
+    return with_standings(channels, totals={"journeys": "started", "all_revenue": "revenue"})
 
 
 def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Share all revenue among channels in proportion to the chance that a journey passes through each."""
-    steps = materialize(_steps(clean_tables(spark, source).orders))
-    channels = materialize(_numbered_channels(steps))
-    origins = channels.select(*named(previous="channel", row="row", departures="touches"))
-    targets = channels.select(*named(channel="channel", column="row"))
-    identity = channels.select(*named(row="row", column="row", value=F.lit(1.0)))
-    minus_q = (
-        steps.join(origins, "previous")
-        .join(targets, "channel")
-        .select("row", "column", (-F.col("steps") / F.col("departures")).alias("value"))
-    )
-    visits = inverse_diagonal(identity.unionByName(minus_q), channels.count())
+    steps = store(_steps(clean_tables(spark, source).orders))
+    channels = store(_channels(steps))
+    identity = channels.select(*named(row="channel", column="channel", value=F.lit(1.0)))
+    moves = steps.join(channels.select(*named(previous="channel", departures="touches")), "previous")
+    minus_q = moves.select(*named(row="previous", column="channel", value=-F.col("steps") / F.col("departures")))
+    visits = inverse_diagonal(identity.unionByName(minus_q)).withColumnRenamed("row", "channel")
 
     reached = F.least(F.col("touches") / F.col("journeys") / F.col("diagonal"), F.lit(1.0))
-    effects = channels.join(visits, "row").withColumn("removal_effect", reached)
+    effects = channels.join(visits, "channel").withColumn("removal_effect", reached)
     share = F.col("removal_effect") / F.col("all_effects")
     credit = named(attribution_share=share, attributed_revenue=share * dollars("all_revenue"))
     return (

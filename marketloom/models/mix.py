@@ -4,11 +4,15 @@ A channel's activity keeps working on later days, fading by a daily *carry-over*
 effect of carried-over activity a is proportional to a / (a + k). Spark lays out one column per candidate factor
 and k, next to trend and season columns, and sums their cross products. Every combination of candidates can then
 be fitted from that one small matrix, whose size does not depend on the data.
+
+Trend and season are fitted however short the history, and have the first claim on revenue: a channel is credited
+only with what they cannot explain. Where the two cannot be told apart, the channel's standard error is large.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -33,10 +37,12 @@ CARRY_OVER_PERCENTS = (0, 30, 60, 80)
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 CARRY_OVER_DAYS = 28
 
-# Trend and weekdays are fitted from this many days on. Months can be told from the trend only once they recur.
-_DAYS_FOR_TREND = 56
-_DAYS_FOR_MONTHS = 540
-_DAYS_PER_CHANNEL = 10
+# A day is one of trading if there are orders within so many days before and after it, not only on the day itself.
+_TRADING_GAP_DAYS = 28
+# Ridge penalties, in days. Plain effects are all but free; their change over time needs some evidence.
+_FREE, _DRIFT = 1e-6, 0.1
+# Revenue is never taken to be more exact than this share of its size.
+_LEAST_NOISE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -58,18 +64,19 @@ class Response:
 _RESPONSES = [Response(*shape) for shape in product(ACTIVITIES, CARRY_OVER_PERCENTS, HALF_SATURATIONS)]
 
 
-def _daily_series(tables: CleanTables) -> DataFrame:
+def _daily_series(tables: CleanTables, sales: DataFrame, carry_over_days: int) -> DataFrame:
     """Orders, revenue and activity per day: calendar-sized, with zeros on idle days for as long as effects last."""
     events = stack(
         [
-            tables.orders.select(*named(day="transaction_date", orders=F.lit(1), revenue="net_revenue")),
+            sales.withColumn("orders", F.lit(1)),
             tables.campaigns.select(*named(day="send_date", email_spend="cost")),
             tables.ads.select(*named(day="ad_date", ad_spend="spend")),
             tables.posts.select(*named(day="post_date", post_impressions="impressions")),
         ]
     )
     figures = ("orders", "revenue", *ACTIVITIES.values())
-    until = F.least(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), F.date_add("day", CARRY_OVER_DAYS))
+    before_next = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    until = F.least(before_next, F.date_add("day", max(carry_over_days, _TRADING_GAP_DAYS)))
     return (
         events.where(F.isnotnull("day"))
         .groupBy("day")
@@ -80,43 +87,38 @@ def _daily_series(tables: CleanTables) -> DataFrame:
     )
 
 
-def _selling_period(days: DataFrame) -> DataFrame:
-    """The days of trading, with carried-over and mean activity and ``progress`` from 0 to 1.
+def _with_predictors(days: DataFrame, carry_over_days: int) -> DataFrame:
+    """Add carried-over and mean activity, whether the day is one of ``trading``, and ``progress`` from -1 to 1.
 
-    A day without orders counts only between nearby days with some, so a stray date does not add years of zeros.
+    Other days have no weight in the fit, so a stray date neither adds years of zeros nor bends the trend.
     """
-    in_order = Window.orderBy("day")
+    in_order, trading = Window.orderBy("day"), F.col("trading")
     activity = {name: F.greatest(name, F.lit(0.0)) for name in ACTIVITIES.values()}
 
     def carried(name: str, factor: float) -> Column:
-        recent = F.collect_list(activity[name]).over(in_order.rowsBetween(1 - CARRY_OVER_DAYS, 0))
+        recent = F.collect_list(activity[name]).over(in_order.rowsBetween(1 - carry_over_days, 0))
         return F.aggregate(recent, F.lit(0.0), lambda so_far, day: so_far * factor + day * (1 - factor))
 
-    def orders_within(first: int, last: int) -> Column:
-        return F.sum("orders").over(days_around("day", first, last)) > 0
-
+    spans = ((-_TRADING_GAP_DAYS, 0), (0, _TRADING_GAP_DAYS))
+    before, after = (F.sum("orders").over(days_around("day", *span)) for span in spans)
     shapes = product(activity, CARRY_OVER_PERCENTS)
+    elapsed = F.try_divide(F.count_if(trading).over(in_order), over_all(F.count_if(trading)))
     return (
         days.withColumns({f"{name}_{percent}": carried(name, percent / 100) for name, percent in shapes})
-        .withColumn("selling", orders_within(-CARRY_OVER_DAYS, 0) & orders_within(0, CARRY_OVER_DAYS))
-        .where("selling")
-        .withColumns({f"{name}_mean": over_all(F.avg(value)) for name, value in activity.items()})
-        .withColumn("progress", F.percent_rank().over(in_order))
+        .withColumn("trading", (before > 0) & (after > 0) & (before + after > 2 * F.col("orders")))
+        .withColumns({f"{name}_mean": over_all(F.avg(F.when(trading, value))) for name, value in activity.items()})
+        .withColumn("progress", 2 * or_zero(elapsed) - 1)
     )
 
 
-def _controls(day_count: int) -> list[tuple[str, Column]]:
-    """Trend and season columns by component. Seasonal effects cancel over a week or year, and may grow in time."""
-
-    def contrasts(period: str, values: range) -> list[tuple[str, Column]]:
-        effects = [F.expr(f"double({period} = {value}) - double({period} = {values[0]})") for value in values[1:]]
-        return [(SEASON, column) for effect in effects for column in (effect, effect * F.col("progress"))]
-
-    controls = [(BASELINE, F.lit(1.0))]
-    if day_count >= _DAYS_FOR_TREND:
-        controls += [(BASELINE, F.pow("progress", power)) for power in (1, 2)] + contrasts("weekday(day)", range(7))
-    if day_count >= _DAYS_FOR_MONTHS:
-        controls += contrasts("month(day)", range(1, 13))
+def _controls() -> list[tuple[str, Column, float]]:
+    """Component, column and penalty of the trend and season. Seasonal effects cancel over a week or a year."""
+    progress = F.col("progress")
+    controls = [(BASELINE, F.lit(1.0), 0.0), (BASELINE, progress, _FREE), (BASELINE, progress * progress, _DRIFT)]
+    for period, values in (("weekday(day)", range(7)), ("month(day)", range(1, 13))):
+        for value in values:
+            effect = F.expr(f"double({period} = {value})") - 1 / len(values)
+            controls += [(SEASON, effect, _FREE), (SEASON, effect * progress, _DRIFT)]
     return controls
 
 
@@ -135,30 +137,32 @@ class _LeastSquares:
     The controls are projected out once, which leaves each fit a system of at most three equations.
     """
 
-    def __init__(self, days: DataFrame, day_count: int, controls: list[Column]) -> None:
+    def __init__(self, days: DataFrame, controls: Sequence[Column], penalties: Sequence[float]) -> None:
         gram = _cross_products(days, [*controls, *(response.column() for response in _RESPONSES), F.col("revenue")])
         size = len(controls)
-        self._day_count, self._spare_days = day_count, day_count - size
-        self._projection = np.linalg.lstsq(gram[:size, :size], gram[:size])[0]
+        self._projection = np.linalg.solve(gram[:size, :size] + np.diag(np.maximum(penalties, 1e-9)), gram[:size])
         self._rest = gram - gram[:, :size] @ self._projection
-        self._noise = 1e-12 * gram.diagonal() + np.finfo(float).tiny
-        # A response that trend and season already account for, such as a constant one, cannot be measured.
+        self._rest[-1, -1] += _LEAST_NOISE**2 * gram[-1, -1] + np.finfo(float).tiny
+        # The first control is constant, and the trace is the number of controls that the days can tell apart.
+        self._spare_days = max(gram[0, 0] - np.trace(self._projection), 0.0)
         self._index = {
             response: index
             for index, response in enumerate(_RESPONSES, start=size)
-            if self._rest[index, index] > self._noise[index]
+            if self._rest[index, index] > 1e-12 * gram[index, index]
         }
 
     def best_effects(self) -> dict[Response, float]:
-        """The responses, at most one a channel and all positive, with the best Bayesian information criterion."""
+        """The most probable set of responses, at most one a channel and all positive, under Zellner's g-prior."""
         options = [[None, *(option for option in self._index if option.channel == channel)] for channel in ACTIVITIES]
-        best_score, best = math.inf, {}
+        spare, shapes = self._spare_days, len(_RESPONSES) / len(ACTIVITIES)
+        best_odds, best = 0.0, {}
         for combination in product(*options):
             responses = [response for response in combination if response]
             effects, error, _ = self._fit(responses)
-            score = self._day_count * math.log(error) + len(responses) * math.log1p(self._day_count)
-            if score < best_score and (effects > 0).all() and self._spare_days >= _DAYS_PER_CHANNEL * len(responses):
-                best_score, best = score, dict(zip(responses, effects.tolist()))
+            fit = (spare - len(responses)) * math.log1p(spare) - spare * math.log1p(spare * error / self._rest[-1, -1])
+            log_odds = fit / 2 - len(responses) * math.log(shapes)
+            if log_odds > best_odds and (effects > 0).all():
+                best_odds, best = log_odds, dict(zip(responses, effects.tolist()))
         return best
 
     def control_weights(self, effects: dict[Response, float]) -> list[float]:
@@ -177,7 +181,7 @@ class _LeastSquares:
         used = [self._index[response] for response in responses]
         inverse = np.linalg.pinv(self._rest[np.ix_(used, used)], hermitian=True)
         effects = inverse @ self._rest[used, -1]
-        return effects, max(self._rest[-1, -1] - effects @ self._rest[used, -1], self._noise[-1]), inverse
+        return effects, max(self._rest[-1, -1] - effects @ self._rest[used, -1], 0.0), inverse
 
 
 def _line(component: str, contribution: Column, **details: Column) -> Column:
@@ -186,27 +190,24 @@ def _line(component: str, contribution: Column, **details: Column) -> Column:
     return F.struct(*named(component=F.lit(component), contribution=contribution, **(defaults | details)))
 
 
-def marketing_mix_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Each day's revenue split into Baseline, Season, the three channels and an Unexplained rest, which add up.
-
-    Channel rows also carry the day's ``spend`` and the fitted ``carry_over`` and ``half_saturation`` (in activity
-    per day). A channel whose effect cannot be told from noise contributes 0; its ``standard_error`` then shows
-    how large an effect could have gone unnoticed.
-    """
-    days = materialize(_selling_period(_daily_series(clean_tables(spark, source))))
-    day_count = days.count()
-    controls = _controls(day_count)
-    fits = _LeastSquares(days, day_count, [column for _, column in controls])
+def _daily_split(tables: CleanTables, sales: DataFrame, carry_over_days: int) -> DataFrame:
+    """The model of ``sales``, which has a ``day`` and a ``revenue`` per order, as a row per day and component."""
+    days = materialize(_with_predictors(_daily_series(tables, sales, carry_over_days), carry_over_days))
+    components, controls, penalties = zip(*_controls())
+    fits = _LeastSquares(days.where("trading"), controls, penalties)
     effects = fits.best_effects()
 
     parts = dict.fromkeys((BASELINE, SEASON, *ACTIVITIES), F.lit(0.0))
-    for (component, column), weight in zip(controls, fits.control_weights(effects)):
+    for component, column, weight in zip(components, controls, fits.control_weights(effects)):
         parts[component] += column * weight
     parts |= {response.channel: response.column() * effect for response, effect in effects.items()}
 
+    def while_trading(value: Column) -> Column:
+        return F.when(F.col("trading"), value).otherwise(0.0)
+
     def channel_line(channel: str) -> Column:
         response = next((fitted for fitted in effects if fitted.channel == channel), Response(channel))
-        details = {"standard_error": response.column() * fits.standard_error(response, list(effects))}
+        details = {"standard_error": while_trading(response.column()) * fits.standard_error(response, list(effects))}
         if channel != SOCIAL_ORGANIC:
             details["spend"] = F.col(ACTIVITIES[channel])
         if response in effects:
@@ -219,27 +220,51 @@ def marketing_mix_model(spark: SparkSession, source: Source) -> DataFrame:
         *map(channel_line, ACTIVITIES),
         _line(UNEXPLAINED, F.col("revenue") - sum(map(F.col, parts))),
     )
-    return days.withColumns(parts).select("day", F.inline(lines))
+    fitted = days.withColumns({component: while_trading(value) for component, value in parts.items()})
+    return fitted.select("day", F.inline(lines))
 
 
-def marketing_mix_returns(spark: SparkSession, source: Source) -> DataFrame:
-    """The mix model over the whole period: each component's revenue, and each paid channel's adjusted return."""
+def _returns(daily_split: DataFrame) -> DataFrame:
     # A channel's daily errors all stem from its one coefficient, so they add up rather than average out.
     contribution, error, spend = map(F.sum, ("contribution", "standard_error", "spend"))
-    return (
-        marketing_mix_model(spark, source)
-        .groupBy("component")
-        .agg(
-            *named(
-                contribution=contribution,
-                standard_error=error,
-                spend=spend,
-                season_adjusted_roas=F.try_divide(contribution, spend),
-                roas_standard_error=F.try_divide(error, spend),
-                carry_over=F.max("carry_over"),
-                half_saturation=F.max("half_saturation"),
-            )
-        )
-        .withColumn("pct_of_revenue", share_pct("contribution"))
-        .orderBy(F.desc("contribution"), "component")
+    figures = named(
+        contribution=contribution,
+        standard_error=error,
+        spend=spend,
+        season_adjusted_roas=F.try_divide(contribution, spend),
+        roas_standard_error=F.try_divide(error, spend),
+        carry_over=F.max("carry_over"),
+        half_saturation=F.max("half_saturation"),
     )
+    components = daily_split.groupBy("component").agg(*figures).withColumn("pct_of_revenue", share_pct("contribution"))
+    return components.orderBy(F.desc("contribution"), "component")
+
+
+def marketing_mix_model(spark: SparkSession, source: Source, carry_over_days: int = CARRY_OVER_DAYS) -> DataFrame:
+    """Each day's revenue split into Baseline, Season, the three channels and an Unexplained rest, which add up.
+
+    Every day with spend or revenue is there. Channel rows also carry the day's ``spend`` and the fitted
+    ``carry_over`` and ``half_saturation`` (in activity per day); activity works for ``carry_over_days`` at most.
+    A channel whose effect cannot be told from noise or season contributes 0; its ``standard_error`` then shows how
+    large an effect could have gone unnoticed, or is null if the data sets no bound. Spend far from any order earns 0.
+    """
+    tables = clean_tables(spark, source)
+    sales = tables.orders.select(*named(day="transaction_date", revenue="net_revenue"))
+    return _daily_split(tables, sales, carry_over_days)
+
+
+def marketing_mix_returns(spark: SparkSession, source: Source, carry_over_days: int = CARRY_OVER_DAYS) -> DataFrame:
+    """The mix model over the whole period: each component's revenue, and each paid channel's adjusted return."""
+    return _returns(marketing_mix_model(spark, source, carry_over_days))
+
+
+def store_sales_returns(spark: SparkSession, data_dir: str, carry_over_days: int = CARRY_OVER_DAYS) -> DataFrame:
+    """What each channel adds to the takings of the physical stores, whose receipts name no source to credit.
+
+    The mix model is fitted to the distinct receipts in ``store_orders``; the columns are as in
+    ``marketing_mix_returns``.
+    """
+    reader = spark.read.schema("receipt_id bigint, sale_date date, net_cents bigint")
+    receipts = reader.parquet(f"{data_dir}/store_orders.parquet").distinct()
+    sales = receipts.select(*named(day="sale_date", revenue=F.col("net_cents").cast("decimal(19,0)") / 100))
+    return _returns(_daily_split(clean_tables(spark, data_dir), sales, carry_over_days))

@@ -11,28 +11,17 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
 
-# With fewer examples per feature than this, a fit says more about the sample than about customers.
-_EXAMPLES_PER_FEATURE = 10
 
+def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column | None:
+    """Learn the chance of ``outcome`` as a plain column expression; None unless the examples show both outcomes.
 
-def fit_probability(
-    examples: DataFrame, features: Sequence[Column], successes: Column, trials: int, default: Column
-) -> Column:
-    """Learn the chance of success from each example's ``successes`` in ``trials``, as a plain column expression.
-
-    ``examples`` are read several times. Returns ``default`` where there is nothing to learn from: too few
-    examples, or only one outcome.
+    ``examples`` are read several times.
     """
-    size, succeeded = examples.agg(F.count("*"), F.sum(successes)).first()
-    if size < _EXAMPLES_PER_FEATURE * len(features) or succeeded in (0, size * trials):
-        return default
-    outcomes = F.array(
-        F.struct(*named(label=F.lit(1.0), weight=successes)),
-        F.struct(*named(label=F.lit(0.0), weight=trials - successes)),
-    )
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), F.inline(outcomes))
-    # A penalty as heavy as one trial keeps the fit finite when features are redundant or separate the data.
-    learner = LogisticRegression(weightCol="weight", regParam=1 / (size * trials), tol=1e-5)
-    model = learner.fit(training.where("weight > 0"))
+    size, happened = examples.agg(F.count("*"), F.count_if(outcome)).first()
+    if happened in (0, size):
+        return None
+    training = examples.select(*named(features=array_to_vector(F.array(*features)), label=outcome.cast("double")))
+    # A penalty as heavy as one example per feature holds a small sample's fit near the base rate, and fades out.
+    model = LogisticRegression(regParam=len(features) / size, tol=1e-5).fit(training)
     score = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-score))

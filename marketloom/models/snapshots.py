@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cleaning import CleanTables
-from marketloom.functions.arithmetic import dollars, total
+from marketloom.functions.arithmetic import total
 from marketloom.functions.columns import named
 from marketloom.reports.buyers import measures
 from marketloom.sources.workspace import materialize
@@ -26,6 +26,12 @@ def add_years(day: date, years: int) -> date:
     return day.replace(year=day.year + years, day=28 if (day.month, day.day) == (2, 29) else day.day)
 
 
+def order_days(tables: CleanTables) -> DataFrame:
+    """Every buyer's orders totalled by ``day``, computed once. A customer's rows are calendar-sized."""
+    days = tables.dated_orders.groupBy("customer_id", F.col("transaction_date").alias("day"))
+    return materialize(days.agg(total("net_revenue").alias("revenue"), *measures("discounted_orders")))
+
+
 class Histories:
     """Every buyer's orders, totalled by day once, from which snapshots are taken.
 
@@ -34,12 +40,11 @@ class Histories:
     """
 
     def __init__(self, tables: CleanTables) -> None:
-        days = tables.dated_orders.groupBy("customer_id", F.col("transaction_date").alias("day"))
-        self._days = materialize(days.agg(total("net_revenue").alias("revenue"), *measures("discounted_orders")))
+        self._days = order_days(tables)
         self._consent = tables.customers.select("customer_id", "email_opt_in")
 
     def snapshot(self, day: date, outcome_end: date) -> DataFrame:
-        """One row per buyer with an order up to ``day``. Only the ``later_`` columns look past it."""
+        """One row per buyer with an order up to ``day``. Only ``later_days`` looks past it."""
         age, revenue = F.datediff(F.lit(day), "day"), F.col("revenue")
         known, log_value = age >= 0, F.log1p(F.greatest(revenue, F.lit(0)))
         last_year = known & (F.col("day") > add_years(day, -1))
@@ -55,11 +60,7 @@ class Histories:
                     last_quarter_days=F.count_if(known & (age < QUARTER_DAYS)),
                     discounted_days=F.count_if(known & (F.col("discounted_orders") > 0)),
                     log_values=total(F.when(known, log_value)),
-                    last_year_log_values=total(F.when(last_year, log_value)),
-                    last_year_revenue=dollars(total(F.when(last_year, revenue))),
                     later_days=F.count_if(~known),
-                    later_revenue=dollars(total(F.when(~known, revenue))),
-                    later_best_day=dollars(F.max(F.when(~known, revenue))),
                 )
             )
             .where("active_days > 0")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import ColumnOrName
 
-_SALT = "_salt"
+_SALT, _MATCHED = "_salt", "_matched"
 # Salts are hashed to partitions, so there must be several per partition for the loads to come out even.
 _SALTS_PER_PARTITION = 8
 
@@ -15,10 +14,6 @@ _SALTS_PER_PARTITION = 8
 _SAMPLE_BYTES_PER_PARTITION = 32 << 10
 _LEAST_SAMPLE_SHARE = 1e-4
 
-# A scan of this many bytes gets only one or two tasks from Spark, yet has enough rows to repay a shuffle.
-_SMALL_SCAN_BYTES = range(512 << 10, 8 << 20)
-_SMALL_SCAN_TASKS = 16
-
 
 def is_hot(rows: DataFrame, key: str) -> Column:
     """A test for the keys that would each fill half a shuffle partition: at most two keys per partition.
@@ -38,7 +33,7 @@ def is_hot(rows: DataFrame, key: str) -> Column:
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
+    """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is any kind of join but a full one.
 
     A table under the session's broadcast threshold is left to Spark to broadcast. With a larger one, the rows of
     hot keys, null included, are spread over all partitions, and only their table rows are replicated.
@@ -57,13 +52,12 @@ def lookup(
     scatter = F.xxhash64(F.spark_partition_id(), *[name for name in rows.columns if name != key][:1])
     salt = F.when(hot, F.pmod(scatter, salts).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
-
-
-def spread_if_small(rows: DataFrame, size: int, by: ColumnOrName) -> DataFrame:
-    """Deal out a scan of ``size`` bytes that is too small to give most cores a split, ahead of costly parsing."""
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_SCAN_TASKS)
-    return rows.repartition(tasks, by) if size in _SMALL_SCAN_BYTES and tasks > 2 else rows
+    salted = rows.withColumns({_SALT: salt, _MATCHED: F.lit(True)})
+    joined = salted.join(table.withColumn(_SALT, every_salt), [key, _SALT], how)
+    if how == "right":
+        # A hot key has rows, so a copy of its table row that met none of them is not unmatched.
+        joined = joined.where(F.isnotnull(_MATCHED) | ~hot | (F.isnull(key) & (F.col(_SALT) == 0)))
+    return joined.drop(_SALT, _MATCHED)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.skew import estimated_bytes, spread_if_small
 from marketloom.operators.summaries import stack
 from marketloom.session import run_together
 from marketloom.sources import csv_uploads
+from marketloom.sources.scratch import store
 from marketloom.sources.staging import STAGING_TABLES, StagingTable, check_staging
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.workspace import output_folder
@@ -20,8 +20,7 @@ REFUSED_FILES = "refused_csv_exports"
 
 def _read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     reader = spark.read.schema("file_id bigint, target_table string, body string")
-    uploads = reader.parquet(f"{data_dir}/csv_exports.parquet")
-    return spread_if_small(uploads, estimated_bytes(uploads), "file_id")
+    return reader.parquet(f"{data_dir}/csv_exports.parquet")
 
 
 def validate_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +35,19 @@ def load_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None
     tables, with their values by position as ``field_1`` to ``field_10``.
     """
     output_dir = output_folder(spark, output_dir)
-    uploads = _read_uploads(spark, data_dir)
+    # Each body is validated once and filed under where it goes, so that every load reads only its own.
+    destination = F.when(F.col("status") == csv_uploads.OK, F.col("target_table")).otherwise(REFUSED_FILES)
+    checked = csv_uploads.with_status(_read_uploads(spark, data_dir))
+    uploads = store(checked.withColumn("destination", destination), "destination")
 
     def load(table: StagingTable) -> DataFrame:
-        stored = StoredTable(spark, output_dir, table.name).replace(csv_uploads.records_for(uploads, table))
+        sound = uploads.where(F.col("destination") == table.name)
+        stored = StoredTable(spark, output_dir, table.name).replace(csv_uploads.records_for(sound, table))
         fields = (F.col(name).alias(f"field_{number}") for number, name in enumerate(table.columns, start=1))
         return stored.read().select("file_id", F.lit(table.name).alias("target_table"), *fields)
 
     def report_refused() -> None:
-        refused = csv_uploads.validate(uploads).where(F.col("status") != csv_uploads.OK).drop("records")
+        refused = uploads.where(F.col("destination") == REFUSED_FILES).select("file_id", "target_table", "status")
         StoredTable(spark, output_dir, REFUSED_FILES).replace(refused)
 
     *loaded, _ = run_together(spark, [*(partial(load, table) for table in STAGING_TABLES), report_refused])

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.cleaning import DEFAULT_AS_OF, CleaningRules, CleanTables, all_rules
 from marketloom.operators.summaries import literal_rows
 from marketloom.plans.clean_layer import store_reconciled
+from marketloom.plans.updates import UpdatedTable
 from marketloom.quality import profiles
+from marketloom.quality.quarantine import store_delivery_quarantine, store_quarantine
 from marketloom.reports import (
     ads,
     attribution,
@@ -95,43 +98,89 @@ def _count_rows(written: DataFrame) -> dict[str, int]:
     return {"rows": written.count()}
 
 
-def run_full_analysis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Store the clean tables, then their profiles, then every standard report; list the outputs and their sizes.
+def _current_clean_table(spark: SparkSession, rules: CleaningRules, data_dir: str, output_dir: str) -> StoredTable:
+    table, origin = StoredTable(spark, output_dir, rules.name), rules.origin(spark, data_dir)
+    if table.notes().get("built_from") != origin:
+        store_reconciled(spark, rules, data_dir, output_dir, built_from=origin)
+    return table
 
-    Each output is a table of its own that records what it was built from. Running again with the same output
-    folder therefore redoes only what is missing or out of date, which is how a stopped run is resumed.
-    """
-    check_staging(spark, data_dir)
-    output_dir = output_folder(spark, output_dir)
 
-    def clean(rules: CleaningRules) -> StoredTable:
-        table = StoredTable(spark, output_dir, rules.name)
-        origin = rules.origin(spark, data_dir)
-        if table.notes().get("built_from") != origin:
-            store_reconciled(spark, rules, data_dir, output_dir, built_from=origin)
-        return table
-
-    clean_layer = run_together(spark, [partial(clean, rules) for rules in all_rules(as_of)])
-    versions = {"as_of": str(as_of), **{table.name: table.version() for table in clean_layer}}
-    tables = CleanTables.from_stored(spark, output_dir)
+def _current_results(
+    spark: SparkSession, tables: CleanTables, inputs: Sequence[StoredTable], output_dir: str, **options: date | bool
+) -> list[tuple[str, str, int]]:
+    """Store each profile and report that was not yet made from these versions of the inputs; list all with sizes."""
+    origin = {name: str(value) for name, value in options.items()} | {table.name: table.version() for table in inputs}
     results = {report: StoredTable(spark, output_dir, report.__name__) for report in (*PROFILES, *STANDARD_REPORTS)}
 
     def is_current(report: Report) -> bool:
-        return results[report].notes().get("built_from") == versions
+        return results[report].notes().get("built_from") == origin
 
     def store(report: Report, source: CleanTables) -> None:
-        options = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
-        results[report].replace(report(spark, source, **options), _count_rows, built_from=versions)
+        taken = {name: value for name, value in options.items() if name in inspect.signature(report).parameters}
+        results[report].replace(report(spark, source, **taken), _count_rows, built_from=origin)
 
     run_together(spark, [partial(store, profile, tables) for profile in PROFILES if not is_current(profile)])
     if pending := [report for report in STANDARD_REPORTS if not is_current(report)]:
         shared = with_buyer_totals(tables)
         run_together(spark, [partial(store, report, shared) for report in pending])
-
-    outputs = [(table.name, "clean", table.notes()["clean_rows"]) for table in clean_layer] + [
+    return [
         (table.name, "profile" if report in PROFILES else "report", table.notes()["rows"])
         for report, table in results.items()
     ]
+
+
+def run_full_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    wide_totals: bool = False,
+) -> DataFrame:
+    """Store the clean tables, then their profiles, then every standard report; list the outputs and their sizes.
+
+    Each output is a table of its own that records what it was built from. Running again with the same output
+    folder therefore redoes only what is missing or out of date, which is how a stopped run is resumed.
+    Only staging is read; ``refresh_full_analysis`` takes later deliveries in too. ``wide_totals`` is passed on to
+    the reports whose sums can outgrow 64 bits.
+    """
+    check_staging(spark, data_dir)
+    output_dir = output_folder(spark, output_dir)
+    jobs = [partial(_current_clean_table, spark, rules, data_dir, output_dir) for rules in all_rules(as_of)]
+    clean_layer = run_together(spark, jobs)
+    tables = CleanTables.from_stored(spark, output_dir, with_updates=False)
+    outputs = [(table.name, "clean", table.notes()["clean_rows"]) for table in clean_layer]
+    outputs += _current_results(spark, tables, clean_layer, output_dir, as_of=as_of, wide_totals=wide_totals)
     return literal_rows(spark, outputs, "output_name string, stage string, row_count bigint")
+
+
+def refresh_full_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    batch_days: int = 7,
+    wide_totals: bool = False,
+) -> DataFrame:
+    """Merge pending deliveries into the stored tables, and bring all profiles and standard reports up to date.
+
+    The outputs are those of ``run_full_analysis``, listed with how many of a table's rows deliveries have set.
+    Unreadable values of staging and of deliveries are quarantined. Only what is missing or out of date is redone,
+    so the same call resumes a stopped run and takes in new deliveries.
+    """
+    check_staging(spark, data_dir)
+    output_dir = output_folder(spark, output_dir)
+
+    def current(rules: CleaningRules) -> tuple[StoredTable, tuple]:
+        if not rules.staging.deliveries:
+            table = _current_clean_table(spark, rules, data_dir, output_dir)
+            return table, (rules.name, "clean", table.notes()["clean_rows"], 0)
+        store_quarantine(spark, rules, data_dir, output_dir)
+        store_delivery_quarantine(spark, rules, data_dir, output_dir)
+        updated = UpdatedTable(spark, rules, output_dir).catch_up(data_dir, batch_days)
+        return updated.table, (rules.name, "clean", *updated.read().agg(F.count("*"), F.count("update_id")).first())
+
+    inputs, outputs = zip(*run_together(spark, [partial(current, rules) for rules in all_rules(as_of)]))
+    tables = CleanTables.from_stored(spark, output_dir, as_of)
+    results = _current_results(spark, tables, inputs, output_dir, as_of=as_of, wide_totals=wide_totals)
+    lines = [*outputs, *((*result, None) for result in results)]
+    return literal_rows(spark, lines, "output_name string, stage string, row_count bigint, updated_rows bigint")

@@ -6,7 +6,9 @@ never built. Both sides are totalled per campaign id or per day, and a sum over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from copy import copy
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.cleaning import CleanTables
@@ -16,6 +18,7 @@ from marketloom.functions.dates import days_around
 from marketloom.operators.skew import lookup
 from marketloom.operators.summaries import stack
 from marketloom.reports.buyers import measures
+from marketloom.sources.scratch import store
 
 EMAIL, PAID_ADS, SOCIAL_ORGANIC = "Email", "Paid Ads", "Social Organic"
 
@@ -29,6 +32,28 @@ CAMPAIGN_FIGURES = ("emails_sent", "delivered", "opens", "clicks", "unsubscribes
 WIDE_COUNT = "decimal(19,0)"
 
 
+def pair_total(name: str, wide: bool) -> Column:
+    """A sum over pairs as a report shows it: as decimal(38,0) if ``wide``, else as a bigint or a clear error."""
+    if wide:
+        return F.col(name).cast("decimal(38,0)")
+    too_large = F.raise_error(f"the total of {name} over all matches exceeds 64 bits; set wide_totals to get it")
+    return F.when(F.isnotnull(name), F.coalesce(F.col(name).try_cast("long"), too_large))
+
+
+def with_credited_orders(tables: CleanTables, social: bool) -> CleanTables:
+    """The same tables with only the orders that email, and posts if ``social``, can be credited with.
+
+    They are parsed once into a narrow table, for reports that need them in several ways.
+    """
+    credited, columns = F.isnotnull("campaign_reference"), ["transaction_id", "campaign_reference", "net_revenue"]
+    if social:
+        credited |= F.col("referral_source") == SOCIAL_SOURCE
+        columns += ["referral_source", "transaction_date"]
+    narrowed = copy(tables)
+    narrowed.orders, narrowed.buyer_totals = store(tables.orders.where(credited).select(*columns)), None
+    return narrowed
+
+
 def orders_per_campaign(orders: DataFrame) -> DataFrame:
     """The number of ``orders`` and their ``revenue`` for each referenced ``campaign_id``."""
     referring = orders.where(F.isnotnull("campaign_reference"))

@@ -51,24 +51,28 @@ def _status_for(table: StagingTable) -> Column:
     )
 
 
-def validate(uploads: DataFrame) -> DataFrame:
-    """Each file's ``status`` and, if that is ``'ok'``, its number of data ``records``.
+def with_status(uploads: DataFrame) -> DataFrame:
+    """Add each file's ``status``: ``'ok'``, or its most basic fault.
 
-    The status names the most basic fault: ``unknown_table``, ``bad_quoting``, ``field_count`` or ``too_long``.
+    That is ``unknown_table``, ``bad_quoting``, ``field_count`` or ``too_long``.
     """
     by_table = (F.when(F.col("target_table") == table.name, _status_for(table)) for table in STAGING_TABLES)
+    return uploads.withColumn("status", F.coalesce(*by_table, F.lit("unknown_table")))
+
+
+def validate(uploads: DataFrame) -> DataFrame:
+    """Each file's ``status`` and, if that is ``'ok'``, its number of data ``records``."""
     records = F.greatest(F.regexp_count("body", F.lit(_RECORD)) - 1, F.lit(0)).cast("long")
-    return uploads.withColumn("status", F.coalesce(*by_table, F.lit("unknown_table"))).select(
+    return with_status(uploads).select(
         "file_id", "target_table", "status", F.when(F.col("status") == OK, records).alias("records")
     )
 
 
-def records_for(uploads: DataFrame, table: StagingTable) -> DataFrame:
-    """The data records of the sound files for ``table``, under its columns, with the ``file_id`` they came from.
+def records_for(sound: DataFrame, table: StagingTable) -> DataFrame:
+    """The data records of files known to be sound for ``table``, under its columns, with their ``file_id``.
 
     An empty field is null unless it is quoted. Everything else is kept exactly.
     """
-    sound = uploads.where((F.col("target_table") == table.name) & F.col("body").rlike(_file_of(table.widths)))
     lines = F.regexp_extract_all("body", F.lit(_RECORD), 0)
     records = sound.select("file_id", F.posexplode(lines).alias("line", "text"))
     fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",({_field()})"), 1)

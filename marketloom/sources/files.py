@@ -29,11 +29,16 @@ class Location:
 
     def fingerprint(self) -> str:
         """A digest of the names, sizes and change times of all files below this location."""
-        files, entries = self._fs.listFiles(self._path, True), []
+        files, digest = self._fs.listFiles(self._path, True), 0
         while files.hasNext():
             status = files.next()
-            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+            entry = f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+            digest ^= int(hashlib.sha256(entry.encode()).hexdigest(), 16)
+        return f"{digest:064x}"
+
+    def can_move_to(self, other: Location) -> bool:
+        """Whether a folder here can be renamed to a place under ``other`` in one step, without being copied."""
+        return self._fs.getScheme() in ("file", "hdfs") and self._fs.getUri().equals(other._fs.getUri())
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -68,6 +73,11 @@ class NewFolder(Location):
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 
+    def move_to(self, target: NewFolder) -> None:
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def discard_on_exit(self) -> None:
         """Create the folder now, and have it removed when the application ends."""
         self._fs.mkdirs(self._path)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from marketloom.operators.skew import estimated_bytes, spread_if_small
 from marketloom.sources.files import Location
 from marketloom.sources.stored import StoredTable
 
@@ -31,6 +30,8 @@ class StagingTable:
 
     name: str
     columns: tuple[str, ...]
+    # The table that its later deliveries come in, if it gets any.
+    deliveries: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -50,8 +51,7 @@ class StagingTable:
         raise SchemaError(f"{self.name} is missing from {data_dir}")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        rows = spark.read.schema(self.schema).parquet(self.locate(spark, data_dir).path)
-        return self._spread(rows, estimated_bytes(rows))
+        return spark.read.schema(self.schema).parquet(self.locate(spark, data_dir).path)
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they are added. They must not be rewritten afterwards."""
@@ -63,12 +63,7 @@ class StagingTable:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only through a pattern; this one matches just the table.
         parent, _, entry = path.rpartition("/")
-        size = estimated_bytes(spark.read.schema(self.schema).parquet(path))
-        return self._spread(reader.parquet(f"{parent}/{{{entry}}}"), size)
-
-    def _spread(self, rows: DataFrame, size: int) -> DataFrame:
-        """Spread by the clean id, so that deduplication can use the same shuffle."""
-        return spread_if_small(rows, size, F.trim(self.columns[0]))
+        return reader.parquet(f"{parent}/{{{entry}}}")
 
     def read_csv(self, spark: SparkSession, path: str, line_breaks_in_values: bool = False) -> DataFrame:
         """CSV files with a header. Reading fails on a wrong number of fields or a value beyond its width."""
@@ -83,9 +78,13 @@ class StagingTable:
 
         return rows.select(*map(within_width, self.columns, self.widths))
 
-    def read_deliveries(self, spark: SparkSession, path: str) -> DataFrame:
+    def locate_deliveries(self, spark: SparkSession, data_dir: str) -> Location:
+        return Location(spark, f"{data_dir}/{self.deliveries}.parquet")
+
+    def read_deliveries(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Later deliveries for this table: ``update_id``, ``loaded_at`` and then its own columns."""
-        return spark.read.schema(StructType([*DELIVERY_FIELDS, *self.schema])).parquet(path)
+        reader = spark.read.schema(StructType([*DELIVERY_FIELDS, *self.schema]))
+        return reader.parquet(self.locate_deliveries(spark, data_dir).path)
 
     def problems(self, spark: SparkSession, data_dir: str) -> list[str]:
         try:
@@ -102,6 +101,7 @@ class StagingTable:
 STAGING_CAMPAIGNS = StagingTable(
     "staging_email_campaigns",
     tuple("campaign_id campaign_name send_date emails_sent delivered opens clicks unsubscribes cost".split()),
+    "email_campaign_updates",
 )
 STAGING_ADS = StagingTable(
     "staging_paid_ads",
@@ -119,10 +119,12 @@ STAGING_ORDERS = StagingTable(
         "transaction_id customer_id transaction_date order_value items_purchased referral_source "
         "campaign_reference discount_applied".split()
     ),
+    "transaction_updates",
 )
 STAGING_CUSTOMERS = StagingTable(
     "staging_customer_master",
     tuple("customer_id signup_date age state customer_segment email_opt_in lifetime_orders".split()),
+    "customer_master_updates",
 )
 STAGING_TABLES = (STAGING_CAMPAIGNS, STAGING_ADS, STAGING_POSTS, STAGING_ORDERS, STAGING_CUSTOMERS)
 

@@ -1,9 +1,12 @@
 """Parquet tables that change all at once or not at all.
 
-Each write goes to a new folder inside the table's own. It takes effect when a small numbered file appears in
+Each write becomes a new folder inside the table's own. It takes effect when a small numbered file appears in
 ``_commits`` that lists the folders now making up the table. Readers follow the highest number, so they never
 see a write that is under way or was abandoned, and a reader of an older version is never disturbed.
 A table has one writer at a time.
+
+Where the file system can move a folder in one step, rows are written in the shared folder and moved in once they
+are complete, so that even a killed job leaves nothing half-written in the table.
 """
 
 from __future__ import annotations
@@ -19,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.operators.dedup import keep_best
-from marketloom.operators.skew import estimated_bytes, lookup
+from marketloom.operators.skew import estimated_bytes
 from marketloom.operators.summaries import stack
-from marketloom.sources.files import Location
+from marketloom.sources.files import Location, NewFolder
+from marketloom.sources.layout import Layout
+from marketloom.sources.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +34,9 @@ log = logging.getLogger(__name__)
 # grown to this share of the table, into a new full copy.
 MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.25
+# So many appended folders are merged into one, so many of those again, and so on: a table's folders, and the times
+# that a row is rewritten, grow with the logarithm of its appends.
+APPENDS_PER_MERGE = 8
 _PATCH, _PATCH_KEY = "_patch", "_patch_key"
 
 
@@ -41,6 +49,8 @@ class Commit:
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    appends: int = 0
+    layout: Sequence[Sequence[str]] = ()
     notes: dict[str, Any] = dataclasses.field(default_factory=dict)
 
 
@@ -48,13 +58,15 @@ class StoredTable:
     """The table ``name`` in an output folder.
 
     Writers may attach *notes*, such as the last batch applied. Notes are committed together with the rows,
-    which is what lets a stopped job tell exactly where to resume.
+    which is what lets a stopped job tell exactly where to resume. A ``layout`` is committed too, and later writers
+    keep to it unless they are given another.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, name: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self.name = name
         self.location = Location(spark, f"{folder}/{name}")
+        self._layout = layout
         self._known: Commit | None = None
 
     def version(self) -> int:
@@ -84,10 +96,17 @@ class StoredTable:
         return self._commit(rows, lambda _, folder: Commit(parts=[folder], notes=notes), check)
 
     def append(self, rows: DataFrame, **notes: Any) -> StoredTable:
-        def extend(last: Commit, folder: str) -> Commit:
-            if last.patches:
-                raise ValueError(f"{self.name} is kept by key; upsert the rows instead")
-            return Commit(parts=[*last.parts, folder], notes=last.notes | notes)
+        last = self._latest()
+        if last.patches:
+            raise ValueError(f"{self.name} is kept by key; upsert the rows instead")
+        kept, count = len(last.parts), last.appends + 1
+        while count % APPENDS_PER_MERGE == 0:
+            kept, count = kept - (APPENDS_PER_MERGE - 1), count // APPENDS_PER_MERGE
+        if kept < len(last.parts):
+            rows = rows.unionByName(self._scan(last, last.parts[kept:]))
+
+        def extend(_: Commit, folder: str) -> Commit:
+            return Commit(parts=[*last.parts[:kept], folder], appends=last.appends + 1, notes=last.notes | notes)
 
         return self._commit(rows, extend)
 
@@ -136,9 +155,10 @@ class StoredTable:
     ) -> StoredTable:
         last = self._latest()
         folder = self.location.new_folder(f"v{last.number + 1:06d}")
-        commit = dataclasses.replace(successor(last, folder.name), number=last.number + 1, schema=rows.schema.json())
+        described = {"number": last.number + 1, "schema": rows.schema.json(), "layout": self._layout or last.layout}
+        commit = dataclasses.replace(successor(last, folder.name), **described)
         try:
-            rows.write.parquet(folder.path)
+            self._write(rows, commit, folder)
             if check:
                 commit = dataclasses.replace(commit, notes=commit.notes | check(self._merged(commit)))
         except BaseException:
@@ -149,6 +169,17 @@ class StoredTable:
         log.info("stored version %d of %s", commit.number, self.location.path)
         return self
 
+    def _write(self, rows: DataFrame, commit: Commit, folder: NewFolder) -> None:
+        shared = Location(self.spark, shared_folder(self.spark))
+        draft = shared.new_folder("marketloom-draft") if shared.can_move_to(folder) else folder
+        try:
+            Layout(*commit.layout).write(rows, draft.path, across_files=not commit.patches)
+        except BaseException:
+            draft.discard()
+            raise
+        if draft is not folder:
+            draft.move_to(folder)
+
     def _commit_file(self, number: int) -> Location:
         return self.location / f"_commits/{number:06d}.json"
 
@@ -179,7 +210,7 @@ class StoredTable:
             return base
         # In a struct, null parts of a key equal each other.
         patches, key = self._patches(commit), F.struct(*commit.key).alias(_PATCH_KEY)
-        untouched = lookup(base.select("*", key), patches.select(key), _PATCH_KEY, "left_anti").drop(_PATCH_KEY)
+        untouched = base.select("*", key).join(patches.select(key), _PATCH_KEY, "left_anti").drop(_PATCH_KEY)
         return untouched.unionByName(_newest(patches, commit.key))
 
 

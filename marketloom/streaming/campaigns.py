@@ -10,18 +10,22 @@ from marketloom.functions.arithmetic import percent, total
 from marketloom.functions.columns import named
 from marketloom.functions.dates import days_around
 from marketloom.reports.fatigue import HIGH_RISK_PCT, PRESSURE_DAYS
+from marketloom.sources.layout import Layout
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.workspace import output_folder
-from marketloom.streaming.runner import run_stream
+from marketloom.streaming.runner import cached, run_stream
 
 
-def daily_pressure(campaigns: DataFrame) -> DataFrame:
+def _day_totals(campaigns: DataFrame) -> DataFrame:
+    """A row for every day with reports, also if none of them was delivered, so that it can replace an earlier one."""
+    counted = F.col("delivered") > 0
+    sums = {name: total(F.when(counted, F.col(name))) for name in ("delivered", "unsubscribes")}
+    return campaigns.groupBy("send_date").agg(*named(campaigns=F.count_if(counted), **sums))
+
+
+def _pressure(day_totals: DataFrame) -> DataFrame:
     """Per day with delivered campaigns: volume and unsubscribe rate over that day and the 30 before it."""
-    days = (
-        campaigns.where(F.isnotnull("send_date") & (F.col("delivered") > 0))
-        .groupBy("send_date")
-        .agg(*named(campaigns=F.count("*"), delivered=F.sum("delivered"), unsubscribes=total("unsubscribes")))
-    )
+    days = day_totals.where("campaigns > 0")
     recent = days_around("send_date", -PRESSURE_DAYS, 0)
     sums = {f"{name}_30d": F.sum(name).over(recent) for name in ("campaigns", "delivered", "unsubscribes")}
     rate = percent(sums["unsubscribes_30d"], sums["delivered_30d"])
@@ -39,19 +43,24 @@ def stream_email_pressure(
     """Keep ``email_pressure``: campaign volume and unsubscribe rate over the past 30 days, for each send date.
 
     A duplicate that arrives later can displace a report that was already counted. The stream's state therefore
-    holds the best version of each report; these are kept in ``current_campaign_reports`` and totalled from there.
+    holds the best version of each report; these are kept by date in ``current_campaign_reports``. A batch totals
+    only the days that it touches anew, into ``campaign_day_totals``, and the 30-day window runs over those totals.
     """
     output_dir = output_folder(spark, output_dir)
     table = StoredTable(spark, output_dir, "email_pressure")
-    reports = StoredTable(spark, output_dir, "current_campaign_reports")
+    reports = StoredTable(spark, output_dir, "current_campaign_reports", Layout(order=["send_date"]))
+    days = StoredTable(spark, output_dir, "campaign_day_totals")
     raw = CAMPAIGNS.identified(CAMPAIGNS.staging.read_stream(spark, data_dir, files_per_batch))
     best = raw.groupBy(F.struct(*CAMPAIGNS.duplicate_key).alias("report")).agg(
         F.max_by(F.struct(*raw.columns), F.struct(*CAMPAIGNS.precedence, *CAMPAIGNS.tie_break)).alias("best")
     )
 
     def write(changed: DataFrame, _: int) -> None:
-        reports.upsert(CAMPAIGNS.convert(changed.select("best.*", "report"), keep=["report"]), ["report"])
-        table.replace(daily_pressure(reports.read()))
+        with cached(CAMPAIGNS.convert(changed.select("best.*", "report"), keep=["report"])) as clean:
+            reports.upsert(clean, ["send_date", "report"])
+            touched = [day for (day,) in clean.select("send_date").dropna().distinct().collect()]
+        days.upsert(_day_totals(reports.read().where(F.col("send_date").isin(touched))), ["send_date"])
+        table.replace(_pressure(days.read()))
 
     run_stream(best, table, write, keep_running)
     return table.read()

@@ -22,7 +22,7 @@ from marketloom.reports.campaigns import POOR_RETURN, STRONG_RETURN
 from marketloom.reports.matching import orders_per_campaign
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.workspace import materialize, output_folder
-from marketloom.streaming.runner import append_once, run_stream
+from marketloom.streaming.runner import append_once, cached, run_stream
 
 # What to do with a campaign, by its revenue per dollar spent.
 SIGNALS = Tiers(
@@ -135,12 +135,12 @@ def stream_campaign_returns(
         table.replace(costs.join(credited.read(), "campaign_id", "left").select("campaign_id", *figures))
 
     def write(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed)
-        credited.upsert(changed, ["campaign_id"])
-        if table.exists():
-            table.upsert(costs.join(changed, "campaign_id").select("campaign_id", *figures), ["campaign_id"])
-        else:
-            restate_all()
+        with cached(changed):
+            credited.upsert(changed, ["campaign_id"])
+            if table.exists():
+                table.upsert(costs.join(changed, "campaign_id").select("campaign_id", *figures), ["campaign_id"])
+            else:
+                restate_all()
 
     if credited.exists():
         restate_all()

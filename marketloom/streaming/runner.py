@@ -7,7 +7,8 @@ a job again with the same folder resumes it. There are no watermarks, because no
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +42,12 @@ def append_once(table: StoredTable, rows: DataFrame, batch: int) -> None:
     """Append a batch unless the table already has it. The batch number is committed with the rows."""
     if not table.exists() or table.notes()["batch"] < batch:
         table.append(rows, batch=batch)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that is used more than once, only for as long as it is being written."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()

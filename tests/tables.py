@@ -12,7 +12,10 @@ from marketloom.sources import staging
 # Settings under which small tables take the paths of large ones: no broadcasts by size, no merging of partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
-_DELIVERY = [("update_id", pa.int64()), ("loaded_at", pa.timestamp("us", "UTC"))]
+_MOMENT = pa.timestamp("us", "UTC")
+_DELIVERY = [("update_id", pa.int64()), ("loaded_at", _MOMENT)]
+_SEND = [("send_id", pa.int64()), ("campaign_id", pa.string()), ("customer_id", pa.string()), ("sent_at", _MOMENT)]
+_SEND += [("held_out", pa.bool_()), ("opened_at", _MOMENT), ("unsubscribed", pa.bool_())]
 
 
 def _text_columns(table):
@@ -29,6 +32,7 @@ LAYOUTS = {
     "order_updates": ("transaction_updates", _DELIVERY + _text_columns(staging.STAGING_ORDERS)),
     "customer_updates": ("customer_master_updates", _DELIVERY + _text_columns(staging.STAGING_CUSTOMERS)),
     "uploads": ("csv_exports", [("file_id", pa.int64()), ("target_table", pa.string()), ("body", pa.string())]),
+    "sends": ("email_recipients", _SEND),
 }
 
 
@@ -121,6 +125,11 @@ def delivery(update_id, day_of_january, row):
     return {"update_id": update_id, "loaded_at": datetime(2025, 1, day_of_january, tzinfo=timezone.utc), **row}
 
 
+def send(id, customer, sent_at, campaign=None, held_out=False, opened_at=None, unsubscribed=False):
+    outcome = {"held_out": held_out, "opened_at": opened_at, "unsubscribed": unsubscribed}
+    return {"send_id": id, "sent_at": sent_at, **_as_text(customer_id=customer, campaign_id=campaign), **outcome}
+
+
 def messy_tables(seed: int, size: int = 60, dirt: float = 0.15) -> dict[str, list[dict]]:
     """Random tables drawn from few values, so that ties, repeats, zeros and exact limits are common.
 
@@ -196,6 +205,13 @@ def messy_tables(seed: int, size: int = 60, dirt: float = 0.15) -> dict[str, lis
         platform = pick(["instagram", "LinkedIn"], ["облако чат", "pin_wall "])
         return post(key("P", size), day(), platform, pick(["Photo", "Clip"]), count(80, 1600), pick(packed), **counts)
 
+    def one_send():
+        hours = 24 * rng.choice([0, 1, 2, 29, 30, 59, 60, 90, 91, 92, 365]) + rng.choice([0, 0, 12, 23])
+        sent_at = datetime(2023, 1, 31, tzinfo=timezone.utc) + timedelta(hours=hours)
+        opened_at = rng.choice([None, None, None, sent_at, sent_at + timedelta(days=1)])
+        name, held_out, left = key("C", size // 3), rng.random() < 0.25, rng.random() < 0.1
+        return send(rng.getrandbits(60), name, sent_at, key("E", size), held_out, opened_at, left)
+
     def rows(make, number):
         made = [make() for _ in range(number)]
         return made + rng.sample(made, number // 10)
@@ -213,4 +229,5 @@ def messy_tables(seed: int, size: int = 60, dirt: float = 0.15) -> dict[str, lis
         "order_updates": deliveries(one_order),
         "customer_updates": deliveries(one_customer),
         "campaign_updates": deliveries(one_campaign),
+        "sends": rows(one_send, 10 * size),
     }

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from marketloom.models.markov import markov_channel_attribution
-from marketloom.models.mix import marketing_mix_model, marketing_mix_returns
+from marketloom.models.mix import marketing_mix_model, marketing_mix_returns, store_sales_returns
 from marketloom.models.response_curves import ad_response_curves, budget_cut_plan
 from marketloom.models.uplift import email_persuasion_uplift
-from marketloom.operators import matrices
+from marketloom.operators import sparse
+from marketloom.operators.summaries import literal_rows
 from tests.compare import by_key, rows_of, sql_result
 from tests.tables import ad, campaign, customer, order, post
 
@@ -38,10 +39,10 @@ def removal_effects(data_dir):
 
 
 @pytest.mark.parametrize(
-    "folder, panel_cells", [("sample_dir", 10**6), ("messy_dir", 10**6), ("messy_dir", 24), ("empty_dir", 10**6)]
+    "folder, core", [("sample_dir", 1000), ("messy_dir", 1000), ("messy_dir", 5), ("empty_dir", 1000)]
 )
-def test_removal_effects_equal_removing_each_channel(spark, request, monkeypatch, as_if_large, folder, panel_cells):
-    monkeypatch.setattr(matrices, "PANEL_CELLS", panel_cells)
+def test_removal_effects_equal_removing_each_channel(spark, request, monkeypatch, as_if_large, folder, core):
+    monkeypatch.setattr(sparse, "SMALL_CORE", core)
     data_dir = request.getfixturevalue(folder)
     result = markov_channel_attribution(spark, data_dir).collect()
     assert {row.channel: row.removal_effect for row in result} == pytest.approx(removal_effects(data_dir), rel=1e-9)
@@ -50,6 +51,28 @@ def test_removal_effects_equal_removing_each_channel(spark, request, monkeypatch
     assert sum(row.attributed_revenue for row in result) == pytest.approx(revenue or 0)
 
 
+def journeys_with_rare_channels(count):
+    rng = random.Random(0)
+    rare = [[f"site {rng.randrange(count)}" for _ in range(2)] for _ in range(count)]
+    journeys = [[*rng.choices(["email", "social"], k=2), *sites[: rng.choice([1, 1, 2])], "direct"] for sites in rare]
+    return [order(step, name, source=source) for name, path in enumerate(journeys) for step, source in enumerate(path * 2)]
+
+
+def test_rare_channels_are_eliminated_and_substituted_back_exactly(spark, staged, monkeypatch):
+    monkeypatch.setattr(sparse, "SMALL_CORE", 10)
+    data_dir = staged(orders=journeys_with_rare_channels(150))
+    effects = dict(rows_of(markov_channel_attribution(spark, data_dir), "channel", "removal_effect"))
+    assert effects == pytest.approx(removal_effects(data_dir), rel=1e-9)
+
+
+def test_thousands_of_rare_channels_need_no_dense_matrix(spark, staged, monkeypatch):
+    monkeypatch.setattr(sparse, "MAX_CORE", sparse.SMALL_CORE)
+    rows = journeys_with_rare_channels(12_000)
+    result = markov_channel_attribution(spark, staged(orders=rows)).toPandas()
+    assert len(result) == len({row["referral_source"] for row in rows}) > 8000
+    assert result.removal_effect.between(1e-5, 1).all() and result.attribution_share.sum() == pytest.approx(1)
+
+
 def curve_ads(platform, scale, elasticity, days=12):
     spends = {date(2024, 1, day): 100 * day for day in range(1, days + 1)}
     return [ad("A", day, platform, spend, f"{scale * spend**elasticity:.2f}") for day, spend in spends.items()]
@@ -111,6 +134,39 @@ def test_the_mix_model_tells_a_channel_from_the_season_it_is_busy_in(spark, stag
     assert parts["Email"].contribution + parts["Social Organic"].contribution < 0.03 * earned_by_ads
 
 
+@pytest.mark.parametrize("days, everyday_email", [(365, 50), (539, 50), (540, 50), (365, 0)])
+def test_useless_december_email_gets_no_credit_however_short_the_history(spark, staged, days, everyday_email):
+    rng = random.Random(days)
+    tables, earned_by_ads = defaultdict(list), 0.0
+    for number in range(days):
+        day, spend = date(2023, 1, 1) + timedelta(days=number), rng.choice([0, 200])
+        earned_by_ads += (effect := 900 * spend / (spend + 100))
+        revenue = 1000 + 800 * (day.month == 12) + effect + rng.gauss(0, 30)
+        tables["orders"].append(order("T", "C", day, f"{revenue:.2f}"))
+        tables["ads"].append(ad("A", day, spend=spend))
+        tables["campaigns"].append(campaign("E", day, cost=rng.randint(0, everyday_email) + 500 * (day.month == 12)))
+    parts = by_key(marketing_mix_returns(spark, staged(**tables)), "component")
+    assert parts["Email"].contribution <= 2 * parts["Email"].standard_error
+    assert parts["Paid Ads"].contribution == pytest.approx(earned_by_ads, rel=0.05)
+    assert parts["Baseline"].contribution == pytest.approx(days * (1000 + 800 / 12), rel=0.05)
+
+
+def test_spend_that_sold_nothing_still_counts(spark, staged):
+    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(200)]
+    data_dir = staged(orders=[order("T", "C", day) for day in days[:120]], ads=[ad("A", day, spend=100) for day in days])
+    assert by_key(marketing_mix_returns(spark, data_dir), "component")["Paid Ads"].spend == 20_000
+
+
+def test_store_takings_respond_to_ads_and_repeated_receipts_count_once(spark, staged):
+    rng = random.Random(0)
+    spends = {date(2024, 1, 1) + timedelta(days=number): rng.choice([0, 100]) for number in range(300)}
+    data_dir = staged(ads=[ad("A", day, spend=spend) for day, spend in spends.items()])
+    receipts = [(day.toordinal(), day, 50_000 + 300 * spend + rng.randrange(999)) for day, spend in spends.items()]
+    receipts = literal_rows(spark, receipts * 2, "receipt_id bigint, sale_date date, net_cents bigint")
+    receipts.write.parquet(f"{data_dir}/store_orders.parquet")
+    assert by_key(store_sales_returns(spark, data_dir), "component")["Paid Ads"].season_adjusted_roas == pytest.approx(3, 0.02)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "messy_dir", "empty_dir"])
 def test_the_mix_model_accounts_for_each_day(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -45,7 +45,7 @@ def fullest_partition_share(frame):
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, frame, how):
     rows = frame.withColumn("key", F.when(~F.col("key").startswith("z"), F.col("key")))
     table = literal_rows(spark, [("hot", 1), ("a1", 2), ("unused", 3), (None, 4)], "key string, found int")

@@ -1,6 +1,7 @@
 """Customer scores and forecasts: accuracy on held-out periods, and blindness to what follows the cutoff."""
 
 import math
+import random
 from datetime import date
 
 import numpy as np
@@ -141,3 +142,43 @@ def test_value_scores_withstand_a_giant_account_and_a_burst_of_copies(spark, sam
     rows = customer_value.value_scores(spark, tables).toPandas().set_index("customer_id")
     assert rows.predicted_revenue.sum() == pytest.approx(rows.actual_revenue.sum(), rel=0.15)
     assert rows.predicted_revenue["giant"] == pytest.approx(rows.actual_revenue["giant"], rel=0.15)
+
+
+@pytest.mark.parametrize("start", ["2022-01-01", "2022-10-01", "2022-12-30", "2023-01-01", "2023-07-01"])
+def test_value_scores_beat_last_year_on_short_histories(spark, sample_dir, start):
+    tables = CleanTables.from_staging(spark, sample_dir)
+    tables.orders = tables.orders.where(F.col("transaction_date") >= start)
+    rows = customer_value.value_scores(spark, tables).toPandas()
+    errors = [(rows[guess] - rows.actual_revenue).abs().mean() for guess in ("predicted_revenue", "last_year_revenue")]
+    assert errors[0] < errors[1]
+    assert rows.predicted_revenue.sum() == pytest.approx(rows.actual_revenue.sum(), rel=0.3)
+
+
+@pytest.mark.parametrize(
+    "email, social",
+    [
+        (lambda at: 120 * 1.008**at * (1 + (at % 12 > 9)), lambda at: 120 * 1.008**at * (1 + (at % 12 in (5, 6)))),
+        (lambda at: 50 + 5 * at, lambda at: 350 - 5 * at),
+        (lambda at: 200, lambda at: 20),
+    ],
+    ids=["opposite seasons", "one rises and one falls", "nothing but noise"],
+)
+def test_each_channel_is_forecast_from_its_own_trend_and_season(spark, staged, email, social):
+    rng = random.Random(0)
+    orders = [
+        order("T", "C", date(2020 + at // 12, at % 12 + 1, 15), f"{rng.expovariate(0.01):.2f}", source)
+        for source, volume in (("email", email), ("social", social))
+        for at in range(60)
+        for _ in range(round(volume(at)))
+    ]
+    rows = forecast.channel_forecast(spark, staged(orders=orders)).toPandas()
+    errors = [(rows[guess] - rows.actual_revenue).abs().sum() for guess in ("forecast_revenue", "last_year_revenue")]
+    assert errors[0] < errors[1]
+
+
+def test_a_churn_model_that_could_not_be_fitted_says_so(spark, staged, output_dir):
+    churn.churn_prediction(spark, staged(orders=[order("T", "gone", "2024-01-01")]), output_dir)
+    assert "not_fitted" in reported(spark, output_dir, "churn_prediction")
+    data_dir = staged(orders=[order("T", "back", day) for day in ("2024-01-01", "2024-09-01")])
+    churn.churn_prediction(spark, data_dir, output_dir)
+    assert "not_fitted" not in reported(spark, output_dir, "churn_prediction")

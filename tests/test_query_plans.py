@@ -10,7 +10,7 @@ REPORTS = [name for name, job in JOBS.items() if job.__module__.startswith("mark
 
 
 @pytest.fixture
-def plan(spark, small_dir, capsys):
+def plan(spark, small_dir, capsys, as_if_large):
     def explain(name):
         JOBS[name](spark, small_dir).explain("formatted")
         return capsys.readouterr().out

@@ -2,7 +2,8 @@
 
 import pytest
 
-from marketloom import CleanTables
+from marketloom import CleanTables, StoredTable
+from marketloom.plans import full_analysis
 from marketloom.reports import (
     ads,
     attribution,
@@ -193,10 +194,21 @@ def test_undated_campaigns_press_only_on_each_other(spark, staged):
     ]
 
 
-def test_a_reach_beyond_64_bits_is_null_but_its_ratios_hold(spark, staged):
-    most = 2**31 - 1
+def test_totals_beyond_64_bits_are_an_error_or_exact_on_request(spark, staged, output_dir, monkeypatch):
+    most, copies = 2**31 - 1, 70_000
     data_dir = staged(
-        posts=[post("P", impressions=most, likes=most)] * 70_000, orders=[order("T", "C", source="social")] * 70_000
+        posts=[post("P", impressions=most, likes=most)] * copies,
+        campaigns=[campaign("E", f"undated {number}", sent=most) for number in range(copies)],
+        orders=[order("T", "C", source="social", campaign="E")] * copies,
     )
-    line = by_key(channels.channel_roi(spark, data_dir), "channel")["Social Organic"]
-    assert (line.total_reach, line.engagement_rate_pct, line.total_revenue) == (None, 100, 10 * 70_000**2)
+    totals = {channels.channel_roi: "total_reach", channels.channel_capacity: "total_reach"}
+    totals[campaigns.email_campaign_type] = "total_emails_sent"
+    monkeypatch.setattr(full_analysis, "PROFILES", ())
+    monkeypatch.setattr(full_analysis, "STANDARD_REPORTS", tuple(totals))
+    full_analysis.run_full_analysis(spark, data_dir, output_dir, wide_totals=True)
+    for report, column in totals.items():
+        assert (most * copies**2,) in rows_of(StoredTable(spark, output_dir, report.__name__).read(), column)
+        with pytest.raises(Exception, match="exceeds 64 bits; set wide_totals"):
+            report(spark, data_dir).collect()
+    line = by_key(StoredTable(spark, output_dir, "channel_roi").read(), "channel")["Social Organic"]
+    assert (line.engagement_rate_pct, line.total_revenue) == (100, 10 * copies**2)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from marketloom import StoredTable
 from marketloom.operators.summaries import literal_rows
 from marketloom.sources import stored
+from marketloom.sources.files import NewFolder
+from marketloom.sources.layout import Layout
 from marketloom.sources.workspace import output_folder, shared_folder
 from tests.compare import assert_same_rows, rows_of
 
@@ -63,6 +65,27 @@ def test_what_a_killed_job_left_behind_is_ignored_and_kept(table, pairs):
     assert str(debris) in table.unused_folders()
 
 
+def test_a_job_killed_while_writing_leaves_nothing_in_the_table(table, pairs, monkeypatch):
+    def die_half_way(_, rows, path, across_files):
+        Path(path, "_temporary").mkdir(parents=True)
+        raise SystemExit
+
+    table.replace(pairs(("a", 1)))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Layout, "write", die_half_way)
+        # A killed job gets no chance to clean up.
+        patch.setattr(NewFolder, "discard", lambda _: None)
+        table.replace(pairs(("b", 2)))
+    assert rows_of(table.read()) == [("a", 1)] and table.unused_folders() == []
+
+
+def test_commits_stay_small_over_a_hundred_appends(table, pairs):
+    for batch in range(100):
+        table.append(pairs(("a", batch)), batch=batch)
+    assert sorted(rows_of(table.read(), "value")) == [(batch,) for batch in range(100)]
+    assert max(commit.stat().st_size for commit in Path(table.location.path).glob("_commits/*.json")) < 1200
+
+
 def test_the_second_of_two_simultaneous_writers_is_refused(spark, output_dir, table, pairs):
     def overtake(_):
         StoredTable(spark, output_dir, "pairs").replace(pairs(("first", 1)))
