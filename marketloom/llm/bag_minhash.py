@@ -21,13 +21,17 @@ from marketloom.llm.packed import NOT_SPACE, ODD, Pack, places, scramble, tally,
 
 
 class Bags(NamedTuple):
-    """The distinct elements of ``count`` bags, with the bag that owns each and its weight there."""
+    """The distinct elements of ``count`` bags, bag by bag, with the bag that owns each and its weight there."""
 
     count: int
     owners: np.ndarray
     elements: np.ndarray
     weights: np.ndarray
 
+    def part(self, start: int, stop: int) -> Bags:
+        own = slice(*np.searchsorted(self.owners, [start, stop]))
+        return Bags(stop - start, self.owners[own] - start, self.elements[own], self.weights[own])
+
     def totals(self) -> np.ndarray:
         return np.bincount(self.owners, self.weights, self.count).astype(np.int64)
 
@@ -43,14 +47,18 @@ def shingle_bags(pack: Pack, width: int) -> Bags:
     starts, ends = pack.runs(NOT_SPACE)
     words, word_owners, sizes = pack.hashes(starts, ends), pack.owners(starts), pack.per_text(starts)
     shingles, owners = [], []
-    for length in range(1, width + 1):
+    for length in set(sizes.clip(1, width).tolist()):
         fitting = np.repeat(np.minimum(sizes, width) == length, sizes)
         hashes, firsts = windows(words[fitting], word_owners[fitting], length)
         shingles.append(hashes)
         owners.append(word_owners[fitting][firsts])
     shingles, owners = np.concatenate(shingles), np.concatenate(owners)
     order, group_starts, weights = tally(shingles, owners)
-    return Bags(pack.count, owners[order[group_starts]], shingles[order[group_starts]], weights)
+    counts = np.zeros(len(shingles), np.int64)
+    counts[order[group_starts]] = weights
+    distinct = np.flatnonzero(counts)
+    distinct = distinct[np.argsort(owners[distinct], kind="stable")]
+    return Bags(pack.count, owners[distinct], shingles[distinct], counts[distinct])
 
 
 def signatures(bags: Bags, size: int) -> np.ndarray:
@@ -83,9 +91,15 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
 
 
 def weighted_jaccard(left: Bags, right: Bags) -> np.ndarray:
-    """For each pair of bags, the exact sum of the lesser weights over the sum of the greater; 0 if both are empty."""
-    keys = [bags.elements + bags.owners.astype(np.uint64) * ODD for bags in (left, right)]
-    _, in_left, in_right = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-    lesser = np.minimum(left.weights[in_left], right.weights[in_right])
-    shared = np.bincount(left.owners[in_left], lesser, left.count)
-    return shared / np.maximum(left.totals() + right.totals() - shared, 1)
+    """For each left bag and each right one, the exact sum of the lesser weights over the sum of the greater."""
+    if left.count > right.count:
+        return weighted_jaccard(right, left).T
+    known, codes = np.unique(np.concatenate([left.elements, right.elements]), return_inverse=True)
+    left_codes, right_codes = np.split(codes, [len(left.elements)])
+    weights, shared = np.zeros(len(known), np.int64), np.zeros((left.count, right.count))
+    for row in range(left.count):
+        bag = left._replace(elements=left_codes).part(row, row + 1)
+        weights[bag.elements] = bag.weights
+        shared[row] = np.bincount(right.owners, np.minimum(weights[right_codes], right.weights), right.count)
+        weights[bag.elements] = 0
+    return shared / np.maximum(left.totals()[:, None] + right.totals() - shared, 1)

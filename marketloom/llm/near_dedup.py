@@ -4,8 +4,10 @@
 2. Signatures are cut into bands, and nodes that agree in a band share a bucket.
 3. Each node is verified against the most typical node of its buckets, on the exact overlap of their bags. That
    joins a group of near copies of any size in linear work.
-4. Where a bucket still holds several classes, its nodes outside the largest class are compared with all others, in
-   tiles of bounded size, and the pairs that their signatures do not rule out are verified too. So no bucket is capped.
+4. Where a bucket still holds several classes, its nodes outside the largest class are compared with all others by
+   signature. One that may match a member of another class is verified against that class. So no bucket is capped.
+
+Comparisons run in tiles of bounded size. A text is sent to a tile once, and a tile yields at most one link per node.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ from pyspark.sql import functions as F
 from marketloom.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from marketloom.llm.components import connected_components
 from marketloom.llm.documents import KEY, key_columns, repeat_number, text_or_empty, unpack, with_decisions
-from marketloom.llm.packed import Pack, byte_sizes, packs, slices
+from marketloom.llm.packed import Pack, packs
 from marketloom.sources.scratch import Scratch, store
 
+# A side of a tile holds about this many signatures, or this many shingles with a fixed charge for each text.
 _TILE_NODES = 1000
+_TILE_SHINGLES, _SHINGLES_PER_TEXT = 300_000, 200
 # A pair is ruled out unverified only if its estimate is this many standard deviations below the threshold.
 _ESTIMATE_MARGIN = 4.5
 
@@ -92,21 +96,24 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The root of every node that is linked to a lesser one."""
     buckets = nodes.where(F.col("weight") > 0).select("node", F.posexplode("bands").alias("band", "value"))
-    buckets = buckets.select("node", "band", F.xxhash64("band", "value").alias("bucket"))
+    buckets = buckets.select("node", F.xxhash64("band", "value").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = scratch.store(buckets.join(scratch.store(shared), "bucket"))
 
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     suspects = scratch.store(nodes.drop("bag").join(company, "node"))
-    texts = with_decisions(docs.select("doc_id", "text"), suspects.select("node", *KEY))
+    texts = with_decisions(docs.select("doc_id", "text"), suspects.select("node", "weight", *KEY))
     texts = texts.withColumn("repeat", repeat_number()).where(F.col("repeat") == 1)
-    texts = scratch.store(texts.select("node", F.lower("doc.text").alias("text")))
+    texts = scratch.store(texts.select("node", "weight", F.lower("doc.text").alias("text")))
 
-    leading = _pairs_with_leaders(members, suspects, similarity, scratch)
-    roots = connected_components(_verified(leading, texts, similarity), scratch)
-    remaining = _pairs_across_classes(members, suspects, roots, similarity, scratch)
-    links = scratch.store(_verified(remaining, texts, similarity))
-    return roots if links.isEmpty() else connected_components(roots.union(links), scratch)
+    contacts = _contacts_with_leaders(members, suspects, similarity, scratch)
+    links = _verified(contacts, texts.withColumn("label", F.col("node")), similarity, scratch)
+    roots = connected_components(links, scratch)
+    contacts = scratch.store(_contacts_across_classes(members, suspects, roots, similarity, scratch))
+    if contacts.isEmpty():
+        return roots
+    links = _verified(contacts, scratch.store(_labelled(texts, roots)), similarity, scratch)
+    return connected_components(roots.union(links), scratch)
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -151,56 +158,71 @@ def _may_match(similarity: Similarity) -> Column:
     return sizes_close & (differences <= allowed)
 
 
-def _pairs_with_leaders(members: DataFrame, suspects: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Each node with the leaders of its buckets: the nodes with most company in all their buckets together."""
+def _contacts_with_leaders(
+    members: DataFrame, suspects: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Each ``node`` with, as ``label``, the leaders of its buckets: those with most company in all their buckets."""
     ranked = members.join(suspects.select("node", "company"), "node")
-    leaders = scratch.store(ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("other")))
-    pairs = members.join(leaders, "bucket").where(F.col("node") != F.col("other")).select("node", "other").distinct()
+    leaders = scratch.store(ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("label")))
+    pairs = members.join(leaders, "bucket").where(F.col("node") != F.col("label")).select("node", "label").distinct()
     sketches = suspects.select("node", F.struct("weight", "bands"))
-    pairs = pairs.join(sketches.toDF("node", "a"), "node").join(sketches.toDF("other", "b"), "other")
-    return pairs.where(_may_match(similarity)).select("node", "other")
+    pairs = pairs.join(sketches.toDF("node", "a"), "node").join(sketches.toDF("label", "b"), "label")
+    return pairs.where(_may_match(similarity)).select("node", "label")
 
 
-def _pairs_across_classes(
+def _contacts_across_classes(
     members: DataFrame, suspects: DataFrame, roots: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The pairs that share a bucket, are in different classes so far, and may match; each from its first band."""
+    """Each ``node`` with the ``label`` of every other class that has a possible match for it in one of its buckets."""
     # The only pair of a bucket of two has been tried.
     members = scratch.store(_labelled(members.where(F.col("size") > 2), roots))
     classes = members.groupBy("bucket", "size", "label").count()
     mixed = classes.groupBy("bucket", "size").agg(F.max(F.struct("count", "label")).alias("largest"))
-    strays = F.col("size") - F.col("largest.count")
+    strays, is_stray = F.col("size") - F.col("largest.count"), F.col("label") != F.col("largest.label")
     rows = members.join(scratch.store(mixed.where(strays > 0).drop("size")), "bucket")
-    rows = rows.join(suspects.select("node", "weight", "bands"), "node")
-    rows = rows.withColumn("stray", F.col("label") != F.col("largest.label"))
+    rows = scratch.store(rows.join(suspects.select("node", "weight", "bands"), "node"))
 
-    def own_tile(count: Column) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(count / _TILE_NODES))
+    def strays_against(others: DataFrame, count: Column, condition: Column, how: str) -> DataFrame:
+        left, right = _tiled(rows.where(is_stray), strays / _TILE_NODES, others, count / _TILE_NODES)
+        same_tile = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("bucket", "x", "y")]
+        return left.alias("a").join(right.alias("b"), [*same_tile, condition, _may_match(similarity)], how)
 
-    def every_tile(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(count / _TILE_NODES) - 1))
+    near_largest = strays_against(rows.where(~is_stray), F.col("largest.count"), F.lit(True), "left_semi")
+    near_other = strays_against(rows.where(is_stray), strays, F.col("a.label") > F.col("b.label"), "inner")
+    return near_largest.select("node", "largest.label").union(near_other.select("a.node", "b.label")).distinct()
 
-    node = F.struct("node", "label", "stray", "band", "weight", "bands")
-    size = F.col("size")
-    left = rows.where("stray").select("bucket", own_tile(strays).alias("x"), every_tile(size).alias("y"), node.alias("a"))
-    right = rows.select("bucket", every_tile(strays).alias("x"), own_tile(size).alias("y"), node.alias("b"))
-    across = (F.col("a.label") < F.col("b.label")) | ~F.col("b.stray")
-    first_band = F.array_position(F.zip_with("a.bands", "b.bands", lambda a, b: a == b), True) - 1
-    pairs = left.join(right, ["bucket", "x", "y"]).where(across & _may_match(similarity) & (first_band == F.col("a.band")))
-    return pairs.select("a.node", F.col("b.node").alias("other"))
 
+def _tiled(left: DataFrame, left_parts: Column, right: DataFrame, right_parts: Column) -> tuple[DataFrame, DataFrame]:
+    """Deal the nodes of both sides into parts, and repeat them so that any two meet in one tile ``x``, ``y``."""
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose exact weighted Jaccard similarity reaches the threshold."""
+    def own(parts: Column) -> Column:
+        return F.pmod(F.xxhash64("node"), F.ceil(parts))
 
-    @F.arrow_udf("double")
-    def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-        def compare(part: slice) -> np.ndarray:
-            return weighted_jaccard(*(shingle_bags(Pack(side[part]), similarity.shingle_words) for side in (left, right)))
+    def every(parts: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(parts) - 1))
+
+    return (
+        left.select("*", own(left_parts).alias("x"), every(right_parts).alias("y")),
+        right.select("*", every(left_parts).alias("x"), own(right_parts).alias("y")),
+    )
 
-        return pa.array(np.concatenate([compare(part) for part in slices(byte_sizes(left) + byte_sizes(right))]))
 
-    both = pairs.join(texts.toDF("other", "other_text"), "other").join(texts, "node")
-    # Scoring apart from the filter keeps the optimizer from moving the function into the join.
-    scored = both.select("node", "other", overlap.asNondeterministic()("text", "other_text").alias("overlap"))
-    return scored.where(F.col("overlap") >= similarity.threshold).drop("overlap")
+def _verified(contacts: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The contacts whose node reaches the threshold, exactly, with one of the ``texts`` that have their label."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("member")
+        visitors = len(tile) - tile["member"].to_numpy().sum()
+        if not 0 < visitors < len(tile):
+            return tile.select(["node", "label"])[:0]
+        bags = shingle_bags(Pack(tile["text"].combine_chunks()), similarity.shingle_words)
+        best = weighted_jaccard(bags.part(0, visitors), bags.part(visitors, len(tile))).max(axis=1)
+        return tile.select(["node", "label"])[:visitors].filter(best >= similarity.threshold)
+
+    visiting = scratch.store(contacts.join(texts.drop("label"), "node"))
+    parts = F.sum(F.col("weight") + _SHINGLES_PER_TEXT) / _TILE_SHINGLES
+    sizes = visiting.groupBy("label").agg(parts.alias("xs")).join(texts.groupBy("label").agg(parts.alias("ys")), "label")
+    sizes = scratch.store(sizes)
+    left, right = _tiled(visiting.join(sizes, "label"), F.col("xs"), texts.join(sizes, "label"), F.col("ys"))
+    tiles = left.withColumn("member", F.lit(False)).unionByName(right.withColumn("member", F.lit(True)))
+    return tiles.groupBy("label", "x", "y").applyInArrow(verify, "node long, label long")
