@@ -32,14 +32,18 @@ def key_columns() -> list[Column]:
     return [F.coalesce(doc_id, F.lit(_LAST)).alias(KEY[0]), content.alias(KEY[1])]
 
 
+def hashed(table: DataFrame) -> DataFrame:
+    """A join's narrow side: broadcast if it is small, else hashed by partition, so that the other is never sorted."""
+    return table if fits_broadcast(table) else table.hint("shuffle_hash")
+
+
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents to a narrow table by ``KEY``.
 
     Each document's own columns are packed into the struct ``doc``, where no name can clash with the table's.
-    A table too large to broadcast is hashed partition by partition, so the texts are never sorted.
     """
     packed = docs.select(*key_columns(), F.struct("*").alias("doc"))
-    return packed.join(decisions if fits_broadcast(decisions) else decisions.hint("shuffle_hash"), KEY, how)
+    return packed.join(hashed(decisions), KEY, how)
 
 
 def repeat_number(*also_alike: str) -> Column:

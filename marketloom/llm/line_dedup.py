@@ -2,33 +2,45 @@
 
 A line is the set of its words, and two lines match if their Jaccard similarity reaches the threshold ``t``.
 
-1. Words are counted over the whole corpus, and each line's words are ordered rarest first.
-2. Of the lines with equal sets only the first goes on, so a line with any number of copies costs one row.
+1. Lines are split into words once. Of the lines with the same words only the first goes on, so a line with any
+   number of copies costs one row.
+2. Words are counted over all these lines, and each line's words are ordered rarest first.
 3. Prefix filter. A word that is in only one of two matching lines separates at most one shared word from the next.
    There are fewer such words than shared ones, so some shared word has the same successor in both lines, and the
    first of them is among the rarest ``2 (1 - t) n + 1`` of either line's ``n`` words. Lines are joined on these
    words together with their successors, which far fewer unrelated lines have in common than single words.
 4. The length, positional and bitmap filters each bound the overlap from above, inside the join condition.
-5. What is left is verified on the words themselves: first against one early line of its buckets, which settles a
-   group of near copies in linear work, and only then, if that fails, against every other candidate.
+5. What is left is verified on the lines themselves: first against a few early lines that are like it, which settles
+   a group of near copies in linear work, and only then, if that fails, against every other candidate.
+
+Steps 2 to 4 see a short code for each distinct word. Words that share a code can only make lines look more alike,
+so no match is lost by that.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.documents import KEY, WORD, key_columns, text_or_empty, unpack, with_decisions
+from marketloom.functions.columns import named
+from marketloom.llm.documents import KEY, WORD, hashed, key_columns, text_or_empty, unpack, with_decisions
+from marketloom.operators.skew import is_hot, lookup
+from marketloom.operators.summaries import stack
 from marketloom.sources.scratch import Scratch, store
-from marketloom.operators.skew import is_hot
 
-# Words are counted by hash bucket, which bounds the table that tasks look them up in. Any order that all lines
-# share gives the same result; a rarer prefix only means fewer candidates.
-_RARITY_BUCKETS = 1 << 16
-_RARITY_BITS = 8
+# A word's code and, above it, its rarity make one 32-bit sort key.
+_CODE_BITS = 25
+# Codes are counted by bucket, which bounds the table that tasks look them up in. Any order that all lines share
+# gives the same result; a rarer prefix only means fewer candidates.
+_RARITY_BUCKETS = 1 << 15
+# The share of the lines in which hot signatures are sought. It steers how work is divided, never what comes out.
+_HOT_SAMPLE_SHARE = 0.005
+_ANCHORS = 3
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -46,94 +58,92 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("threshold must be above 0.5 and at most 1")
     rows = with_decisions(docs, _kept_lines(docs, Fraction(threshold).limit_denominator(10_000)), "left")
     rows = rows.select("doc", F.coalesce("kept", F.array()).alias("kept"), _lines("doc.text").alias("lines"))
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number)))
-    rows = rows.withColumn("blank", blank)
-    staying = F.transform(F.sort_array(F.concat("kept", "blank")), lambda number: F.col("lines")[number])
-    n_lines = (F.size("lines") - F.size("blank")).cast("long")
-    return unpack(
-        rows,
-        text=F.when(F.col("doc.text").isNotNull(), F.array_join(staying, "\n")),
-        n_lines=n_lines,
-        n_removed=n_lines - F.size("kept"),
-    )
+    lines = F.col("lines")
+    others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "kept")
+    rows = rows.withColumn("blank", F.filter(others, lambda number: ~lines[number].rlike(WORD)))
+    staying = F.transform(F.sort_array(F.concat("kept", "blank")), lambda number: lines[number])
+    n_lines = (F.size(lines) - F.size("blank")).cast("long")
+    n_removed = n_lines - F.size("kept")
+    text = F.when(n_removed > 0, F.array_join(staying, "\n")).otherwise(F.col("doc.text"))
+    return unpack(rows, text=text, n_lines=n_lines, n_removed=n_removed)
 
 
 def _kept_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """Per document, the numbers of the lines that match no earlier one."""
-    all_lines = docs.select(*key_columns(), _lines("text").alias("lines"))
-    all_lines = all_lines.select(*KEY, F.posexplode_outer("lines").alias("number", "content"))
     with Scratch() as scratch:
-        lines = scratch.store(_distinct_sets(all_lines, _rarity_table(docs), threshold))
-        close = scratch.store(_entries_with_a_partner(_prefix_entries(lines), threshold))
-        suspects = lines.select("line", *KEY, "number").join(close.select("line").distinct(), "line")
+        lines = scratch.store(_distinct_lines(docs)).where(F.col("size") > 0)
+        close = scratch.store(_entries_with_a_partner(lines, threshold))
+        # Lines that are alike mostly agree in their least signature, under one order of signatures or another.
+        least = F.array(*(F.min(F.xxhash64("signature", F.lit(order))) for order in range(_ANCHORS)))
+        anchors = close.groupBy("line").agg(least.alias("anchors"))
+        suspects = scratch.store(lines.select("line", *KEY, "number").join(hashed(anchors), "line"))
         suspects = scratch.store(suspects.orderBy(*KEY, "number").withColumn("rank", F.monotonically_increasing_id()))
-        entries = scratch.store(close.join(suspects.select("line", "rank"), "line").drop("line"))
-        contents = scratch.store(_contents(docs, suspects))
+        sets = scratch.store(_word_sets(docs, suspects))
+
+        settled = scratch.store(_verified(_pairs_with_leaders(suspects), sets, threshold))
+        states = suspects.select("line", "rank").join(settled.withColumn("settled", F.lit(True)), "rank", "left")
+        entries = scratch.store(close.join(hashed(states), "line").drop("line"))
+        matched = settled.union(_verified(_remaining_pairs(entries, threshold), sets, threshold))
 
-        settled = scratch.store(_verified(_pairs_with_leaders(entries), contents, threshold))
-        unsettled = scratch.store(entries.join(settled, "rank", "left_anti"))
-        matched = settled.union(_verified(_candidate_pairs(unsettled, entries, threshold), contents, threshold))
-        kept = lines.join(suspects.join(matched, "rank", "left_semi"), "line", "left_anti")
-        return store(kept.groupBy(*KEY).agg(F.collect_list("number").alias("kept")))
+        removed = suspects.join(matched, "rank", "left_semi").select(*KEY, F.col("number").alias("removed"))
+        kept = F.array_except(F.collect_list("number"), F.collect_list("removed")).alias("kept")
+        return store(stack([lines.select(*KEY, "number"), removed]).groupBy(*KEY).agg(kept))
 
 
 def _lines(column: str) -> Column:
     return F.split(text_or_empty(column), "\n")
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _word_set(line: Column | str) -> Column:
+    """The distinct 64-bit hashes of the line's words."""
+    hashes = F.array_distinct(F.transform(F.split(line, r"\s"), lambda word: F.xxhash64(word)))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+
 
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """The first line with each list of distinct words, with their ``codes`` and a ``line`` id."""
+    lines = docs.select(*key_columns(), _lines("text").alias("lines"))
+    lines = lines.select(*KEY, F.posexplode_outer("lines").alias("number", "content"))
+    lines = lines.select(*KEY, "number", _word_set("content").alias("words"))
+    codes = F.transform("words", lambda word: F.shiftrightunsigned(word, 64 - _CODE_BITS).cast("int"))
+    identity = named(digest=F.xxhash64("words"), check=F.hash("words"), size=F.size("words"))
+    copy = F.row_number().over(Window.partitionBy("digest", "check", "size").orderBy(*KEY, "number"))
+    firsts = lines.select(*KEY, "number", *identity, codes.alias("codes")).withColumn("copy", copy).where("copy = 1")
+    return firsts.select(*KEY, "number", F.monotonically_increasing_id().alias("line"), "size", "codes")
 
-def _bucket(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_RARITY_BUCKETS - 1).cast("int")
 
+def _bucket(code: Column) -> Column:
+    return code.bitwiseAND(_RARITY_BUCKETS - 1)
 
-def _rarity_table(docs: DataFrame) -> Column:
-    """A constant array that holds, in the top bits of each bucket's entry, the logarithm of its word count."""
-    words = docs.select(F.explode_outer(_words(text_or_empty())).alias("word"))
-    counts = dict(words.groupBy(_bucket(F.xxhash64("word"))).count().collect())
-    levels = (min(int(2 * math.log2(counts.get(bucket, 1))), 127) for bucket in range(_RARITY_BUCKETS))
+
+def _rarity_table(lines: DataFrame) -> Column:
+    """A constant array with the logarithm of each bucket's number of lines, shifted to lie above a code."""
+    counts = dict(lines.select(F.explode("codes").alias("code")).groupBy(_bucket(F.col("code"))).count().collect())
+    least = min(counts.values(), default=1)
+    levels = (min(int(4 * math.log2(counts.get(bucket, least) / least)), 63) for bucket in range(_RARITY_BUCKETS))
     # Parsed once by the optimizer; an array literal would be built with one call to the JVM per element.
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+    return F.split(F.lit(",".join(str(level << _CODE_BITS) for level in levels)), ",").cast("array<int>")
 
 
-def _distinct_sets(lines: DataFrame, rarity: Column, threshold: Fraction) -> DataFrame:
-    """The first line with each set of words: its size, the signatures of its prefix, and a bitmap of the set."""
+def _prefix_entries(lines: DataFrame, rarity: Column, threshold: Fraction) -> DataFrame:
+    """A row for each word of a line's prefix, with the ``signature`` of it and its successor and the line's bitmap."""
 
-    def sort_key(word_hash: Column) -> Column:
-        level = F.shiftleft(rarity[_bucket(word_hash)], 64 - _RARITY_BITS)
-        # Known not to be null, the keys are sorted as plain longs.
-        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word_hash, _RARITY_BITS)), F.lit(0))
+    def sort_key(code: Column) -> Column:
+        # Known not to be null, the keys are sorted as plain integers.
+        return F.coalesce(rarity[_bucket(code)].bitwiseOR(code), F.lit(0))
 
-    def flip_bit(bitmap: Column, token: Column) -> Column:
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
+    def flip_bit(bitmap: Column, code: Column) -> Column:
+        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code))
 
-    hashes = F.transform(_words("content"), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.array_distinct(F.transform(hashes, sort_key)))
+    bitmap = F.aggregate("codes", F.lit(0).cast("long"), flip_bit)
+    ordered = F.sort_array(F.transform("codes", sort_key))
     spare = 2 * (1 - threshold)
-    prefix = (F.size("tokens").cast("long") * spare.numerator / spare.denominator).cast("int") + 1
-    sets = lines.where(F.col("content").rlike(WORD)).select(*KEY, "number", tokens.alias("tokens"))
-    sketches = sets.select(
-        *KEY,
-        "number",
-        F.xxhash64("tokens").alias("digest"),
-        F.size("tokens").alias("size"),
-        F.aggregate("tokens", F.lit(0).cast("long"), flip_bit).alias("bitmap"),
-        F.zip_with(F.slice("tokens", 1, prefix), F.slice("tokens", 2, prefix), _signature).alias("signatures"),
-    )
-    among_equals = F.row_number().over(Window.partitionBy("digest", "bitmap", "size").orderBy(*KEY, "number"))
-    firsts = sketches.withColumn("copy", among_equals).where(F.col("copy") == 1)
-    return firsts.drop("digest", "copy").withColumn("line", F.monotonically_increasing_id())
-
-
-def _signature(token: Column, successor: Column) -> Column:
+    prefix = F.sequence(F.lit(0), (F.col("size").cast("long") * spare.numerator / spare.denominator).cast("int"))
+    entries = lines.select("line", "size", *named(bitmap=bitmap, ordered=ordered))
+    entries = entries.withColumn("position", F.explode_outer(prefix))
+    pair = F.xxhash64(F.get("ordered", "position"), F.get("ordered", F.col("position") + 1))
     # Forty bits keep the shuffle small; a collision costs one more comparison.
-    return F.shiftrightunsigned(F.xxhash64(token, successor), 24)
-
-
-def _prefix_entries(lines: DataFrame) -> DataFrame:
-    return lines.select("line", "size", "bitmap", F.posexplode("signatures").alias("position", "signature"))
+    return entries.select("line", "size", "bitmap", "position", F.shiftrightunsigned(pair, 24).alias("signature"))
 
 
 def _reaches(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -150,43 +160,45 @@ def _may_match(threshold: Fraction) -> Column:
     shared_before = F.least(a_at, b_at, ((a_at + b_at) / 3).cast("int"))
     by_position = shared_before + F.least(a_size - a_at, b_size - b_at)
     by_bitmap = F.shiftright(sizes - F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap"))), 1)
-    overlap = F.least(by_length, by_position, by_bitmap)
-    return (F.col("a.signature") == F.col("b.signature")) & _reaches(overlap, sizes, threshold)
+    tests = (_reaches(bound, sizes, threshold) for bound in (by_bitmap, by_length, by_position))
+    return reduce(and_, tests, F.col("a.signature") == F.col("b.signature"))
 
 
-def _entries_with_a_partner(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Drop the entries that pass the filters with no other line. Hot signatures all stay, and skip the join."""
-    hot = is_hot(entries, "signature")
+def _entries_with_a_partner(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefix entries that pass the filters with some other line. Hot signatures all stay, and skip the join."""
+    rarity = _rarity_table(lines)
+    entries = _prefix_entries(lines, rarity, threshold)
+    hot = is_hot(_prefix_entries(lines.sample(_HOT_SAMPLE_SHARE, seed=0), rarity, threshold), "signature")
     cold = entries.where(~hot)
     partner = _may_match(threshold) & (F.col("a.line") != F.col("b.line"))
-    return cold.alias("a").join(cold.alias("b"), partner, "left_semi").union(entries.where(hot))
+    return cold.alias("a").join(cold.alias("b").hint("shuffle_hash"), partner, "left_semi").union(entries.where(hot))
 
 
-def _contents(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+def _word_sets(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     wanted = suspects.groupBy(*KEY).agg(F.collect_list(F.struct("number", "rank")).alias("wanted"))
     rows = with_decisions(docs.select("doc_id", "text"), wanted).select("wanted", _lines("doc.text").alias("lines"))
     rows = rows.select("lines", F.inline("wanted"))
-    return rows.select("rank", F.col("lines")[F.col("number")].alias("content"))
+    # Taken out of its document first, a line is not copied together with all the others.
+    rows = rows.select("rank", F.explode_outer(F.slice("lines", F.col("number") + 1, 1)).alias("content"))
+    return rows.select("rank", _word_set("content").alias("words"))
 
 
-def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
-    """For each line, the earliest line with which it shares a bucket."""
-    leaders = entries.groupBy("signature").agg(F.min("rank").alias("earlier"))
-    pairs = entries.join(leaders, "signature").where(F.col("earlier") < F.col("rank"))
-    return pairs.groupBy("rank").agg(F.min("earlier").alias("earlier"))
+def _pairs_with_leaders(suspects: DataFrame) -> DataFrame:
+    """Each line with the earliest line of each of its anchors."""
+    anchored = suspects.select("rank", F.explode("anchors").alias("anchor"))
+    pairs = lookup(anchored, anchored.groupBy("anchor").agg(F.min("rank").alias("earlier")), "anchor")
+    return pairs.where(F.col("earlier") < F.col("rank")).select("rank", "earlier").distinct()
 
 
-def _candidate_pairs(probes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+def _remaining_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    probes = entries.where(F.isnull("settled"))
     pairs = probes.alias("a").join(entries.alias("b"), _may_match(threshold) & (F.col("b.rank") < F.col("a.rank")))
     return pairs.select("a.rank", F.col("b.rank").alias("earlier")).distinct()
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ranks of the later lines of those pairs that do match."""
-    others = contents.select(F.col("rank").alias("earlier"), F.col("content").alias("other"))
-    words = pairs.join(others, "earlier").join(contents, "rank")
-    own, other = F.array_distinct(_words("content")), F.array_distinct(_words("other"))
-    # A generator keeps the optimizer from repeating the two sets in every term of the test.
-    sets = words.select("rank", F.inline(F.array(F.struct(own.alias("own"), other.alias("other")))))
-    sizes = F.size("own").cast("long") + F.size("other")
-    return sets.where(_reaches(F.size(F.array_intersect("own", "other")), sizes, threshold)).select("rank")
+    both = pairs.toDF("later", "earlier").join(sets.toDF("earlier", "a"), "earlier")
+    both = both.join(sets.toDF("later", "b"), "later")
+    matching = _reaches(F.size(F.array_intersect("a", "b")), F.size("a").cast("long") + F.size("b"), threshold)
+    return both.where(matching).select(F.col("later").alias("rank"))

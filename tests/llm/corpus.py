@@ -17,7 +17,7 @@ def words_of(text):
 
 
 def prose(seed, length, vocabulary=50_000):
-    rng = random.Random(seed)
+    rng = random.Random(str(seed))
     return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(length))
 
 
