@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import ColumnOrName
 
 _SALT, _MATCHED = "_salt", "_matched"
 # Salts are hashed to partitions, so there must be several per partition for the loads to come out even.
@@ -15,13 +16,13 @@ _SAMPLE_BYTES_PER_PARTITION = 32 << 10
 _LEAST_SAMPLE_SHARE = 1e-4
 
 
-def is_hot(rows: DataFrame, key: str) -> Column:
+def is_hot(rows: DataFrame, key: ColumnOrName) -> Column:
     """A test for the keys that would each fill half a shuffle partition: at most two keys per partition.
 
     They are estimated from a sample. The choice steers only how work is divided, never what comes out.
     """
     # Going by hashes makes keys of any type, and null, alike.
-    partitions, hashed = _shuffle_partitions(rows), F.xxhash64(key)
+    partitions, hashed = shuffle_partitions(rows), F.xxhash64(key)
     keys = rows.select(hashed.alias("hash"))
     share = partitions * _SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(keys), 1)
     sample = keys.sample(min(max(share, _LEAST_SAMPLE_SHARE), 1.0), seed=0)
@@ -46,7 +47,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(table, key, how)
     hot = is_hot(rows if sample_from is None else sample_from, key)
-    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
     # With the input partition in it, the hash separates even identical rows. Unlike a random number, it comes
     # out the same when a lost task is run again.
     scatter = F.xxhash64(F.spark_partition_id(), *[name for name in rows.columns if name != key][:1])
@@ -81,5 +82,5 @@ def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
