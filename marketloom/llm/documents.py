@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.skew import fits_broadcast
+from marketloom.operators.skew import estimated_bytes, fits_broadcast, shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["doc_order", "doc_hash"]
 _LAST = 2**63 - 1
 
+_HASHED_PARTITION_BYTES = 32 << 20
+
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -32,18 +34,19 @@ def key_columns() -> list[Column]:
     return [F.coalesce(doc_id, F.lit(_LAST)).alias(KEY[0]), content.alias(KEY[1])]
 
 
-def hashed(table: DataFrame) -> DataFrame:
-    """A join's narrow side: broadcast if it is small, else hashed by partition, so that the other is never sorted."""
-    return table if fits_broadcast(table) else table.hint("shuffle_hash")
+def fits_hash_join(table: DataFrame) -> bool:
+    """Whether a table is too large to broadcast, yet small enough for each shuffle partition to be hashed in memory."""
+    return not fits_broadcast(table) and estimated_bytes(table) <= _HASHED_PARTITION_BYTES * shuffle_partitions(table)
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents to a narrow table by ``KEY``.
 
     Each document's own columns are packed into the struct ``doc``, where no name can clash with the table's.
+    Where the table's size allows, it is broadcast or hashed, so that the texts are not sorted.
     """
     packed = docs.select(*key_columns(), F.struct("*").alias("doc"))
-    return packed.join(hashed(decisions), KEY, how)
+    return packed.join(decisions.hint("shuffle_hash") if fits_hash_join(decisions) else decisions, KEY, how)
 
 
 def repeat_number(*also_alike: str) -> Column:

@@ -1,46 +1,31 @@
 """Removing lines that repeat an earlier line of the corpus, by an exact set-similarity join in built-in functions.
 
-A line is the set of its words, and two lines match if their Jaccard similarity reaches the threshold ``t``.
+A line is the set of its words, and two lines match if their Jaccard similarity reaches a threshold.
 
 1. Lines are split into words once. Of the lines with the same words only the first goes on, so a line with any
    number of copies costs one row.
-2. Words are counted over all these lines, and each line's words are ordered rarest first.
-3. Prefix filter. A word that is in only one of two matching lines separates at most one shared word from the next.
-   There are fewer such words than shared ones, so some shared word has the same successor in both lines, and the
-   first of them is among the rarest ``2 (1 - t) n + 1`` of either line's ``n`` words. Lines are joined on these
-   words together with their successors, which far fewer unrelated lines have in common than single words.
-4. The length, positional and bitmap filters each bound the overlap from above, inside the join condition.
-5. What is left is verified on the lines themselves: first against a few early lines that are like it, which settles
-   a group of near copies in linear work, and only then, if that fails, against every other candidate.
-
-Steps 2 to 4 see a short code for each distinct word. Words that share a code can only make lines look more alike,
-so no match is lost by that.
+2. The prefix, length, positional and bitmap filters of ``set_filters`` leave the lines that may match some other.
+3. Those are put in clusters by their least shared signature, the *anchor*. Each is verified against the earlier lines
+   of its own cluster and, if none matches, against those of every other cluster that may hold a match.
+
+Filtering and verifying are semi-joins, which stop at a line's first partner and never write out the pairs of a group.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
-from marketloom.llm.documents import KEY, WORD, hashed, key_columns, text_or_empty, unpack, with_decisions
-from marketloom.operators.skew import is_hot, lookup
+from marketloom.llm import set_filters
+from marketloom.llm.documents import KEY, WORD, key_columns, text_or_empty, unpack, with_decisions
 from marketloom.operators.summaries import stack
 from marketloom.sources.scratch import Scratch, store
 
-# A word's code and, above it, its rarity make one 32-bit sort key.
-_CODE_BITS = 25
-# Codes are counted by bucket, which bounds the table that tasks look them up in. Any order that all lines share
-# gives the same result; a rarer prefix only means fewer candidates.
-_RARITY_BUCKETS = 1 << 15
-# The share of the lines in which hot signatures are sought. It steers how work is divided, never what comes out.
-_HOT_SAMPLE_SHARE = 0.005
-_ANCHORS = 3
+# A larger cluster is dealt into parts of about this many lines.
+_PART_LINES = 500
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -54,8 +39,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     come last, and different texts under one id are ordered by a hash. Rows that repeat both id and text are one
     document and each get its result. Texts and lines of any length are compared whole. No rows give no rows.
     """
-    if not 0.5 < threshold <= 1:
-        raise ValueError("threshold must be above 0.5 and at most 1")
+    if not set_filters.LEAST_THRESHOLD <= threshold <= 1:
+        raise ValueError(f"threshold must be from {set_filters.LEAST_THRESHOLD} to 1")
     rows = with_decisions(docs, _kept_lines(docs, Fraction(threshold).limit_denominator(10_000)), "left")
     rows = rows.select("doc", F.coalesce("kept", F.array()).alias("kept"), _lines("doc.text").alias("lines"))
     lines = F.col("lines")
@@ -72,29 +57,29 @@ def _kept_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """Per document, the numbers of the lines that match no earlier one."""
     with Scratch() as scratch:
         lines = scratch.store(_distinct_lines(docs)).where(F.col("size") > 0)
-        close = scratch.store(_entries_with_a_partner(lines, threshold))
-        # Lines that are alike mostly agree in their least signature, under one order of signatures or another.
-        least = F.array(*(F.min(F.xxhash64("signature", F.lit(order))) for order in range(_ANCHORS)))
-        anchors = close.groupBy("line").agg(least.alias("anchors"))
-        suspects = scratch.store(lines.select("line", *KEY, "number").join(hashed(anchors), "line"))
-        suspects = scratch.store(suspects.orderBy(*KEY, "number").withColumn("rank", F.monotonically_increasing_id()))
-        sets = scratch.store(_word_sets(docs, suspects))
+        places = lines.select("line", F.struct(*KEY, "number").alias("place"))
+        suspects = set_filters.suspects(lines, threshold).withColumn("anchor", F.array_min("signatures"))
+        suspects = scratch.store(suspects.join(places, "line"))
+        clusters = named(parts=F.ceil(F.count("*") / _PART_LINES), earliest=F.min("place"))
+        clusters = scratch.store(suspects.groupBy("anchor").agg(*clusters))
+        members = scratch.store(_members(docs, suspects.join(clusters, "anchor")))
 
-        settled = scratch.store(_verified(_pairs_with_leaders(suspects), sets, threshold))
-        states = suspects.select("line", "rank").join(settled.withColumn("settled", F.lit(True)), "rank", "left")
-        entries = scratch.store(close.join(hashed(states), "line").drop("line"))
-        matched = settled.union(_verified(_remaining_pairs(entries, threshold), sets, threshold))
+        settled = scratch.store(_matching_earlier(members, members, threshold))
+        neighbours = set_filters.neighbours(suspects, threshold)
+        visits = _visits(suspects.select("anchor", "place").join(settled, "place", "left_anti"), neighbours, clusters)
+        visitors = visits.join(members.where("home").select("place", "bitmap", "words"), "place")
+        matched = settled.union(_matching_earlier(visitors, members, threshold)).select("place.*")
 
-        removed = suspects.join(matched, "rank", "left_semi").select(*KEY, F.col("number").alias("removed"))
-        kept = F.array_except(F.collect_list("number"), F.collect_list("removed")).alias("kept")
-        return store(stack([lines.select(*KEY, "number"), removed]).groupBy(*KEY).agg(kept))
+        numbers = stack([lines.select(*KEY, "number"), matched.withColumnRenamed("number", "matched")])
+        kept = F.array_except(F.collect_list("number"), F.collect_list("matched"))
+        return store(numbers.groupBy(*KEY).agg(kept.alias("kept")))
 
 
 def _lines(column: str) -> Column:
     return F.split(text_or_empty(column), "\n")
 
 
-def _word_set(line: Column | str) -> Column:
+def _word_set(line: str) -> Column:
     """The distinct 64-bit hashes of the line's words."""
     hashes = F.array_distinct(F.transform(F.split(line, r"\s"), lambda word: F.xxhash64(word)))
     return F.array_remove(hashes, F.xxhash64(F.lit("")))
@@ -105,100 +90,44 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(*key_columns(), _lines("text").alias("lines"))
     lines = lines.select(*KEY, F.posexplode_outer("lines").alias("number", "content"))
     lines = lines.select(*KEY, "number", _word_set("content").alias("words"))
-    codes = F.transform("words", lambda word: F.shiftrightunsigned(word, 64 - _CODE_BITS).cast("int"))
-    identity = named(digest=F.xxhash64("words"), check=F.hash("words"), size=F.size("words"))
-    copy = F.row_number().over(Window.partitionBy("digest", "check", "size").orderBy(*KEY, "number"))
-    firsts = lines.select(*KEY, "number", *identity, codes.alias("codes")).withColumn("copy", copy).where("copy = 1")
+    identity = {"digest": F.xxhash64("words"), "check": F.hash("words"), "size": F.size("words")}
+    lines = lines.select(*KEY, "number", *named(**identity, codes=set_filters.codes("words")))
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy(*KEY, "number"))
+    firsts = lines.withColumn("copy", copy).where("copy = 1")
     return firsts.select(*KEY, "number", F.monotonically_increasing_id().alias("line"), "size", "codes")
 
 
-def _bucket(code: Column) -> Column:
-    return code.bitwiseAND(_RARITY_BUCKETS - 1)
-
-
-def _rarity_table(lines: DataFrame) -> Column:
-    """A constant array with the logarithm of each bucket's number of lines, shifted to lie above a code."""
-    counts = dict(lines.select(F.explode("codes").alias("code")).groupBy(_bucket(F.col("code"))).count().collect())
-    least = min(counts.values(), default=1)
-    levels = (min(int(4 * math.log2(counts.get(bucket, least) / least)), 63) for bucket in range(_RARITY_BUCKETS))
-    # Parsed once by the optimizer; an array literal would be built with one call to the JVM per element.
-    return F.split(F.lit(",".join(str(level << _CODE_BITS) for level in levels)), ",").cast("array<int>")
-
-
-def _prefix_entries(lines: DataFrame, rarity: Column, threshold: Fraction) -> DataFrame:
-    """A row for each word of a line's prefix, with the ``signature`` of it and its successor and the line's bitmap."""
-
-    def sort_key(code: Column) -> Column:
-        # Known not to be null, the keys are sorted as plain integers.
-        return F.coalesce(rarity[_bucket(code)].bitwiseOR(code), F.lit(0))
-
-    def flip_bit(bitmap: Column, code: Column) -> Column:
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code))
-
-    bitmap = F.aggregate("codes", F.lit(0).cast("long"), flip_bit)
-    ordered = F.sort_array(F.transform("codes", sort_key))
-    spare = 2 * (1 - threshold)
-    prefix = F.sequence(F.lit(0), (F.col("size").cast("long") * spare.numerator / spare.denominator).cast("int"))
-    entries = lines.select("line", "size", *named(bitmap=bitmap, ordered=ordered))
-    entries = entries.withColumn("position", F.explode_outer(prefix))
-    pair = F.xxhash64(F.get("ordered", "position"), F.get("ordered", F.col("position") + 1))
-    # Forty bits keep the shuffle small; a collision costs one more comparison.
-    return entries.select("line", "size", "bitmap", "position", F.shiftrightunsigned(pair, 24).alias("signature"))
-
-
-def _reaches(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
-    """Whether two sets whose sizes add up to ``sizes`` match if they share ``overlap`` words."""
-    return overlap.cast("long") * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+def _every_part() -> Column:
+    return F.sequence(F.lit(0), F.col("parts") - 1)
 
 
-def _may_match(threshold: Fraction) -> Column:
-    """The filters on two prefix entries ``a`` and ``b``. Matching lines pass them at their first shared signature."""
-    a_size, b_size, a_at, b_at = map(F.col, ("a.size", "b.size", "a.position", "b.position"))
-    sizes = a_size.cast("long") + b_size
-    by_length = F.least(a_size, b_size)
-    # Each shared word before the first shared signature is followed by a word that is not shared.
-    shared_before = F.least(a_at, b_at, ((a_at + b_at) / 3).cast("int"))
-    by_position = shared_before + F.least(a_size - a_at, b_size - b_at)
-    by_bitmap = F.shiftright(sizes - F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap"))), 1)
-    tests = (_reaches(bound, sizes, threshold) for bound in (by_bitmap, by_length, by_position))
-    return reduce(and_, tests, F.col("a.signature") == F.col("b.signature"))
-
-
-def _entries_with_a_partner(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix entries that pass the filters with some other line. Hot signatures all stay, and skip the join."""
-    rarity = _rarity_table(lines)
-    entries = _prefix_entries(lines, rarity, threshold)
-    hot = is_hot(_prefix_entries(lines.sample(_HOT_SAMPLE_SHARE, seed=0), rarity, threshold), "signature")
-    cold = entries.where(~hot)
-    partner = _may_match(threshold) & (F.col("a.line") != F.col("b.line"))
-    return cold.alias("a").join(cold.alias("b").hint("shuffle_hash"), partner, "left_semi").union(entries.where(hot))
-
-
-def _word_sets(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    wanted = suspects.groupBy(*KEY).agg(F.collect_list(F.struct("number", "rank")).alias("wanted"))
+def _members(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``words`` of the lines in each ``part`` of each cluster. A cluster's earliest line is in all its parts."""
+    own_part = F.pmod(F.xxhash64("place"), F.col("parts"))
+    parts = F.when(F.col("place") == F.col("earliest"), _every_part()).otherwise(F.array(own_part))
+    columns = ["anchor", "part", "place", "home", "bitmap"]
+    wanted = lines.select("*", "place.*", F.explode(parts).alias("part")).withColumn("home", F.col("part") == own_part)
+    wanted = wanted.groupBy(*KEY).agg(F.collect_list(F.struct(*columns)).alias("wanted"))
     rows = with_decisions(docs.select("doc_id", "text"), wanted).select("wanted", _lines("doc.text").alias("lines"))
     rows = rows.select("lines", F.inline("wanted"))
     # Taken out of its document first, a line is not copied together with all the others.
-    rows = rows.select("rank", F.explode_outer(F.slice("lines", F.col("number") + 1, 1)).alias("content"))
-    return rows.select("rank", _word_set("content").alias("words"))
-
-
-def _pairs_with_leaders(suspects: DataFrame) -> DataFrame:
-    """Each line with the earliest line of each of its anchors."""
-    anchored = suspects.select("rank", F.explode("anchors").alias("anchor"))
-    pairs = lookup(anchored, anchored.groupBy("anchor").agg(F.min("rank").alias("earlier")), "anchor")
-    return pairs.where(F.col("earlier") < F.col("rank")).select("rank", "earlier").distinct()
-
-
-def _remaining_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    probes = entries.where(F.isnull("settled"))
-    pairs = probes.alias("a").join(entries.alias("b"), _may_match(threshold) & (F.col("b.rank") < F.col("a.rank")))
-    return pairs.select("a.rank", F.col("b.rank").alias("earlier")).distinct()
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ranks of the later lines of those pairs that do match."""
-    both = pairs.toDF("later", "earlier").join(sets.toDF("earlier", "a"), "earlier")
-    both = both.join(sets.toDF("later", "b"), "later")
-    matching = _reaches(F.size(F.array_intersect("a", "b")), F.size("a").cast("long") + F.size("b"), threshold)
-    return both.where(matching).select(F.col("later").alias("rank"))
+    rows = rows.select(*columns, F.explode_outer(F.slice("lines", F.col("place.number") + 1, 1)).alias("content"))
+    return rows.select(*columns, _word_set("content").alias("words"))
+
+
+def _visits(unsettled: DataFrame, neighbours: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Where else each line must look: all parts of its cluster, if several, and of neighbours with earlier lines."""
+    routes = neighbours.union(clusters.where("parts > 1").select("anchor", "anchor"))
+    routes = routes.join(clusters.withColumnRenamed("anchor", "other"), "other")
+    visits = unsettled.join(routes, "anchor").where(F.col("earliest") < F.col("place"))
+    return visits.select("place", *named(anchor="other", part=F.explode(_every_part())))
+
+
+def _matching_earlier(visitors: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``place`` of each visitor that matches an earlier member of the part that it is in."""
+    a_size, b_size = F.size("a.words").cast("long"), F.size("b.words")
+    overlaps = (F.least(a_size, b_size), F.size(F.array_intersect("a.words", "b.words")))
+    tests = [F.expr("a.anchor = b.anchor AND a.part = b.part AND b.place < a.place")]
+    tests.append(set_filters.bitmaps_allow(F.expr("a.bitmap ^ b.bitmap"), a_size + b_size, threshold))
+    tests += [set_filters.reaches(overlap, a_size + b_size, threshold) for overlap in overlaps]
+    return visitors.alias("a").join(members.alias("b"), tests, "left_semi").select("place")

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 
+from marketloom.llm import line_dedup
 from marketloom.llm.line_dedup import dedup_lines
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
@@ -41,7 +42,8 @@ def edited_lines(seed):
 
 
 @pytest.mark.parametrize("threshold", ["0.8", "0.55", "1"])
-def test_equals_comparing_every_line_with_every_earlier_one(spark, as_if_large, threshold):
+def test_equals_comparing_every_line_with_every_earlier_one(spark, as_if_large, monkeypatch, threshold):
+    monkeypatch.setattr(line_dedup, "_PART_LINES", 3)
     texts = edited_lines(threshold)
     result = sorted(rows_of(dedup_lines(documents(spark, texts), float(threshold)), "doc_id", "text"))
     assert [text for _, text in result] == brute_force(texts, Fraction(threshold))
@@ -60,7 +62,8 @@ def test_odd_rows_and_clashing_columns(spark):
     more = [(1, "a b c d\n\n \nd c b a e\na b c\n"), (9999, f"{longest} more\nown"), (None, "a b c")]
     result = dedup_lines(with_clashing_columns(documents(spark, ODD_ROWS + more)))
     expected = [row[:2] for row in ODD_ROWS] + [(1, "a b c d\n\n \na b c\n"), (9999, "own"), (None, "")]
-    assert Counter(rows_of(result, "doc_id", "text", "kept", "lines")) == Counter((*row, "mine", "mine") for row in expected)
+    expected = Counter((*row, "mine", "mine") for row in expected)
+    assert Counter(rows_of(result, "doc_id", "text", "kept", "lines")) == expected
 
 
 def test_no_rows_and_a_useless_threshold(spark):
