@@ -41,7 +41,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _MASTHEAD_WORDS = frozenset("header masthead topbar".split())
 # Names such as has-sidebar or tag-social describe the page, not the element.
-_ABOUT_THE_PAGE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_ABOUT_THE_PAGE = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 

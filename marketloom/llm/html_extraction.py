@@ -4,6 +4,9 @@ Pages are cut into blocks where they are read, so only their text is shuffled. T
 pages are then joined into one stream, and a suffix array over it shows, for every word, how many different pages
 repeat a long substring around it. Blocks covered by such repeats are boilerplate, and the runs between them stay.
 
+A large host is dealt into groups, each with its own suffix array. The groups exchange fingerprints of their
+substrings, so that repeats are still counted over the whole host.
+
 Repetition cannot reveal reader comments, an advert shown once, or anything on a host with one page. So what is left
 is checked against the markup, where that declares menus, comments or an article.
 """
@@ -19,13 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import named
 from marketloom.llm.documents import text_or_empty
 from marketloom.llm.html_blocks import PLAIN, page_blocks
-from marketloom.llm.packed import places
+from marketloom.llm.packed import NOT_SPACE, Pack, places, scramble, windows
 from marketloom.llm.suffix_array import pages_sharing
 from marketloom.sources.scratch import store
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+# Every page has this fingerprint, so its count is the number of the host's distinct pages.
+_EVERY_PAGE = 0
 
 
 @dataclass(frozen=True)
@@ -46,24 +52,40 @@ class Boilerplate:
 def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate(), pages_per_task: int = 200) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, ``text``, ``n_blocks``, and how many were ``n_repeated``.
 
-    The text is the remaining blocks of the whole ``html``, in page order, one to a line. A host with more than
-    ``pages_per_task`` pages is dealt at random into groups of about that size, each with its own suffix array; every
-    page is in one, and a host's template shows in each.
+    The text is the remaining blocks of the whole ``html``, in page order, one to a line. A host's pages that declare
+    their article and those that do not are taken for two templates. A task holds about ``pages_per_task`` pages.
 
     Null or empty html gives an empty text, and broken html is read as far as it makes sense. Pages without a host in
     their url, or with none, form one host. Pages with the same content count as one, so copies and repeated rows do
     not erase each other. Null and repeated ids keep their rows, other columns are ignored, and no rows give no rows.
     """
+
+    def fingerprint(group: pa.Table) -> pa.Table:
+        return _Group(group if group["split"][0].as_py() else group[:0], rule).fingerprints()
+
+    def extract(group: pa.Table, host_wide: pa.Table) -> pa.Table:
+        return _Group(group, rule).texts(host_wide)
+
+    groups = _grouped(pages, pages_per_task).groupBy("site", "group")
+    seen = groups.applyInArrow(fingerprint, "site long, group long, fingerprint long, contents array<long>")
+    visits = seen.select("site", "fingerprint", F.explode("contents")).distinct()
+    repeats = visits.groupBy("site", "fingerprint").count().where(F.col("count") > 1)
+    repeats = seen.drop("contents").join(repeats, ["site", "fingerprint"])
+    added = F.lit("").alias("text"), *(F.lit(0).cast("long").alias(name) for name in ("n_blocks", "n_repeated"))
+    schema = pages.select("page_id", "url", *added).schema.toNullable()
+    return groups.cogroup(repeats.repartition("site", "group").groupBy("site", "group")).applyInArrow(extract, schema)
+
+
+def _grouped(pages: DataFrame, pages_per_task: int) -> DataFrame:
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
     large_hosts = pages.groupBy(host).agg(F.ceil(F.count("*") / pages_per_task).alias("groups")).where("groups > 1")
     rows = pages.select("page_id", "url", host, _blocks().alias("blocks")).join(store(large_hosts), "host", "left")
-    group = F.pmod(F.xxhash64("page_id", "url", "blocks.text"), F.coalesce("groups", F.lit(1)))
-
-    def extract(group: pa.Table) -> pa.Table:
-        return _extract(group, rule)
-
-    schema = pages.select("page_id", "url").schema.add("text", "string").add("n_blocks", "long").add("n_repeated", "long")
-    return rows.withColumn("group", group).drop("groups").groupBy("host", "group").applyInArrow(extract, schema)
+    place = named(
+        site=F.xxhash64("host", F.array_max("blocks.roles") > PLAIN),
+        group=F.pmod(F.xxhash64("page_id", "url", "blocks.text"), F.coalesce("groups", F.lit(1))),
+        split=F.isnotnull("groups"),
+    )
+    return rows.select("page_id", "url", "blocks", *place).repartition("site", "group")
 
 
 def _blocks() -> Column:
@@ -76,78 +98,88 @@ def _blocks() -> Column:
     return blocks(F.make_valid_utf8(text_or_empty("html")))
 
 
-def _extract(group: pa.Table, rule: Boilerplate) -> pa.Table:
-    parsed = group["blocks"].combine_chunks()
-    n_blocks = pc.list_value_length(parsed.field("roles")).to_numpy().astype(np.int64)
-    texts = pc.split_pattern(parsed.field("text").filter(n_blocks > 0), "\n").flatten()
-    roles, paths, parents = (parsed.field(name).flatten().to_numpy() for name in ("roles", "paths", "parents"))
-    pages = np.repeat(np.arange(len(group)), n_blocks)
-
-    best_roles = np.full(len(group), PLAIN)
-    np.maximum.at(best_roles, pages, roles)
-    content = roles == best_roles[pages]
-    # All that is declared as content is one body; without that, a page's body is one of its parent elements.
-    bodies = np.where(content, np.where(roles > PLAIN, 0, parents), -1)
-    repeated = _repeated_blocks(texts, paths, pages, bodies, rule) if len(texts) else content
-
-    kept = content & ~repeated
-    offsets = np.searchsorted(pages[kept], np.arange(len(group) + 1)).astype(np.int32)
-    text = pc.binary_join(pa.ListArray.from_arrays(offsets, texts.filter(kept)), "\n")
-    n_repeated = np.bincount(pages[repeated], minlength=len(group))
-    results = {"text": text, "n_blocks": n_blocks, "n_repeated": n_repeated}
-    return pa.table({"page_id": group["page_id"], "url": group["url"], **results})
-
-
-def _repeated_blocks(
-    texts: pa.Array, paths: np.ndarray, pages: np.ndarray, bodies: np.ndarray, rule: Boilerplate
-) -> np.ndarray:
-    """Which blocks are boilerplate by ``rule``. ``bodies`` numbers a page's candidates for its article, else is -1."""
-    words = pc.split_pattern(texts, " ")
-    sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
-    originals = _distinct_pages(texts, pages, bodies >= 0)
-    tokens, token_blocks, word_places = _token_stream(words, sizes, paths, pages, rule.min_tokens)
-    sharing = pages_sharing(tokens, originals[token_blocks], rule.min_tokens)[word_places]
-
-    def covered(least_pages: float) -> np.ndarray:
-        return np.add.reduceat(sharing >= least_pages, np.cumsum(sizes) - sizes) >= rule.coverage * sizes
-
-    template = covered(max(rule.template_pages, rule.template_share * (originals.max() + 1)))
-    in_article = _in_largest_body(pages, bodies, np.where(template, 1e-6, 1) * sizes)
-    # If most of the articles' words are the same, these are versions of one article, not a template.
-    if 2 * sizes[in_article & template].sum() > sizes[in_article].sum():
-        template[:] = False
-    return np.where(in_article, template, covered(rule.min_pages))
-
-
-def _distinct_pages(texts: pa.Array, pages: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """For each block, a number from 0 that its page shares only with pages of the same content."""
-    hashes = pd.util.hash_array(texts.dictionary_encode().indices.to_numpy() + 1) * content
-    firsts = np.flatnonzero(np.diff(pages, prepend=-1))
-    return np.repeat(pd.factorize(np.add.reduceat(hashes, firsts))[0], np.diff(firsts, append=len(pages)))
-
-
-def _token_stream(
-    words: pa.Array, sizes: np.ndarray, paths: np.ndarray, pages: np.ndarray, min_tokens: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of all pages in a row, the block of each token, and where the words are among them.
+class _Group:
+    """Some pages of one host, as arrays with an entry per block, and as one stream of tokens.
 
     A block's words stand between marks for its path. A short block gets more of those, so that it counts as a long
-    repeat wherever all of it recurs in the same place. The last block of a page ends in a token of its own.
+    repeat wherever all of it recurs in the same place. Each page ends in a token of its own.
     """
-    ends_page = np.diff(pages, append=-1) != 0
-    lengths = np.maximum(sizes + 2, min_tokens) + ends_page
-    ends = np.cumsum(lengths)
-    token_blocks = np.repeat(np.arange(len(sizes)), lengths)
-    tokens = -1 - paths.astype(np.int64)[token_blocks]
-    word_places = np.repeat(ends - lengths + 1, sizes) + places(sizes)
-    tokens[word_places] = words.flatten().dictionary_encode().indices.to_numpy()
-    tokens[ends[ends_page] - 1] = len(word_places) + pages[ends_page]
-    return tokens, token_blocks, word_places
-
-
-def _in_largest_body(pages: np.ndarray, bodies: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    numbers = pd.factorize(pages << 32 | bodies + 1)[0]
-    totals = np.where(bodies >= 0, np.bincount(numbers, weights)[numbers], -1)
-    largest = np.zeros(pages[-1] + 1)
-    np.maximum.at(largest, pages, totals)
-    return totals == largest[pages]
+
+    def __init__(self, rows: pa.Table, rule: Boilerplate) -> None:
+        self.rows, self.rule = rows, rule
+        parsed = rows["blocks"].combine_chunks()
+        self.n_blocks = pc.list_value_length(parsed.field("roles")).to_numpy().astype(np.int64)
+        self.blocks = pc.split_pattern(parsed.field("text").filter(self.n_blocks > 0), "\n").flatten()
+        roles, paths, parents = (parsed.field(name).flatten().to_numpy() for name in ("roles", "paths", "parents"))
+        self.pages = np.repeat(np.arange(len(rows)), self.n_blocks)
+        self.declared = roles.max(initial=PLAIN) > PLAIN
+        self.content = roles == self._per_page(np.maximum, roles, PLAIN)[self.pages]
+        # All that is declared as content is one body; without that, each parent element holds one.
+        self.bodies = pd.factorize(self.pages << 32 | np.where(self.content, 1 + parents * ~self.declared, 0))[0]
+
+        pack = Pack(self.blocks)
+        starts, ends = pack.runs(NOT_SPACE)
+        self.sizes = pack.per_text(starts)
+        block_hashes = pack.hashes(pack.bounds[:-1], pack.bounds[1:]).view(np.int64)
+        self.contents = self._per_page(np.add, block_hashes * self.content, 0)
+
+        ends_page = np.diff(self.pages, append=-1) != 0
+        lengths = np.maximum(self.sizes + 2, rule.min_tokens) + ends_page
+        stops = np.cumsum(lengths)
+        self.word_places = np.repeat(stops - lengths + 1, self.sizes) + places(self.sizes)
+        self.token_pages = np.repeat(self.pages, lengths)
+        self.tokens = np.repeat(scramble(~paths.astype(np.uint64)), lengths)
+        self.tokens[self.word_places] = pack.hashes(starts, ends)
+        self.tokens[stops[ends_page] - 1] = self.pages[ends_page]
+        self.token_pages[stops[ends_page] - 1] = -1
+
+    def fingerprints(self) -> pa.Table:
+        """The substrings whose count over the whole host can matter, each with the contents that have it here."""
+        hashes, starts = windows(self.tokens, self.token_pages, self.rule.min_tokens)
+        hashes, contents = hashes.view(np.int64), self.contents[self.token_pages[starts]]
+        if self.declared:
+            # Only a template can then be removed, and pages are dealt at random, so it is common in every group.
+            numbers, _ = pd.factorize(hashes)
+            common = np.bincount(numbers)[numbers] >= self.rule.template_share / 4 * len(set(self.contents))
+            hashes, contents = hashes[common], contents[common]
+        every_page = np.full(len(self.contents), _EVERY_PAGE)
+        visits = pa.table({"fingerprint": np.append(hashes, every_page), "content": np.append(contents, self.contents)})
+        found = visits.group_by("fingerprint", use_threads=False).aggregate([("content", "distinct")])
+        place = {name: self.rows[name].take(np.zeros(len(found), int)) for name in ("site", "group")}
+        return pa.table({**place, "fingerprint": found["fingerprint"], "contents": found["content_distinct"]})
+
+    def texts(self, host_wide: pa.Table) -> pa.Table:
+        repeated = self._boilerplate(pd.Series(host_wide["count"].to_numpy(), host_wide["fingerprint"].to_numpy()))
+        kept = self.content & ~repeated
+        offsets = np.searchsorted(self.pages[kept], np.arange(len(self.rows) + 1)).astype(np.int32)
+        text = pc.binary_join(pa.ListArray.from_arrays(offsets, self.blocks.filter(kept)), "\n")
+        n_repeated = np.bincount(self.pages[repeated], minlength=len(self.rows))
+        results = {"text": text, "n_blocks": self.n_blocks, "n_repeated": n_repeated}
+        return pa.table({"page_id": self.rows["page_id"], "url": self.rows["url"], **results})
+
+    def _boilerplate(self, host_wide: pd.Series) -> np.ndarray:
+        """Which blocks are boilerplate. ``host_wide`` has the page counts of fingerprints, if the host is split."""
+        rule, sizes = self.rule, self.sizes
+        originals, distinct = pd.factorize(self.contents)
+        from_here = pages_sharing(self.tokens, originals[self.token_pages], rule.min_tokens)
+        hashes, starts = windows(self.tokens, self.token_pages, rule.min_tokens)
+        from_here[starts] = np.maximum(from_here[starts], host_wide.reindex(hashes.view(np.int64), fill_value=0))
+        around = from_here.copy()
+        for step in range(1, rule.min_tokens):
+            np.maximum(around[step:], from_here[:-step], out=around[step:])
+        sharing, word_blocks = around[self.word_places], np.repeat(np.arange(len(sizes)), sizes)
+
+        def covered(least_pages: float) -> np.ndarray:
+            return np.bincount(word_blocks[sharing >= least_pages], minlength=len(sizes)) >= rule.coverage * sizes
+
+        template = covered(max(rule.template_pages, rule.template_share * host_wide.get(_EVERY_PAGE, len(distinct))))
+        own_words = np.bincount(self.bodies, self.content * sizes * np.where(template, 1e-6, 1))[self.bodies]
+        in_article = self.content & (own_words == self._per_page(np.maximum, own_words, 0)[self.pages])
+        # Articles that have most of their words in common are versions of one, not a filled-in template.
+        are_versions = 2 * sizes[in_article & template].sum() > sizes[in_article].sum()
+        return np.where(in_article, template & ~are_versions, template if self.declared else covered(rule.min_pages))
+
+    def _per_page(self, combine: np.ufunc, values: np.ndarray, initial: int) -> np.ndarray:
+        results = np.full(len(self.rows), initial, values.dtype)
+        combine.at(results, self.pages, values)
+        return results

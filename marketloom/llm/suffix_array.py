@@ -24,7 +24,7 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
 
 
 def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct ``pages`` that have some substring of ``length`` tokens or more around it.
+    """For each token, how many distinct ``pages`` have the substring of ``length`` tokens that starts with it.
 
     Each page must end in a token that occurs nowhere else, so that no repeat runs on into the next.
     """
@@ -38,9 +38,6 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     slots = np.flatnonzero(continues[:-1] | continues[1:])
     intervals, starts, stride = np.cumsum(~continues[slots]), order[slots], pages.max(initial=0) + 1
     visits = np.sort(intervals * stride + pages[starts])
-    counts = np.bincount(visits[np.diff(visits, prepend=-1) > 0] // stride)[intervals]
-
     sharing = np.ones(len(tokens), np.int64)
-    for step in range(length):
-        sharing[starts + step] = np.maximum(sharing[starts + step], counts)
+    sharing[starts] = np.bincount(visits[np.diff(visits, prepend=-1) > 0] // stride)[intervals]
     return sharing
