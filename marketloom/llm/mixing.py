@@ -52,7 +52,7 @@ def mix_sources(
 
     ``weights`` has the columns ``source`` and ``weight``. The budget is shared by weight, but no source is asked for
     more than ``max_epochs`` times its size; what it cannot give is shared among the others in the same way.
-    Documents are taken whole, so a source misses its target by about one document. The plan depends on ``seed``
+    Documents are taken whole, so a source misses its target by less than one of them. The plan depends on ``seed``
     alone, not on the order or partitioning of the input.
 
     A null source is a source like any other. A source without a positive weight gives nothing, and repeated weights
@@ -94,8 +94,10 @@ def _schedule(sizes: DataFrame, budget: int, max_epochs: int, seed: int) -> Data
     queued = sizes.where((size > 0) & (F.col("target") > 0)).drop("doc_id")
     queued = with_running_totals(queued, [F.xxhash64(*KEY, F.lit(seed)), *KEY, "row"], {"queued": size}, "source")
     turns = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    finish = (F.col("epoch") * F.col("source_size") + F.col("queued")) / F.col("target")
-    turns = turns.select("row", *KEY, "source", "size", "epoch", finish.alias("finish"))
+    reached, target = F.col("epoch") * F.col("source_size") + F.col("queued"), F.col("target")
+    # A queue ends with the document that reaches its target, and does not fill in for one held up by a long document.
+    turns = turns.where(reached - size < target)
+    turns = turns.select("row", *KEY, "source", "size", "epoch", (reached / target).alias("finish"))
     served = with_running_totals(turns, ["finish", *KEY, "source"], {"served": size, "turns": F.lit(1)})
     position = (F.col("turns") - 1).alias("position")
     return served.where(F.col("served") <= budget).select("row", *KEY, "source", "epoch", position)

@@ -24,7 +24,7 @@ def reshared(sizes, weights, budget):
     targets = {}
     while open_sources := sizes.keys() - targets.keys():
         per_weight = (budget - sum(targets.values())) / sum(weights[source] for source in open_sources)
-        over = {source: 3 * sizes[source] for source in open_sources if per_weight * weights[source] > 3 * sizes[source]}
+        over = {key: 3 * sizes[key] for key in open_sources if per_weight * weights[key] > 3 * sizes[key]}
         targets |= over or {source: per_weight * weights[source] for source in open_sources}
     return targets
 
@@ -54,7 +54,15 @@ def test_sources_come_near_their_reshared_targets_at_every_point_of_the_mix(spar
     early = Counter()
     for _, source, text, _ in stream[: len(stream) // 3]:
         early[source] += len(words_of(text))
-    assert early == pytest.approx({key: value * early.total() / sizes.total() for key, value in targets.items()}, abs=40)
+    share = early.total() / sizes.total()
+    assert early == pytest.approx({source: share * target for source, target in targets.items()}, abs=40)
+
+
+def test_no_source_makes_up_for_one_whose_document_does_not_fit(spark):
+    rows = [(number, prose(number, 10), "en", "short") for number in range(100)] + [(100, prose(0, 5000), "en", "long")]
+    weights = literal_rows(spark, [("short", 1), ("long", 1)], "source string, weight int")
+    usage = mix_sources(documents(spark, rows), weights, budget=1000).usage()
+    assert dict(rows_of(usage.groupBy("source").sum("taken"))) == {"short": 500, "long": 0}
 
 
 def test_only_the_seed_changes_the_choice(spark, rows):
