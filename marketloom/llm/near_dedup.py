@@ -20,9 +20,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import named
 from marketloom.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from marketloom.llm.components import connected_components
-from marketloom.llm.documents import KEY, key_columns, repeat_number, text_or_empty, unpack, with_decisions
+from marketloom.llm.documents import (
+    KEY,
+    key_columns,
+    repeat_number,
+    text_or_empty,
+    unpack,
+    with_decisions,
+)
 from marketloom.llm.packed import Pack, packs
 from marketloom.sources.scratch import Scratch, store
 
@@ -132,9 +140,9 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     rows = docs.select("doc_id", *key_columns(), sketch(F.lower(text_or_empty())).alias("sketch"))
     rows = rows.select("doc_id", *KEY, "sketch.*").withColumn("row", F.monotonically_increasing_id())
-    has_words = F.col("weight") > 0
-    halves = [F.when(has_words, F.col(half)).otherwise(F.col(own)).alias(half) for half, own in zip(("high", "low"), KEY)]
-    return rows.withColumn("bag", F.struct(*halves)).drop("high", "low")
+    # A text without words is a copy only of its own repeated rows.
+    bag = F.when(F.col("weight") > 0, F.struct("high", "low")).otherwise(F.struct(*named(high=KEY[0], low=KEY[1])))
+    return rows.withColumn("bag", bag).drop("high", "low")
 
 
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -221,8 +229,9 @@ def _verified(contacts: DataFrame, texts: DataFrame, similarity: Similarity, scr
 
     visiting = scratch.store(contacts.join(texts.drop("label"), "node"))
     parts = F.sum(F.col("weight") + _SHINGLES_PER_TEXT) / _TILE_SHINGLES
-    sizes = visiting.groupBy("label").agg(parts.alias("xs")).join(texts.groupBy("label").agg(parts.alias("ys")), "label")
-    sizes = scratch.store(sizes)
+    xs, ys = (side.groupBy("label").agg(parts.alias(name)) for side, name in ((visiting, "xs"), (texts, "ys")))
+    sizes = scratch.store(xs.join(ys, "label"))
     left, right = _tiled(visiting.join(sizes, "label"), F.col("xs"), texts.join(sizes, "label"), F.col("ys"))
     tiles = left.withColumn("member", F.lit(False)).unionByName(right.withColumn("member", F.lit(True)))
-    return tiles.groupBy("label", "x", "y").applyInArrow(verify, "node long, label long")
+    # Left to itself, Spark would keep all tiles of a label in the one task where the join has put them.
+    return tiles.repartition("label", "x", "y").groupBy("label", "x", "y").applyInArrow(verify, "node long, label long")

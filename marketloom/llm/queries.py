@@ -73,7 +73,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
 
 
 def document_tokens(
