@@ -7,6 +7,8 @@ adds two. Nulls are allowed in every column, texts are processed whole, and no r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from marketloom.llm.mixing import mix_sources
 from marketloom.llm.near_dedup import drop_near_duplicates
 from marketloom.llm.quality_classifier import score_quality, train_quality_model
 from marketloom.llm.queries import QUALITY_CUTOFF, read_table, source_weights, training_labels
+from marketloom.session import build_session
 from marketloom.sources.workspace import output_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -97,3 +100,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     shortened = F.octet_length("text") != F.col("bytes_before")
     n_chars = F.when(shortened, F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="where the result of each stage is written")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
