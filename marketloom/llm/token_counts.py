@@ -104,7 +104,8 @@ def _encoded_length(tokenizer: TokenizerFile, content: Column) -> Column:
 
         for texts in batches:
             if wordwise:
-                yield pa.array(np.concatenate([_by_words(pack, lengths) for pack in packs(texts, _WORDWISE_PACK_BYTES)]))
+                counts = [_by_words(pack, lengths) for pack in packs(texts, _WORDWISE_PACK_BYTES)]
+                yield pa.array(np.concatenate(counts))
             else:
                 yield pa.array(lengths(texts))
 

@@ -44,5 +44,5 @@ ODD_ROWS = [
     (9005, prose("one id", 20), "en", "web", 1),
     (9005, prose("two texts", 20), "en", "news", 1),
     (9006, prose("one long line", 120_000, 10**7), "en", "books", 1),
-    (9007, "Ünï cödé 😀 漢字 \x00 KK İ", "en", "web", 1),
+    (9007, "Ünï\u00a0cödé 😀\u2003漢字 \x00 K\u212a İ", "en", "web", 1),
 ]

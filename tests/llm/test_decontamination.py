@@ -42,7 +42,8 @@ def brute_force(text, items):
 def test_the_automaton_tracks_the_longest_match(sequences, stream):
     found = [length for _, length in SuffixAutomaton(sequences).longest_matches(stream)]
     known = " ".join(sequences)
-    assert found == [max(n for n in range(end + 1) if stream[end - n : end] in known) for end in range(1, len(stream) + 1)]
+    ends = range(1, len(stream) + 1)
+    assert found == [max(length for length in range(end + 1) if stream[end - length : end] in known) for end in ends]
 
 
 @pytest.mark.parametrize("words_per_pass", [10_000, 60])

@@ -46,7 +46,8 @@ def test_close_languages_are_told_apart_within_their_family(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, "12 + 3!", "de"), (2, "und so", "de"), (3, "x", None)]))
+    more = [(1, "12 + 3!", "de"), (2, "und so", "de"), (3, "x", None)]
+    docs = with_clashing_columns(documents(spark, ODD_ROWS + more))
     result = identify_languages(docs, train_language_model(docs)).collect()
     assert len(result) == len(ODD_ROWS) + 3 and {row.label for row in result} == {"mine"}
     unknown = Counter((row.doc_id, row.score) for row in result if row.lang_pred == "und")

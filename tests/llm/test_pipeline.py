@@ -36,7 +36,8 @@ def data_dir(spark, tmp_path_factory):
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, data_dir, output_dir):
     mixed = run(spark, data_dir, output_dir)
     stages = [spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[:-1]]
-    assert all(stage.columns == DOCUMENT_COLUMNS and stage.where("n_chars != length(text)").isEmpty() for stage in stages)
+    for stage in stages:
+        assert stage.columns == DOCUMENT_COLUMNS and stage.where("n_chars != length(text)").isEmpty()
     good, without_lines, without_copies, without_leaks = (dict(rows_of(stage, "doc_id", "text")) for stage in stages)
     assert good == CLEAN | PLANTED
     assert without_lines == CLEAN | {102: prose(102, 60), 103: PLANTED[103], 104: PLANTED[104]}

@@ -25,7 +25,7 @@ def labels(spark, values):
 
 def test_counts_equal_brute_force_on_random_texts_and_odd_rows(spark):
     rng = random.Random(0)
-    pieces = ["a ", "a ", "é ", "b\n", "\n", " ", "#<", "\r", " "]
+    pieces = ["a ", "a ", "é ", "b\n", "\n", " ", "#<", "\r", "\u00a0"]
     rows = [(number, "".join(rng.choices(pieces, k=rng.randint(0, 80)))) for number in range(500)] + ODD_ROWS
     result = apply_rules(with_clashing_columns(documents(spark, rows)), [])
     expected = [(row[0], *brute_force(row[1]), None, "mine") for row in rows]
@@ -36,7 +36,8 @@ def test_the_first_rule_that_is_met_is_named(spark):
     short, loud = Threshold("words", "<=", 2), Threshold("capital_share", ">", 0.5)
     docs = documents(spark, ["AB CD", "ab cd", "A B C", "AB cd", None])
     verdicts = sorted(rows_of(apply_rules(docs, [Rule((short, loud)), Rule((short,))]), "doc_id", "broken_rule"))
-    assert [rule for _, rule in verdicts] == ["words <= 2 and capital_share > 0.5", "words <= 2", None, *["words <= 2"] * 2]
+    first, second = "words <= 2 and capital_share > 0.5", "words <= 2"
+    assert [rule for _, rule in verdicts] == [first, second, None, second, second]
 
 
 def test_a_planted_conjunction_and_threshold_are_learned_despite_wrong_labels(spark):

@@ -23,7 +23,8 @@ def base_spans(text):
 
 def test_pattern_findings_equal_a_plain_search(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ["Token", "API_KEY", "secret", "toKen", "=", "=", ": ", '"', " ", "😀", "AKIA", "B2C3D4", "0a1b2c3d4e5f6789"]
+    pieces = ["Token", "API_KEY", "secret", "to\u212aen", "=", "=", ": ", '"', " ", "😀"]
+    pieces += ["AKIA", "B2C3D4", "0a1b2c3d4e5f6789"]
     texts = ["".join(rng.choices(pieces, k=30)) for _ in range(1000)]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     result = secret_findings(spark, str(tmp_path)).collect()
@@ -55,5 +56,6 @@ def test_ownership_separates_examples_from_live_credentials(spark, as_if_large):
 def test_odd_rows_clashing_columns_and_no_rows(spark):
     rows = [*ODD_ROWS, (None, "word " * 300_000 + f"secret={LEAKED}")]
     result = rows_of(scan_secrets(with_clashing_columns(documents(spark, rows)), "doc_id", "source"))
-    assert Counter((key, len(found)) for key, found in result) == Counter([(row[0], 0) for row in ODD_ROWS] + [(None, 1)])
+    expected = [(row[0], 0) for row in ODD_ROWS] + [(None, 1)]
+    assert Counter((key, len(found)) for key, found in result) == Counter(expected)
     assert scan_secrets(documents(spark, []), "doc_id", "source").count() == 0

@@ -29,7 +29,7 @@ def library_counts(name, texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_equal_the_librarys_on_awkward_texts_and_odd_rows(spark, output_dir, name):
     rng = random.Random(0)
-    pieces = [*"   \n\n\t\r \u0085    　\x1f.é😀漢", "the", "'s", "42", "<|endoftext|>"]
+    pieces = [*"   \n\n\t\r\u00a0\u0085\u1680\u2003\u2028\u205f\u3000\x1f.é😀漢", "the", "'s", "42", "<|endoftext|>"]
     rows = [(number, "".join(rng.choices(pieces, k=rng.randint(1, 30)))) for number in range(3000)] + ODD_ROWS
     docs = with_clashing_columns(documents(spark, rows))
     counts = library_counts(name, [row[1] for row in rows])
