@@ -55,7 +55,7 @@ def journeys_with_rare_channels(count):
     rng = random.Random(0)
     rare = [[f"site {rng.randrange(count)}" for _ in range(2)] for _ in range(count)]
     journeys = [[*rng.choices(["email", "social"], k=2), *sites[: rng.choice([1, 1, 2])], "direct"] for sites in rare]
-    return [order(step, name, source=source) for name, path in enumerate(journeys) for step, source in enumerate(path * 2)]
+    return [order(step, name, source=via) for name, path in enumerate(journeys) for step, via in enumerate(path * 2)]
 
 
 def test_rare_channels_are_eliminated_and_substituted_back_exactly(spark, staged, monkeypatch):
@@ -153,7 +153,8 @@ def test_useless_december_email_gets_no_credit_however_short_the_history(spark,
 
 def test_spend_that_sold_nothing_still_counts(spark, staged):
     days = [date(2024, 1, 1) + timedelta(days=number) for number in range(200)]
-    data_dir = staged(orders=[order("T", "C", day) for day in days[:120]], ads=[ad("A", day, spend=100) for day in days])
+    orders = [order("T", "C", day) for day in days[:120]]
+    data_dir = staged(orders=orders, ads=[ad("A", day, spend=100) for day in days])
     assert by_key(marketing_mix_returns(spark, data_dir), "component")["Paid Ads"].spend == 20_000
 
 
@@ -164,7 +165,8 @@ def test_store_takings_respond_to_ads_and_repeated_receipts_count_once(spark, st
     receipts = [(day.toordinal(), day, 50_000 + 300 * spend + rng.randrange(999)) for day, spend in spends.items()]
     receipts = literal_rows(spark, receipts * 2, "receipt_id bigint, sale_date date, net_cents bigint")
     receipts.write.parquet(f"{data_dir}/store_orders.parquet")
-    assert by_key(store_sales_returns(spark, data_dir), "component")["Paid Ads"].season_adjusted_roas == pytest.approx(3, 0.02)
+    returns = by_key(store_sales_returns(spark, data_dir), "component")
+    assert returns["Paid Ads"].season_adjusted_roas == pytest.approx(3, rel=0.02)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "messy_dir", "empty_dir"])

@@ -1,4 +1,4 @@
-"""How much of their tables jobs read under the plans of large inputs, the jobs that run ahead of the result included."""
+"""How much of their tables jobs read under the plans of large inputs, eager steps included."""
 
 from datetime import date, timedelta
 
@@ -38,7 +38,8 @@ def test_a_raw_table_is_scanned_twice_at_most(spark, small_dir, name):
     table, scans = SCANS[name]
     with rows_scanned(spark) as scanned:
         JOBS[name](spark, small_dir).collect()
-    assert 0 < of_table(scanned, f"{table}.parquet") <= scans * spark.read.parquet(f"{small_dir}/{table}.parquet").count()
+    size = spark.read.parquet(f"{small_dir}/{table}.parquet").count()
+    assert 0 < of_table(scanned, f"{table}.parquet") <= scans * size
 
 
 def test_lookups_return_the_matching_rows_and_skip_most_others(spark, staged, output_dir, monkeypatch):
