@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.documents import text_or_empty, unpack
+from marketloom.llm.documents import in_small_batches, text_or_empty, unpack
 from marketloom.llm.packed import ALPHANUMERIC, Pack, byte_sizes, slices
 from marketloom.llm.running import with_running_totals
 from marketloom.llm.suffix_automaton import SuffixAutomaton
@@ -93,7 +93,8 @@ def _with_overlap(
         matcher = _Matcher(items.where(F.col("part") == part).toArrow(), min_words, min_coverage)
         return rows.withColumn("overlap", matcher.overlap(text_or_empty("doc.text"), F.col("overlap")))
 
-    rows = searched(docs.select(F.struct("*").alias("doc"), F.lit(None).cast(_OVERLAP).alias("overlap")), parts[0])
+    rows = in_small_batches(docs).select(F.struct("*").alias("doc"), F.lit(None).cast(_OVERLAP).alias("overlap"))
+    rows = searched(rows, parts[0])
     with Scratch() as scratch:
         earlier = []
         for part in parts[1:]:

@@ -18,6 +18,17 @@ KEY = ["doc_order", "doc_hash"]
 _LAST = 2**63 - 1
 
 _HASHED_PARTITION_BYTES = 32 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session pass texts to Python 8 MB at a time, unless it has a setting of its own.
+
+    Idle workers keep the memory of their largest batch, which at Spark's 64 MB starves the stages that follow.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "8m")
+    return rows
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
-from marketloom.llm.documents import text_or_empty
+from marketloom.llm.documents import in_small_batches, text_or_empty
 from marketloom.llm.html_blocks import PLAIN, page_blocks
 from marketloom.llm.packed import NOT_SPACE, Pack, places, scramble, windows
 from marketloom.llm.suffix_array import pages_sharing
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate(), pages
     def extract(group: pa.Table, host_wide: pa.Table) -> pa.Table:
         return _Group(group, rule).texts(host_wide)
 
-    groups = _grouped(pages, pages_per_task).groupBy("site", "group")
+    groups = _grouped(in_small_batches(pages), pages_per_task).groupBy("site", "group")
     seen = groups.applyInArrow(fingerprint, "site long, group long, fingerprint long, contents array<long>")
     visits = seen.select("site", "fingerprint", F.explode("contents")).distinct()
     repeats = visits.groupBy("site", "fingerprint").count().where(F.col("count") > 1)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.documents import text_or_empty
+from marketloom.llm.documents import in_small_batches, text_or_empty
 
 UNDETERMINED = "und"
 
@@ -123,7 +123,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
         return pa.array([model.predict(text.as_py()) for text in texts], kind)
 
-    predicted = docs.withColumn("lang_pred", predict(F.when(_has_letter(), F.col("text")).cast("binary")))
+    text = F.when(_has_letter(), F.col("text")).cast("binary")
+    predicted = in_small_batches(docs).withColumn("lang_pred", predict(text))
     return predicted.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
 
 

@@ -25,6 +25,7 @@ from marketloom.llm.bag_minhash import shingle_bags, signatures, weighted_jaccar
 from marketloom.llm.components import connected_components
 from marketloom.llm.documents import (
     KEY,
+    in_small_batches,
     key_columns,
     repeat_number,
     text_or_empty,
@@ -138,7 +139,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([sketch_pack(pack) for pack in packs(texts)])
 
-    rows = docs.select("doc_id", *key_columns(), sketch(F.lower(text_or_empty())).alias("sketch"))
+    rows = in_small_batches(docs).select("doc_id", *key_columns(), sketch(F.lower(text_or_empty())).alias("sketch"))
     rows = rows.select("doc_id", *KEY, "sketch.*").withColumn("row", F.monotonically_increasing_id())
     # A text without words is a copy only of its own repeated rows.
     bag = F.when(F.col("weight") > 0, F.struct("high", "low")).otherwise(F.struct(*named(high=KEY[0], low=KEY[1])))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.documents import labelled_sample, text_or_empty
+from marketloom.llm.documents import in_small_batches, labelled_sample, text_or_empty
 from marketloom.llm.packed import ALPHANUMERIC, NOT_SPACE, ODD, Pack, packs, windows
 from marketloom.sources.scratch import Scratch
 
@@ -84,7 +84,7 @@ def train_quality_model(
 
     z, n = np.zeros(_DIMENSIONS), np.zeros(_DIMENSIONS)
     with Scratch() as scratch:
-        sample = labelled_sample(docs, labels, max_examples).withColumn("features", features("text"))
+        sample = labelled_sample(in_small_batches(docs), labels, max_examples).withColumn("features", features("text"))
         examples = scratch.store(sample.select("doc_id", "label", "features.*"))
         shards = math.ceil(examples.count() / _EXAMPLES_PER_TASK)
         for number in range(optimizer.passes if shards else 0):
@@ -99,7 +99,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text has no n-grams and gets the score of the intercept. Repeated rows get equal scores, other
     columns pass through, and a column named ``score`` is replaced. No rows give no rows.
     """
-    return docs.withColumn("score", model.score())
+    return in_small_batches(docs).withColumn("score", model.score())
 
 
 def _averaged_pass(

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.documents import labelled_sample
+from marketloom.llm.documents import in_small_batches, labelled_sample
 from marketloom.llm.text_statistics import COUNTS, text_counts
 
 # What rules may test: each statistic is one count divided by another, or a count by itself.
@@ -112,7 +112,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Repeated rows each get the same result, other columns pass through, and columns named like the added ones are
     replaced. No rows give no rows.
     """
-    counted = docs.withColumn("n_words", text_counts())
+    counted = in_small_batches(docs).withColumn("n_words", text_counts())
     counted = counted.withColumns({name: F.col("n_words")[name] for name in COUNTS})
     return counted.withColumn("broken_rule", first_broken_rule(rules))
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.documents import text_or_empty
+from marketloom.llm.documents import in_small_batches, text_or_empty
 from marketloom.sources.scratch import store
 
 # Kinds that are always reported: a pattern whose last group is the value, and the least length of that value.
@@ -54,7 +54,7 @@ def scan_secrets(
     Other columns are ignored, and no rows give no rows.
     """
     columns = [F.col(repository).alias("repository"), F.col(owner).alias("owner"), _candidates().alias("found")]
-    rows = store(docs.select("doc_id", *columns).withColumn("row", F.monotonically_increasing_id()))
+    rows = store(in_small_batches(docs).select("doc_id", *columns).withColumn("row", F.monotonically_increasing_id()))
     candidates = rows.select("row", "doc_id", "repository", "owner", F.inline("found"))
 
     # Counted level by level, so that a value in every repository is never one group of raw rows.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.documents import KEY, key_columns, text_or_empty, with_decisions
+from marketloom.llm.documents import KEY, in_small_batches, key_columns, text_or_empty, with_decisions
 from marketloom.llm.packed import Pack, byte_class, byte_sizes, packs, slices
 from marketloom.sources.files import Location
 from marketloom.sources.scratch import Scratch, store
@@ -76,7 +76,7 @@ def count_tokens(
         misses = scratch.store(known.where(F.col("n_tokens").isNull()).select("digest", "first.*"))
         counts = known.where(F.col("n_tokens").isNotNull()).select("digest", "n_tokens", F.lit(True).alias("cached"))
         if not misses.isEmpty():
-            texts = with_decisions(docs.select("doc_id", "text"), misses)
+            texts = with_decisions(in_small_batches(docs).select("doc_id", "text"), misses)
             n_tokens = _encoded_length(tokenizer, normalise(text_or_empty("doc.text")))
             encoded = scratch.store(texts.select("digest", n_tokens.alias("n_tokens")).distinct())
             encoded.write.mode("append").parquet(cache)
