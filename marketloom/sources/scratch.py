@@ -23,7 +23,7 @@ def store(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 class Scratch:
-    """Tables that last only until the end of a ``with`` block, for jobs of many steps that must be sparing with disk."""
+    """Tables that last only until the end of a ``with`` block, for jobs of many steps that must spare the disk."""
 
     def __init__(self) -> None:
         self._folders: dict[DataFrame, NewFolder] = {}
@@ -34,10 +34,10 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         folder = _new_folder(rows.sparkSession)
         with _freeing_shuffles(rows.sparkSession):
-            table = _write(rows, folder)
+            table = _write(rows, folder, compression=compression)
         self._folders[table] = folder
         return table
 
@@ -53,9 +53,10 @@ def _new_folder(spark: SparkSession) -> NewFolder:
     return folder
 
 
-def _write(rows: DataFrame, folder: NewFolder, *partition_by: str) -> DataFrame:
+def _write(rows: DataFrame, folder: NewFolder, *partition_by: str, compression: str | None = None) -> DataFrame:
     # These tables are mostly ids and hashes, for which building a dictionary costs time and saves nothing.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path, "append", list(partition_by))
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    writer.parquet(folder.path, "append", list(partition_by), compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
