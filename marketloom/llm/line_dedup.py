@@ -56,7 +56,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _kept_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """Per document, the numbers of the lines that match no earlier one."""
     with Scratch() as scratch:
-        lines = scratch.store(_distinct_lines(docs)).where(F.col("size") > 0)
+        lines = scratch.store(_distinct_lines(docs), compression="none").where(F.col("size") > 0)
         places = lines.select("line", F.struct(*KEY, "number").alias("place"))
         suspects = set_filters.suspects(lines, threshold).withColumn("anchor", F.array_min("signatures"))
         suspects = scratch.store(suspects.join(places, "line"))
@@ -72,7 +72,8 @@ def _kept_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
 
         numbers = stack([lines.select(*KEY, "number"), matched.withColumnRenamed("number", "matched")])
         kept = F.array_except(F.collect_list("number"), F.collect_list("matched"))
-        return store(numbers.groupBy(*KEY).agg(kept.alias("kept")))
+        # A document's lines lie scattered, so collecting them before the shuffle as well would save nothing.
+        return store(numbers.repartition(*KEY).groupBy(*KEY).agg(kept.alias("kept")))
 
 
 def _lines(column: str) -> Column:

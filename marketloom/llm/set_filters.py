@@ -37,7 +37,7 @@ _RARITY_BUCKETS = 1 << 15
 _COUNT_BITS = 12
 _MOST = (1 << _COUNT_BITS) - 1
 # A bitmap of 64 bits says little about larger sets, so two of those must share several signatures.
-_LARGE_SET, _LARGE_SET_SIGNATURES = 64, 3
+_LARGE_SET, _LARGE_SET_SIGNATURES = 80, 3
 # Hot signatures are sought in so many sets. That steers how work is divided, never what comes out.
 _HOT_SAMPLE_SETS = 100_000
 
@@ -73,7 +73,8 @@ def suspects(lines: DataFrame, threshold: Fraction) -> DataFrame:
     close = cold.alias("a").join(others, partner, "left_semi").union(entries.where(hot))
     figures = named(size=F.max(size), bitmap=F.max("bitmap"), signatures=F.collect_list(signature))
     smallest_partner = F.col("size") * threshold.numerator / threshold.denominator
-    return close.groupBy("line").agg(*figures).where(F.size("signatures") > _further_signatures(smallest_partner))
+    gathered = close.repartition("line").groupBy("line").agg(*figures)
+    return gathered.where(F.size("signatures") > _further_signatures(smallest_partner))
 
 
 def neighbours(suspects: DataFrame, threshold: Fraction) -> DataFrame:
