@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,14 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         scratch.release(earlier, parents)
         if edges.where("moved").isEmpty():
             return edges.select("node", F.col("target").alias("root"))
+
+
+def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a task, reduce links to one per node that connect the same: to the least node of its component."""
+    nodes, ends = np.unique(np.stack([first, second]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, ends.ravel(), np.tile(roots[ends].min(axis=0), 2))
+        roots = roots[roots]
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return nodes[linked], nodes[roots[linked]]

@@ -4,8 +4,9 @@
 2. Signatures are cut into bands, and nodes that agree in a band share a bucket.
 3. Each node is verified against the most typical node of its buckets, on the exact overlap of their bags. That
    joins a group of near copies of any size in linear work.
-4. Where a bucket still holds several classes, its nodes outside the largest class are compared with all others by
-   signature. One that may match a member of another class is verified against that class. So no bucket is capped.
+4. Where a bucket still holds several classes, its *strays*, the nodes outside the largest class, are compared with
+   all others by signature. Those that may have a match are verified against that class, or against each other.
+   So no bucket is capped.
 
 Comparisons run in tiles of bounded size. A text is sent to a tile once, and a tile yields at most one link per node.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
 from marketloom.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
-from marketloom.llm.components import connected_components
+from marketloom.llm.components import connected_components, spanning_links
 from marketloom.llm.documents import (
     KEY,
     in_small_batches,
@@ -115,13 +116,14 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Sc
     texts = texts.withColumn("repeat", repeat_number()).where(F.col("repeat") == 1)
     texts = scratch.store(texts.select("node", "weight", F.lower("doc.text").alias("text")))
 
-    contacts = _contacts_with_leaders(members, suspects, similarity, scratch)
-    links = _verified(contacts, texts.withColumn("label", F.col("node")), similarity, scratch)
+    visits = _visits_to_leaders(members, suspects, similarity, scratch)
+    links = _verified(visits, texts.withColumn("group", F.col("node")), texts, similarity, scratch)
     roots = connected_components(links, scratch)
-    contacts = scratch.store(_contacts_across_classes(members, suspects, roots, similarity, scratch))
-    if contacts.isEmpty():
+    near_largest, near_stray = _doubtful_strays(members, suspects, roots, similarity, scratch)
+    if near_largest.isEmpty() and near_stray.isEmpty():
         return roots
-    links = _verified(contacts, scratch.store(_labelled(texts, roots)), similarity, scratch)
+    hosts = scratch.store(near_stray.union(_labelled(suspects.select("node"), roots)).join(texts, "node"))
+    links = _verified(near_largest.union(near_stray), hosts, texts, similarity, scratch)
     return connected_components(roots.union(links), scratch)
 
 
@@ -167,22 +169,23 @@ def _may_match(similarity: Similarity) -> Column:
     return sizes_close & (differences <= allowed)
 
 
-def _contacts_with_leaders(
-    members: DataFrame, suspects: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Each ``node`` with, as ``label``, the leaders of its buckets: those with most company in all their buckets."""
+def _visits_to_leaders(members: DataFrame, suspects: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with, as ``group``, the leaders of its buckets: those with most company in all their buckets."""
     ranked = members.join(suspects.select("node", "company"), "node")
-    leaders = scratch.store(ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("label")))
-    pairs = members.join(leaders, "bucket").where(F.col("node") != F.col("label")).select("node", "label").distinct()
+    leaders = scratch.store(ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("group")))
+    pairs = members.join(leaders, "bucket").where(F.col("node") != F.col("group")).select("node", "group").distinct()
     sketches = suspects.select("node", F.struct("weight", "bands"))
-    pairs = pairs.join(sketches.toDF("node", "a"), "node").join(sketches.toDF("label", "b"), "label")
-    return pairs.where(_may_match(similarity)).select("node", "label")
+    pairs = pairs.join(sketches.toDF("node", "a"), "node").join(sketches.toDF("group", "b"), "group")
+    return pairs.where(_may_match(similarity)).select("node", "group")
 
 
-def _contacts_across_classes(
+def _doubtful_strays(
     members: DataFrame, suspects: DataFrame, roots: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Each ``node`` with the ``label`` of every other class that has a possible match for it in one of its buckets."""
+) -> tuple[DataFrame, DataFrame]:
+    """The strays that may match one of a bucket's largest class, and those that may match another of its strays.
+
+    The ``group`` of each such ``node`` is that class, or else the bucket.
+    """
     # The only pair of a bucket of two has been tried.
     members = scratch.store(_labelled(members.where(F.col("size") > 2), roots))
     classes = members.groupBy("bucket", "size", "label").count()
@@ -191,14 +194,16 @@ def _contacts_across_classes(
     rows = members.join(scratch.store(mixed.where(strays > 0).drop("size")), "bucket")
     rows = scratch.store(rows.join(suspects.select("node", "weight", "bands"), "node"))
 
-    def strays_against(others: DataFrame, count: Column, condition: Column, how: str) -> DataFrame:
+    def may_match_one_of(others: DataFrame, count: Column, group: str) -> DataFrame:
         left, right = _tiled(rows.where(is_stray), strays / _TILE_NODES, others, count / _TILE_NODES)
-        same_tile = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("bucket", "x", "y")]
-        return left.alias("a").join(right.alias("b"), [*same_tile, condition, _may_match(similarity)], how)
+        across = F.expr("a.bucket = b.bucket AND a.x = b.x AND a.y = b.y AND a.label != b.label")
+        found = left.alias("a").join(right.alias("b"), across & _may_match(similarity), "left_semi")
+        return scratch.store(found.select("node", F.col(group).alias("group")).distinct())
 
-    near_largest = strays_against(rows.where(~is_stray), F.col("largest.count"), F.lit(True), "left_semi")
-    near_other = strays_against(rows.where(is_stray), strays, F.col("a.label") > F.col("b.label"), "inner")
-    return near_largest.select("node", "largest.label").union(near_other.select("a.node", "b.label")).distinct()
+    return (
+        may_match_one_of(rows.where(~is_stray), F.col("largest.count"), "largest.label"),
+        may_match_one_of(rows.where(is_stray), strays, "bucket"),
+    )
 
 
 def _tiled(left: DataFrame, left_parts: Column, right: DataFrame, right_parts: Column) -> tuple[DataFrame, DataFrame]:
@@ -216,23 +221,24 @@ def _tiled(left: DataFrame, left_parts: Column, right: DataFrame, right_parts: C
     )
 
 
-def _verified(contacts: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The contacts whose node reaches the threshold, exactly, with one of the ``texts`` that have their label."""
+def _verified(
+    visits: DataFrame, hosts: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Links that connect each visiting ``node`` with all ``hosts`` of its ``group`` that it matches exactly."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("member")
-        visitors = len(tile) - tile["member"].to_numpy().sum()
-        if not 0 < visitors < len(tile):
-            return tile.select(["node", "label"])[:0]
+        tile = tile.sort_by("host")
+        visitors = len(tile) - tile["host"].to_numpy().sum()
         bags = shingle_bags(Pack(tile["text"].combine_chunks()), similarity.shingle_words)
-        best = weighted_jaccard(bags.part(0, visitors), bags.part(visitors, len(tile))).max(axis=1)
-        return tile.select(["node", "label"])[:visitors].filter(best >= similarity.threshold)
+        overlaps = weighted_jaccard(bags.part(0, visitors), bags.part(visitors, len(tile)))
+        (first, second), nodes = np.nonzero(overlaps >= similarity.threshold), tile["node"].to_numpy()
+        return pa.table(list(spanning_links(nodes[first], nodes[visitors + second])), names=["node", "root"])
 
-    visiting = scratch.store(contacts.join(texts.drop("label"), "node"))
+    visiting = scratch.store(visits.join(texts, "node"))
     parts = F.sum(F.col("weight") + _SHINGLES_PER_TEXT) / _TILE_SHINGLES
-    xs, ys = (side.groupBy("label").agg(parts.alias(name)) for side, name in ((visiting, "xs"), (texts, "ys")))
-    sizes = scratch.store(xs.join(ys, "label"))
-    left, right = _tiled(visiting.join(sizes, "label"), F.col("xs"), texts.join(sizes, "label"), F.col("ys"))
-    tiles = left.withColumn("member", F.lit(False)).unionByName(right.withColumn("member", F.lit(True)))
-    # Left to itself, Spark would keep all tiles of a label in the one task where the join has put them.
-    return tiles.repartition("label", "x", "y").groupBy("label", "x", "y").applyInArrow(verify, "node long, label long")
+    xs, ys = (side.groupBy("group").agg(parts.alias(name)) for side, name in ((visiting, "xs"), (hosts, "ys")))
+    sizes = scratch.store(xs.join(ys, "group"))
+    left, right = _tiled(visiting.join(sizes, "group"), F.col("xs"), hosts.join(sizes, "group"), F.col("ys"))
+    tiles = left.withColumn("host", F.lit(False)).unionByName(right.withColumn("host", F.lit(True)))
+    # Left to itself, Spark would keep all tiles of a group in the one task where the join has put them.
+    return tiles.repartition("group", "x", "y").groupBy("group", "x", "y").applyInArrow(verify, "node long, root long")

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketloom.llm.components import connected_components
+from marketloom.llm.components import connected_components, spanning_links
 from marketloom.llm.documents import labelled_sample
 from marketloom.llm.packed import NOT_SPACE, Pack, slices
 from marketloom.llm.running import with_running_totals
@@ -54,6 +54,7 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     with Scratch() as scratch:
         roots = rows_of(connected_components(literal_rows(spark, links, "a long, b long"), scratch))
     assert sorted(roots) == [(node, 0) for node in range(1, 40)] + [(node, 100) for node in (*range(101, 200), 500)]
+    assert list(zip(*spanning_links(*np.array(links).T))) == sorted(roots)
 
 
 def test_scratch_tables_are_gone_after_their_block_even_on_failure(spark):
