@@ -1,11 +1,12 @@
 """A year of monthly revenue per channel, from trend and season.
 
-All channels together are fitted as a straight line times an index for each calendar month. Each channel's share of
+All channels together are fitted as a trend times an index for each calendar month. Each channel's share of
 that total is then fitted in the same way, by a task of its own. A trend or season is kept only as far as it stands
 out from the noise of its series, so a large channel goes its own way and a small one follows the total.
 
-The fits use the whole history, recent months weigh more, and a Cauchy loss lets a one-off such as a bulk order
-count for next to nothing. Months are counted in *steps* from the cutoff's month, which is step 0.
+The fits use the whole history, and a Cauchy loss lets a one-off such as a bulk order count for next to nothing.
+The trend is continued by straight lines that forget the past at different speeds, each trusted as far as it would
+have foretold the latest months. Months are counted in *steps* from the cutoff's month, which is step 0.
 """
 
 from __future__ import annotations
@@ -32,61 +33,103 @@ from marketloom.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_CUTOFF = date(2023, 12, 31)
-HALF_LIFE_MONTHS = 12
+
+# The months after which a month's weight has halved: for the season, and the candidates for the trend.
+SEASON_HALF_LIFE = 36
+TREND_HALF_LIVES = (3, 8, 24)
 
 _YEAR = 12
 _AHEAD = np.arange(1, _YEAR + 1)
 # A month this many standard deviations off counts half.
 _HALF_WEIGHT_DEVIATIONS = 4
-_FITTING_STEPS = 15
+_FITTING_STEPS = 10
 # From the median absolute difference of two normal values to their standard deviation.
 _DEVIATIONS_PER_DIFFERENCE = 1.05
 
 
-def _fit_series(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Fit ``values`` as ``sizes`` times a line times a seasonal index, and give line times index at other steps."""
-    months, recency = steps % _YEAR, 0.5 ** ((steps.max() - steps) / HALF_LIFE_MONTHS)
-    tiny = 1e-9 * np.abs(values).max() + 1e-12
+def _fit_series(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit ``values`` as ``sizes`` times trend times season; give trend times season at ``steps`` and the year ahead."""
+    months, relative = steps % _YEAR, pd.Series(values / sizes)
 
-    # Start from medians, which no single month can move: the level of the surrounding year, and each month's ratio.
-    level = sizes * pd.Series(values / sizes).rolling(_YEAR + 1, min_periods=1, center=True).median().to_numpy()
-    ratios = pd.Series(np.divide(values, level, out=np.ones(len(steps)), where=level > tiny))
-    index = ratios.groupby(months).median().reindex(range(_YEAR), fill_value=1.0).to_numpy()
-    yearly = (pd.Series(values - level).groupby(months).diff().abs()).dropna()
-    spread = yearly.median() if len(yearly) else np.abs(values - level).max()
-    noise = max(_DEVIATIONS_PER_DIFFERENCE * spread, 0.02 * np.median(np.abs(values)), _sparse_noise(values), tiny)
+    # Start from medians, which no single month can move: of each calendar month, and then of the surrounding year.
+    usual = relative.groupby(months).median().reindex(range(_YEAR)).fillna(relative.median()).clip(0).to_numpy()
+    index = usual / usual.mean() if usual.any() else np.ones(_YEAR)
+    adjusted = relative / np.where(index > 0.1, index, np.nan)[months]
+    level = adjusted.rolling(_YEAR + 1, min_periods=1, center=True).median().fillna(0).to_numpy()
+    noise = _noise(months, values, sizes * level * index[months])
 
     for _ in range(_FITTING_STEPS):
-        weights = recency / (1 + ((values - level * index[months]) / noise / _HALF_WEIGHT_DEVIATIONS) ** 2)
-        line = _fit_line(steps, values, sizes * index[months], weights, noise)
-        level = sizes * np.maximum(line(steps), 0)
-        index = _fit_index(months, values, level, weights / np.sqrt(recency.clip(1e-300)), noise)
-    return np.maximum(line(at), 0) * index[at % _YEAR]
+        # Like a count of orders, a month varies more the busier it usually is.
+        precision = 1 / index[months].clip(1) / noise**2
+        errors = values - sizes * level * index[months]
+        weights = precision / (1 + precision * (errors / _HALF_WEIGHT_DEVIATIONS) ** 2)
+        level = _local_level(values, sizes * index[months], weights)
+        index = _fit_index(months, values, sizes * level, weights * _recency(steps, SEASON_HALF_LIFE))
+    return level * index[months], _trend_ahead(steps, values, sizes * index[months], weights) * index[_AHEAD % _YEAR]
+
+
+def _recency(steps: np.ndarray, half_life: int) -> np.ndarray:
+    return 0.5 ** np.minimum((steps.max() - steps) / half_life, 200)
+
+
+def _noise(months: np.ndarray, values: np.ndarray, fitted: np.ndarray) -> float:
+    """A month's standard deviation, from how it differs from the same month a year before."""
+    series = pd.DataFrame({"error": values - fitted, "sold": 1.0 * (values != 0)})
+    changes = series.groupby(months).diff().abs().dropna()
+    size = np.median(np.abs(values[values != 0])) if values.any() else 1.0
+    if changes.empty:
+        return size
+    # The median takes a series that is mostly zeros for steady, so months that come and go count separately.
+    coming_and_going = size * np.sqrt(changes["sold"].mean() / 2)
+    return max(_DEVIATIONS_PER_DIFFERENCE * changes["error"].median(), coming_and_going, 0.005 * size)
+
+
+def _local_level(values: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """At each month, the height of a straight line through the months around it."""
+    offsets = np.arange(-_YEAR, _YEAR + 1)
+    kernel = 1 - np.abs(offsets) / (_YEAR + 1)
+
+    def around(terms: np.ndarray, power: int) -> np.ndarray:
+        return np.convolve(terms, kernel * offsets**power)[_YEAR:-_YEAR]
+
+    mass, first, second = (around(weights * sizes**2, power) for power in range(3))
+    height, tilt = (around(weights * sizes * values, power) for power in range(2))
+    lean = first / (second + 0.1 * mass + 1e-300)
+    return np.maximum((height - lean * tilt) / (mass - lean * first + 1e-300), 0)
+
+
+def _trend_ahead(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def line(half_life: int, known: int) -> np.poly1d:
+        forgetting = weights[:known] * _recency(steps[:known], half_life)
+        return _fit_line(steps[:known], values[:known], sizes[:known], forgetting)
 
+    def error(half_life: int) -> float:
+        origins = range(max(len(steps) - _YEAR // 2, 1), len(steps))
+        misses = (np.sqrt(weights) * np.abs(values - sizes * line(half_life, known)(steps)) for known in origins)
+        return sum(miss[known:].sum() for miss, known in zip(misses, origins)) + 1e-9
 
-def _sparse_noise(values: np.ndarray) -> float:
-    """The spread of a series that is mostly zeros, which medians would take for none at all."""
-    sold = values[values != 0]
-    return np.median(np.abs(sold)) * np.std(values != 0) if len(sold) else 0.0
+    lines = [line(half_life, len(steps))(_AHEAD) for half_life in TREND_HALF_LIVES]
+    trust = [half_life / error(half_life) ** 4 for half_life in TREND_HALF_LIVES]
+    return np.maximum(np.average(lines, axis=0, weights=trust), 0)
 
 
-def _fit_line(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray, weights: np.ndarray, noise: float) -> np.poly1d:
+def _fit_line(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.poly1d:
     evidence = weights * sizes**2 + 1e-300
     centre = np.average(steps, weights=evidence)
     leverage = evidence @ (steps - centre) ** 2
     tilt = (weights * sizes * values) @ (steps - centre)
     # The least-squares slope, times the share of its square that is not noise.
-    slope = tilt / leverage * max(1 - noise**2 * leverage / tilt**2, 0) if tilt**2 > 0 and leverage > 1e-200 else 0.0
+    slope = tilt / leverage - 1 / tilt if tilt**2 > leverage > 1e-9 * evidence.sum() else 0.0
     return np.poly1d([slope, (weights * sizes) @ values / evidence.sum() - slope * centre])
 
 
-def _fit_index(
-    months: np.ndarray, values: np.ndarray, level: np.ndarray, weights: np.ndarray, noise: float
-) -> np.ndarray:
+def _fit_index(months: np.ndarray, values: np.ndarray, level: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Each calendar month's ratio to the level, drawn towards 1 as far as the months differ only by noise."""
-    evidence = np.bincount(months, weights * (level / noise) ** 2, _YEAR) + 1e-12
-    excess = np.bincount(months, weights * level * (values - level) / noise**2, _YEAR) / evidence
+    evidence = np.bincount(months, weights * level**2, _YEAR) + 1e-12
+    excess = np.bincount(months, weights * level * (values - level), _YEAR) / evidence
     variance = max((evidence @ excess**2 - _YEAR) / evidence.sum(), 0)
+    # A month far outside that spread, such as a lone peak, speaks for itself.
+    variance = np.maximum(variance, excess**2 - 9 / evidence)
     index = np.maximum(1 + excess * variance * evidence / (variance * evidence + 1), 1e-6)
     return index / index.mean()
 
@@ -104,8 +147,8 @@ def channel_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT
     totals = months.groupBy("step").agg(*named(revenue=dollars(F.sum("known")) * stretch)).dropna().collect()
     history, revenue = np.array(sorted(totals) or [(0, 0.0)]).T
     history = history.astype(int)
-    expected = _fit_series(history, revenue, np.ones(len(history)), np.concatenate([history, _AHEAD]))
-    pooled, outlook = np.split(np.maximum(expected, 1e-3 * expected.max() + 1e-9), [len(history)])
+    pooled, outlook = _fit_series(history, revenue, np.ones(len(history)))
+    pooled = np.maximum(pooled, 1e-3 * pooled.max() + 1e-9)
 
     def forecast(channel: pd.DataFrame) -> pd.DataFrame:
         by_step = channel.set_index("step")
@@ -113,7 +156,7 @@ def channel_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT
         # A channel's first month is no fair sample if it began later than the others: it is the one that had an order.
         own = (history > first) | (first == history[0])
         values = by_step["known"].reindex(history[own]).fillna(0).to_numpy()
-        share = _fit_series(history[own], values, pooled[own], _AHEAD) if own.any() else 0
+        share = _fit_series(history[own], values, pooled[own])[1] if own.any() else 0
         lines = {
             "channel": channel["channel"].iloc[0],
             "step": _AHEAD,

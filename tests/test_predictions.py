@@ -160,8 +160,9 @@ def test_value_scores_beat_last_year_on_short_histories(spark, sample_dir, start
         (lambda at: 120 * 1.008**at * (1 + (at % 12 > 9)), lambda at: 120 * 1.008**at * (1 + (at % 12 in (5, 6)))),
         (lambda at: 50 + 5 * at, lambda at: 350 - 5 * at),
         (lambda at: 200, lambda at: 20),
+        (lambda at: 30 * at * (at % 12 == 11), lambda at: 200),
     ],
-    ids=["opposite seasons", "one rises and one falls", "nothing but noise"],
+    ids=["opposite seasons", "one rises and one falls", "nothing but noise", "one sells only in December"],
 )
 def test_each_channel_is_forecast_from_its_own_trend_and_season(spark, staged, email, social):
     rng = random.Random(0)
