@@ -28,32 +28,38 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: its size, its source's size and target, and the ``copies`` and words ``taken`` of it."""
-        copies = self.schedule.groupBy("row").agg(F.count("*").alias("copies"))
-        rows = self.sizes.join(copies, "row", "left").fillna({"copies": 0})
-        taken = (F.col("copies") * F.col("size")).alias("taken")
-        return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+        used = self.schedule.groupBy("row").agg(F.sum("words").alias("taken"), F.count("*").alias("copies"))
+        rows = self.sizes.join(used, "row", "left").fillna({"taken": 0, "copies": 0})
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
     def documents(self) -> DataFrame:
         """The mixed corpus: the input columns once per copy taken, its ``epoch`` and its ``position`` in the mix.
 
         Both count from 0 and replace input columns of these names.
         """
-        turns = self.schedule.select(*KEY, F.col("source").alias("queue"), "epoch", "position")
+        turns = self.schedule.select(*KEY, F.col("source").alias("queue"), "size", "words", "epoch", "position")
         once = with_decisions(self.docs, turns.select(*KEY).distinct())
         once = once.withColumn("repeat", repeat_number("doc.source")).where(F.col("repeat") == 1)
         rows = once.join(turns.hint("shuffle_hash"), KEY).where(F.col("queue").eqNullSafe(F.col("doc.source")))
-        return unpack(rows, epoch=F.col("epoch"), position=F.col("position"))
+        first_words = F.regexp_substr("doc.text", F.format_string(r"\A(?:\s*+\S++){%d}+", "words"))
+        text = F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("doc.text"))
+        return unpack(rows, text=text, epoch=F.col("epoch"), position=F.col("position"))
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, budget: int | None = None, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: int | None = None,
+    max_epochs: int = 3,
+    seed: int = 0,
+    to_the_word: bool = False,
 ) -> Mix:
     """Plan a mix of ``budget`` words, by default as many as ``docs`` has, from its ``source`` column.
 
     ``weights`` has the columns ``source`` and ``weight``. The budget is shared by weight, but no source is asked for
     more than ``max_epochs`` times its size; what it cannot give is shared among the others in the same way.
-    Documents are taken whole, so a source misses its target by less than one of them. The plan depends on ``seed``
-    alone, not on the order or partitioning of the input.
+    Documents are taken whole, so a source misses its target by less than one of them. With ``to_the_word``, the last
+    copy of each source ends where its target does. The plan depends on ``seed``, not on the order of the input.
 
     A null source is a source like any other. A source without a positive weight gives nothing, and repeated weights
     add up. Null and empty texts have size 0 and are never taken; very long ones count in full. Null and repeated ids
@@ -68,7 +74,7 @@ def mix_sources(
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
     sizes = store(_by_source(sizes, store(_targets(sources, weights, budget, max_epochs))))
-    return Mix(docs, sizes, _schedule(sizes, budget, max_epochs, seed))
+    return Mix(docs, sizes, _schedule(sizes, budget, max_epochs, seed, to_the_word))
 
 
 def _by_source(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -89,15 +95,18 @@ def _targets(sources: DataFrame, weights: DataFrame, budget: int, max_epochs: in
     return sources.select("source", "source_size", F.least(cap.cast("double"), weight * per_weight).alias("target"))
 
 
-def _schedule(sizes: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
-    size = F.col("size")
-    queued = sizes.where((size > 0) & (F.col("target") > 0)).drop("doc_id")
+def _schedule(sizes: DataFrame, budget: int, max_epochs: int, seed: int, to_the_word: bool) -> DataFrame:
+    size, target, words = F.col("size"), F.col("target"), F.col("words")
+    queued = sizes.where((size > 0) & (target > 0)).drop("doc_id")
     queued = with_running_totals(queued, [F.xxhash64(*KEY, F.lit(seed)), *KEY, "row"], {"queued": size}, "source")
     turns = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    reached, target = F.col("epoch") * F.col("source_size") + F.col("queued"), F.col("target")
+    start = F.col("epoch") * F.col("source_size") + F.col("queued") - size
     # A queue ends with the document that reaches its target, and does not fill in for one held up by a long document.
-    turns = turns.where(reached - size < target)
-    turns = turns.select("row", *KEY, "source", "size", "epoch", (reached / target).alias("finish"))
-    served = with_running_totals(turns, ["finish", *KEY, "source"], {"served": size, "turns": F.lit(1)})
-    position = (F.col("turns") - 1).alias("position")
-    return served.where(F.col("served") <= budget).select("row", *KEY, "source", "epoch", position)
+    turns = turns.where(start < target)
+    turns = turns.withColumn("words", F.least(size, F.ceil(target) - start) if to_the_word else size)
+    turns = turns.select("row", *KEY, "source", "size", "words", "epoch", ((start + words) / target).alias("finish"))
+
+    served = with_running_totals(turns, ["finish", *KEY, "source"], {"served": words, "turns": F.lit(1)})
+    room = budget - (F.col("served") - words)
+    within_budget = served.where(room > 0 if to_the_word else room >= words)
+    return within_budget.withColumns({"words": F.least(words, room), "position": F.col("turns") - 1})

@@ -65,6 +65,16 @@ def test_no_source_makes_up_for_one_whose_document_does_not_fit(spark):
     assert dict(rows_of(usage.groupBy("source").sum("taken"))) == {"short": 500, "long": 0}
 
 
+def test_a_mix_to_the_word_meets_every_target_and_the_budget(spark):
+    long = prose(0, 50_000)
+    docs = documents(spark, [(1, " a\tb\n c ", "en", "short"), (2, long, "en", "long")])
+    weights = literal_rows(spark, [("short", 5), ("long", 30_000)], "source string, weight int")
+    mix = mix_sources(docs, weights, budget=30_005, to_the_word=True)
+    assert sorted(rows_of(mix.usage(), "doc_id", "taken", "copies")) == [(1, 5, 2), (2, 30_000, 1)]
+    expected = [(1, 0, " a\tb\n c "), (1, 1, " a\tb"), (2, 0, " ".join(long.split()[:30_000]))]
+    assert sorted(rows_of(mix.documents(), "doc_id", "epoch", "text")) == expected
+
+
 def test_only_the_seed_changes_the_choice(spark, rows):
     weights = literal_rows(spark, [("hot", 1.0), ("a", 0.0), ("absent", 5.0)], "source string, weight double")
 
