@@ -151,4 +151,6 @@ def _prune(thresholds: Sequence[Threshold], examples: pd.DataFrame) -> Rule:
     """Drop the last thresholds as far as that does no harm to the accuracy on these examples."""
     worth = np.where(examples["bad"], 1, -1)
     candidates = [Rule(tuple(thresholds[:length])) for length in range(1, len(thresholds) + 1)]
-    return max(candidates, key=lambda rule: worth[rule.covers(examples)].sum())
+    best = max(candidates, key=lambda rule: worth[rule.covers(examples)].sum())
+    # Of two thresholds on the same side of one statistic, the later is the tighter.
+    return Rule(tuple({(test.statistic, test.comparison): test for test in best.thresholds}.values()))
