@@ -1,7 +1,7 @@
 """Finding and cutting out the passages that training documents share with benchmark items.
 
 The items' words go into a generalised suffix automaton. Each task streams its documents through it and so knows, at
-every word, the longest passage of any item that ends there. No document is shuffled.
+every word, the longest passage of any item that ends there. In one such pass, no document is shuffled.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.documents import in_small_batches, text_or_empty, unpack
+from marketloom.llm.documents import KEY, in_small_batches, key_columns, text_or_empty, unpack, with_decisions
 from marketloom.llm.packed import ALPHANUMERIC, Pack, byte_sizes, slices
 from marketloom.llm.running import with_running_totals
 from marketloom.llm.suffix_automaton import SuffixAutomaton
-from marketloom.sources.scratch import Scratch, store
+from marketloom.operators.summaries import stack
+from marketloom.sources.scratch import store
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPAN_FIELDS = ("start_word", "end_word", "start", "end")
@@ -93,16 +94,14 @@ def _with_overlap(
         matcher = _Matcher(items.where(F.col("part") == part).toArrow(), min_words, min_coverage)
         return rows.withColumn("overlap", matcher.overlap(text_or_empty("doc.text"), F.col("overlap")))
 
-    rows = in_small_batches(docs).select(F.struct("*").alias("doc"), F.lit(None).cast(_OVERLAP).alias("overlap"))
-    rows = searched(rows, parts[0])
-    with Scratch() as scratch:
-        earlier = []
-        for part in parts[1:]:
-            # Writing the rows between passes keeps a task from holding more than one automaton.
-            written = store(rows) if part == parts[-1] else scratch.store(rows)
-            scratch.release(*earlier)
-            rows, earlier = searched(written, part), [written]
-    return rows
+    nothing_yet = F.lit(None).cast(_OVERLAP).alias("overlap")
+    rows = in_small_batches(docs).select(*key_columns(), F.struct("*").alias("doc"), nothing_yet)
+    # A task holds one automaton at a time. All passes but the last keep only their hits, which the last merges in.
+    if hits := [store(searched(rows, part).where(F.size("overlap.spans") > 0).drop("doc")) for part in parts[:-1]]:
+        together = (F.flatten(F.collect_list(f"overlap.{name}")).alias(name) for name in ("spans", "items"))
+        earlier = stack(hits).distinct().groupBy(*KEY).agg(F.struct(*together).alias("overlap"))
+        rows = with_decisions(docs, earlier, "left")
+    return searched(rows, parts[-1])
 
 
 class _Matcher:
