@@ -24,6 +24,8 @@ _DIMENSIONS = 1 << _HASH_BITS
 _NGRAM_WORDS = (1, 2)
 _INTERCEPT = 0
 _EXAMPLES_PER_TASK = 2000
+# Shards report their changes in whole multiples of this, whose sums do not depend on the order of adding.
+_UNIT = 2.0**-36
 
 
 @dataclass(frozen=True)
@@ -111,14 +113,15 @@ def _averaged_pass(
             indices, values = (shard[name][row].values.to_numpy() for name in ("indices", "values"))
             optimizer.update(own_z, own_n, indices, values.astype(float), shard["label"][row].as_py())
         touched = np.flatnonzero(own_n != n)
-        return pa.table({"bucket": touched, "z": (own_z - z)[touched], "n": (own_n - n)[touched]})
+        z_change, n_change = np.rint(np.stack([own_z - z, own_n - n])[:, touched] / _UNIT).astype(np.int64)
+        return pa.table({"bucket": touched, "z": z_change, "n": n_change})
 
     sharded = examples.withColumn("shard", F.pmod("turn", shards)).groupBy("shard")
-    changes = sharded.applyInArrow(learn, "bucket long, z double, n double")
-    # Decimal sums do not depend on the order in which the shards finish.
-    sums = [F.sum(F.col(name).cast("decimal(28,18)")).cast("double").alias(name) for name in ("z", "n")]
-    total = changes.groupBy("bucket").agg(*sums).toArrow()
-    z_change, n_change = (np.bincount(total["bucket"], total[name], _DIMENSIONS) / shards for name in ("z", "n"))
+    changes = sharded.applyInArrow(learn, "bucket long, z long, n long")
+    # Storing the sums frees the shuffled examples before the next pass.
+    with Scratch() as scratch:
+        buckets, *sums = scratch.store(changes.groupBy("bucket").sum("z", "n")).toArrow().columns
+    z_change, n_change = (np.bincount(buckets, total, _DIMENSIONS) * _UNIT / shards for total in sums)
     return z + z_change, n + n_change
 
 
