@@ -5,7 +5,8 @@ with keys as (
             ('clean_email_campaigns', ['campaign_id', 'send_date']),
             ('clean_paid_ads', ['ad_date', 'platform']),
             ('clean_social_media_organic', ['post_date', 'platform']),
-            ('clean_customer_transactions', ['customer_id', 'transaction_date', 'campaign_reference', 'referral_source']),
+            ('clean_customer_transactions',
+                ['customer_id', 'transaction_date', 'campaign_reference', 'referral_source']),
             ('clean_customer_master', ['customer_id', 'customer_segment', 'state'])
     ) as listed (table_name, names)
 ),

@@ -7,6 +7,7 @@ never built. Both sides are totalled per campaign id or per day, and a sum over
 from __future__ import annotations
 
 from copy import copy
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,9 @@ def campaign_totals(tables: CleanTables, *columns: str) -> DataFrame:
     reported = tables.campaigns.groupBy("campaign_id", *columns).agg(
         F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in CAMPAIGN_FIGURES)
     )
-    return reported.join(orders_per_campaign(tables.orders), "campaign_id", "left")
+    # Only further columns can give one id many rows.
+    join = partial(lookup, reported) if columns else reported.join
+    return join(orders_per_campaign(tables.orders), "campaign_id", "left")
 
 
 def campaigns_over_pairs(tables: CleanTables, *columns: str) -> DataFrame:

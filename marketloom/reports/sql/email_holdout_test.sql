@@ -23,5 +23,6 @@ select
     sqrt(mailed_rate * (1 - mailed_rate) / mailed_sends + held_out_rate * (1 - held_out_rate) / held_out_sends)
         as std_error,
     lift * mailed_sends as extra_conversions,
-    case when lift > 1.96 * std_error then 'helps' when lift < -1.96 * std_error then 'hurts' else 'unclear' end as verdict
+    case when lift > 1.96 * std_error then 'helps' when lift < -1.96 * std_error then 'hurts' else 'unclear' end
+        as verdict
 from arms

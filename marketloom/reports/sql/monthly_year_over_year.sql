@@ -6,7 +6,8 @@ with months as (
     group by all
 ),
 indexed as (
-    select *, case when count(*) over whole_year = 12 then 12 * earned / nullif(sum(earned) over whole_year, 0) end as index
+    select *,
+        case when count(*) over whole_year = 12 then 12 * earned / nullif(sum(earned) over whole_year, 0) end as index
     from months
     window whole_year as (partition by year(start))
 )
@@ -19,5 +20,6 @@ select
     100 * (this.transactions - prior.transactions) / prior.transactions as yoy_transaction_growth_pct,
     100 * (this.earned - prior.earned) / nullif(prior.earned, 0) as yoy_revenue_growth_pct,
     this.index as season_index,
-    (select avg(index) from indexed where month(start) = month(this.start) and start < this.start) as typical_season_index
+    (select avg(index) from indexed where month(start) = month(this.start) and start < this.start)
+        as typical_season_index
 from indexed as this left join months as prior on prior.start = this.start - interval 1 year

@@ -21,6 +21,8 @@ SCANS = {
     "email_campaign_type": (ORDERS, 1),
     "email_campaign_type_counted_once": (ORDERS, 1),
     "running_avg_discount": (ORDERS, 1),
+    "discount_acquisition": (ORDERS, 1),
+    "channel_role": (ORDERS, 1),
     "segment_overview": (ORDERS, 2),
     "age_group_value": (ORDERS, 2),
     "state_performance": (ORDERS, 2),
