@@ -4,8 +4,10 @@ from fractions import Fraction
 
 import pytest
 
-from marketloom.llm import line_dedup
+from marketloom.llm import line_dedup, set_filters
 from marketloom.llm.line_dedup import dedup_lines
+from marketloom.operators.summaries import literal_rows
+from marketloom.sources.scratch import store
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 
@@ -49,6 +51,20 @@ def test_equals_comparing_every_line_with_every_earlier_one(spark, as_if_large,
     assert [text for _, text in result] == brute_force(texts, Fraction(threshold))
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(11, 20)])
+def test_the_filters_keep_borderline_pairs_whose_differences_lie_worst(spark, threshold):
+    shapes = [(shared, int(shared / threshold) - shared) for shared in (*range(1, 130), 400)]
+    pairs = [(shared, apart, own) for shared, apart in shapes for own in {0, apart // 3, apart // 2}]
+    lines = []
+    for bucket, (shared, apart, own) in enumerate(pairs):
+        # Words of one bucket are equally rare and so sort by code. Each differing word splits another early pair.
+        for differing in (range(own), range(own, apart)):
+            places = [2 * place for place in range(shared)] + [2 * place + 1 for place in differing]
+            lines.append((len(lines), len(places), [bucket + place * set_filters._RARITY_BUCKETS for place in places]))
+    table = store(literal_rows(spark, lines, "line long, size int, codes array<int>"))
+    assert set_filters.suspects(table, threshold).count() == len(lines)
+
+
 def test_a_line_in_most_documents_and_its_variants_stay_once(spark):
     common = prose("common", 40).split()
     variants = [" ".join([*common[: n % 40], f"edit{n}", *common[n % 40 + 1 :]]) for n in range(600)]
