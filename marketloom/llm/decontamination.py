@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,18 +18,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.documents import KEY, in_small_batches, key_columns, text_or_empty, unpack, with_decisions
+from marketloom.llm.documents import (
+    KEY,
+    in_small_batches,
+    key_columns,
+    repeat_number,
+    text_or_empty,
+    unpack,
+    with_decisions,
+)
 from marketloom.llm.packed import ALPHANUMERIC, Pack, byte_sizes, slices
 from marketloom.llm.running import with_running_totals
 from marketloom.llm.suffix_automaton import SuffixAutomaton
 from marketloom.operators.summaries import stack
-from marketloom.sources.scratch import store
+from marketloom.sources.scratch import Scratch, store
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPAN_FIELDS = ("start_word", "end_word", "start", "end")
 _OVERLAP = f"struct<n_words: long, spans: array<struct<{': long, '.join(_SPAN_FIELDS)}: long>>, items: array<string>>"
 
 Span = tuple[int, int, int, int]
+Overlap = tuple[int, list[Span], list[str]]
 
 
 def find_contamination(
@@ -48,7 +58,7 @@ def find_contamination(
     other columns pass through, and columns named like the added ones are replaced. Without items nothing is hit,
     and no documents give no rows.
     """
-    rows = _with_overlap(docs, items, min_words, min_coverage, words_per_pass)
+    rows = _with_overlap(docs, items, min_words, min_coverage, words_per_pass, across_cuts=False)
     overlap = F.col("overlap")
     return unpack(rows, n_words=overlap["n_words"], n_hit=_n_hit(), spans=overlap["spans"], item_ids=overlap["items"])
 
@@ -63,10 +73,13 @@ def decontaminate(
 ) -> DataFrame:
     """The documents with a line feed in the place of each span that ``find_contamination`` finds.
 
+    Where a cut would join the words around it into another passage of an item, that goes too, so searching the
+    result finds nothing.
+
     A document with more than ``max_hit_share`` of its words hit is dropped altogether. Documents without a span,
     null and empty ones among them, and all columns but ``text`` come back exactly as they are.
     """
-    rows = _with_overlap(docs, items, min_words, min_coverage, words_per_pass)
+    rows = _with_overlap(docs, items, min_words, min_coverage, words_per_pass, across_cuts=True)
     text, spans = F.col("doc.text"), F.col("overlap.spans")
     starts, ends = F.array_prepend(spans["end"], F.lit(0)), F.array_append(spans["start"], F.length(text).cast("long"))
     pieces = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start))
@@ -80,7 +93,7 @@ def _n_hit() -> Column:
 
 
 def _with_overlap(
-    docs: DataFrame, items: DataFrame, min_words: int, min_coverage: float, words_per_pass: int
+    docs: DataFrame, items: DataFrame, min_words: int, min_coverage: float, words_per_pass: int, across_cuts: bool
 ) -> DataFrame:
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
@@ -92,18 +105,36 @@ def _with_overlap(
 
     def searched(rows: DataFrame, part: int) -> DataFrame:
         matcher = _Matcher(items.where(F.col("part") == part).toArrow(), min_words, min_coverage)
-        return rows.withColumn("overlap", matcher.overlap(text_or_empty("doc.text"), F.col("overlap")))
+        return rows.withColumn("overlap", matcher.overlap(text_or_empty("doc.text"), F.col("overlap"), across_cuts))
 
     nothing_yet = F.lit(None).cast(_OVERLAP).alias("overlap")
     rows = in_small_batches(docs).select(*key_columns(), F.struct("*").alias("doc"), nothing_yet)
     # A task holds one automaton at a time. All passes but the last keep only their hits, which the last merges in.
-    if hits := [store(searched(rows, part).where(F.size("overlap.spans") > 0).drop("doc")) for part in parts[:-1]]:
+    if len(parts) > 1:
+        passes = (searched(rows, part) for part in (parts if across_cuts else parts[:-1]))
+        hits = [store(found.where(F.size("overlap.spans") > 0).drop("doc")) for found in passes]
         together = (F.flatten(F.collect_list(f"overlap.{name}")).alias(name) for name in ("spans", "items"))
         earlier = stack(hits).distinct().groupBy(*KEY).agg(F.struct(*together).alias("overlap"))
+        if across_cuts:
+            earlier = _settled(docs, earlier, [partial(searched, part=part) for part in parts])
         rows = with_decisions(docs, earlier, "left")
     return searched(rows, parts[-1])
 
 
+def _settled(docs: DataFrame, hits: DataFrame, searches: list[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """One pass's cut may complete a passage of another, so the documents hit are searched until none grows."""
+    with Scratch() as scratch:
+        rows = with_decisions(docs.select("doc_id", "text"), hits).withColumn("repeat", repeat_number())
+        rows, n_hit = scratch.store(rows.where(F.col("repeat") == 1)), None
+        while True:
+            for search in searches:
+                before, rows = rows, scratch.store(search(rows))
+                scratch.release(before)
+            n_hit_before, n_hit = n_hit, rows.agg(F.sum(_n_hit())).first()[0]
+            if n_hit == n_hit_before:
+                return store(rows.select(*KEY, "overlap"))
+
+
 class _Matcher:
     """The automaton of some items, and which of its states complete a passage that is long enough to count."""
 
@@ -128,20 +159,23 @@ class _Matcher:
         for state in sorted(range(1, len(automaton.links)), key=automaton.lengths.__getitem__):
             self._passages[state] = self._passages[automaton.links[state]] + tuple(own.get(state, {}).items())
 
-    def overlap(self, text: Column, earlier: Column) -> Column:
-        """What these items share with the text, merged with what ``earlier`` passes found."""
+    def overlap(self, text: Column, earlier: Column, across_cuts: bool) -> Column:
+        """What these items share with the text, merged with what ``earlier`` passes found.
+
+        With ``across_cuts``, the words outside all spans are searched again until they hold no passage either.
+        """
 
         @F.arrow_udf(_OVERLAP)
         def search(texts: pa.Array, found: pa.Array) -> pa.Array:
             spans = pa.list_(pa.struct(dict.fromkeys(_SPAN_FIELDS, pa.int64())))
             kind = pa.struct({"n_words": pa.int64(), "spans": spans, "items": pa.list_(pa.string())})
-            parts = slices(byte_sizes(texts))
-            return pa.array([row for part in parts for row in self._search(texts[part], found[part])], kind)
+            parts = (self._search(texts[part], found[part], across_cuts) for part in slices(byte_sizes(texts)))
+            return pa.array([row for part in parts for row in part], kind)
 
         # Keeps the optimizer from searching a row once for a filter and again for the output.
         return search.asNondeterministic()(text, earlier)
 
-    def _search(self, texts: pa.Array, earlier: pa.Array) -> Iterator[tuple[int, list[Span], list[str]]]:
+    def _search(self, texts: pa.Array, earlier: pa.Array, across_cuts: bool) -> Iterator[Overlap]:
         found = [row or {"spans": [], "items": []} for row in earlier.to_pylist()]
         spans = [[tuple(span.values()) for span in row["spans"]] for row in found]
         items = [set(row["items"]) for row in found]
@@ -150,24 +184,39 @@ class _Matcher:
         starts, ends = pack.runs(ALPHANUMERIC)
         owners, first_words = pack.owners(starts), np.searchsorted(starts, pack.bounds)
         tokens = self._vocabulary.get_indexer(pack.hashes(starts, ends))
-        hits = []
-        for begin, stop in self._known_runs(tokens, owners):
-            matches = self._automaton.longest_matches(tokens[begin:stop].tolist())
-            for end, (state, matched) in enumerate(matches, begin + 1):
-                for length, item_ids in self._passages[state]:
-                    if matched >= length:
-                        hits.append((end - length, end))
-                        items[owners[begin]] |= item_ids
 
-        if hits:
-            begins, stops = np.array(hits).T
+        def scan(words: np.ndarray) -> list[int]:
+            """Note the passages among these words, read as if no others stood between. Gives the rows that have any."""
+            hits = []
+            for begin, stop, item_ids in self._hits(tokens[words], owners[words]):
+                hits.append((begin, stop - 1))
+                items[owners[words[begin]]] |= item_ids
+            if not hits:
+                return []
+            begins, lasts = words[np.array(hits).T]
             rows, continuations = owners[begins], np.flatnonzero(pack.data >> 6 == 2)
-            at = np.stack([pack.bounds[rows], starts[begins], ends[stops - 1]])
+            at = np.stack([pack.bounds[rows], starts[begins], ends[lasts]])
             at -= np.searchsorted(continuations, at)
-            located = np.stack([begins - first_words[rows], stops - first_words[rows], at[1] - at[0], at[2] - at[0]])
+            located = np.vstack([np.stack([begins, lasts + 1]) - first_words[rows], at[1:] - at[0]])
             for row, span in zip(rows.tolist(), located.T.tolist()):
                 spans[row].append(tuple(span))
-        return zip(np.diff(first_words).tolist(), map(_merged, spans), map(sorted, items))
+            return np.unique(rows).tolist()
+
+        n_words = np.diff(first_words).tolist()
+        scan(np.arange(len(tokens)))
+        cut = [row for row, own in enumerate(spans) if own] if across_cuts else []
+        while cut:
+            cut = scan(np.concatenate([first_words[row] + _outside(spans[row], n_words[row]) for row in cut]))
+        return zip(n_words, map(_merged, spans), map(sorted, items))
+
+    def _hits(self, tokens: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, set[str]]]:
+        """Where each passage that counts begins and stops among the tokens, and the items that have it."""
+        for begin, stop in self._known_runs(tokens, owners):
+            matches = self._automaton.longest_matches(tokens[begin:stop].tolist())
+            for end, (state, matched) in enumerate(matches, begin + 1):
+                for length, item_ids in self._passages[state]:
+                    if matched >= length:
+                        yield end - length, end, item_ids
 
     def _known_runs(self, tokens: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int]]:
         """A word that no item has sends the automaton back to its root, so only long runs of others can match."""
@@ -179,6 +228,14 @@ class _Matcher:
         return zip(begins[long_enough].tolist(), stops[long_enough].tolist())
 
 
+def _outside(spans: list[Span], n_words: int) -> np.ndarray:
+    """The numbers of the words that lie in no span."""
+    staying = np.ones(n_words, bool)
+    for start_word, end_word, *_ in spans:
+        staying[start_word:end_word] = False
+    return np.flatnonzero(staying)
+
+
 def _merged(spans: list[Span]) -> list[Span]:
     merged: list[Span] = []
     for start_word, end_word, start, end in sorted(spans):

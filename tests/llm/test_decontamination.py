@@ -75,6 +75,23 @@ def test_spans_are_cut_out_and_mostly_leaked_documents_dropped(spark):
     assert rows_of(decontaminate(docs.where("doc_id = 3"), items, min_coverage=0.75), "text") == [(f"{own} \n",)]
 
 
+@pytest.mark.parametrize("words_per_pass", [10_000, 10])
+def test_a_cut_does_not_join_its_neighbours_into_another_passage(spark, words_per_pass):
+    halves = [(prose(number, 5), prose(-number, 5)) for number in (1, 2, 3)]
+    items = benchmark(spark, [(number, " ".join(pair)) for number, pair in enumerate(halves)])
+    own = "é😀 " + prose("own", 40)
+
+    def nested(order):
+        return " ".join([own, *(halves[at][0] for at in order), *(halves[at][1] for at in reversed(order)), own])
+
+    broken_up = f"{halves[0][0]} {own} {halves[0][1]}"
+    rows = [(0, nested([0, 1, 2])), (1, nested([2, 1, 0])), (1, nested([2, 1, 0])), (2, broken_up), (3, None)]
+    cleaned = decontaminate(documents(spark, rows), items, words_per_pass=words_per_pass)
+    cut = f"{own} \n {own}"
+    assert sorted(rows_of(cleaned, "doc_id", "text")) == [(0, cut), (1, cut), (1, cut), (2, broken_up), (3, None)]
+    assert rows_of(find_contamination(documents(spark, rows[:1]), items), "n_hit", "item_ids") == [(10, ["2"])]
+
+
 def test_the_overlap_of_the_sample_matches_its_sql(spark, small_dir):
     connection = duckdb.connect()
     for table in ("documents", "benchmark"):
