@@ -5,6 +5,7 @@ that total is then fitted in the same way, by a task of its own. A trend or seas
 out from the noise of its series, so a large channel goes its own way and a small one follows the total.
 
 The fits use the whole history, and a Cauchy loss lets a one-off such as a bulk order count for next to nothing.
+A lasting jump, such as a launch or a channel's end, is taken out first, so that it passes for neither.
 The trend is continued by straight lines that forget the past at different speeds, each trusted as far as it would
 have foretold the latest months. Months are counted in *steps* from the cutoff's month, which is step 0.
 """
@@ -45,9 +46,69 @@ _HALF_WEIGHT_DEVIATIONS = 4
 _FITTING_STEPS = 10
 # From the median absolute difference of two normal values to their standard deviation.
 _DEVIATIONS_PER_DIFFERENCE = 1.05
+# A jump must show in this many months, and explain this many months' noise more than a smooth curve does.
+_JUMP_MONTHS, _JUMP_EVIDENCE = 3, 6
 
+# A series over the months of the history, and over the year ahead.
+Pattern = tuple[np.ndarray, np.ndarray]
 
-def _fit_series(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _fit_series(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> Pattern:
+    """The factor by which ``sizes`` best give ``values``, at ``steps`` and in the year ahead."""
+    jump = _lasting_jump(steps, values / sizes)
+    fitted, ahead = _fit_trend_and_season(steps, values, sizes * jump)
+    return fitted * jump, ahead * jump[-1]
+
+
+def _pooled_patterns(steps: np.ndarray, totals: np.ndarray) -> list[Pattern]:
+    """The fit of all channels together: with its jump, and without it for the channels that had no part in that."""
+    fitted, ahead = _fit_series(steps, totals, np.ones(len(steps)))
+    jump = _lasting_jump(steps, totals)
+    patterns = ((fitted, ahead), (fitted / jump, ahead / jump[-1]))
+    return [(np.maximum(past, 1e-3 * past.max() + 1e-9), future) for past, future in patterns]
+
+
+def _follow(steps: np.ndarray, values: np.ndarray, patterns: list[Pattern]) -> np.ndarray:
+    """A channel's year ahead, as a share of the pattern against which it has been steadiest."""
+
+    def unsteadiness(pattern: Pattern) -> float:
+        changes = _yearly_changes(steps, values / pattern[0])
+        return (changes - changes.median()).abs().sum()
+
+    fitted, ahead = min(patterns, key=unsteadiness)
+    return _fit_series(steps, values, fitted)[1] * ahead
+
+
+def _yearly_changes(steps: np.ndarray, values: np.ndarray) -> pd.Series:
+    """By step, the change against the same month a year before: from -1, all lost, to 1, all new."""
+    now = pd.Series(values.clip(0), steps)
+    before = now.reindex(steps - _YEAR).to_numpy()
+    return ((now - before) / (now + before)).dropna()
+
+
+def _lasting_jump(steps: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each month's level before or after the series' clearest jump, the higher being 1; all 1 if it has none.
+
+    Whatever the season, a jump shifts the changes against the year before for exactly twelve months.
+    """
+    changes = _yearly_changes(steps, values)
+    at, changes, levels = changes.index.to_numpy(), changes.to_numpy(), np.ones(len(steps))
+    if len(changes) < 2 * _JUMP_MONTHS:
+        return levels
+    curves = (np.median(changes), np.polynomial.Polynomial.fit(at, changes, 2)(at))
+    noise = max(np.median(np.abs(np.diff(changes))), 0.005)
+    least = min(np.abs(changes - curve).sum() for curve in curves) - _JUMP_EVIDENCE * noise
+    for start in steps[1:]:
+        shifted = (at >= start) & (at < start + _YEAR)
+        if min(shifted.sum(), (~shifted).sum()) < _JUMP_MONTHS:
+            continue
+        during, usual = np.median(changes[shifted]), np.median(changes[~shifted])
+        if (misfit := np.abs(changes - np.where(shifted, during, usual)).sum()) < least and abs(usual) < 1:
+            least, levels = misfit, np.where(steps < start, (1 - during) * (1 + usual), (1 + during) * (1 - usual))
+    return np.maximum(levels / levels.max(), 1e-6)
+
+
+def _fit_trend_and_season(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> Pattern:
     """Fit ``values`` as ``sizes`` times trend times season; give trend times season at ``steps`` and the year ahead."""
     months, relative = steps % _YEAR, pd.Series(values / sizes)
 
@@ -147,8 +208,7 @@ def channel_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT
     totals = months.groupBy("step").agg(*named(revenue=dollars(F.sum("known")) * stretch)).dropna().collect()
     history, revenue = np.array(sorted(totals) or [(0, 0.0)]).T
     history = history.astype(int)
-    pooled, outlook = _fit_series(history, revenue, np.ones(len(history)))
-    pooled = np.maximum(pooled, 1e-3 * pooled.max() + 1e-9)
+    patterns = _pooled_patterns(history, revenue)
 
     def forecast(channel: pd.DataFrame) -> pd.DataFrame:
         by_step = channel.set_index("step")
@@ -156,13 +216,13 @@ def channel_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT
         # A channel's first month is no fair sample if it began later than the others: it is the one that had an order.
         own = (history > first) | (first == history[0])
         values = by_step["known"].reindex(history[own]).fillna(0).to_numpy()
-        share = _fit_series(history[own], values, pooled[own])[1] if own.any() else 0
+        own_patterns = [(fitted[own], ahead) for fitted, ahead in patterns]
         lines = {
             "channel": channel["channel"].iloc[0],
             "step": _AHEAD,
             "last_year_revenue": by_step["actual"].reindex(_AHEAD - _YEAR, fill_value=0).to_numpy(),
             "actual_revenue": by_step["actual"].reindex(_AHEAD, fill_value=0).to_numpy(),
-            "forecast_revenue": share * outlook,
+            "forecast_revenue": _follow(history[own], values, own_patterns) if own.any() else 0.0,
         }
         return pd.DataFrame(lines)[: 0 if pd.isna(first) else _YEAR]
 

@@ -161,8 +161,21 @@ def test_value_scores_beat_last_year_on_short_histories(spark, sample_dir, start
         (lambda at: 50 + 5 * at, lambda at: 350 - 5 * at),
         (lambda at: 200, lambda at: 20),
         (lambda at: 30 * at * (at % 12 == 11), lambda at: 200),
+        (lambda at: 600 if at > 33 else 200, lambda at: 200),
+        (lambda at: 600 if at > 35 else 200, lambda at: 200),
+        (lambda at: 0 if at > 34 else 300, lambda at: 200),
+        (lambda at: 100 if at > 34 else 300, lambda at: 100 if at > 34 else 300),
+    ],
+    ids=[
+        "opposite seasons",
+        "one rises and one falls",
+        "nothing but noise",
+        "one sells only in December",
+        "one triples for good",
+        "one triples with the last year",
+        "one ends",
+        "both drop for good",
     ],
-    ids=["opposite seasons", "one rises and one falls", "nothing but noise", "one sells only in December"],
 )
 def test_each_channel_is_forecast_from_its_own_trend_and_season(spark, staged, email, social):
     rng = random.Random(0)
