@@ -3,16 +3,17 @@
 Subscribers differ from other customers, and campaigns cluster in busy seasons, so neither comparison shows the
 effect by itself. This is a difference in differences: only subscribers get email, so if it persuades, the *gap*
 in purchase rate between subscribers and similar non-subscribers must widen in months with more campaigns.
-Customers are similar if they share a stratum of past frequency and recency. The estimate is causal only if
-nothing else moves that gap together with the volume of email.
+Customers are compared only within a *cell*: they have bought in as many months, and been quiet for as many. The
+cells' effects are joined into one smooth surface over these two figures, so that thin cells borrow from the others.
+The estimate is causal only if nothing else moves that gap together with the volume of email.
 """
 
 from __future__ import annotations
 
 from datetime import date
 from operator import eq, le
-from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +23,24 @@ from marketloom.functions.columns import named
 from marketloom.functions.dates import month_number
 from marketloom.functions.tiers import Tiers
 from marketloom.operators.summaries import over_all
+from marketloom.sources.scratch import store
 from marketloom.sources.workspace import materialize
 
 # Strata: by the number of months with an order so far, and by the months since the last order or the signup.
 FREQUENCY = Tiers((eq, 0, "never bought"), (eq, 1, "bought once"), (le, 3, "occasional"), otherwise="regular")
 RECENCY = Tiers((le, 3, "recent"), (le, 12, "cooling"), otherwise="lapsed")
-_STRATUM = ["frequency", "recency"]
+_STRATUM, _CELL = ["frequency", "recency"], ["months_bought", "months_quiet"]
 _COUNTS = ("subscribers", "others", "subscriber_orders", "other_orders")
 
 # The email volume and purchase rates of this many last months count as current.
 CURRENT_MONTHS = 12
 
-# All strata are tested at once, so a 5% risk of any false finding is divided among them (Bonferroni).
-_STRATA = len(FREQUENCY.labels) * len(RECENCY.labels)
-_SIGNIFICANT_ERRORS = NormalDist().inv_cdf(1 - 0.05 / _STRATA / 2)
+# A cell's own purchase rate counts as much as its stratum's once it rests on this many customer months.
+_STRATUM_WEIGHT = 200
+
+# All cells are tested at once. Noise lifts some point of a surface of five terms over this many standard errors
+# with a risk of 5% (Scheffe's method: the root of that quantile of chi-squared with five degrees of freedom).
+_SIGNIFICANT_ERRORS = 3.327
 
 
 def _quiet_spells(tables: CleanTables, as_of: date) -> DataFrame:
@@ -62,18 +67,18 @@ def _quiet_spells(tables: CleanTables, as_of: date) -> DataFrame:
         "customer_id",
         "email_opt_in",
         "start",
-        *named(next_order=F.get("later", "index"), frequency=FREQUENCY.label(months_bought)),
+        *named(next_order=F.get("later", "index"), months_bought=months_bought),
     )
 
 
 def _purchase_rates(spells: DataFrame, last_month: Column) -> DataFrame:
-    """Per stratum and month, the number of subscribers and of others, and how many of each ordered."""
+    """Per cell and month, the number of subscribers and of others, and how many of each ordered."""
     # Equal spells are counted before they are unfolded into months, so this does not grow with the customers.
     observed = spells.where(F.col("start") < last_month)
-    alike = observed.groupBy("email_opt_in", "frequency", "start", "next_order").count()
+    alike = observed.groupBy("email_opt_in", "months_bought", "start", "next_order").count()
     months = alike.withColumn("month", F.explode(F.sequence(F.col("start") + 1, F.coalesce("next_order", last_month))))
     subscribed, ordered, customers = F.col("email_opt_in"), F.col("month") == F.col("next_order"), F.col("count")
-    return months.groupBy("frequency", RECENCY.label(F.col("month") - F.col("start")).alias("recency"), "month").agg(
+    return months.groupBy("months_bought", (F.col("month") - F.col("start")).alias("months_quiet"), "month").agg(
         *named(
             subscribers=total(F.when(subscribed, customers)).cast("double"),
             others=total(F.when(~subscribed, customers)).cast("double"),
@@ -83,34 +88,74 @@ def _purchase_rates(spells: DataFrame, last_month: Column) -> DataFrame:
     )
 
 
-def _stratum_effects(rates: DataFrame, campaigns: DataFrame, last_month: Column) -> DataFrame:
-    """Regress each stratum's monthly gap on ln(1 + campaigns), weighting months by how well they measure it."""
-    sent = F.countDistinct("campaign_id").alias("sent")
-    calendar = campaigns.groupBy(month_number("send_date").alias("month")).agg(sent)
-    subscribers, others = F.col("subscribers"), F.col("others")
-    weight, volume = subscribers * others / (subscribers + others), F.log1p(or_zero("sent"))
+def _with_stratum(cells: DataFrame) -> DataFrame:
+    return cells.withColumns({"frequency": FREQUENCY.label("months_bought"), "recency": RECENCY.label("months_quiet")})
+
+
+def _cell_evidence(rates: DataFrame, last_month: Column) -> DataFrame:
+    """Per cell, the sums for regressing its monthly gap on the ``volume``, and its current counts.
+
+    Months are weighted by how well they measure the gap.
+    """
+    subscribers, others, volume = F.col("subscribers"), F.col("others"), F.col("volume")
+    weight = or_zero(F.try_divide(subscribers * others, subscribers + others))
     gap = or_zero(F.try_divide("subscriber_orders", subscribers) - F.try_divide("other_orders", others))
-    current = F.col("month") > last_month - CURRENT_MONTHS
 
     def scatter(first: Column, second: Column) -> Column:
         about_zero = F.sum(weight * first * second)
         return about_zero - F.try_divide(F.sum(weight * first) * F.sum(weight * second), F.sum(weight))
 
-    variation = F.when(scatter(volume, volume) > 1e-9 * F.sum(weight), scatter(volume, volume))
-    rate = F.sum(F.col("subscriber_orders") + F.col("other_orders")) / F.sum(subscribers + others)
-    current_volume = F.avg(F.when(current, volume))
-    return (
-        rates.join(F.broadcast(calendar), "month", "left")
-        .groupBy(_STRATUM)
-        .agg(
-            *named(
-                uplift=scatter(volume, gap) / variation * current_volume,
-                standard_error=F.sqrt(rate * (1 - rate) / variation) * current_volume,
-                **{name: total(F.when(current, F.col(name))) for name in _COUNTS},
-            )
-        )
-        .withColumn("typical_rate", F.try_divide(over_all(F.sum("other_orders")), over_all(F.sum("others"))))
+    varied = scatter(volume, volume) > 1e-9 * F.sum(weight)
+    sums = named(
+        variation=F.when(varied, scatter(volume, volume)),
+        covariation=F.when(varied, scatter(volume, gap)),
+        ever_seen=F.sum(subscribers + others),
+        ever_ordered=F.sum(F.col("subscriber_orders") + F.col("other_orders")),
+        **{name: total(F.when(_is_current(last_month), F.col(name))) for name in _COUNTS},
+    )
+    return _with_stratum(rates.groupBy(_CELL).agg(*sums))
+
+
+def _is_current(last_month: Column) -> Column:
+    return F.col("month") > last_month - CURRENT_MONTHS
+
+
+def _stratum_rates(cells: DataFrame) -> DataFrame:
+    sums = cells.groupBy(_STRATUM).agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "ever_seen", "ever_ordered")))
+    rates = named(
+        subscriber_rate=F.try_divide("subscriber_orders", "subscribers"),
+        other_rate=F.try_divide("other_orders", "others"),
+        typical_rate=F.try_divide(over_all(F.sum("other_orders")), over_all(F.sum("others"))),
+        lasting_rate=(F.col("ever_ordered") + 0.5) / (F.col("ever_seen") + 1),
     )
+    return sums.select(*_STRATUM, *rates)
+
+
+def _cell_rate(orders: str, customers: str, stratum_rate: str) -> Column:
+    return (or_zero(orders) + _STRATUM_WEIGHT * F.col(stratum_rate)) / (or_zero(customers) + _STRATUM_WEIGHT)
+
+
+def _effect_surface(cells: DataFrame) -> tuple[Column, Column]:
+    """The slope of any cell's gap in the volume, and its standard error, by weighted least squares over all cells."""
+    # Counts only grow, so today's lie beyond most of those observed. Their term levels off instead of extrapolating.
+    bought, quiet = 1 - 1 / (1 + F.col("months_bought")), F.log(F.greatest("months_quiet", F.lit(1)))
+    terms = [F.lit(1.0), (bought == 0).cast("double"), bought, quiet, bought * quiet]
+    rate = _cell_rate("ever_ordered", "ever_seen", "lasting_rate")
+    cells = cells.withColumns({"terms": F.array(*terms), "noise": rate * (1 - rate)})
+    places = range(len(terms))
+    factors = [*(f"variation * terms[{place}]" for place in places), "covariation"]
+    sums = cells.selectExpr(*(f"sum(terms[{row}] * {factor} / noise)" for row in places for factor in factors)).first()
+    if sums[0] is None:
+        return F.lit(None).cast("double"), F.lit(None).cast("double")
+    equations = np.array(sums).reshape(len(terms), -1)
+    # Effects on a probability are below 1. As a prior, that gives terms which no cell measures a wide error.
+    covariance = np.linalg.inv(equations[:, :-1] + np.eye(len(terms)))
+
+    def combined(weights: np.ndarray) -> Column:
+        return sum(term * weight for term, weight in zip(terms, weights.tolist()))
+
+    variance = sum(combined(direction) ** 2 for direction in np.linalg.cholesky(covariance).T)
+    return combined(covariance @ equations[:, -1]), F.sqrt(variance)
 
 
 def email_persuasion_uplift(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -124,12 +169,19 @@ def email_persuasion_uplift(spark: SparkSession, source: Source, as_of: date = D
     tables = clean_tables(spark, source)
     spells = materialize(_quiet_spells(tables, as_of))
     last_month = F.lit(spells.agg(F.max("next_order")).first()[0]).cast("int")
-    effects = _stratum_effects(_purchase_rates(spells, last_month), tables.campaigns, last_month)
+    volume = F.log1p(F.countDistinct("campaign_id")).alias("volume")
+    calendar = tables.campaigns.groupBy(month_number("send_date").alias("month")).agg(volume)
+    rates = store(_purchase_rates(spells, last_month).join(F.broadcast(calendar), "month", "left").fillna(0, "volume"))
+    current_months = rates.where(_is_current(last_month)).select("month", "volume").distinct()
+    current_volume = current_months.agg(F.avg("volume")).first()[0] or 0.0
+    cells = store(_cell_evidence(rates, last_month))
+    strata = F.broadcast(_stratum_rates(cells))
+    slope, error = _effect_surface(cells.join(strata, _STRATUM))
 
     uplift, margin = F.col("uplift"), F.col("standard_error") * _SIGNIFICANT_ERRORS
-    unmailed = F.when(F.col("email_opt_in"), F.try_divide("subscriber_orders", "subscribers") - uplift).otherwise(
-        F.try_divide("other_orders", "others")
-    )
+    mailed_rate = _cell_rate("subscriber_orders", "subscribers", "subscriber_rate")
+    unmailed_rate = _cell_rate("other_orders", "others", "other_rate")
+    unmailed = F.when(F.col("email_opt_in"), mailed_rate - uplift).otherwise(unmailed_rate)
     response = (
         F.when(uplift > margin, "Persuadable")
         .when(uplift < -margin, "Put off")
@@ -137,8 +189,11 @@ def email_persuasion_uplift(spark: SparkSession, source: Source, as_of: date = D
         .when(unmailed > F.col("typical_rate"), "Buys anyway")
         .otherwise("Unlikely to buy")
     )
-    now = spells.where(F.isnull("next_order")).withColumn("recency", RECENCY.label(last_month + 1 - F.col("start")))
-    return now.join(F.broadcast(effects), _STRATUM, "left").select(
+    now = spells.where(F.isnull("next_order")).withColumn("months_quiet", last_month + 1 - F.col("start"))
+    # Customers who have neither a signup date nor an order count as the longest quiet.
+    now = _with_stratum(now.fillna(cells.agg(F.max("months_quiet")).first()[0] or 1, "months_quiet"))
+    now = now.join(cells.select(*_CELL, *_COUNTS), _CELL, "left").join(strata, _STRATUM, "left")
+    return now.withColumns({"uplift": slope * current_volume, "standard_error": error * current_volume}).select(
         "customer_id",
         "email_opt_in",
         *_STRATUM,

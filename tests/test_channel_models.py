@@ -203,6 +203,27 @@ def test_uplift_is_not_fooled_by_keen_subscribers_or_busy_seasons(spark, staged,
     assert without_email[True] - without_email[False] == pytest.approx(0.15, abs=0.02)
 
 
+def test_uplift_follows_an_effect_that_fades_with_each_quiet_month(spark, staged):
+    def effect(months_quiet):
+        return max(0.09 - 0.03 * math.log(months_quiet), 0)
+
+    rng = random.Random(0)
+    months = {date(2022 + number // 12, number % 12 + 1, 10): (0, 3, 20)[number % 3] for number in range(36)}
+    campaigns = [campaign(f"{day} {number}", day) for day, sent in months.items() for number in range(sent)]
+    quiet, orders = dict.fromkeys(range(4000), 1), []
+    for day, sent in months.items():
+        for number in quiet:
+            buys = rng.random() < 0.1 + number % 2 * effect(quiet[number]) * math.log1p(sent)
+            orders += [order("T", number, day)] if buys else []
+            quiet[number] = 1 if buys else quiet[number] + 1
+    customers = [customer(number, "2021-12-01", opt_in=number % 2) for number in quiet]
+    scores = email_persuasion_uplift(spark, staged(campaigns=campaigns, customers=customers, orders=orders)).toPandas()
+    truth = scores.customer_id.map(lambda name: effect(quiet[int(name)]) * (math.log(4) + math.log(21)) / 3)
+    best_per_stratum = truth.groupby([scores.frequency, scores.recency]).transform("median")
+    assert (scores.uplift - truth).abs().mean() < 0.6 * (best_per_stratum - truth).abs().mean()
+    assert ((scores.uplift - truth).abs() < 3.4 * scores.standard_error).mean() > 0.95
+
+
 @pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
 def test_uplift_scores_every_customer_once(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
