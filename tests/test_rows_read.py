@@ -23,6 +23,7 @@ SCANS = {
     "running_avg_discount": (ORDERS, 1),
     "discount_acquisition": (ORDERS, 1),
     "channel_role": (ORDERS, 1),
+    "time_to_first_purchase": (ORDERS, 1),
     "segment_overview": (ORDERS, 2),
     "age_group_value": (ORDERS, 2),
     "state_performance": (ORDERS, 2),
