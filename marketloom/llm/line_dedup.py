@@ -14,6 +14,8 @@ Filtering and verifying are semi-joins, which stop at a line's first partner and
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,7 +84,10 @@ def _lines(column: str) -> Column:
 
 def _word_set(line: str) -> Column:
     """The distinct 64-bit hashes of the line's words."""
-    hashes = F.array_distinct(F.transform(F.split(line, r"\s"), lambda word: F.xxhash64(word)))
+    # Java splits at one plain character without a regular expression, and most lines have no other white space.
+    other_space = reduce(or_, (F.col(line).contains(character) for character in "\t\v\f\r"))
+    words = F.split(line, F.when(other_space, r"\s").otherwise(" "))
+    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
     return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 

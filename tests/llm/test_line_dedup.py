@@ -73,6 +73,12 @@ def test_a_line_in_most_documents_and_its_variants_stay_once(spark):
     assert result == [(0, texts[0], 3, 0)] + [(number, prose(number, 12), 3, 2) for number in range(1, 600)]
 
 
+def test_all_ascii_white_space_separates_words_and_no_other_does(spark):
+    texts = [space.join("abcde") for space in (" ", "\t", "\v", "\f", "\r", "  ", " \t", "\u00a0", "\x1c")]
+    result = sorted(rows_of(dedup_lines(documents(spark, texts)), "doc_id", "n_removed"))
+    assert [removed for _, removed in result] == [0, 1, 1, 1, 1, 1, 1, 0, 0]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     longest = max((row[1] or "" for row in ODD_ROWS), key=len)
     more = [(1, "a b c d\n\n \nd c b a e\na b c\n"), (9999, f"{longest} more\nown"), (None, "a b c")]
