@@ -5,7 +5,7 @@ pages are then joined into one stream, and a suffix array over it shows, for eve
 repeat a long substring around it. Blocks covered by such repeats are boilerplate, and the runs between them stay.
 
 A large host is dealt into groups, each with its own suffix array. The groups exchange fingerprints of their
-substrings, so that repeats are still counted over the whole host.
+substrings and the word counts of their articles, so that every decision is still taken over the whole host.
 
 Repetition cannot reveal reader comments, an advert shown once, or anything on a host with one page. So what is left
 is checked against the markup, where that declares menus, comments or an article.
@@ -13,13 +13,15 @@ is checked against the markup, where that declares menus, comments or an article
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
@@ -32,6 +34,9 @@ from marketloom.sources.scratch import store
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # Every page has this fingerprint, so its count is the number of the host's distinct pages.
 _EVERY_PAGE = 0
+# Counted beside the fingerprints: the words of the host's articles, and those of them that lie in its template.
+_ARTICLE_WORDS, _TEMPLATE_WORDS = 1, 2
+_PLACE = ["site", "group"]
 
 
 @dataclass(frozen=True)
@@ -60,20 +65,64 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate(), pages
     not erase each other. Null and repeated ids keep their rows, other columns are ignored, and no rows give no rows.
     """
 
-    def fingerprint(group: pa.Table) -> pa.Table:
-        return _Group(group if group["split"][0].as_py() else group[:0], rule).fingerprints()
-
     def extract(group: pa.Table, host_wide: pa.Table) -> pa.Table:
         return _Group(group, rule).texts(host_wide)
 
-    groups = _grouped(in_small_batches(pages), pages_per_task).groupBy("site", "group")
-    seen = groups.applyInArrow(fingerprint, "site long, group long, fingerprint long, contents array<long>")
-    visits = seen.select("site", "fingerprint", F.explode("contents")).distinct()
-    repeats = visits.groupBy("site", "fingerprint").count().where(F.col("count") > 1)
-    repeats = seen.drop("contents").join(repeats, ["site", "fingerprint"])
+    groups = _grouped(in_small_batches(pages), pages_per_task).groupBy(*_PLACE)
+    repeats = _repeats(groups, rule)
+    sums = _ask(groups, rule, _Group.article_sums, ["fingerprint", "count"], repeats)
+    sums = sums.withColumn("count", F.sum("count").over(Window.partitionBy("site", "fingerprint")))
     added = F.lit("").alias("text"), *(F.lit(0).cast("long").alias(name) for name in ("n_blocks", "n_repeated"))
     schema = pages.select("page_id", "url", *added).schema.toNullable()
-    return groups.cogroup(repeats.repartition("site", "group").groupBy("site", "group")).applyInArrow(extract, schema)
+    return groups.cogroup(_by_group(repeats.unionByName(sums))).applyInArrow(extract, schema)
+
+
+def _repeats(groups: GroupedData, rule: Boilerplate) -> DataFrame:
+    """For each group of a split host, its fingerprints that can matter, with their ``count`` of pages on the host."""
+
+    def once(*alike: str) -> Column:
+        return F.col("group") == F.min("group").over(Window.partitionBy("site", *alike))
+
+    host = Window.partitionBy("site")
+    homes = F.count("*").over(Window.partitionBy("site", "content"))
+    members = _ask(groups, rule, _Group.members, ["content"]).select("*", *named(homes=homes, once=once("content")))
+    spread = F.collect_list(F.when(F.col("homes") > 1, F.col("content")))
+    shares = members.groupBy(*_PLACE).agg(*named(here=F.count("*"), once=F.count_if("once"), spread=spread))
+    least = F.greatest(F.lit(rule.template_pages), rule.template_share * F.sum("once").over(host))
+    # A group reports what reaches its part of half the pages that a template needs. All that goes unreported is
+    # then less than that half, so every template is reported for the other half, however the pages were dealt.
+    part = F.col("here") / F.sum("here").over(host)
+    shares = shares.select(*_PLACE, "spread", *named(least=F.ceil(least), part=part))
+    reported = _ask(groups, rule, _Group.common, ["fingerprint", "count", "least"], shares)
+    totals = reported.groupBy("site", "fingerprint", "least").agg(F.sum("count").alias("count"))
+    wanted = totals.where("2 * count >= least").groupBy("site").agg(F.collect_list("fingerprint").alias("wanted"))
+
+    seen = _ask(groups, rule, _Group.visits, ["fingerprint", "content", "count"], shares.join(wanted, "site", "left"))
+    seen = seen.withColumn("count", F.when(once("fingerprint", "content"), F.col("count")).otherwise(0))
+    counts = seen.groupBy(*_PLACE, "fingerprint").agg(F.sum("count").alias("count"))
+    return counts.withColumn("count", F.sum("count").over(Window.partitionBy("site", "fingerprint"))).where("count > 1")
+
+
+def _ask(
+    groups: GroupedData, rule: Boilerplate, question: Callable, columns: list[str], known: DataFrame | None = None
+) -> DataFrame:
+    """The integer ``columns`` with which each group of a split host answers, given its rows of ``known``."""
+    names = [*_PLACE, *columns]
+
+    def answer(group: pa.Table, *facts: pa.Table) -> pa.Table:
+        if not group["split"][0].as_py():
+            return pa.schema(dict.fromkeys(names, pa.int64())).empty_table()
+        rows = question(_Group(group, rule), *facts).assign(**{name: group[name][0].as_py() for name in _PLACE})
+        return pa.table({name: rows[name].to_numpy(np.int64) for name in names})
+
+    schema = ", ".join(f"{name} long" for name in names)
+    if known is None:
+        return groups.applyInArrow(lambda group: answer(group), schema)
+    return groups.cogroup(_by_group(known)).applyInArrow(lambda group, facts: answer(group, facts), schema)
+
+
+def _by_group(rows: DataFrame) -> GroupedData:
+    return rows.repartition(*_PLACE).groupBy(*_PLACE)
 
 
 def _grouped(pages: DataFrame, pages_per_task: int) -> DataFrame:
@@ -85,7 +134,7 @@ def _grouped(pages: DataFrame, pages_per_task: int) -> DataFrame:
         group=F.pmod(F.xxhash64("page_id", "url", "blocks.text"), F.coalesce("groups", F.lit(1))),
         split=F.isnotnull("groups"),
     )
-    return rows.select("page_id", "url", "blocks", *place).repartition("site", "group")
+    return rows.select("page_id", "url", "blocks", *place).repartition(*_PLACE)
 
 
 def _blocks() -> Column:
@@ -98,6 +147,10 @@ def _blocks() -> Column:
     return blocks(F.make_valid_utf8(text_or_empty("html")))
 
 
+def _counts(host_wide: pa.Table) -> pd.Series:
+    return pd.Series(host_wide["count"].to_numpy(), host_wide["fingerprint"].to_numpy())
+
+
 class _Group:
     """Some pages of one host, as arrays with an entry per block, and as one stream of tokens.
 
@@ -106,7 +159,7 @@ class _Group:
     """
 
     def __init__(self, rows: pa.Table, rule: Boilerplate) -> None:
-        self.rows, self.rule = rows, rule
+        self.rows, self.rule, self.split = rows, rule, rows["split"][0].as_py()
         parsed = rows["blocks"].combine_chunks()
         self.n_blocks = pc.list_value_length(parsed.field("roles")).to_numpy().astype(np.int64)
         self.blocks = pc.split_pattern(parsed.field("text").filter(self.n_blocks > 0), "\n").flatten()
@@ -133,23 +186,37 @@ class _Group:
         self.tokens[stops[ends_page] - 1] = self.pages[ends_page]
         self.token_pages[stops[ends_page] - 1] = -1
 
-    def fingerprints(self) -> pa.Table:
+    def members(self) -> pd.DataFrame:
+        return pd.DataFrame({"content": pd.unique(self.contents)})
+
+    def common(self, shares: pa.Table) -> pd.DataFrame:
+        """The substrings that are on enough pages here to hint at a template, with the ``count`` of those pages."""
+        least, part = (shares[name][0].as_py() for name in ("least", "part"))
+        hashes, starts = self._substrings
+        counts = self._pages_here()[starts]
+        common = 2 * counts >= least * part
+        return pd.DataFrame({"fingerprint": hashes[common], "count": counts[common], "least": least}).drop_duplicates()
+
+    def visits(self, shares: pa.Table) -> pd.DataFrame:
         """The substrings whose count over the whole host can matter, each with the contents that have it here."""
-        hashes, starts = windows(self.tokens, self.token_pages, self.rule.min_tokens)
-        hashes, contents = hashes.view(np.int64), self.contents[self.token_pages[starts]]
-        if self.declared:
-            # Only a template can then be removed, and pages are dealt at random, so it is common in every group.
-            numbers, _ = pd.factorize(hashes)
-            common = np.bincount(numbers)[numbers] >= self.rule.template_share / 4 * len(set(self.contents))
-            hashes, contents = hashes[common], contents[common]
-        every_page = np.full(len(self.contents), _EVERY_PAGE)
-        visits = pa.table({"fingerprint": np.append(hashes, every_page), "content": np.append(contents, self.contents)})
-        found = visits.group_by("fingerprint", use_threads=False).aggregate([("content", "distinct")])
-        place = {name: self.rows[name].take(np.zeros(len(found), int)) for name in ("site", "group")}
-        return pa.table({**place, "fingerprint": found["fingerprint"], "contents": found["content_distinct"]})
+        wanted, spread = (pc.list_flatten(shares[name]).to_numpy() for name in ("wanted", "spread"))
+        hashes, starts = self._substrings
+        # From a declared article, only a template can be removed.
+        matter = pd.Index(hashes).isin(wanted) | ~self.declared
+        hashes = np.append(hashes[matter], np.full(len(self.contents), _EVERY_PAGE))
+        contents = np.append(self.contents[self.token_pages[starts[matter]]], self.contents)
+        visits = pd.DataFrame({"fingerprint": hashes, "content": contents}).drop_duplicates()
+        # Contents that no other group has cannot be counted twice, so they go together under the group's number.
+        visits["content"] = np.where(visits["content"].isin(spread), visits["content"], self.rows["group"][0].as_py())
+        return visits.value_counts(sort=False).reset_index()
+
+    def article_sums(self, host_wide: pa.Table) -> pd.DataFrame:
+        counts = _counts(host_wide)
+        template = self._template(self._sharing(counts), counts)
+        return self._sums(self._in_article(template), template).rename_axis("fingerprint").reset_index(name="count")
 
     def texts(self, host_wide: pa.Table) -> pa.Table:
-        repeated = self._boilerplate(pd.Series(host_wide["count"].to_numpy(), host_wide["fingerprint"].to_numpy()))
+        repeated = self._boilerplate(_counts(host_wide))
         kept = self.content & ~repeated
         offsets = np.searchsorted(self.pages[kept], np.arange(len(self.rows) + 1)).astype(np.int32)
         text = pc.binary_join(pa.ListArray.from_arrays(offsets, self.blocks.filter(kept)), "\n")
@@ -158,26 +225,52 @@ class _Group:
         return pa.table({"page_id": self.rows["page_id"], "url": self.rows["url"], **results})
 
     def _boilerplate(self, host_wide: pd.Series) -> np.ndarray:
-        """Which blocks are boilerplate. ``host_wide`` has the page counts of fingerprints, if the host is split."""
-        rule, sizes = self.rule, self.sizes
-        originals, distinct = pd.factorize(self.contents)
-        from_here = pages_sharing(self.tokens, originals[self.token_pages], rule.min_tokens)
-        hashes, starts = windows(self.tokens, self.token_pages, rule.min_tokens)
-        from_here[starts] = np.maximum(from_here[starts], host_wide.reindex(hashes.view(np.int64), fill_value=0))
+        """Which blocks are boilerplate. ``host_wide`` has the counts over all groups, if the host is split."""
+        sharing = self._sharing(host_wide)
+        template = self._template(sharing, host_wide)
+        in_article = self._in_article(template)
+        sums = host_wide if self.split else self._sums(in_article, template)
+        # Articles that have most of their words in common are versions of one, not a filled-in template.
+        are_versions = 2 * sums[_TEMPLATE_WORDS] > sums[_ARTICLE_WORDS]
+        around = template if self.declared else self._covered(sharing >= self.rule.min_pages)
+        return np.where(in_article, template & ~are_versions, around)
+
+    @cached_property
+    def _substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        hashes, starts = windows(self.tokens, self.token_pages, self.rule.min_tokens)
+        return hashes.view(np.int64), starts
+
+    def _pages_here(self) -> np.ndarray:
+        return pages_sharing(self.tokens, pd.factorize(self.contents)[0][self.token_pages], self.rule.min_tokens)
+
+    def _sharing(self, host_wide: pd.Series) -> np.ndarray:
+        """For each word, the most pages that share a long substring around it."""
+        if self.split:
+            hashes, starts = self._substrings
+            from_here = np.ones(len(self.tokens), np.int64)
+            from_here[starts] = host_wide.reindex(hashes, fill_value=1)
+        else:
+            from_here = self._pages_here()
         around = from_here.copy()
-        for step in range(1, rule.min_tokens):
+        for step in range(1, self.rule.min_tokens):
             np.maximum(around[step:], from_here[:-step], out=around[step:])
-        sharing, word_blocks = around[self.word_places], np.repeat(np.arange(len(sizes)), sizes)
+        return around[self.word_places]
 
-        def covered(least_pages: float) -> np.ndarray:
-            return np.bincount(word_blocks[sharing >= least_pages], minlength=len(sizes)) >= rule.coverage * sizes
+    def _covered(self, repeated_words: np.ndarray) -> np.ndarray:
+        word_blocks = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return np.bincount(word_blocks[repeated_words], minlength=len(self.sizes)) >= self.rule.coverage * self.sizes
 
-        template = covered(max(rule.template_pages, rule.template_share * host_wide.get(_EVERY_PAGE, len(distinct))))
-        own_words = np.bincount(self.bodies, self.content * sizes * np.where(template, 1e-6, 1))[self.bodies]
-        in_article = self.content & (own_words == self._per_page(np.maximum, own_words, 0)[self.pages])
-        # Articles that have most of their words in common are versions of one, not a filled-in template.
-        are_versions = 2 * sizes[in_article & template].sum() > sizes[in_article].sum()
-        return np.where(in_article, template & ~are_versions, template if self.declared else covered(rule.min_pages))
+    def _template(self, sharing: np.ndarray, host_wide: pd.Series) -> np.ndarray:
+        pages = host_wide.get(_EVERY_PAGE, len(set(self.contents)))
+        return self._covered(sharing >= max(self.rule.template_pages, self.rule.template_share * pages))
+
+    def _in_article(self, template: np.ndarray) -> np.ndarray:
+        own_words = np.bincount(self.bodies, self.content * self.sizes * np.where(template, 1e-6, 1))[self.bodies]
+        return self.content & (own_words == self._per_page(np.maximum, own_words, 0)[self.pages])
+
+    def _sums(self, in_article: np.ndarray, template: np.ndarray) -> pd.Series:
+        words = self.sizes * in_article
+        return pd.Series({_ARTICLE_WORDS: words.sum(), _TEMPLATE_WORDS: words[template].sum()})
 
     def _per_page(self, combine: np.ufunc, values: np.ndarray, initial: int) -> np.ndarray:
         results = np.full(len(self.rows), initial, values.dtype)
