@@ -16,6 +16,8 @@ _BLOCK_TAGS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody
     td tfoot th thead tr ul""".split()
 )
+# Tags that lay a page out, unlike the lists, quotations and tables that differ from one article to the next.
+_FRAME_TAGS = frozenset("article aside center dialog div footer form header main menu nav section".split())
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN_TAGS = frozenset(
@@ -50,6 +52,7 @@ class Block(NamedTuple):
     role: int
     path: int
     parent: int
+    frame: int
 
 
 class _Element(NamedTuple):
@@ -59,13 +62,15 @@ class _Element(NamedTuple):
     path: int
     number: int
     parent: int
+    frame: int
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed; a ``br`` ends a block too.
 
     ``path`` is a hash of the block elements around the text, alike on all pages of a template, and ``parent``
-    numbers the element that holds the block. Unclosed and stray tags are tolerated, at any depth.
+    numbers the element that holds the block. ``frame`` is like ``path``, but only of the elements that lay the page
+    out. Unclosed and stray tags are tolerated, at any depth.
     """
     parser = _BlockParser()
     # As a browser does; the parser would take this for a marked section and fail on unknown ones.
@@ -101,7 +106,7 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", PLAIN, "", 0, 0, 0)]
+        self._open = [_Element("", PLAIN, "", 0, 0, 0, 0)]
         self._open_tags: Counter[str] = Counter()
         self._elements = 0
         self._content_role = PLAIN
@@ -125,7 +130,9 @@ class _BlockParser(HTMLParser):
             role = self._content_role
         if is_block:
             self._elements += 1
-            element = _Element(tag, role, tag, zlib.crc32(tag.encode(), outer.path), self._elements, outer.number)
+            path = zlib.crc32(tag.encode(), outer.path)
+            frame = zlib.crc32(tag.encode(), outer.frame) if tag in _FRAME_TAGS else outer.frame
+            element = _Element(tag, role, tag, path, self._elements, outer.number, frame)
         else:
             element = _Element(tag, HIDDEN if role < min(outer.role, PLAIN) else outer.role, *outer[2:])
         self._open.append(element)
@@ -158,5 +165,6 @@ class _BlockParser(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             holder = self._holder
             menu = holder.role == PLAIN and self._linked > len(text) / 2 and holder.block_tag not in _HEADING_TAGS
-            self.blocks.append(Block(text, FURNITURE if menu else holder.role, holder.path >> 1, holder.parent))
+            role = FURNITURE if menu else holder.role
+            self.blocks.append(Block(text, role, holder.path >> 1, holder.parent, holder.frame))
         self._pieces, self._linked = [], 0

@@ -32,10 +32,12 @@ from marketloom.llm.suffix_array import pages_sharing
 from marketloom.sources.scratch import store
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-# Every page has this fingerprint, so its count is the number of the host's distinct pages.
+# Pages are counted in two scopes: the whole host, and their own layout. A scope's number is added to its fingerprints.
+_WHOLE_HOST = 0
+# Every page has this fingerprint, so its count is the number of the scope's distinct pages.
 _EVERY_PAGE = 0
-# Counted beside the fingerprints: the words of the host's articles, and those of them that lie in its template.
-_ARTICLE_WORDS, _TEMPLATE_WORDS = 1, 2
+# Counted beside the fingerprints: how far the template outweighs the rest of the scope's articles.
+_TEMPLATE_LEAD = 1
 _PLACE = ["site", "group"]
 
 
@@ -44,7 +46,8 @@ class Boilerplate:
     """A block is boilerplate if ``coverage`` of its words lie in repeats of ``min_tokens`` tokens or more.
 
     Around the article, a repeat on ``min_pages`` different pages is enough. Articles quote and copy each other, so
-    inside one a repeat must be part of the template: on ``template_share`` of the pages, and ``template_pages``.
+    inside one a repeat must be part of the template: on ``template_pages``, and on ``template_share`` of the host's
+    pages or of those with the same layout.
     """
 
     min_tokens: int = 8
@@ -70,7 +73,7 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate(), pages
 
     groups = _grouped(in_small_batches(pages), pages_per_task).groupBy(*_PLACE)
     repeats = _repeats(groups, rule)
-    sums = _ask(groups, rule, _Group.article_sums, ["fingerprint", "count"], repeats)
+    sums = _ask(groups, rule, _Group.leads, ["fingerprint", "count"], repeats)
     sums = sums.withColumn("count", F.sum("count").over(Window.partitionBy("site", "fingerprint")))
     added = F.lit("").alias("text"), *(F.lit(0).cast("long").alias(name) for name in ("n_blocks", "n_repeated"))
     schema = pages.select("page_id", "url", *added).schema.toNullable()
@@ -78,26 +81,29 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate(), pages
 
 
 def _repeats(groups: GroupedData, rule: Boilerplate) -> DataFrame:
-    """For each group of a split host, its fingerprints that can matter, with their ``count`` of pages on the host."""
+    """For each group of a split host, its fingerprints that can matter, with their ``count`` of pages in all groups."""
 
     def once(*alike: str) -> Column:
         return F.col("group") == F.min("group").over(Window.partitionBy("site", *alike))
 
-    host = Window.partitionBy("site")
-    homes = F.count("*").over(Window.partitionBy("site", "content"))
-    members = _ask(groups, rule, _Group.members, ["content"]).select("*", *named(homes=homes, once=once("content")))
+    scope = ["site", "scope"]
+    all_groups = Window.partitionBy(*scope)
+    homes = F.count("*").over(Window.partitionBy(*scope, "content"))
+    members = _ask(groups, rule, _Group.members, ["scope", "content"])
+    members = members.select("*", *named(homes=homes, once=once("scope", "content")))
     spread = F.collect_list(F.when(F.col("homes") > 1, F.col("content")))
-    shares = members.groupBy(*_PLACE).agg(*named(here=F.count("*"), once=F.count_if("once"), spread=spread))
-    least = F.greatest(F.lit(rule.template_pages), rule.template_share * F.sum("once").over(host))
+    shares = members.groupBy(*scope, "group").agg(*named(here=F.count("*"), once=F.count_if("once"), spread=spread))
+
     # A group reports what reaches its part of half the pages that a template needs. All that goes unreported is
     # then less than that half, so every template is reported for the other half, however the pages were dealt.
-    part = F.col("here") / F.sum("here").over(host)
-    shares = shares.select(*_PLACE, "spread", *named(least=F.ceil(least), part=part))
-    reported = _ask(groups, rule, _Group.common, ["fingerprint", "count", "least"], shares)
-    totals = reported.groupBy("site", "fingerprint", "least").agg(F.sum("count").alias("count"))
-    wanted = totals.where("2 * count >= least").groupBy("site").agg(F.collect_list("fingerprint").alias("wanted"))
-
-    seen = _ask(groups, rule, _Group.visits, ["fingerprint", "content", "count"], shares.join(wanted, "site", "left"))
+    least = F.greatest(F.lit(rule.template_pages), rule.template_share * F.sum("once").over(all_groups))
+    part = F.col("here") / F.sum("here").over(all_groups)
+    shares = shares.select(*scope, "group", "spread", *named(least=F.ceil(least), part=part))
+    reported = _ask(groups, rule, _Group.common, ["scope", "fingerprint", "count", "least"], shares)
+    totals = reported.groupBy(*scope, "fingerprint", "least").agg(F.sum("count").alias("count"))
+    wanted = totals.where("2 * count >= least").groupBy(*scope).agg(F.collect_list("fingerprint").alias("wanted"))
+
+    seen = _ask(groups, rule, _Group.visits, ["fingerprint", "content", "count"], shares.join(wanted, scope, "left"))
     seen = seen.withColumn("count", F.when(once("fingerprint", "content"), F.col("count")).otherwise(0))
     counts = seen.groupBy(*_PLACE, "fingerprint").agg(F.sum("count").alias("count"))
     return counts.withColumn("count", F.sum("count").over(Window.partitionBy("site", "fingerprint"))).where("count > 1")
@@ -138,11 +144,12 @@ def _grouped(pages: DataFrame, pages_per_task: int) -> DataFrame:
 
 
 def _blocks() -> Column:
-    @F.arrow_udf("text string, roles array<tinyint>, paths array<int>, parents array<int>")
+    @F.arrow_udf("text string, roles array<tinyint>, paths array<int>, parents array<int>, layout long")
     def blocks(pages: pa.Array) -> pa.Array:
         lists = {"roles": pa.list_(pa.int8()), "paths": pa.list_(pa.int32()), "parents": pa.list_(pa.int32())}
-        columns = (list(zip(*page_blocks(html.as_py()))) or [()] * 4 for html in pages)
-        return pa.array([("\n".join(texts), *rest) for texts, *rest in columns], pa.struct({"text": "string", **lists}))
+        columns = (list(zip(*page_blocks(html.as_py()))) or [()] * 5 for html in pages)
+        rows = [("\n".join(texts), *rest, sum(set(frames))) for texts, *rest, frames in columns]
+        return pa.array(rows, pa.struct({"text": "string", **lists, "layout": "int64"}))
 
     return blocks(F.make_valid_utf8(text_or_empty("html")))
 
@@ -169,6 +176,8 @@ class _Group:
         self.content = roles == self._per_page(np.maximum, roles, PLAIN)[self.pages]
         # All that is declared as content is one body; without that, each parent element holds one.
         self.bodies = pd.factorize(self.pages << 32 | np.where(self.content, 1 + parents * ~self.declared, 0))[0]
+        layouts = scramble(~parsed.field("layout").to_numpy().astype(np.uint64)).view(np.int64)
+        self.scopes = np.full(len(rows), _WHOLE_HOST), layouts
 
         pack = Pack(self.blocks)
         starts, ends = pack.runs(NOT_SPACE)
@@ -187,33 +196,41 @@ class _Group:
         self.token_pages[stops[ends_page] - 1] = -1
 
     def members(self) -> pd.DataFrame:
-        return pd.DataFrame({"content": pd.unique(self.contents)})
+        pairs = (pd.DataFrame({"scope": scopes, "content": self.contents}) for scopes in self.scopes)
+        return pd.concat(pairs).drop_duplicates()
 
     def common(self, shares: pa.Table) -> pd.DataFrame:
         """The substrings that are on enough pages here to hint at a template, with the ``count`` of those pages."""
-        least, part = (shares[name][0].as_py() for name in ("least", "part"))
         hashes, starts = self._substrings
-        counts = self._pages_here()[starts]
-        common = 2 * counts >= least * part
-        return pd.DataFrame({"fingerprint": hashes[common], "count": counts[common], "least": least}).drop_duplicates()
+        pages, found = self.token_pages[starts], []
+        for scopes, counts in zip(self.scopes, self._pages_here()):
+            share = shares.take(pd.Index(shares["scope"].to_numpy()).get_indexer(scopes))
+            least, part = (share[name].to_numpy() for name in ("least", "part"))
+            common = 2 * counts >= (least * part)[pages]
+            rows = pd.DataFrame({"scope": scopes, "least": least}).take(pages[common])
+            found.append(rows.assign(fingerprint=hashes[common] + scopes[pages[common]], count=counts[common]))
+        return pd.concat(found).drop_duplicates("fingerprint")
 
     def visits(self, shares: pa.Table) -> pd.DataFrame:
-        """The substrings whose count over the whole host can matter, each with the contents that have it here."""
+        """The substrings whose count over all groups can matter, each with the contents that have it here."""
         wanted, spread = (pc.list_flatten(shares[name]).to_numpy() for name in ("wanted", "spread"))
         hashes, starts = self._substrings
-        # From a declared article, only a template can be removed.
-        matter = pd.Index(hashes).isin(wanted) | ~self.declared
-        hashes = np.append(hashes[matter], np.full(len(self.contents), _EVERY_PAGE))
-        contents = np.append(self.contents[self.token_pages[starts[matter]]], self.contents)
-        visits = pd.DataFrame({"fingerprint": hashes, "content": contents}).drop_duplicates()
+        pages, found = self.token_pages[starts], []
+        for scopes in self.scopes:
+            prints = hashes + scopes[pages]
+            # From a declared article, only a template can be removed.
+            matter = pd.Index(prints).isin(wanted) | ((scopes == _WHOLE_HOST) & ~self.declared)[pages]
+            found.append(pd.DataFrame({"fingerprint": prints[matter], "content": self.contents[pages[matter]]}))
+            found.append(pd.DataFrame({"fingerprint": _EVERY_PAGE + scopes, "content": self.contents}))
+        visits = pd.concat(found, ignore_index=True).drop_duplicates()
         # Contents that no other group has cannot be counted twice, so they go together under the group's number.
-        visits["content"] = np.where(visits["content"].isin(spread), visits["content"], self.rows["group"][0].as_py())
-        return visits.value_counts(sort=False).reset_index()
+        contents = visits["content"].where(visits["content"].isin(spread), self.rows["group"][0].as_py())
+        return visits.assign(content=contents).value_counts(sort=False).reset_index()
 
-    def article_sums(self, host_wide: pa.Table) -> pd.DataFrame:
+    def leads(self, host_wide: pa.Table) -> pd.DataFrame:
         counts = _counts(host_wide)
-        template = self._template(self._sharing(counts), counts)
-        return self._sums(self._in_article(template), template).rename_axis("fingerprint").reset_index(name="count")
+        templates = self._templates(self._sharing(counts), counts)
+        return self._leads(self._in_article(templates[0]), *templates).reset_index()
 
     def texts(self, host_wide: pa.Table) -> pa.Table:
         repeated = self._boilerplate(_counts(host_wide))
@@ -227,50 +244,73 @@ class _Group:
     def _boilerplate(self, host_wide: pd.Series) -> np.ndarray:
         """Which blocks are boilerplate. ``host_wide`` has the counts over all groups, if the host is split."""
         sharing = self._sharing(host_wide)
-        template = self._template(sharing, host_wide)
-        in_article = self._in_article(template)
-        sums = host_wide if self.split else self._sums(in_article, template)
+        of_host, of_layout = self._templates(sharing, host_wide)
+        in_article = self._in_article(of_host)
+        leads = host_wide if self.split else self._leads(in_article, of_host, of_layout)
         # Articles that have most of their words in common are versions of one, not a filled-in template.
-        are_versions = 2 * sums[_TEMPLATE_WORDS] > sums[_ARTICLE_WORDS]
-        around = template if self.declared else self._covered(sharing >= self.rule.min_pages)
-        return np.where(in_article, template & ~are_versions, around)
+        host_versions, layout_versions = (
+            leads.loc[_TEMPLATE_LEAD + scopes].to_numpy()[self.pages] > 0 for scopes in self.scopes
+        )
+        inside = np.where(of_host, ~host_versions, of_layout & ~layout_versions)
+        around = of_host if self.declared else self._covered(sharing[0] >= self.rule.min_pages)
+        return np.where(in_article, inside, around)
 
     @cached_property
     def _substrings(self) -> tuple[np.ndarray, np.ndarray]:
         hashes, starts = windows(self.tokens, self.token_pages, self.rule.min_tokens)
         return hashes.view(np.int64), starts
 
-    def _pages_here(self) -> np.ndarray:
-        return pages_sharing(self.tokens, pd.factorize(self.contents)[0][self.token_pages], self.rule.min_tokens)
+    def _pages_here(self) -> list[np.ndarray]:
+        """In both scopes, how many distinct pages of this group have each substring."""
+        originals, layouts = pd.factorize(self.contents)[0][self.token_pages], self.scopes[1].view(np.uint64)
+
+        def count(tokens: np.ndarray) -> np.ndarray:
+            return pages_sharing(tokens, originals, self.rule.min_tokens)[self._substrings[1]]
+
+        on_host = count(self.tokens)
+        return [on_host, count(self.tokens + layouts[self.token_pages]) if len(set(layouts)) > 1 else on_host]
 
     def _sharing(self, host_wide: pd.Series) -> np.ndarray:
-        """For each word, the most pages that share a long substring around it."""
+        """In both scopes and for each word, the most pages that share a long substring around it."""
+        hashes, starts = self._substrings
+        from_here = np.ones((len(self.scopes), len(self.tokens)), np.int64)
         if self.split:
-            hashes, starts = self._substrings
-            from_here = np.ones(len(self.tokens), np.int64)
-            from_here[starts] = host_wide.reindex(hashes, fill_value=1)
+            for counts, scopes in zip(from_here, self.scopes):
+                counts[starts] = host_wide.reindex(hashes + scopes[self.token_pages[starts]], fill_value=1)
         else:
-            from_here = self._pages_here()
+            from_here[:, starts] = self._pages_here()
         around = from_here.copy()
         for step in range(1, self.rule.min_tokens):
-            np.maximum(around[step:], from_here[:-step], out=around[step:])
-        return around[self.word_places]
+            np.maximum(around[:, step:], from_here[:, :-step], out=around[:, step:])
+        return around[:, self.word_places]
 
     def _covered(self, repeated_words: np.ndarray) -> np.ndarray:
         word_blocks = np.repeat(np.arange(len(self.sizes)), self.sizes)
         return np.bincount(word_blocks[repeated_words], minlength=len(self.sizes)) >= self.rule.coverage * self.sizes
 
-    def _template(self, sharing: np.ndarray, host_wide: pd.Series) -> np.ndarray:
-        pages = host_wide.get(_EVERY_PAGE, len(set(self.contents)))
-        return self._covered(sharing >= max(self.rule.template_pages, self.rule.template_share * pages))
+    def _templates(self, sharing: np.ndarray, host_wide: pd.Series) -> list[np.ndarray]:
+        """The blocks that are part of the host's template, and those that are part of their layout's."""
+        counts = host_wide if self.split else (_EVERY_PAGE + self.members()["scope"]).value_counts()
+        pages = np.array([counts.reindex(_EVERY_PAGE + scopes, fill_value=1) for scopes in self.scopes])
+        least = np.maximum(self.rule.template_pages, self.rule.template_share * pages)
+        return [self._covered(words) for words in sharing >= least[:, np.repeat(self.pages, self.sizes)]]
 
     def _in_article(self, template: np.ndarray) -> np.ndarray:
         own_words = np.bincount(self.bodies, self.content * self.sizes * np.where(template, 1e-6, 1))[self.bodies]
         return self.content & (own_words == self._per_page(np.maximum, own_words, 0)[self.pages])
 
-    def _sums(self, in_article: np.ndarray, template: np.ndarray) -> pd.Series:
-        words = self.sizes * in_article
-        return pd.Series({_ARTICLE_WORDS: words.sum(), _TEMPLATE_WORDS: words[template].sum()})
+    def _leads(self, in_article: np.ndarray, of_host: np.ndarray, of_layout: np.ndarray) -> pd.Series:
+        """By how many words the template outweighs the rest of the articles; in a layout, on how many more pages.
+
+        A layout may have so few pages that, by words, one long article would outweigh all versions of another.
+        """
+
+        def lead(template: np.ndarray) -> np.ndarray:
+            return self._per_page(np.add, in_article * np.where(template, self.sizes, -self.sizes), 0)
+
+        leads = np.append(lead(of_host), np.sign(lead(of_host | of_layout)))
+        rows = pd.DataFrame({"fingerprint": _TEMPLATE_LEAD + np.concatenate(self.scopes), "count": leads})
+        return rows.groupby("fingerprint")["count"].sum()
 
     def _per_page(self, combine: np.ufunc, values: np.ndarray, initial: int) -> np.ndarray:
         results = np.full(len(self.rows), initial, values.dtype)
