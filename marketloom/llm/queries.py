@@ -54,9 +54,9 @@ def source_weights(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes of each document, with no source used over three times."""
+    """How often a mix as large as the corpus takes each whole document, with no source used over three times."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs, source_weights(docs), to_the_word=True).usage()
+    return mix_sources(docs, source_weights(docs)).usage()
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from marketloom.llm.mixing import mix_sources
-from marketloom.llm.queries import source_weights
+from marketloom.llm.queries import source_mix, source_weights
 from marketloom.operators.summaries import literal_rows
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
@@ -75,6 +75,13 @@ def test_a_mix_to_the_word_meets_every_target_and_the_budget(spark):
     assert sorted(rows_of(mix.documents(), "doc_id", "epoch", "text")) == expected
 
 
+def test_the_mix_of_a_data_folder_takes_whole_documents(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    usage = source_mix(spark, str(tmp_path)).collect()
+    assert len(usage) == len(rows) and any(row.copies for row in usage)
+    assert [row.taken for row in usage] == [row.copies * row.size for row in usage]
+
+
 def test_only_the_seed_changes_the_choice(spark, rows):
     weights = literal_rows(spark, [("hot", 1.0), ("a", 0.0), ("absent", 5.0)], "source string, weight double")
 
