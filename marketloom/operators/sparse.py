@@ -3,17 +3,21 @@
 Nodes with few neighbours are eliminated by joins, many at a time: each leaves a correction on the pairs of its
 neighbours (the Schur complement). Only the well-connected core that remains is inverted, in one task. Going back,
 an eliminated node's part of the inverse follows from the inverse on those same pairs (Takahashi's equations).
-Rows are never swapped, which is safe for diagonally dominant matrices.
+A core too large for one task stays sparse, and its inverse is summed up by repeated joins (the Neumann series).
+Rows are never swapped and the series is run until it converges, which is safe for diagonally dominant matrices.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
+from marketloom.operators.skew import shuffle_partitions
 from marketloom.operators.summaries import stack
 from marketloom.sources.scratch import Scratch, store
 
@@ -22,6 +26,11 @@ SMALL_CORE = 1000
 MAX_NEIGHBOURS = 32
 # The most nodes that one task is asked to invert: 512 MB of doubles.
 MAX_CORE = 8000
+# A larger core is solved for about this many columns at a time, which travel through the joins in bundles.
+COLUMNS_PER_PASS = 2048
+_BUNDLE = 32
+# The series starts with terms of 1, and ends when all are below this.
+_NEGLIGIBLE = 1e-14
 
 
 def inverse_diagonal(entries: DataFrame) -> DataFrame:
@@ -38,9 +47,7 @@ def inverse_diagonal(entries: DataFrame) -> DataFrame:
                 break
             steps.append(scratch.store(_neighbour_pairs(matrix, pivots)))
             matrix = scratch.store(_without(matrix, pivots, steps[-1]))
-        if size > MAX_CORE:
-            raise ValueError(f"{size} nodes each have over {MAX_NEIGHBOURS} neighbours; the limit is {MAX_CORE}")
-        inverse = scratch.store(_core_inverse(matrix))
+        inverse = scratch.store(_core_inverse(matrix) if size <= MAX_CORE else _series_inverse(matrix, size, scratch))
         for pairs in reversed(steps):
             inverse = scratch.store(stack([inverse, _substituted(inverse, pairs)]))
         return store(inverse.where("row = column").select("row", F.col("value").alias("diagonal")))
@@ -87,6 +94,47 @@ def _core_inverse(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy().applyInPandas(invert, matrix.schema)
 
 
+def _series_inverse(matrix: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Like ``_core_inverse``, at any size. With D the diagonal and M = I - A / D, it is (I + M + M^2 + ...) / D."""
+    own = matrix.where("row = column").select(*named(node="row", own="value"))
+    moves = matrix.where("row != column AND value != 0").join(own.toDF("row", "own"), "row")
+    moves = scratch.store(moves.select("row", *named(node="column", weight=-F.col("value") / F.col("own"))))
+    turns = math.ceil(size / COLUMNS_PER_PASS)
+    place = F.row_number().over(Window.partitionBy("turn").orderBy("node")) - 1
+    targets = own.withColumn("turn", F.pmod(F.xxhash64("node"), F.lit(turns)))
+    targets = scratch.store(targets.select("*", *named(bundle=F.floor(place / _BUNDLE), slot=place % _BUNDLE)))
+
+    parts = []
+    for turn in range(turns):
+        chosen = targets.where(F.col("turn") == turn)
+        cells = matrix.join(chosen.withColumnRenamed("node", "column"), "column")
+        with Scratch() as terms:
+            cells = cells.join(_summed_powers(moves, chosen, terms), ["row", "bundle"], "left")
+            value = F.coalesce(F.get("sums", "slot"), F.lit(0.0)) / F.col("own")
+            parts.append(scratch.store(cells.select("row", "column", value.alias("value"))))
+    return stack(parts)
+
+
+def _summed_powers(moves: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``row`` and ``bundle`` of target columns, the ``sums`` of all powers of the moves, one for each slot."""
+    slots = range(_BUNDLE)
+    unit = F.array(*((F.col("slot") == slot).cast("double") for slot in slots))
+    moved = F.array(*(F.sum(F.col("weight") * F.col("terms")[slot]) for slot in slots))
+    earlier = F.array(*(F.sum(F.coalesce(F.col("sums")[slot], F.lit(0.0))) for slot in slots))
+    added = F.zip_with("sums", "terms", lambda so_far, term: so_far + term)
+    unsettled = F.exists("terms", lambda term: F.abs(term) > _NEGLIGIBLE)
+
+    state = scratch.store(targets.select("node", "bundle", *named(terms=unit, sums=unit)))
+    while not state.where(unsettled).isEmpty():
+        # The join multiplies the rows, so even a small state is spread over all tasks.
+        arriving = state.drop("sums").repartition(shuffle_partitions(state), "bundle").join(moves, "node").drop("node")
+        staying = state.withColumnRenamed("node", "row").withColumn("weight", F.lit(0.0))
+        cells = staying.unionByName(arriving, allowMissingColumns=True).groupBy(F.col("row").alias("node"), "bundle")
+        last, state = state, scratch.store(cells.agg(*named(terms=moved, sums=earlier)).withColumn("sums", added))
+        scratch.release(last)
+    return state.select(F.col("node").alias("row"), "bundle", "sums")
+
+
 def _substituted(inverse: DataFrame, pairs: DataFrame) -> DataFrame:
     """The inverse in the rows and columns of the pivots, from the inverse on the pairs of their neighbours."""
     out, back, known = F.col("a.out") / F.col("own"), F.col("b.back") / F.col("own"), F.col("value")

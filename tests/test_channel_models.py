@@ -73,6 +73,18 @@ def test_thousands_of_rare_channels_need_no_dense_matrix(spark, staged, monkeypa
     assert result.removal_effect.between(1e-5, 1).all() and result.attribution_share.sum() == pytest.approx(1)
 
 
+def test_a_core_too_large_for_one_task_is_solved_by_joins(spark, staged, monkeypatch):
+    monkeypatch.setattr(sparse, "SMALL_CORE", 10)
+    monkeypatch.setattr(sparse, "MAX_CORE", 10)
+    # Each of 35 sites has more neighbours than elimination allows; the rare one is substituted back.
+    journeys = [[first, second] for first in range(35) for second in range(35)] + [[0, "rare", 1]]
+    journeys += [[site] for site in range(35) for _ in range(300 + 5 * site)]
+    rows = [order(at, name, source=f"site {via}") for name, path in enumerate(journeys) for at, via in enumerate(path)]
+    data_dir = staged(orders=rows)
+    effects = dict(rows_of(markov_channel_attribution(spark, data_dir), "channel", "removal_effect"))
+    assert effects == pytest.approx(removal_effects(data_dir), rel=1e-9)
+
+
 def curve_ads(platform, scale, elasticity, days=12):
     spends = {date(2024, 1, day): 100 * day for day in range(1, days + 1)}
     return [ad("A", day, platform, spend, f"{scale * spend**elasticity:.2f}") for day, spend in spends.items()]
