@@ -1,26 +1,25 @@
 """A year of monthly revenue per channel, from trend and season.
 
 All channels together are fitted as a trend times an index for each calendar month. Each channel's share of
-that total is then fitted in the same way, by a task of its own. A trend or season is kept only as far as it stands
-out from the noise of its series, so a large channel goes its own way and a small one follows the total.
+that total is then fitted in the same way, by windows over its months. A trend or season is kept only as far as it
+stands out from the noise of its series, so a large channel goes its own way and a small one follows the total.
 
 The fits use the whole history, and a Cauchy loss lets a one-off such as a bulk order count for next to nothing.
 A lasting jump, such as a launch or a channel's end, is taken out first, so that it passes for neither.
 The trend is continued by straight lines that forget the past at different speeds, each trusted as far as it would
 have foretold the latest months. Months are counted in *steps* from the cutoff's month, which is step 0.
+
+A *series* has a row per ``channel`` and ``step``, for its history and the year ahead. Its ``value``, null in the year
+ahead, is fitted as a multiple of its ``size``.
 """
 
 from __future__ import annotations
 
-import sys
 from calendar import monthrange
 from datetime import date
 from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.cleaning import Source, clean_tables
@@ -28,11 +27,9 @@ from marketloom.functions.arithmetic import dollars, or_zero, total
 from marketloom.functions.columns import named
 from marketloom.functions.dates import month_label, month_number
 from marketloom.models.evaluation import revenue_errors, store_with_quality
+from marketloom.operators.summaries import over_all
 from marketloom.sources.workspace import materialize
 
-# The fit travels with its job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DEFAULT_CUTOFF = date(2023, 12, 31)
 
 # The months after which a month's weight has halved: for the season, and the candidates for the trend.
@@ -40,7 +37,6 @@ SEASON_HALF_LIFE = 36
 TREND_HALF_LIVES = (3, 8, 24)
 
 _YEAR = 12
-_AHEAD = np.arange(1, _YEAR + 1)
 # A month this many standard deviations off counts half.
 _HALF_WEIGHT_DEVIATIONS = 4
 _FITTING_STEPS = 10
@@ -49,150 +45,216 @@ _DEVIATIONS_PER_DIFFERENCE = 1.05
 # A jump must show in this many months, and explain this many months' noise more than a smooth curve does.
 _JUMP_MONTHS, _JUMP_EVIDENCE = 3, 6
 
-# A series over the months of the history, and over the year ahead.
-Pattern = tuple[np.ndarray, np.ndarray]
 
+def _in_time(*also_alike: str) -> WindowSpec:
+    return Window.partitionBy("channel", *also_alike).orderBy("step")
 
-def _fit_series(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> Pattern:
-    """The factor by which ``sizes`` best give ``values``, at ``steps`` and in the year ahead."""
-    jump = _lasting_jump(steps, values / sizes)
-    fitted, ahead = _fit_trend_and_season(steps, values, sizes * jump)
-    return fitted * jump, ahead * jump[-1]
 
+def _at_least(value: Column, floor: float = 0.0) -> Column:
+    """The value, or ``floor`` if it is lower or null."""
+    return F.greatest(value, F.lit(floor))
 
-def _pooled_patterns(steps: np.ndarray, totals: np.ndarray) -> list[Pattern]:
-    """The fit of all channels together: with its jump, and without it for the channels that had no part in that."""
-    fitted, ahead = _fit_series(steps, totals, np.ones(len(steps)))
-    jump = _lasting_jump(steps, totals)
-    patterns = ((fitted, ahead), (fitted / jump, ahead / jump[-1]))
-    return [(np.maximum(past, 1e-3 * past.max() + 1e-9), future) for past, future in patterns]
 
+def _calendar_mean(value: Column) -> Column:
+    """The mean of a figure per calendar month, each of which the year ahead has once."""
+    return over_all(F.avg(F.when(F.col("step") > 0, value)), "channel")
 
-def _follow(steps: np.ndarray, values: np.ndarray, patterns: list[Pattern]) -> np.ndarray:
-    """A channel's year ahead, as a share of the pattern against which it has been steadiest."""
 
-    def unsteadiness(pattern: Pattern) -> float:
-        changes = _yearly_changes(steps, values / pattern[0])
-        return (changes - changes.median()).abs().sum()
+def _recency(known: Column, half_life: Column | int, *keys: str) -> Column:
+    age = over_all(F.max(F.when(known, F.col("step"))), *keys) - F.col("step")
+    return F.when(known, F.pow(0.5, F.least(age / half_life, F.lit(200))))
 
-    fitted, ahead = min(patterns, key=unsteadiness)
-    return _fit_series(steps, values, fitted)[1] * ahead
 
+def _fit_series(series: DataFrame) -> DataFrame:
+    """Per channel and step, the factors by which the size best gives the value: ``jump``, and ``fit`` for the rest."""
+    fitted = materialize(_fit_trend_and_season(materialize(_with_lasting_jump(materialize(series)))))
+    fit = F.when(F.col("step") > 0, F.col("trend")).otherwise(F.col("level")) * F.col("index")
+    rows = fitted.join(_trend_ahead(fitted), ["channel", "step"], "left")
+    return rows.select("channel", "step", "size", "jump", fit.alias("fit"))
 
-def _yearly_changes(steps: np.ndarray, values: np.ndarray) -> pd.Series:
-    """By step, the change against the same month a year before: from -1, all lost, to 1, all new."""
-    now = pd.Series(values.clip(0), steps)
-    before = now.reindex(steps - _YEAR).to_numpy()
-    return ((now - before) / (now + before)).dropna()
 
+def _pooled_patterns(spark: SparkSession, totals: DataFrame) -> DataFrame:
+    """The fit of all channels together: with its jump, and without it for the channels that had no part in that."""
 
-def _lasting_jump(steps: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Each month's level before or after the series' clearest jump, the higher being 1; all 1 if it has none.
+    def positive(pattern: Column) -> Column:
+        past = F.col("step") <= 0
+        return F.greatest(pattern, F.when(past, 1e-3 * over_all(F.max(F.when(past, pattern)), "channel") + 1e-9))
 
-    Whatever the season, a jump shifts the changes against the year before for exactly twelve months.
-    """
-    changes = _yearly_changes(steps, values)
-    at, changes, levels = changes.index.to_numpy(), changes.to_numpy(), np.ones(len(steps))
-    if len(changes) < 2 * _JUMP_MONTHS:
-        return levels
-    curves = (np.median(changes), np.polynomial.Polynomial.fit(at, changes, 2)(at))
-    noise = max(np.median(np.abs(np.diff(changes))), 0.005)
-    least = min(np.abs(changes - curve).sum() for curve in curves) - _JUMP_EVIDENCE * noise
-    for start in steps[1:]:
-        shifted = (at >= start) & (at < start + _YEAR)
-        if min(shifted.sum(), (~shifted).sum()) < _JUMP_MONTHS:
-            continue
-        during, usual = np.median(changes[shifted]), np.median(changes[~shifted])
-        if (misfit := np.abs(changes - np.where(shifted, during, usual)).sum()) < least and abs(usual) < 1:
-            least, levels = misfit, np.where(steps < start, (1 - during) * (1 + usual), (1 + during) * (1 - usual))
-    return np.maximum(levels / levels.max(), 1e-6)
-
-
-def _fit_trend_and_season(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> Pattern:
-    """Fit ``values`` as ``sizes`` times trend times season; give trend times season at ``steps`` and the year ahead."""
-    months, relative = steps % _YEAR, pd.Series(values / sizes)
+    ahead = spark.range(1, _YEAR + 1, numPartitions=1).select(F.col("id").cast("int").alias("step"))
+    series = totals.unionByName(ahead, allowMissingColumns=True)
+    fitted = _fit_series(series.withColumns({"channel": F.lit("all"), "size": F.lit(1.0)}))
+    patterns = named(with_jump=positive(F.col("fit") * F.col("jump")), without_jump=positive(F.col("fit")))
+    return fitted.select("step", over_all(F.min("step"), "channel").alias("earliest"), *patterns)
 
-    # Start from medians, which no single month can move: of each calendar month, and then of the surrounding year.
-    usual = relative.groupby(months).median().reindex(range(_YEAR)).fillna(relative.median()).clip(0).to_numpy()
-    index = usual / usual.mean() if usual.any() else np.ones(_YEAR)
-    adjusted = relative / np.where(index > 0.1, index, np.nan)[months]
-    level = adjusted.rolling(_YEAR + 1, min_periods=1, center=True).median().fillna(0).to_numpy()
-    noise = _noise(months, values, sizes * level * index[months])
-
-    for _ in range(_FITTING_STEPS):
-        # Like a count of orders, a month varies more the busier it usually is.
-        precision = 1 / index[months].clip(1) / noise**2
-        errors = values - sizes * level * index[months]
-        weights = precision / (1 + precision * (errors / _HALF_WEIGHT_DEVIATIONS) ** 2)
-        level = _local_level(values, sizes * index[months], weights)
-        index = _fit_index(months, values, sizes * level, weights * _recency(steps, SEASON_HALF_LIFE))
-    return level * index[months], _trend_ahead(steps, values, sizes * index[months], weights) * index[_AHEAD % _YEAR]
-
-
-def _recency(steps: np.ndarray, half_life: int) -> np.ndarray:
-    return 0.5 ** np.minimum((steps.max() - steps) / half_life, 200)
-
-
-def _noise(months: np.ndarray, values: np.ndarray, fitted: np.ndarray) -> float:
-    """A month's standard deviation, from how it differs from the same month a year before."""
-    series = pd.DataFrame({"error": values - fitted, "sold": 1.0 * (values != 0)})
-    changes = series.groupby(months).diff().abs().dropna()
-    size = np.median(np.abs(values[values != 0])) if values.any() else 1.0
-    if changes.empty:
-        return size
-    # The median takes a series that is mostly zeros for steady, so months that come and go count separately.
-    coming_and_going = size * np.sqrt(changes["sold"].mean() / 2)
-    return max(_DEVIATIONS_PER_DIFFERENCE * changes["error"].median(), coming_and_going, 0.005 * size)
 
+def _follow(series: DataFrame) -> DataFrame:
+    """Each channel's year ahead, as a share of the pattern against which it has been steadiest."""
+    patterns = ("with_jump", "without_jump")
+    changes = {f"change_{pattern}": _yearly_change(pattern) for pattern in patterns}
+    deviations = {name: F.abs(F.col(name) - over_all(F.median(name), "channel")) for name in changes}
+    first, second = (over_all(F.sum(name), "channel") for name in changes)
+    size = F.when(second < first, F.col(patterns[1])).otherwise(F.col(patterns[0])).alias("size")
+    fitted = _fit_series(series.withColumns(changes).withColumns(deviations).select("channel", "step", "value", size))
+    forecast = F.col("fit") * F.col("jump") * F.col("size")
+    return fitted.where("step > 0").select("channel", "step", forecast.alias("forecast_revenue"))
 
-def _local_level(values: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """At each month, the height of a straight line through the months around it."""
-    offsets = np.arange(-_YEAR, _YEAR + 1)
-    kernel = 1 - np.abs(offsets) / (_YEAR + 1)
 
-    def around(terms: np.ndarray, power: int) -> np.ndarray:
-        return np.convolve(terms, kernel * offsets**power)[_YEAR:-_YEAR]
+def _yearly_change(size: str) -> Column:
+    """The change of value per size against the same month a year before: from -1, all lost, to 1, all new."""
+    now = F.when(F.col("step") <= 0, _at_least(F.try_divide("value", size)))
+    before = F.max(now).over(_in_time().rangeBetween(-_YEAR, -_YEAR))
+    return F.try_divide(now - before, now + before)
 
-    mass, first, second = (around(weights * sizes**2, power) for power in range(3))
-    height, tilt = (around(weights * sizes * values, power) for power in range(2))
-    lean = first / (second + 0.1 * mass + 1e-300)
-    return np.maximum((height - lean * tilt) / (mass - lean * first + 1e-300), 0)
 
+def _with_lasting_jump(series: DataFrame) -> DataFrame:
+    """Add ``jump``: the level before or after the series' clearest jump, the higher being 1; all 1 if it has none.
+
+    Whatever the season, a jump shifts the changes against the year before for exactly twelve months.
+    """
+    step, change, start, during, usual = map(F.col, ("step", "change", "start", "during", "usual"))
+
+    def residual(y: Column, x: Column) -> Column:
+        return y - over_all(F.regr_intercept(y, x), "channel") - x * over_all(F.regr_slope(y, x), "channel")
+
+    changes = series.select("channel", "step", _yearly_change("size").alias("change")).dropna()
+    misfits = named(
+        off_flat=change - over_all(F.median(change), "channel"),
+        off_line=residual(change, step),
+        bend=residual(step**2, step),
+        move=F.abs(change - F.lag(change).over(_in_time())),
+    )
+    smooth = changes.select("*", *misfits).withColumn("off_curve", residual(F.col("off_line"), F.col("bend")))
+    least = F.least(F.sum(F.abs("off_flat")), F.sum(F.abs("off_curve")))
+    bars = smooth.groupBy("channel").agg((least - _JUMP_EVIDENCE * _at_least(F.median("move"), 0.005)).alias("bar"))
+
+    starts = series.select("channel", step.alias("start"), F.lag(step).over(_in_time()).alias("before"))
+    trials = changes.join(starts.where((start <= 0) & F.isnotnull("before")), "channel")
+    shifted, typical = (step >= start) & (step < start + _YEAR), F.col("typical")
+    trials = trials.withColumn("typical", F.median(change).over(Window.partitionBy("channel", "start", shifted)))
+    figures = named(
+        during=F.max(F.when(shifted, typical)),
+        usual=F.max(F.when(~shifted, typical)),
+        months=F.least(F.count_if(shifted), F.count_if(~shifted)),
+        # Rounded, so that equally good starts tie in whatever order the months are added.
+        misfit=F.round(F.sum(F.abs(change - typical)), 10),
+    )
+    trials = trials.groupBy("channel", "start").agg(*figures).join(bars, "channel")
+    clear = trials.where((F.col("months") >= _JUMP_MONTHS) & (F.col("misfit") < F.col("bar")) & (F.abs(usual) < 1))
+    best = clear.groupBy("channel").agg(F.min(F.struct("misfit", "start", "during", "usual")).alias("best"))
+    level = F.when(step < start, (1 - during) * (1 + usual)).otherwise((1 + during) * (1 - usual))
+    jump = _at_least(F.coalesce(level / over_all(F.max(level), "channel"), F.lit(1.0)), 1e-6)
+    return series.join(best.select("channel", "best.*"), "channel", "left").select(*series.columns, jump.alias("jump"))
+
+
+def _fit_trend_and_season(series: DataFrame) -> DataFrame:
+    """Fit the value as ``base`` (size and jump) times ``level`` times ``index``, with a ``weight`` for each month."""
+    value, base, level, index, usual = map(F.col, ("value", "base", "level", "index", "usual"))
+    rows = series.repartition("channel").withColumns(
+        {
+            "month": F.pmod("step", F.lit(_YEAR)),
+            "base": F.col("size") * F.col("jump"),
+            "place": F.row_number().over(_in_time()),
+            "recency": _recency(F.col("step") <= 0, SEASON_HALF_LIFE, "channel"),
+        }
+    )
+
+    # Start from medians, which no single month can move: of each calendar month, and then of the surrounding year.
+    relative = F.try_divide(value, base)
+    medians = (over_all(F.median(relative), *keys) for keys in (["channel", "month"], ["channel"]))
+    rows = rows.withColumn("usual", _at_least(F.coalesce(*medians)))
+    rows = rows.withColumn("index", F.coalesce(F.try_divide(usual, _calendar_mean(usual)), F.lit(1.0)))
+    year_around = _in_time().rowsBetween(-_YEAR // 2, _YEAR // 2)
+    rows = rows.withColumn("level", or_zero(F.percentile(F.when(index > 0.1, relative / index), 0.5).over(year_around)))
+    errors = value - base * level * index
+    rows = _with_noise(rows, errors)
+
+    # Like a count of orders, a month varies more the busier it usually is.
+    precision = 1 / _at_least(index, 1.0) / F.col("noise") ** 2
+    weights = {"weight": precision / (1 + precision * (errors / _HALF_WEIGHT_DEVIATIONS) ** 2)}
+    for columns in [weights, *_local_level(), *_season_index()] * _FITTING_STEPS:
+        rows = rows.withColumns(columns)
+    return rows.select(*series.columns, "place", "base", "level", "index", "weight")
+
+
+def _with_noise(rows: DataFrame, errors: Column) -> DataFrame:
+    """Add ``noise``: a month's standard deviation, from how it differs from the same month a year before."""
+    sold = F.col("value") != 0
+    figures = {"error_change": errors, "sold_change": sold.cast("double")}
+    rows = rows.withColumns({name: F.abs(now - F.lag(now).over(_in_time("month"))) for name, now in figures.items()})
+    size = F.coalesce(over_all(F.median(F.when(sold, F.abs("value"))), "channel"), F.lit(1.0))
+    spread = _DEVIATIONS_PER_DIFFERENCE * over_all(F.median("error_change"), "channel")
+    # The median takes a series that is mostly zeros for steady, so months that come and go count separately.
+    coming_and_going = size * F.sqrt(over_all(F.avg("sold_change"), "channel") / 2)
+    noise = F.when(spread.isNull(), size).otherwise(F.greatest(spread, coming_and_going, 0.005 * size))
+    return rows.withColumn("noise", noise)
 
-def _trend_ahead(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    def line(half_life: int, known: int) -> np.poly1d:
-        forgetting = weights[:known] * _recency(steps[:known], half_life)
-        return _fit_line(steps[:known], values[:known], sizes[:known], forgetting)
 
-    def error(half_life: int) -> float:
-        origins = range(max(len(steps) - _YEAR // 2, 1), len(steps))
-        misses = (np.sqrt(weights) * np.abs(values - sizes * line(half_life, known)(steps)) for known in origins)
-        return sum(miss[known:].sum() for miss, known in zip(misses, origins)) + 1e-9
+def _local_level() -> list[dict[str, Column]]:
+    """The columns, in turn, that give each month's ``level``: the height of a straight line through those around it."""
+    size, weight = F.col("base") * F.col("index"), or_zero("weight")
+    terms = F.struct("place", *named(mass=weight * size**2, height=weight * size * or_zero("value")))
 
-    lines = [line(half_life, len(steps))(_AHEAD) for half_life in TREND_HALF_LIVES]
-    trust = [half_life / error(half_life) ** 4 for half_life in TREND_HALF_LIVES]
-    return np.maximum(np.average(lines, axis=0, weights=trust), 0)
+    def around(term: str, power: int) -> Column:
+        def add(so_far: Column, other: Column) -> Column:
+            offset = other["place"] - F.col("place")
+            return so_far + other[term] * (1 - F.abs(offset) / (_YEAR + 1)) * offset**power
 
+        return F.aggregate("near", F.lit(0.0), add)
 
-def _fit_line(steps: np.ndarray, values: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.poly1d:
-    evidence = weights * sizes**2 + 1e-300
-    centre = np.average(steps, weights=evidence)
-    leverage = evidence @ (steps - centre) ** 2
-    tilt = (weights * sizes * values) @ (steps - centre)
+    mass, first, second, height, tilt = (F.col("sums")[at] for at in range(5))
+    lean = first / (second + 0.1 * mass + 1e-300)
+    return [
+        {"near": F.collect_list(terms).over(_in_time().rowsBetween(-_YEAR, _YEAR))},
+        {"sums": F.array(*(around("mass", power) for power in range(3)), around("height", 0), around("height", 1))},
+        {"level": _at_least((height - lean * tilt) / (mass - lean * first + 1e-300))},
+    ]
+
+
+def _season_index() -> list[dict[str, Column]]:
+    """Likewise ``index``: a calendar month's ratio to the level, drawn towards 1 as far as months differ by noise."""
+    evidence, index = F.col("evidence"), F.col("index")
+    level, weight = F.col("base") * F.col("level"), F.col("weight") * F.col("recency")
+
+    def per_month(terms: Column) -> Column:
+        return or_zero(over_all(F.sum(weight * level * terms), "channel", "month"))
+
+    excess, variance = F.col("surplus") / evidence, F.col("variance")
+    spread = _at_least((_calendar_mean(evidence * excess**2) - 1) / _calendar_mean(evidence))
+    return [
+        {"evidence": per_month(level) + 1e-12, "surplus": per_month(F.col("value") - level)},
+        # A month far outside that spread, such as a lone peak, speaks for itself.
+        {"variance": F.greatest(spread, excess**2 - 9 / evidence)},
+        {"index": _at_least(1 + excess * variance * evidence / (variance * evidence + 1), 1e-6)},
+        {"index": index / _calendar_mean(index)},
+    ]
+
+
+def _trend_ahead(fitted: DataFrame) -> DataFrame:
+    """The ``trend`` of the year ahead. Each line is tried with the latest months ``hidden``, up to half a year."""
+    step, value, weight, half_life, centre = map(F.col, ("step", "value", "weight", "half_life", "centre"))
+    size, trial = F.col("base") * F.col("index"), ("channel", "half_life", "hidden")
+    rows = fitted.withColumn("months", over_all(F.count(value), "channel"))
+    hidden = F.sequence(F.lit(0), F.least(F.greatest(F.col("months") - 1, F.lit(0)), F.lit(_YEAR // 2)))
+    rows = rows.select("*", *named(hidden=F.explode(hidden), half_life=F.explode(F.lit(list(TREND_HALF_LIVES)))))
+    known = F.col("place") <= F.col("months") - F.col("hidden")
+    rows = rows.withColumn("forgetting", weight * _recency(known, half_life, *trial))
+
+    def summed(terms: Column) -> Column:
+        return over_all(F.sum(terms), *trial)
+
+    evidence, signal = F.col("forgetting") * size**2 + 1e-300, F.col("forgetting") * size * value
+    rows = rows.withColumns({"mass": summed(evidence), "centre": summed(evidence * step) / summed(evidence)})
+    leverage, tilt, mass = summed(evidence * (step - centre) ** 2), summed(signal * (step - centre)), F.col("mass")
+    rows = rows.withColumns({"leverage": leverage, "tilt": tilt, "height": summed(signal) / mass})
+    leverage, tilt, line = map(F.col, ("leverage", "tilt", "line"))
     # The least-squares slope, times the share of its square that is not noise.
-    slope = tilt / leverage - 1 / tilt if tilt**2 > leverage > 1e-9 * evidence.sum() else 0.0
-    return np.poly1d([slope, (weights * sizes) @ values / evidence.sum() - slope * centre])
-
+    slope = F.when((tilt**2 > leverage) & (leverage > 1e-9 * mass), tilt / leverage - 1 / tilt).otherwise(0.0)
+    rows = rows.withColumn("line", F.col("height") + slope * (step - centre))
 
-def _fit_index(months: np.ndarray, values: np.ndarray, level: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each calendar month's ratio to the level, drawn towards 1 as far as the months differ only by noise."""
-    evidence = np.bincount(months, weights * level**2, _YEAR) + 1e-12
-    excess = np.bincount(months, weights * level * (values - level), _YEAR) / evidence
-    variance = max((evidence @ excess**2 - _YEAR) / evidence.sum(), 0)
-    # A month far outside that spread, such as a lone peak, speaks for itself.
-    variance = np.maximum(variance, excess**2 - 9 / evidence)
-    index = np.maximum(1 + excess * variance * evidence / (variance * evidence + 1), 1e-6)
-    return index / index.mean()
+    miss = F.when(~known, F.sqrt(weight) * F.abs(value - size * line))
+    rows = rows.withColumn("trust", half_life / (or_zero(over_all(F.sum(miss), "channel", "half_life")) + 1e-9) ** 4)
+    trend = _at_least(F.sum(F.col("trust") * line) / F.sum("trust"))
+    return rows.where("hidden = 0 AND step > 0").groupBy("channel", "step").agg(trend.alias("trend"))
 
 
 def channel_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -205,30 +267,19 @@ def channel_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT
     months = materialize(months.agg(*named(actual=dollars(total("net_revenue")), known=known)))
 
     # Months without any order, such as those after a stray date, are not part of the history.
-    totals = months.groupBy("step").agg(*named(revenue=dollars(F.sum("known")) * stretch)).dropna().collect()
-    history, revenue = np.array(sorted(totals) or [(0, 0.0)]).T
-    history = history.astype(int)
-    patterns = _pooled_patterns(history, revenue)
-
-    def forecast(channel: pd.DataFrame) -> pd.DataFrame:
-        by_step = channel.set_index("step")
-        first = by_step["known"].dropna().index.min()
-        # A channel's first month is no fair sample if it began later than the others: it is the one that had an order.
-        own = (history > first) | (first == history[0])
-        values = by_step["known"].reindex(history[own]).fillna(0).to_numpy()
-        own_patterns = [(fitted[own], ahead) for fitted, ahead in patterns]
-        lines = {
-            "channel": channel["channel"].iloc[0],
-            "step": _AHEAD,
-            "last_year_revenue": by_step["actual"].reindex(_AHEAD - _YEAR, fill_value=0).to_numpy(),
-            "actual_revenue": by_step["actual"].reindex(_AHEAD, fill_value=0).to_numpy(),
-            "forecast_revenue": _follow(history[own], values, own_patterns) if own.any() else 0.0,
-        }
-        return pd.DataFrame(lines)[: 0 if pd.isna(first) else _YEAR]
+    totals = months.groupBy("step").agg(*named(value=dollars(F.sum("known")) * stretch)).dropna()
+    patterns = materialize(_pooled_patterns(spark, totals).agg(F.collect_list(F.struct("*"))))
+
+    channels = months.where(F.isnotnull("known")).groupBy("channel").agg(F.min("step").alias("first"))
+    series = channels.withColumn("patterns", patterns.scalar()).select("channel", "first", F.inline("patterns"))
+    # A channel's first month is no fair sample if it began later than the others: it is the one that had an order.
+    series = series.where("step > first OR first = earliest").join(months, ["channel", "step"], "left")
+    lines = _follow(series.withColumn("value", F.when(F.col("step") <= 0, or_zero(dollars("known")) * stretch)))
 
     figures = ["last_year_revenue", "actual_revenue", "forecast_revenue"]
-    schema = "channel string, step int, " + ", ".join(f"{name} double" for name in figures)
-    lines = months.withColumn("known", dollars("known") * stretch).groupBy("channel").applyInPandas(forecast, schema)
+    for name, shift in zip(figures, (_YEAR, 0)):
+        outcomes = months.select("channel", (F.col("step") + shift).alias("step"), F.col("actual").alias(name))
+        lines = lines.join(outcomes, ["channel", "step"], "left").fillna({name: 0.0})
     month = month_label(F.add_months(F.lit(cutoff), "step")).alias("month")
     return materialize(lines).select("channel", month, *figures).orderBy("channel", "month")
 

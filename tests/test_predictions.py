@@ -190,6 +190,16 @@ def test_each_channel_is_forecast_from_its_own_trend_and_season(spark, staged, e
     assert errors[0] < errors[1]
 
 
+def test_the_forecast_is_fitted_without_handing_a_series_to_python(spark, staged, monkeypatch):
+    rows = [order("T", "C", date(2021 + at // 12, at % 12 + 1, 15), 100, "a") for at in range(36)]
+    data_dir, frame = staged(orders=[*rows, order("T", "C", "2023-12-15", 5, "new")]), spark.range(1)
+    with monkeypatch.context() as patch:
+        for owner, method in ((frame, "collect"), (frame, "toPandas"), (frame.groupBy(), "applyInPandas")):
+            patch.setattr(type(owner), method, lambda *_: pytest.fail("a series left Spark"))
+        result = forecast.channel_forecast(spark, data_dir)
+    assert [row.forecast_revenue for row in result.collect()] == pytest.approx([100] * 12 + [0] * 12, rel=0.05)
+
+
 def test_a_churn_model_that_could_not_be_fitted_says_so(spark, staged, output_dir):
     churn.churn_prediction(spark, staged(orders=[order("T", "gone", "2024-01-01")]), output_dir)
     assert "not_fitted" in reported(spark, output_dir, "churn_prediction")
