@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.skew import estimated_bytes, fits_broadcast, shuffle_partitions
+from marketloom.operators.skew import fits_hash_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -17,7 +17,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["doc_order", "doc_hash"]
 _LAST = 2**63 - 1
 
-_HASHED_PARTITION_BYTES = 32 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -45,11 +44,6 @@ def key_columns() -> list[Column]:
     return [F.coalesce(doc_id, F.lit(_LAST)).alias(KEY[0]), content.alias(KEY[1])]
 
 
-def fits_hash_join(table: DataFrame) -> bool:
-    """Whether a table is too large to broadcast, yet small enough for each shuffle partition to be hashed in memory."""
-    return not fits_broadcast(table) and estimated_bytes(table) <= _HASHED_PARTITION_BYTES * shuffle_partitions(table)
-
-
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents to a narrow table by ``KEY``.
 

@@ -9,10 +9,12 @@ A line is the set of its words, and two lines match if their Jaccard similarity
    of its own cluster and, if none matches, against those of every other cluster that may hold a match.
 
 Filtering and verifying are semi-joins, which stop at a line's first partner and never write out the pairs of a group.
+Both run in passes that free their shuffle files, which keeps the disk in use in proportion to the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -28,6 +30,9 @@ from marketloom.sources.scratch import Scratch, store
 
 # A larger cluster is dealt into parts of about this many lines.
 _PART_LINES = 500
+# A line's words are copied for every part that it visits. One pass copies about this share of the corpus's words.
+_VISIT_SHARE, _LEAST_VISIT_WORDS = 0.4, 10_000_000
+_MEMBER = ["anchor", "part", "place", "home", "bitmap"]
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -58,26 +63,41 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _kept_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """Per document, the numbers of the lines that match no earlier one."""
     with Scratch() as scratch:
-        lines = scratch.store(_distinct_lines(docs), compression="none").where(F.col("size") > 0)
-        places = lines.select("line", F.struct(*KEY, "number").alias("place"))
-        suspects = set_filters.suspects(lines, threshold).withColumn("anchor", F.array_min("signatures"))
+        coded = scratch.store(_distinct_lines(docs), compression="none")
+        lines = coded.where(F.col("size") > 0)
+        signed = set_filters.suspects(lines, threshold, scratch.store)
+        words_per_pass = max(_total_words(lines) * _VISIT_SHARE, _LEAST_VISIT_WORDS)
+        places = scratch.store(lines.select("line", F.struct(*KEY, "number").alias("place")))
+        scratch.release(coded)
+
+        suspects = signed.withColumn("anchor", F.array_min("signatures"))
+        neighbours = scratch.store(set_filters.neighbours(suspects, threshold))
+        suspects = suspects.drop("signatures").join(neighbours, "anchor", "left_semi")
         suspects = scratch.store(suspects.join(places, "line"))
+        scratch.release(signed)
         clusters = named(parts=F.ceil(F.count("*") / _PART_LINES), earliest=F.min("place"))
         clusters = scratch.store(suspects.groupBy("anchor").agg(*clusters))
-        members = scratch.store(_members(docs, suspects.join(clusters, "anchor")))
+        members = scratch.store(_members(docs, scratch.store(_wanted(suspects.join(clusters, "anchor")))))
 
         settled = scratch.store(_matching_earlier(members, members, threshold))
-        neighbours = set_filters.neighbours(suspects, threshold)
-        visits = _visits(suspects.select("anchor", "place").join(settled, "place", "left_anti"), neighbours, clusters)
-        visitors = visits.join(members.where("home").select("place", "bitmap", "words"), "place")
-        matched = settled.union(_matching_earlier(visitors, members, threshold)).select("place.*")
-
-        numbers = stack([lines.select(*KEY, "number"), matched.withColumnRenamed("number", "matched")])
+        visits = _visits(suspects.join(settled, "place", "left_anti"), neighbours, clusters)
+        matched, passes = settled, math.ceil(_total_words(visits) / words_per_pass)
+        for turn in range(passes):
+            due = F.pmod(F.xxhash64("anchor", "part"), passes) == turn
+            visitors = visits.where(due).join(members.where("home").select("place", "bitmap", "words"), "place")
+            matched = matched.union(scratch.store(_matching_earlier(visitors, members.where(due), threshold)))
+        matched = matched.select("place.*")
+
+        numbers = stack([places.select("place.*"), matched.withColumnRenamed("number", "matched")])
         kept = F.array_except(F.collect_list("number"), F.collect_list("matched"))
         # A document's lines lie scattered, so collecting them before the shuffle as well would save nothing.
         return store(numbers.repartition(*KEY).groupBy(*KEY).agg(kept.alias("kept")))
 
 
+def _total_words(lines: DataFrame) -> int:
+    return lines.agg(F.sum("size")).first()[0] or 0
+
+
 def _lines(column: str) -> Column:
     return F.split(text_or_empty(column), "\n")
 
@@ -107,26 +127,29 @@ def _every_part() -> Column:
     return F.sequence(F.lit(0), F.col("parts") - 1)
 
 
-def _members(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``words`` of the lines in each ``part`` of each cluster. A cluster's earliest line is in all its parts."""
+def _wanted(lines: DataFrame) -> DataFrame:
+    """Per document, its lines in each ``part`` of each cluster. A cluster's earliest line is in all its parts."""
     own_part = F.pmod(F.xxhash64("place"), F.col("parts"))
     parts = F.when(F.col("place") == F.col("earliest"), _every_part()).otherwise(F.array(own_part))
-    columns = ["anchor", "part", "place", "home", "bitmap"]
     wanted = lines.select("*", "place.*", F.explode(parts).alias("part")).withColumn("home", F.col("part") == own_part)
-    wanted = wanted.groupBy(*KEY).agg(F.collect_list(F.struct(*columns)).alias("wanted"))
+    return wanted.groupBy(*KEY).agg(F.collect_list(F.struct(*_MEMBER)).alias("wanted"))
+
+
+def _members(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``words`` of the wanted lines. ``wanted`` is stored, so its size tells whether the texts need sorting."""
     rows = with_decisions(docs.select("doc_id", "text"), wanted).select("wanted", _lines("doc.text").alias("lines"))
     rows = rows.select("lines", F.inline("wanted"))
     # Taken out of its document first, a line is not copied together with all the others.
-    rows = rows.select(*columns, F.explode_outer(F.slice("lines", F.col("place.number") + 1, 1)).alias("content"))
-    return rows.select(*columns, _word_set("content").alias("words"))
+    rows = rows.select(*_MEMBER, F.explode_outer(F.slice("lines", F.col("place.number") + 1, 1)).alias("content"))
+    return rows.select(*_MEMBER, _word_set("content").alias("words"))
 
 
 def _visits(unsettled: DataFrame, neighbours: DataFrame, clusters: DataFrame) -> DataFrame:
     """Where else each line must look: all parts of its cluster, if several, and of neighbours with earlier lines."""
-    routes = neighbours.union(clusters.where("parts > 1").select("anchor", "anchor"))
+    routes = neighbours.where("anchor != other").union(clusters.where("parts > 1").select("anchor", "anchor"))
     routes = routes.join(clusters.withColumnRenamed("anchor", "other"), "other")
     visits = unsettled.join(routes, "anchor").where(F.col("earliest") < F.col("place"))
-    return visits.select("place", *named(anchor="other", part=F.explode(_every_part())))
+    return visits.select("place", "size", *named(anchor="other", part=F.explode(_every_part())))
 
 
 def _matching_earlier(visitors: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:

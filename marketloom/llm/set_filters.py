@@ -16,14 +16,16 @@ The filters see a short code for each distinct word. Words that share a code can
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
-from marketloom.llm.documents import fits_hash_join
-from marketloom.operators.skew import is_hot
+from marketloom.operators.skew import fits_broadcast, fits_hash_join, is_hot
+from marketloom.operators.summaries import stack
+from marketloom.sources.scratch import Scratch, store
 
 LEAST_THRESHOLD = 0.55
 
@@ -40,6 +42,8 @@ _MOST = (1 << _COUNT_BITS) - 1
 _LARGE_SET, _LARGE_SET_SIGNATURES = 80, 3
 # Hot signatures are sought in so many sets. That steers how work is divided, never what comes out.
 _HOT_SAMPLE_SETS = 100_000
+# Prefix entries take more room than the texts, so they are joined in passes that each free their shuffle files.
+_PASSES = 3
 
 
 def codes(word_hashes: str) -> Column:
@@ -57,36 +61,51 @@ def bitmaps_allow(differing: Column, sizes: Column, threshold: Fraction) -> Colu
     return F.bit_count(differing) * (high + low) <= sizes * (high - low)
 
 
-def suspects(lines: DataFrame, threshold: Fraction) -> DataFrame:
+def suspects(lines: DataFrame, threshold: Fraction, keep: Callable[[DataFrame], DataFrame] = store) -> DataFrame:
     """The lines that pass all filters with some other: their ``size``, ``bitmap`` and the ``signatures`` concerned.
 
     ``lines`` is a stored table of ``line`` ids, given out in no meaningful order, their ``size`` and their ``codes``.
+    The result is stored by ``keep``.
     """
-    rarity = _rarity_table(lines)
-    entries = _prefix_entries(lines, rarity, threshold)
     signature, size, _ = _unpacked("entry")
-    # The entries of hot signatures all stay, and skip the join.
-    hot = is_hot(_prefix_entries(lines.where(F.col("line") < _HOT_SAMPLE_SETS), rarity, threshold), signature)
-    cold = entries.where(~hot)
-    others = cold.alias("b").hint("shuffle_hash") if fits_hash_join(lines) else cold.alias("b")
     partner = _may_match(threshold) & (F.col("a.line") != F.col("b.line"))
-    close = cold.alias("a").join(others, partner, "left_semi").union(entries.where(hot))
-    figures = named(size=F.max(size), bitmap=F.max("bitmap"), signatures=F.collect_list(signature))
-    smallest_partner = F.col("size") * threshold.numerator / threshold.denominator
-    gathered = close.repartition("line").groupBy("line").agg(*figures)
-    return gathered.where(F.size("signatures") > _further_signatures(smallest_partner))
+    with Scratch() as scratch:
+        prefixes = scratch.store(_prefixes(lines, _rarity_table(lines), threshold), compression="none")
+        entries = _prefix_entries(prefixes, threshold)
+        # The entries of hot signatures all stay, and skip the join.
+        hot = is_hot(_prefix_entries(prefixes.where(F.col("line") < _HOT_SAMPLE_SETS), threshold), signature)
+        close, passes = [entries.where(hot)], 1 if fits_broadcast(prefixes) else _PASSES
+        for turn in range(passes):
+            cold = entries.where((F.pmod(signature, passes) == turn) & ~hot)
+            others = cold.alias("b").hint("shuffle_hash") if fits_hash_join(prefixes) else cold.alias("b")
+            close.append(scratch.store(cold.alias("a").join(others, partner, "left_semi")))
+        figures = named(size=F.max(size), bitmap=F.max("bitmap"), signatures=F.collect_list(signature))
+        smallest_partner = F.col("size") * threshold.numerator / threshold.denominator
+        gathered = stack(close).repartition("line").groupBy("line").agg(*figures)
+        return keep(gathered.where(F.size("signatures") > _further_signatures(smallest_partner)))
 
 
 def neighbours(suspects: DataFrame, threshold: Fraction) -> DataFrame:
-    """For suspects grouped by an ``anchor``: each anchor with every ``other`` whose lines may match one of its own."""
-    summary = named(size=F.max("size"), all=F.bit_and("bitmap"), any=F.bit_or("bitmap"))
+    """For suspects grouped by an ``anchor``: each anchor with every ``other`` whose lines may match one of its own.
+
+    An anchor is its own neighbour if two of its lines may match. In a large corpus a large set shares each of its
+    signatures with some other by chance, so here it must share several with the same group.
+    """
+    suspects = suspects.withColumn("repeats", F.size("signatures") - F.size(F.array_distinct("signatures")))
+    sizes = named(size=F.max("size"), least=F.min("size"), entries=F.count("*"), repeats=F.max("repeats"))
+    summary = [*sizes, *named(all=F.bit_and("bitmap"), any=F.bit_or("bitmap"))]
     cells = suspects.withColumn("signature", F.explode("signatures")).groupBy("signature", "anchor").agg(*summary)
     # The bits in which every line of one cell differs from every line of the other.
     possible = bitmaps_allow(F.expr("(a.all & ~b.any) | (b.all & ~a.any)"), F.expr("a.size + b.size"), threshold)
     possible |= F.greatest("a.size", "b.size") == _MOST
-    pairs = cells.alias("a").join(cells.alias("b"), "signature").where(F.expr("a.anchor < b.anchor") & possible)
+    distinct_lines = F.expr("a.anchor < b.anchor OR (a.anchor = b.anchor AND a.entries > 1)")
+    pairs = cells.alias("a").join(cells.alias("b"), "signature").where(distinct_lines & possible)
+    # Where words have the same code, two lines can share one signature several times.
+    shared = 1 + F.least("a.repeats", "b.repeats")
+    enough = F.sum(shared) > _further_signatures(F.min(F.least("a.least", "b.least")))
+    pairs = pairs.groupBy(*named(anchor="a.anchor", other="b.anchor")).agg(enough.alias("enough")).where("enough")
     both_ways = F.array(F.struct("anchor", "other"), F.struct(*named(anchor="other", other="anchor")))
-    return pairs.select(*named(anchor="a.anchor", other="b.anchor")).distinct().select(F.inline(both_ways))
+    return pairs.select(F.inline(F.array_distinct(both_ways)))
 
 
 def _bucket(code: Column) -> Column:
@@ -106,8 +125,13 @@ def _further_signatures(size: Column) -> Column:
     return F.when(size > _LARGE_SET, _LARGE_SET_SIGNATURES - 1).otherwise(0)
 
 
-def _prefix_entries(lines: DataFrame, rarity: Column, threshold: Fraction) -> DataFrame:
-    """A row for each word of a line's prefix, with an ``entry`` for it and its successor, and the line's bitmap."""
+def _last_position(threshold: Fraction) -> Column:
+    size, spare = F.col("size"), 2 * (1 - threshold)
+    return (size.cast("long") * spare.numerator / spare.denominator).cast("int") + _further_signatures(size)
+
+
+def _prefixes(lines: DataFrame, rarity: Column, threshold: Fraction) -> DataFrame:
+    """Each line's ``bitmap``, and the ``ordered`` words of its prefix with the successor of the last."""
 
     def sort_key(code: Column) -> Column:
         # Known not to be null, the keys are sorted as plain integers.
@@ -117,11 +141,13 @@ def _prefix_entries(lines: DataFrame, rarity: Column, threshold: Fraction) -> Da
         return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code))
 
     bitmap = F.aggregate("codes", F.lit(0).cast("long"), flip_bit)
-    ordered = F.sort_array(F.transform("codes", sort_key))
-    size, spare = F.col("size"), 2 * (1 - threshold)
-    last = (size.cast("long") * spare.numerator / spare.denominator).cast("int") + _further_signatures(size)
-    entries = lines.select("line", "size", *named(bitmap=bitmap, ordered=ordered))
-    entries = entries.withColumn("position", F.explode_outer(F.sequence(F.lit(0), last)))
+    ordered = F.slice(F.sort_array(F.transform("codes", sort_key)), 1, _last_position(threshold) + 2)
+    return lines.select("line", "size", *named(bitmap=bitmap, ordered=ordered))
+
+
+def _prefix_entries(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each word of a line's prefix, with an ``entry`` for it and its successor, and the line's bitmap."""
+    entries = prefixes.withColumn("position", F.explode_outer(F.sequence(F.lit(0), _last_position(threshold))))
     pair = F.xxhash64(F.get("ordered", "position"), F.get("ordered", F.col("position") + 1))
     size, position = (F.least(count, F.lit(_MOST)) for count in ("size", "position"))
     entry = pair.bitwiseAND(-1 << 2 * _COUNT_BITS).bitwiseOR(F.shiftleft(size, _COUNT_BITS)).bitwiseOR(position)

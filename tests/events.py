@@ -39,5 +39,32 @@ def rows_scanned(spark):
                 scanned[locations[update["ID"]]] += int(update["Update"])
 
 
+@contextmanager
+def task_metrics(spark):
+    """Yields a list that, after the block, holds the metrics of each of its tasks, with the task's ``stage``."""
+    [log], tasks = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"), []
+
+    def flush():
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+
+    flush()
+    start = log.stat().st_size
+    yield tasks
+    flush()
+    with log.open("rb") as file:
+        file.seek(start)
+        ends = [json.loads(line) for line in file if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+    tasks += [end["Task Metrics"] | {"stage": end["Stage ID"]} for end in ends if "Task Metrics" in end]
+
+
+def rows_shuffled(tasks):
+    """The rows that each stage wrote to its shuffle."""
+    stages = Counter()
+    for task in tasks:
+        stages[task["stage"]] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+    return list(stages.values())
+
+
 def of_table(scanned, name):
     return sum(rows for location, rows in scanned.items() if f"/{name}" in location)

@@ -92,3 +92,19 @@ def test_no_rows_and_a_useless_threshold(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
         dedup_lines(documents(spark, []), 0.5)
+
+
+def test_groups_of_long_lines_are_neighbours_only_if_they_share_several_signatures(spark):
+    groups = {1: [1, 10, 11, 12], 2: [2, 10, 21, 22], 3: [3, 10, 11, 12]}
+    rows = [(anchor, 200, 0, signatures) for anchor, signatures in groups.items() for _ in range(2)]
+    rows.append((4, 200, 0, [4, 11, 21]))
+    suspects = literal_rows(spark, rows, "anchor long, size long, bitmap long, signatures array<long>")
+    assert sorted(rows_of(set_filters.neighbours(suspects, Fraction(4, 5)))) == [(1, 1), (1, 3), (2, 2), (3, 1), (3, 3)]
+
+
+def test_verifying_in_several_passes_finds_every_match(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LEAST_VISIT_WORDS", 1)
+    monkeypatch.setattr(line_dedup, "_PART_LINES", 3)
+    texts = edited_lines("passes")
+    result = sorted(rows_of(dedup_lines(documents(spark, texts)), "doc_id", "text"))
+    assert [text for _, text in result] == brute_force(texts, Fraction(4, 5))
