@@ -1,11 +1,13 @@
+import random
 from collections import Counter
 
 import pytest
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, remove_repeated_lines, run
 from marketloom.llm.queries import read_table
 from marketloom.operators.summaries import literal_rows
 from tests.compare import rows_of
+from tests.events import rows_shuffled, task_metrics
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
 ITEM = prose("item", 20)
@@ -61,3 +63,12 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, data_dir, name,
 
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     assert run(spark, data_folder(spark, tmp_path, [])).count() == 0
+
+
+def test_removing_repeated_lines_never_shuffles_all_prefix_words_at_once(spark, as_if_large):
+    texts = [" ".join(f"w{word}" for word in random.Random(line).sample(range(300), 50)) for line in range(400)]
+    with task_metrics(spark) as tasks:
+        kept = remove_repeated_lines(spark, documents(spark, texts), "").collect()
+    assert sorted(row.text for row in kept) == sorted(texts)
+    prefix_words = 21 * len(texts)
+    assert max(rows_shuffled(tasks)) < prefix_words / 2
