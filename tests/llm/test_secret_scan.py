@@ -15,7 +15,7 @@ TUTORIAL, LEAKED, BARE, COMMON = "Zq81Lm4Tx90b", "h7Gk2Pz9Qw4e", "v3Xp9Lq2Zt7Rk5
 def base_spans(text):
     name = r"(password|passwd|secret|token|api_?key)"
     assignments = re.finditer(name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A)
-    found = [("assign", *match.span(2)) for match in assignments if len(match[2]) >= 8]
+    found = [("assign", *match.span()) for match in assignments if len(match[2]) >= 8]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -37,6 +37,17 @@ def test_pattern_findings_equal_a_plain_search(spark, tmp_path):
         assert [span for span in row.spans.split(",") if span and not span.startswith("opaque")] == listed
 
 
+def test_an_assignment_spans_its_name_and_value(spark, tmp_path):
+    spans = {
+        f"😀\0\r\n token = '{'ab' * 16}'": "assign:5:46,hex:14:46",
+        "AKIA0123456789TOKEN=abcdefgh": "access:0:19,assign:14:28",
+        "\ufeffapi_key:abcdefgh token: token: abcdefgh": "assign:1:17",
+    }
+    documents(spark, list(spans)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = rows_of(secret_findings(spark, str(tmp_path)).orderBy("doc_id"), "spans", "base_sha256")
+    assert result == [(listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in spans.values()]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark, as_if_large):
     rows = [(number, f"token={TUTORIAL} {COMMON}", "en", f"owner{number % 5}") for number in range(300)]
     rows += [(number, f"token={LEAKED}", "en", "careless") for number in range(300, 340)]
