@@ -16,6 +16,8 @@ _SAMPLE_BYTES_PER_PARTITION = 32 << 10
 _LEAST_SAMPLE_SHARE = 1e-4
 
 _HASHED_PARTITION_BYTES = 32 << 20
+# Rows in an aggregation's hash table take some fifty times their room in Parquet.
+_DEALT_PARTITION_BYTES = 4 << 20
 
 
 def is_hot(rows: DataFrame, key: ColumnOrName) -> Column:
@@ -63,6 +65,24 @@ def lookup(
     return joined.drop(_SALT, _MATCHED)
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Enough partitions to busy every core, and for each to hold a fixed amount of what ``rows`` are read from."""
+    spark = rows.sparkSession
+    unknown = spark._jconf.defaultSizeInBytes()
+    sizes, usual = _source_bytes(rows), shuffle_partitions(rows)
+    if max(sizes) >= unknown:
+        return usual
+    return max(sum(sizes) // _DEALT_PARTITION_BYTES, min(spark.sparkContext.defaultParallelism, usual))
+
+
+def deal(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Partition rows ahead of grouping by nearly unique ``keys``, so that a task's memory does not grow with them.
+
+    Spark would first group each input split by itself, which holds all its rows in memory and combines hardly any.
+    """
+    return rows.repartition(partitions_for(rows), *keys)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the figure by which Spark decides on a broadcast."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -80,9 +100,12 @@ def fits_hash_join(table: DataFrame) -> bool:
 
 def reads_only_small_tables(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` are computed from is under the session's broadcast threshold."""
+    return max(_source_bytes(rows)) <= _broadcast_threshold(rows)
+
+
+def _source_bytes(rows: DataFrame) -> list[int]:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return max(sizes) <= _broadcast_threshold(rows)
+    return [int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())]
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketloom.cleaning import CleanTables
 from marketloom.functions.columns import ColumnOrName
+from marketloom.operators.skew import deal
 from marketloom.sources.workspace import materialize
 
 # A customer who has not ordered for longer than this has churned; one with this many purchases is a regular.
@@ -63,7 +64,8 @@ def per_buyer(tables: CleanTables, *names: str) -> DataFrame:
     """One row per customer with orders, holding the named measures."""
     if tables.buyer_totals is not None:
         return tables.buyer_totals.select("customer_id", *names)
-    return tables.orders.groupBy("customer_id").agg(*measures(*names))
+    orders = deal(tables.orders, "customer_id", "transaction_id") if "purchases" in names else tables.orders
+    return orders.groupBy("customer_id").agg(*measures(*names))
 
 
 def per_customer(tables: CleanTables, *names: str) -> DataFrame:

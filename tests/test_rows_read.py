@@ -6,10 +6,11 @@ import pytest
 
 from marketloom import StoredTable
 from marketloom.catalog import JOBS
+from marketloom.operators import skew
 from marketloom.plans.lookups import look_up
 from marketloom.sources import layout
-from tests.compare import assert_same_rows, rows_of
-from tests.events import of_table, rows_scanned
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.events import of_table, rows_scanned, task_metrics
 from tests.tables import campaign, customer, delivery, order
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -84,3 +85,14 @@ def test_a_batch_of_reports_reads_only_the_part_with_its_days(spark, staged, out
     with rows_scanned(spark) as scanned:
         JOBS["stream_email_pressure"](spark, data_dir, output_dir)
     assert 0 < of_table(scanned, "current_campaign_reports") < 4000
+
+
+def test_no_task_holds_a_fixed_share_of_the_orders_to_count_purchases(spark, staged, monkeypatch):
+    monkeypatch.setattr(skew, "_DEALT_PARTITION_BYTES", 1000, raising=False)
+    orders = [order(number, number % 3) for number in range(6000)]
+    data_dir = staged(orders=orders)
+    with task_metrics(spark) as tasks:
+        assert_matches_sql(JOBS["discount_acquisition"](spark, data_dir), "discount_acquisition", data_dir)
+    holding = [task for task in tasks if task["Peak Execution Memory"]]
+    read = [at["Input Metrics"]["Records Read"] + at["Shuffle Read Metrics"]["Total Records Read"] for at in holding]
+    assert max(read) < len(orders) / 16
