@@ -20,13 +20,14 @@ _HASHED_PARTITION_BYTES = 32 << 20
 _DEALT_PARTITION_BYTES = 4 << 20
 
 
-def is_hot(rows: DataFrame, key: ColumnOrName) -> Column:
+def is_hot(rows: DataFrame, key: ColumnOrName, least_partitions: int = 1) -> Column:
     """A test for the keys that would each fill half a shuffle partition: at most two keys per partition.
 
     They are estimated from a sample. The choice steers only how work is divided, never what comes out.
+    Where rows go to more partitions than the session's, ``least_partitions`` says to how many.
     """
     # Going by hashes makes keys of any type, and null, alike.
-    partitions, hashed = shuffle_partitions(rows), F.xxhash64(key)
+    partitions, hashed = max(shuffle_partitions(rows), least_partitions), F.xxhash64(key)
     keys = rows.select(hashed.alias("hash"))
     share = partitions * _SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(keys), 1)
     sample = keys.sample(min(max(share, _LEAST_SAMPLE_SHARE), 1.0), seed=0)

@@ -1,8 +1,8 @@
 """Which emails may go out under monthly caps and a least gap between sends.
 
-Each decision depends on the earlier ones, so a customer's sends must be walked in order. To keep one account with a
-third of all sends out of a single task, the walk sees only *candidates*: sends that some history could allow. It
-yields the few that are allowed, and every other send is then judged against that short list, in parallel.
+Each decision depends on the earlier ones, so a customer's sends are gathered in one row and walked in order. To keep
+one account with a third of all sends out of a single task, its walk sees only *candidates*: sends that some history
+could allow. That yields the few that are allowed, and its sends are then judged against that short list, in parallel.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.cleaning import CleanTables, clean_tables
+from marketloom.cleaning import clean_tables
 from marketloom.functions.columns import named
 from marketloom.functions.dates import month_number, utc_day
-from marketloom.operators.summaries import over_all, stack
+from marketloom.operators.skew import deal, is_hot, partitions_for
+from marketloom.operators.summaries import stack
 from marketloom.sources.recipients import read_recipients
 from marketloom.sources.scratch import store
 
@@ -39,65 +40,94 @@ def email_frequency_capping(
     master lacks are left out.
     """
     gap = round(min_gap_hours * _MICROSECONDS_PER_HOUR)
+    caps, tables = {**MONTHLY_CAPS, **(caps or {})}, clean_tables(spark, data_dir)
     mailed = read_recipients(spark, data_dir).where("NOT held_out")
-    sends = store(mailed.select("send_id", "customer_id", "sent_at", "day", utc_day("opened_at").alias("opened_on")))
-    days = store(_stages(clean_tables(spark, data_dir), sends, {**MONTHLY_CAPS, **(caps or {})}))
-    staged = sends.join(days, ["customer_id", "day"])
-    staged = store(staged.withColumns({"at": F.unix_micros("sent_at"), "month": month_number("day")}))
-    allowed = store(_allowed(_candidates(staged.where("email_opt_in"), gap), gap))
-
-    earlier = F.filter("allowed", lambda send: send < _send())
-    decision = (
-        F.when(~F.col("email_opt_in"), "no_consent")
-        .when(_over_cap(earlier, F.col("month"), F.col("monthly_cap")), "over_cap")
-        .when(_too_soon(earlier, F.col("at"), gap), "too_soon")
-        .otherwise("allowed")
-    )
-    judged = staged.join(allowed, "customer_id", "left")
-    return judged.select("send_id", "customer_id", "sent_at", "stage", "monthly_cap", decision.alias("decision"))
+    sends = store(mailed.select("send_id", "customer_id", "sent_at", utc_day("opened_at").alias("opened_on")))
+    day = utc_day("sent_at")
+    sends = sends.withColumns({"at": F.unix_micros("sent_at"), "day": day, "month": month_number(day)})
+    orders = _order_days(tables.orders, sends)
+    # No row then gathers more than a small part of a partition, whose size is fixed.
+    hot = is_hot(sends, "customer_id", 4 * partitions_for(sends))
 
+    def walked(who: Column, *events: DataFrame) -> DataFrame:
+        return _walk(stack([*events, orders.where(who)]), tables.customers.where(who), caps, gap)
 
-def _send() -> Column:
-    """What the walk needs of a send, as a struct that sorts in the order of sending."""
-    return F.struct("at", "send_id", "month", "monthly_cap")
+    usual = sends.where(~hot).select("customer_id", "opened_on", F.when(F.isnotnull("at"), _send()).alias("send"))
+    usual = walked(~hot, usual)
+
+    busy = sends.where(hot & F.isnotnull("at"))
+    opens = sends.where(hot).select("customer_id", "opened_on").distinct()
+    # The first send of each day is a candidate, so the walk gives the stage of every day.
+    days = walked(hot, _candidates(busy, gap, max(caps.values())), opens).drop("at", "send_id", "month")
+    busy = busy.join(store(days.dropDuplicates(["customer_id", "day"])), ["customer_id", "day"])
 
+    sent_at = F.timestamp_micros("at").alias("sent_at")
+    columns = ["send_id", "customer_id", sent_at, "stage", "monthly_cap", _decision().alias("decision")]
+    return stack(part.select(*columns) for part in (usual, busy))
 
-def _over_cap(allowed: Column, month: Column, cap: Column) -> Column:
-    return F.size(F.filter(allowed, lambda send: send["month"] == month)) >= cap
 
+def _send() -> Column:
+    """What the walk needs of a send, as a struct that sorts in the order of sending."""
+    return F.struct("at", "send_id", "day", "month")
 
-def _too_soon(allowed: Column, at: Column, gap: int) -> Column:
-    return F.coalesce(at - F.try_element_at(allowed, F.lit(-1))["at"] < gap, F.lit(False))
 
+def _order_days(orders: DataFrame, sends: DataFrame) -> DataFrame:
+    """The days on which each customer ordered, as far as they can bear on the stage of a send."""
+    first, last = sends.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
+    recent = F.unix_date("transaction_date").between((first or 0) - AT_RISK_DAYS, last or 0)
+    return store(orders.where(recent).select("customer_id", *named(ordered_on="transaction_date")).distinct())
 
-def _stages(tables: CleanTables, sends: DataFrame, caps: Mapping[str, int]) -> DataFrame:
-    """Each known customer's consent, stage and cap on the days of their sends. A customer's days are calendar-sized."""
-    day, yes = F.col("day"), F.lit(True)
-    events = stack(
-        [
-            sends.select("customer_id", "day", yes.alias("sent")),
-            sends.select("customer_id", *named(day="opened_on", opened=yes)),
-            tables.orders.select("customer_id", *named(day="transaction_date", ordered=yes)),
-        ]
-    )
-    kinds = (F.max(kind).alias(kind) for kind in ("sent", "opened", "ordered"))
-    days = events.where(day.isNotNull()).groupBy("customer_id", "day").agg(*kinds)
-    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    latest = {f"last_{kind}": F.max(F.when(F.col(kind), day)).over(earlier) for kind in ("opened", "ordered")}
-    days = days.withColumns({**latest, "first_sent": over_all(F.min(F.when(F.col("sent"), day)), "customer_id")})
-    stage = (
+
+def _stage(day: Column) -> Column:
+    """A customer's stage on a day, from their record, their ``sends``, and the days ``opened`` and ``ordered``."""
+    last_opened, last_ordered = (F.array_max(F.filter(days, lambda on: on < day)) for days in ("opened", "ordered"))
+    first_sent = F.get("sends", 0)["day"]
+    return (
         F.when(F.datediff(day, "signup_date") <= NEW_DAYS, "New")
-        .when(F.datediff(day, F.coalesce("last_opened", "first_sent")) >= DISENGAGED_DAYS, "Disengaged")
-        .when(F.isnull("last_ordered") | (F.datediff(day, "last_ordered") >= AT_RISK_DAYS), "At-Risk")
+        .when(F.datediff(day, F.coalesce(last_opened, first_sent)) >= DISENGAGED_DAYS, "Disengaged")
+        .when(F.coalesce(F.datediff(day, last_ordered) >= AT_RISK_DAYS, F.lit(True)), "At-Risk")
         .when(F.col("customer_segment") == VIP_SEGMENT, "VIP")
         .otherwise("Active")
     )
-    cap = F.map_from_arrays(F.lit(list(caps)), F.lit(list(caps.values())))[stage]
-    known = days.where("sent").join(tables.customers, "customer_id")
-    return known.select("customer_id", "day", "email_opt_in", *named(stage=stage, monthly_cap=cap))
 
 
-def _candidates(sends: DataFrame, gap: int) -> DataFrame:
+def _walk(events: DataFrame, customers: DataFrame, caps: Mapping[str, int], gap: int) -> DataFrame:
+    """Each ``send`` among the events of known customers, with its stage, its cap and the customer's ``allowed`` sends.
+
+    Those are in order, and at most the largest cap for each month. A customer's days are calendar-sized.
+    """
+    cap_of = F.map_from_arrays(F.lit(list(caps)), F.lit(list(caps.values())))
+
+    def step(allowed: Column, staged: Column) -> Column:
+        send, cap = staged["send"], cap_of[staged["stage"]]
+        too_soon = send["at"] - F.get(allowed, F.size(allowed) - 1)["at"] < gap
+        over_cap = (cap <= 0) | (F.get(allowed, F.size(allowed) - cap)["month"] == send["month"])
+        return F.when(too_soon | over_cap, allowed).otherwise(F.array_append(allowed, send))
+
+    days = named(opened=F.collect_set("opened_on"), ordered=F.collect_set("ordered_on"))
+    histories = deal(events, "customer_id").groupBy("customer_id")
+    histories = histories.agg(F.sort_array(F.collect_list("send")).alias("sends"), *days).where(F.size("sends") > 0)
+    staged = F.transform("sends", lambda send: F.struct(*named(send=send, stage=_stage(send["day"]))))
+    known = histories.join(customers, "customer_id").withColumn("staged", staged)
+    known = known.withColumn("allowed", F.aggregate("staged", F.slice("sends", 1, 0), step))
+    kept = ["customer_id", "email_opt_in", "allowed"]
+    sends = known.select(*kept, F.inline_outer("staged"))
+    return sends.select(*kept, "send.*", "stage", cap_of[F.col("stage")].alias("monthly_cap"))
+
+
+def _decision() -> Column:
+    """Judge a send by its customer's ``allowed`` sends: it is over the cap if it follows the one that filled it."""
+    cap, first_of_month = F.col("monthly_cap"), F.array_position("allowed.month", F.col("month")).cast("int")
+    filling = F.get("allowed", first_of_month + cap - 2)
+    return (
+        F.when(~F.col("email_opt_in"), "no_consent")
+        .when((cap <= 0) | ((filling["month"] == F.col("month")) & (filling < _send())), "over_cap")
+        .when(F.array_contains("allowed", _send()), "allowed")
+        .otherwise("too_soon")
+    )
+
+
+def _candidates(sends: DataFrame, gap: int, largest_cap: int) -> DataFrame:
     """Per customer, sends that include all that can be allowed; their number is bounded by the calendar.
 
     An allowed send is the first of its day, or the first once the gap after another has passed. Cut time into periods
@@ -107,8 +137,7 @@ def _candidates(sends: DataFrame, gap: int) -> DataFrame:
     send = _send()
     if gap <= 0:
         in_day = sends.withColumn("place", F.row_number().over(Window.partitionBy("customer_id", "day").orderBy(send)))
-        most = sends.agg(F.max("monthly_cap")).first()[0] or 0
-        return in_day.where(F.col("place") <= most).select("customer_id", send.alias("send"))
+        return in_day.where(F.col("place") <= largest_cap).select("customer_id", send.alias("send"))
 
     def cell(at: Column) -> Column:
         return F.array(*(at - F.pmod(at, F.lit(span)) for span in (gap, 24 * _MICROSECONDS_PER_HOUR)))
@@ -125,14 +154,3 @@ def _candidates(sends: DataFrame, gap: int) -> DataFrame:
     phases = moments.groupBy("customer_id", phase).agg(F.sort_array(F.collect_list("send")).alias("sends"))
     start = F.struct(*named(due=F.array().cast("array<long>"), found=F.slice("sends", 1, 0)))
     return phases.select("customer_id", F.explode(F.aggregate("sends", start, step)["found"]).alias("send"))
-
-
-def _allowed(candidates: DataFrame, gap: int) -> DataFrame:
-    """Each customer's allowed sends, in order: at most the largest cap for each month."""
-
-    def step(allowed: Column, send: Column) -> Column:
-        refused = _too_soon(allowed, send["at"], gap) | _over_cap(allowed, send["month"], send["monthly_cap"])
-        return F.when(refused, allowed).otherwise(F.array_append(allowed, send))
-
-    customers = candidates.groupBy("customer_id").agg(F.sort_array(F.collect_list("send")).alias("sends"))
-    return customers.select("customer_id", F.aggregate("sends", F.slice("sends", 1, 0), step).alias("allowed"))

@@ -12,6 +12,7 @@ from marketloom import CleanTables
 from marketloom.reports import capping
 from marketloom.reports.holdout import email_holdout_by_segment, email_holdout_test
 from tests.compare import by_key, rows_of
+from tests.events import rows_shuffled, task_metrics
 from tests.tables import campaign, customer, order, send
 
 START = datetime(2024, 7, 1, tzinfo=timezone.utc)
@@ -58,6 +59,14 @@ def test_capping_equals_walking_every_send(spark, request, folder):
     assert_capping(spark, request.getfixturevalue(folder))
 
 
+def test_capping_shuffles_the_sends_of_ordinary_customers_twice(spark, staged, as_if_large):
+    sends = [send(number, number % 200, START + timedelta(hours=number)) for number in range(4000)]
+    data_dir = staged(customers=[customer(number) for number in range(200)], sends=sends)
+    with task_metrics(spark) as tasks:
+        assert_capping(spark, data_dir)
+    assert sum(rows_shuffled(tasks)) < 3 * len(sends)
+
+
 @pytest.mark.parametrize("gap, phases", [(48, 256), (48, 3), (7.5, 2), (0, 256)])
 def test_capping_of_accounts_with_dense_sends(spark, staged, as_if_large, monkeypatch, gap, phases):
     monkeypatch.setattr(capping, "_PHASES", phases)
