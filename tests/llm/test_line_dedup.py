@@ -99,7 +99,8 @@ def test_groups_of_long_lines_are_neighbours_only_if_they_share_several_signatur
     rows = [(anchor, 200, 0, signatures) for anchor, signatures in groups.items() for _ in range(2)]
     rows.append((4, 200, 0, [4, 11, 21]))
     suspects = literal_rows(spark, rows, "anchor long, size long, bitmap long, signatures array<long>")
-    assert sorted(rows_of(set_filters.neighbours(suspects, Fraction(4, 5)))) == [(1, 1), (1, 3), (2, 2), (3, 1), (3, 3)]
+    neighbours = rows_of(set_filters.neighbours(suspects, Fraction(4, 5)))
+    assert sorted(neighbours) == [(1, 1), (1, 3), (2, 2), (3, 1), (3, 3)]
 
 
 def test_verifying_in_several_passes_finds_every_match(spark, monkeypatch):
