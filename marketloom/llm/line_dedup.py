@@ -5,11 +5,11 @@ A line is the set of its words, and two lines match if their Jaccard similarity
 1. Lines are split into words once. Of the lines with the same words only the first goes on, so a line with any
    number of copies costs one row.
 2. The prefix, length, positional and bitmap filters of ``set_filters`` leave the lines that may match some other.
-3. Those are put in clusters by their least shared signature, the *anchor*. Each is verified against the earlier lines
-   of its own cluster and, if none matches, against those of every other cluster that may hold a match.
+3. Those are put in clusters by their commonest signature, the *anchor*. Each is verified against the earlier lines
+   of its own cluster and, if none matches, routed to every other cluster that may hold a match for that very line.
 
 Filtering and verifying are semi-joins, which stop at a line's first partner and never write out the pairs of a group.
-Both run in passes that free their shuffle files, which keeps the disk in use in proportion to the corpus.
+They and the routing run in passes that free their shuffle files, which keeps those in proportion to the corpus.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from marketloom.sources.scratch import Scratch, store
 _PART_LINES = 500
 # A line's words are copied for every part that it visits. One pass copies about this share of the corpus's words.
 _VISIT_SHARE, _LEAST_VISIT_WORDS = 0.4, 10_000_000
+# When lines are routed, a line that meets a cluster at one signature takes the room of so many words.
+_MEETING_WORDS = 3
 _MEMBER = ["anchor", "part", "place", "home", "bitmap"]
 
 
@@ -65,25 +67,23 @@ def _kept_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     with Scratch() as scratch:
         coded = scratch.store(_distinct_lines(docs), compression="none")
         lines = coded.where(F.col("size") > 0)
-        signed = set_filters.suspects(lines, threshold, scratch.store)
         words_per_pass = max(_total_words(lines) * _VISIT_SHARE, _LEAST_VISIT_WORDS)
         places = scratch.store(lines.select("line", F.struct(*KEY, "number").alias("place")))
-        scratch.release(coded)
+        signed = set_filters.suspects(lines, threshold, scratch.store, lambda: scratch.release(coded))
 
-        suspects = signed.withColumn("anchor", F.array_min("signatures"))
-        neighbours = scratch.store(set_filters.neighbours(suspects, threshold))
-        suspects = suspects.drop("signatures").join(neighbours, "anchor", "left_semi")
-        suspects = scratch.store(suspects.join(places, "line"))
-        scratch.release(signed)
+        hosts = scratch.store(set_filters.cells(signed))
+        turns = _turns(max(set_filters.meetings(hosts) * _MEETING_WORDS / words_per_pass, 1), "line")
+        routes = stack([scratch.store(set_filters.neighbours(signed.where(due), threshold, hosts)) for due in turns])
+        suspects = scratch.store(signed.drop("signatures").join(routes, "line", "left_semi").join(places, "line"))
+        scratch.release(signed, hosts)
         clusters = named(parts=F.ceil(F.count("*") / _PART_LINES), earliest=F.min("place"))
         clusters = scratch.store(suspects.groupBy("anchor").agg(*clusters))
         members = scratch.store(_members(docs, scratch.store(_wanted(suspects.join(clusters, "anchor")))))
 
         settled = scratch.store(_matching_earlier(members, members, threshold))
-        visits = _visits(suspects.join(settled, "place", "left_anti"), neighbours, clusters)
-        matched, passes = settled, math.ceil(_total_words(visits) / words_per_pass)
-        for turn in range(passes):
-            due = F.pmod(F.xxhash64("anchor", "part"), passes) == turn
+        visits = _visits(suspects.join(settled, "place", "left_anti"), routes, clusters)
+        matched = settled
+        for due in _turns(_total_words(visits) / words_per_pass, "anchor", "part"):
             visitors = visits.where(due).join(members.where("home").select("place", "bitmap", "words"), "place")
             matched = matched.union(scratch.store(_matching_earlier(visitors, members.where(due), threshold)))
         matched = matched.select("place.*")
@@ -98,6 +98,12 @@ def _total_words(lines: DataFrame) -> int:
     return lines.agg(F.sum("size")).first()[0] or 0
 
 
+def _turns(loads: float, *keys: str) -> list[Column]:
+    """For each of the passes that so many full loads take, the test for the rows that are due in it."""
+    passes = math.ceil(loads)
+    return [F.pmod(F.xxhash64(*keys), passes) == turn for turn in range(passes)]
+
+
 def _lines(column: str) -> Column:
     return F.split(text_or_empty(column), "\n")
 
@@ -144,11 +150,10 @@ def _members(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select(*_MEMBER, _word_set("content").alias("words"))
 
 
-def _visits(unsettled: DataFrame, neighbours: DataFrame, clusters: DataFrame) -> DataFrame:
+def _visits(unsettled: DataFrame, routes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Where else each line must look: all parts of its cluster, if several, and of neighbours with earlier lines."""
-    routes = neighbours.where("anchor != other").union(clusters.where("parts > 1").select("anchor", "anchor"))
-    routes = routes.join(clusters.withColumnRenamed("anchor", "other"), "other")
-    visits = unsettled.join(routes, "anchor").where(F.col("earliest") < F.col("place"))
+    routes = routes.join(clusters.withColumnRenamed("anchor", "other"), "other").where("anchor != other OR parts > 1")
+    visits = unsettled.drop("anchor").join(routes, "line").where(F.col("earliest") < F.col("place"))
     return visits.select("place", "size", *named(anchor="other", part=F.explode(_every_part())))
 
 

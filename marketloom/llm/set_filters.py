@@ -19,7 +19,7 @@ import math
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import named
@@ -38,6 +38,9 @@ _RARITY_BUCKETS = 1 << 15
 # shuffle small. Sizes and positions that do not fit are given as the most that does, and pass every filter.
 _COUNT_BITS = 12
 _MOST = (1 << _COUNT_BITS) - 1
+# Anchors are ranked by one long: the number of lines that share a signature, above the signature itself.
+_SIGNATURE_BITS = 64 - 2 * _COUNT_BITS
+_MOST_COMPANY = 1 << (62 - _SIGNATURE_BITS)
 # A bitmap of 64 bits says little about larger sets, so two of those must share several signatures.
 _LARGE_SET, _LARGE_SET_SIGNATURES = 80, 3
 # Hot signatures are sought in so many sets. That steers how work is divided, never what comes out.
@@ -61,51 +64,88 @@ def bitmaps_allow(differing: Column, sizes: Column, threshold: Fraction) -> Colu
     return F.bit_count(differing) * (high + low) <= sizes * (high - low)
 
 
-def suspects(lines: DataFrame, threshold: Fraction, keep: Callable[[DataFrame], DataFrame] = store) -> DataFrame:
+def suspects(
+    lines: DataFrame,
+    threshold: Fraction,
+    keep: Callable[[DataFrame], DataFrame] = store,
+    after_reading: Callable[[], None] = lambda: None,
+) -> DataFrame:
     """The lines that pass all filters with some other: their ``size``, ``bitmap`` and the ``signatures`` concerned.
 
+    A line's ``anchor`` is the commonest of these. Lines with a passage in common thus have few anchors between them,
+    however many they are and whatever else each shares with some other.
+
     ``lines`` is a stored table of ``line`` ids, given out in no meaningful order, their ``size`` and their ``codes``.
-    The result is stored by ``keep``.
+    ``after_reading`` is called as soon as that table is no longer needed. The result is stored by ``keep``.
     """
     signature, size, _ = _unpacked("entry")
     partner = _may_match(threshold) & (F.col("a.line") != F.col("b.line"))
+    most_company = F.lit(_MOST_COMPANY).cast("long")
+    company = F.least(F.count("*").over(Window.partitionBy(signature)), most_company)
     with Scratch() as scratch:
         prefixes = scratch.store(_prefixes(lines, _rarity_table(lines), threshold), compression="none")
+        after_reading()
         entries = _prefix_entries(prefixes, threshold)
         # The entries of hot signatures all stay, and skip the join.
         hot = is_hot(_prefix_entries(prefixes.where(F.col("line") < _HOT_SAMPLE_SETS), threshold), signature)
-        close, passes = [entries.where(hot)], 1 if fits_broadcast(prefixes) else _PASSES
+        close = [entries.where(hot).withColumn("company", most_company)]
+        passes = 1 if fits_broadcast(prefixes) else _PASSES
         for turn in range(passes):
             cold = entries.where((F.pmod(signature, passes) == turn) & ~hot)
             others = cold.alias("b").hint("shuffle_hash") if fits_hash_join(prefixes) else cold.alias("b")
-            close.append(scratch.store(cold.alias("a").join(others, partner, "left_semi")))
-        figures = named(size=F.max(size), bitmap=F.max("bitmap"), signatures=F.collect_list(signature))
+            partnered = cold.alias("a").join(others, partner, "left_semi")
+            close.append(scratch.store(partnered.withColumn("company", company)))
+        anchor = F.max_by(signature, F.shiftleft("company", _SIGNATURE_BITS) - signature)
+        figures = named(size=F.max(size), bitmap=F.max("bitmap"), signatures=F.collect_list(signature), anchor=anchor)
         smallest_partner = F.col("size") * threshold.numerator / threshold.denominator
         gathered = stack(close).repartition("line").groupBy("line").agg(*figures)
         return keep(gathered.where(F.size("signatures") > _further_signatures(smallest_partner)))
 
 
-def neighbours(suspects: DataFrame, threshold: Fraction) -> DataFrame:
+def cells(suspects: DataFrame) -> DataFrame:
+    """For each ``signature`` and ``anchor``: how many lines have both, and bounds on their sizes and bitmaps."""
+    sizes = named(size=F.max("size"), least=F.min("least"), entries=F.count("*"), repeats=F.max("repeats"))
+    summary = [*sizes, *named(all=F.bit_and("all"), any=F.bit_or("any"))]
+    return _single_cells(suspects).groupBy("signature", "anchor").agg(*summary)
+
+
+def meetings(hosts: DataFrame) -> int:
+    """The most rows that ``neighbours`` shuffles for all the lines that the cells ``hosts`` were made of."""
+    by_signature = hosts.groupBy("signature").agg((F.sum("entries") * F.count("*")).alias("meetings"))
+    return by_signature.agg(F.sum("meetings")).first()[0] or 0
+
+
+def neighbours(suspects: DataFrame, threshold: Fraction, hosts: DataFrame | None = None) -> DataFrame:
     """For suspects grouped by an ``anchor``: each anchor with every ``other`` whose lines may match one of its own.
 
+    Given the ``cells`` of all groups as ``hosts``, the suspects may be any of their lines, and each ``line`` gets only
+    the neighbours that it may match itself.
+
     An anchor is its own neighbour if two of its lines may match. In a large corpus a large set shares each of its
     signatures with some other by chance, so here it must share several with the same group.
     """
-    suspects = suspects.withColumn("repeats", F.size("signatures") - F.size(F.array_distinct("signatures")))
-    sizes = named(size=F.max("size"), least=F.min("size"), entries=F.count("*"), repeats=F.max("repeats"))
-    summary = [*sizes, *named(all=F.bit_and("bitmap"), any=F.bit_or("bitmap"))]
-    cells = suspects.withColumn("signature", F.explode("signatures")).groupBy("signature", "anchor").agg(*summary)
+    if hosts is None:
+        own, hosts, keys = cells(suspects), cells(suspects), ["a.anchor"]
+    else:
+        own, keys = _single_cells(suspects), ["a.line", "a.anchor"]
+        hosts = hosts.hint("shuffle_hash") if fits_hash_join(hosts) else hosts
     # The bits in which every line of one cell differs from every line of the other.
     possible = bitmaps_allow(F.expr("(a.all & ~b.any) | (b.all & ~a.any)"), F.expr("a.size + b.size"), threshold)
     possible |= F.greatest("a.size", "b.size") == _MOST
-    distinct_lines = F.expr("a.anchor < b.anchor OR (a.anchor = b.anchor AND a.entries > 1)")
-    pairs = cells.alias("a").join(cells.alias("b"), "signature").where(distinct_lines & possible)
+    distinct_lines = F.expr("a.anchor != b.anchor OR b.entries > 1")
+    pairs = own.alias("a").join(hosts.alias("b"), "signature").where(distinct_lines & possible)
     # Where words have the same code, two lines can share one signature several times.
     shared = 1 + F.least("a.repeats", "b.repeats")
     enough = F.sum(shared) > _further_signatures(F.min(F.least("a.least", "b.least")))
-    pairs = pairs.groupBy(*named(anchor="a.anchor", other="b.anchor")).agg(enough.alias("enough")).where("enough")
-    both_ways = F.array(F.struct("anchor", "other"), F.struct(*named(anchor="other", other="anchor")))
-    return pairs.select(F.inline(F.array_distinct(both_ways)))
+    return pairs.groupBy(*keys, *named(other="b.anchor")).agg(enough.alias("enough")).where("enough").drop("enough")
+
+
+def _single_cells(suspects: DataFrame) -> DataFrame:
+    """A cell of one line for each of that line's distinct signatures."""
+    lines = suspects.withColumn("distinct", F.array_distinct("signatures"))
+    repeats = F.size("signatures") - F.size("distinct")
+    lines = lines.select("*", *named(least="size", all="bitmap", any="bitmap", repeats=repeats)).drop("signatures")
+    return lines.withColumn("signature", F.explode("distinct")).drop("distinct")
 
 
 def _bucket(code: Column) -> Column:

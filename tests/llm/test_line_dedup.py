@@ -103,6 +103,14 @@ def test_groups_of_long_lines_are_neighbours_only_if_they_share_several_signatur
     assert sorted(neighbours) == [(1, 1), (1, 3), (2, 2), (3, 1), (3, 3)]
 
 
+def test_a_line_is_not_sent_to_the_neighbours_of_others_in_its_group(spark):
+    lines = [(1, [1, 10, 11, 12]), (1, [1, 20, 21, 22]), (2, [2, 10, 11, 12]), (3, [3, 20, 21, 22])]
+    rows = [(line, anchor, 200, 0, signatures) for line, (anchor, signatures) in enumerate(lines)]
+    suspects = literal_rows(spark, rows, "line long, anchor long, size long, bitmap long, signatures array<long>")
+    routes = set_filters.neighbours(suspects, Fraction(4, 5), set_filters.cells(suspects))
+    assert sorted(rows_of(routes, "line", "other")) == [(0, 2), (1, 3), (2, 1), (3, 1)]
+
+
 def test_verifying_in_several_passes_finds_every_match(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_LEAST_VISIT_WORDS", 1)
     monkeypatch.setattr(line_dedup, "_PART_LINES", 3)

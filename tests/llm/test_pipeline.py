@@ -72,3 +72,13 @@ def test_removing_repeated_lines_never_shuffles_all_prefix_words_at_once(spark,
     assert sorted(row.text for row in kept) == sorted(texts)
     prefix_words = 21 * len(texts)
     assert max(rows_shuffled(tasks)) < prefix_words / 2
+
+
+def test_lines_that_quote_one_passage_are_not_shuffled_pair_by_pair(spark, as_if_large):
+    passage = prose("passage", 95, 10**7)
+    originals = [f"{prose(number, 25, 10**7)} {passage}" for number in range(800)]
+    texts = originals + [f"{text} edit{number}" for number, text in enumerate(originals)]
+    with task_metrics(spark) as tasks:
+        kept = remove_repeated_lines(spark, documents(spark, texts), "").collect()
+    assert sorted(row.text for row in kept) == sorted(originals)
+    assert max(rows_shuffled(tasks)) < sum(len(text.split()) for text in texts)
